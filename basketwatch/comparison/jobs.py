@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwatch.comparison import position, tables
-from basketwatch.comparison.measures import measures
+from basketwatch.comparison.measures import measures, successful
 from basketwatch.settings import FOCAL_PLATFORM, HEAT_MAP_COLUMNS
 from basketwatch.sources.outputs import OutputFolder
 from basketwatch.sources.tables import read_observations
@@ -52,7 +52,7 @@ def promotion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def competitive_position(spark: SparkSession, data_dir: str, *, focal: str = FOCAL_PLATFORM) -> DataFrame:
     """One row that sets the focal platform's means against those of all competitors together."""
-    return position.position(read_measures(spark, data_dir), focal)
+    return position.position(successful(read_measures(spark, data_dir)), focal)
 
 
 def geo_pivot(spark: SparkSession, data_dir: str, *, columns: Mapping[str, str] = HEAT_MAP_COLUMNS) -> DataFrame:

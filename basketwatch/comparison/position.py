@@ -27,8 +27,8 @@ POSITION_COLUMNS = (
 
 
 def position(measures: DataFrame, focal: str, by: Sequence[str] = ()) -> DataFrame:
-    """Both sides' mean price, fee, minutes and total. Without ``by`` there is always exactly one row."""
-    sides = mark_focal(successful(measures), focal).groupBy(*by).agg(*side_means())
+    """Both sides' mean price, fee, minutes and total; exactly one row per group, even without successes."""
+    sides = mark_focal(measures, focal).groupBy(*by).agg(*side_means("scrape_success"))
     return with_position(sides).select(*by, *POSITION_COLUMNS)
 
 
@@ -36,7 +36,7 @@ def mark_focal(rows: DataFrame, focal: str) -> DataFrame:
     return rows.withColumn("is_focal", F.col("platform") == focal)
 
 
-def side_means(scope: str = "true") -> list[Column]:
+def side_means(scope: str) -> list[Column]:
     """The aggregates that ``with_position`` needs, over the marked measure rows that meet ``scope``."""
     both_sides = " AND ".join(f"count_if({scope} AND {side}) > 0" for side in SIDES.values())
     return [

@@ -1,27 +1,30 @@
 """Matching texts that are at most one typing error apart, by an equality join."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def closest_within_one_edit(texts: DataFrame, known: DataFrame) -> DataFrame:
+def closest_within_one_edit(texts: DataFrame, known: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For each distinct ``text``, the ``entry`` of the closest known ``text`` and its ``edits``, 0 or 1.
 
-    Of equally close entries the least wins; a text without any gives no row. Two texts are within
-    one edit exactly when they share a pattern with one wildcard. Each pattern keeps only its least
-    entry, so the join has one partner per row however alike the known texts are.
+    Only texts that agree in the ``scope`` columns match. Of equally close entries the least wins; a
+    text without any gives no row. Two texts are within one edit exactly when they share a pattern
+    with one wildcard. Each pattern keeps only its least entry, so the join has one partner per row
+    however alike the known texts are.
     """
     best_known = (
-        _with_patterns(known.select("text", "entry"))
-        .groupBy("pattern")
+        _with_patterns(known.select(*scope, "text", "entry"))
+        .groupBy("pattern", *scope)
         .agg(F.min(F.struct("entry", "text")).alias("known"))
     )
     return (
-        _with_patterns(texts.select("text").distinct())
-        .join(best_known, "pattern")
-        .groupBy("text")
+        _with_patterns(texts.select(*scope, "text").distinct())
+        .join(best_known, ["pattern", *scope])
+        .groupBy(*scope, "text")
         .agg(F.expr("min(struct(levenshtein(text, known.text, 1) AS edits, known.entry AS entry)) AS closest"))
-        .select("text", "closest.*")
+        .select(*scope, "text", "closest.*")
     )
 
 

@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketwatch.functions import ColumnOrName
 from basketwatch.sources.files import Location
 from basketwatch.sources.formats import PARQUET, FileFormat
 from basketwatch.sources.workspace import fresh_folder
 
+# Over two centuries of days, or decades of runs.
+MAX_PARTITIONS = 100_000
+
 
 class OutputTable:
     """A table with one writer at a time. Its first partition column is the unit of partial rewrites.
@@ -138,6 +142,14 @@ class OutputFolder:
         return OutputTable(self.spark, f"{self.path}/{name}", file_format, partition_by)
 
 
+def partition_values(rows: DataFrame, partition: ColumnOrName) -> list:
+    """The distinct days or runs that ``rows`` touch: one value per output folder, however many rows there are."""
+    values = [row[0] for row in rows.select(partition).distinct().take(MAX_PARTITIONS + 1)]
+    if len(values) > MAX_PARTITIONS:
+        raise ValueError(f"More than {MAX_PARTITIONS} values of {partition}: too many to give each a folder")
+    return sorted(values)
+
+
 def _partition_of(folder: str) -> str:
     """The partition value in a folder name such as ``write=.../day=2025-09-01``."""
     return unquote(folder.partition("/")[2].partition("=")[2])

@@ -22,6 +22,16 @@ RECORD_FIELDS = {
     "error_message": "string",
 }
 
+# One element of a page. Its descendants have the ordinals above its own, up to ``last_ordinal``.
+NODE_FIELDS = {
+    "ordinal": "int",
+    "last_ordinal": "int",
+    "tag": "string",
+    "attrs": "array<struct<name:string,value:string>>",
+    "text": "string",
+    "visible": "boolean",
+}
+
 TABLES = {
     "observations": {"record_id": "bigint", "run_id": "bigint", **RECORD_FIELDS, "received_at": "timestamp"},
     "sample_observations": RECORD_FIELDS,
@@ -37,15 +47,7 @@ TABLES = {
         "restaurant_name": "string",
         "exc_text": "string",
     },
-    "page_nodes": {
-        "visit_id": "bigint",
-        "ordinal": "int",
-        "last_ordinal": "int",
-        "tag": "string",
-        "attrs": "array<struct<name:string,value:string>>",
-        "text": "string",
-        "visible": "boolean",
-    },
+    "page_nodes": {"visit_id": "bigint", **NODE_FIELDS},
     "node_labels": {"visit_id": "bigint", "ordinal": "int", "node_role": "string"},
     "page_archive": {
         "page_id": "bigint",
