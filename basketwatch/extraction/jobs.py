@@ -10,7 +10,7 @@ from basketwatch.settings import DEFAULT_ADDRESS_CAP
 from basketwatch.sources.exports import export_records
 from basketwatch.sources.outputs import OutputFolder, partition_values
 from basketwatch.sources.tables import read_list, read_observations, read_table
-from basketwatch.sources.workspace import materialize, run_together
+from basketwatch.sources.workspace import materialize
 
 
 def expected_grid(spark: SparkSession, data_dir: str, *, address_cap: int = DEFAULT_ADDRESS_CAP) -> DataFrame:
@@ -131,13 +131,8 @@ def archive_replay(spark: SparkSession, data_dir: str, *, output_dir: str | None
         "scrape_success",
     )
     blank = pages.join(nodes.where("ordinal = 0"), "page_id", "left_anti")
-    folder = OutputFolder(spark, output_dir)
-    stored, _ = run_together(
-        spark,
-        lambda: folder.table("archive_quotes").replace(quotes),
-        lambda: folder.table("pages_without_elements").replace(blank),
-    )
-    return stored.read()
+    tables = {"archive_quotes": quotes, "pages_without_elements": blank}
+    return OutputFolder(spark, output_dir).replace_all(tables)["archive_quotes"].read()
 
 
 def basket_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

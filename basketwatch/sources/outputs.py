@@ -13,7 +13,8 @@ Nothing is ever deleted; ``unused_folders`` tells a retention job what may go.
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from basketwatch.functions import ColumnOrName
 from basketwatch.sources.files import Location
 from basketwatch.sources.formats import PARQUET, FileFormat
-from basketwatch.sources.workspace import fresh_folder
+from basketwatch.sources.workspace import fresh_folder, run_together
 
 # Over two centuries of days, or decades of runs.
 MAX_PARTITIONS = 100_000
@@ -141,6 +142,11 @@ class OutputFolder:
     def table(self, name: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()) -> OutputTable:
         return OutputTable(self.spark, f"{self.path}/{name}", file_format, partition_by)
 
+    def replace_all(self, contents: Mapping[str, DataFrame]) -> dict[str, OutputTable]:
+        """Replace several unpartitioned Parquet tables side by side."""
+        writes = (partial(self.table(name).replace, rows) for name, rows in contents.items())
+        return dict(zip(contents, run_together(self.spark, *writes)))
+
 
 def partition_values(rows: DataFrame, partition: ColumnOrName) -> list:
     """The distinct days or runs that ``rows`` touch: one value per output folder, however many rows there are."""
