@@ -26,13 +26,14 @@ SLACK_KM = 1e-6
 TIE_DECIMALS = 9
 
 
-def nearest(origins: DataFrame, targets: DataFrame, group: str) -> DataFrame:
+def nearest(origins: DataFrame, targets: DataFrame, group: str, carry: Sequence[str] = ()) -> DataFrame:
     """For each origin the nearest target of its ``group``, however far; ties go to the first label.
 
-    Both sides have ``label``, ``latitude`` and ``longitude``. The result has ``label``, ``nearest_label``
-    and ``distance_km``, and no row for an origin whose group has no target.
+    Both sides have a unique ``label``, ``latitude``, ``longitude`` and the ``carry`` columns. The result
+    has these in the structs ``origin`` and ``target``, and ``distance_km``. An origin whose group has no
+    target gives no row.
     """
-    place = F.struct("label", "latitude", "longitude", *position_in_space())
+    place = F.struct("label", group, "latitude", "longitude", *position_in_space(), *carry)
     root = F.col(group).cast("string")
     levels = _box_levels(targets.select(root.alias("parent"), root.alias("box"), place.alias("point")), AXES)
     origin = F.col("origin")
@@ -40,7 +41,7 @@ def nearest(origins: DataFrame, targets: DataFrame, group: str) -> DataFrame:
     def rated(point: Column) -> Column:
         distance = great_circle_km(origin, point)
         rank = F.rint(distance * 10**TIE_DECIMALS)
-        return F.struct(rank.alias("rank"), point["label"].alias("nearest_label"), distance.alias("distance_km"))
+        return F.struct(rank.alias("rank"), point.alias("target"), distance.alias("distance_km"))
 
     searching = origins.select(place.alias("origin"), root.alias("parent"), F.lit(math.inf).alias("bound"))
     found = []
@@ -61,9 +62,9 @@ def nearest(origins: DataFrame, targets: DataFrame, group: str) -> DataFrame:
                 .where(f"crowded AND gap <= bound + {SLACK_KM}")
                 .select("origin", F.col("box").alias("parent"), "bound")
             )
-        found.append(reached.select("origin.label", "best"))
-    best = union_all(found).groupBy("label").agg(F.min("best").alias("best"))
-    return best.select("label", "best.nearest_label", "best.distance_km")
+        found.append(reached.select("origin", "best"))
+    best = union_all(found).groupBy("origin").agg(F.min("best").alias("best"))
+    return best.select("origin", "best.target", "best.distance_km")
 
 
 def linked_areas(places: DataFrame, group: str, value: str, radius_km: float, tolerance: float) -> DataFrame:
