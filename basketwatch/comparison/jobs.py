@@ -5,14 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwatch.comparison import position, tables
-from basketwatch.comparison.measures import measures, successful
+from basketwatch.comparison.measures import read_measures, successful
 from basketwatch.settings import FOCAL_PLATFORM, HEAT_MAP_COLUMNS
 from basketwatch.sources.outputs import OutputFolder
-from basketwatch.sources.tables import read_observations
-
-
-def read_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return measures(read_observations(spark, data_dir))
 
 
 def price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

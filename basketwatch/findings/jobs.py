@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwatch.comparison.jobs import read_measures
-from basketwatch.comparison.measures import successful
+from basketwatch.comparison.measures import read_measures, successful
 from basketwatch.findings import rules
 from basketwatch.findings.assessment import FINDING_COLUMNS, TOP_FINDINGS, assess, ranked_findings, weekly_changes
 from basketwatch.findings.wording import worded

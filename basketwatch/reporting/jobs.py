@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwatch.comparison.jobs import read_measures
+from basketwatch.comparison.measures import read_measures
 from basketwatch.comparison.tables import Analysis
 from basketwatch.findings.assessment import assess
 from basketwatch.reporting import charts, dashboard, report

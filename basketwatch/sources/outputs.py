@@ -142,6 +142,9 @@ class OutputFolder:
     def table(self, name: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()) -> OutputTable:
         return OutputTable(self.spark, f"{self.path}/{name}", file_format, partition_by)
 
+    def subfolder(self, name: str) -> "OutputFolder":
+        return OutputFolder(self.spark, f"{self.path}/{name}")
+
     def replace_all(self, contents: Mapping[str, DataFrame]) -> dict[str, OutputTable]:
         """Replace several unpartitioned Parquet tables side by side."""
         writes = (partial(self.table(name).replace, rows) for name, rows in contents.items())
