@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from basketwatch.operators import joins
 from basketwatch.session import build_session
+from basketwatch.sources.outputs import OutputFolder
+from tests.builders import write_tables
+from tests.odd_data import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +34,35 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_data_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_data_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture
+def tables(tmp_path_factory):
+    """Writes the given rows as a folder of tables and returns its path."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def output(spark, output_dir) -> OutputFolder:
+    return OutputFolder(spark, output_dir)
+
+
+@pytest.fixture
+def tiny_shards(monkeypatch):
+    """Makes keys hot at a few dozen rows, so that small tables take the salted paths."""
+    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 20)
