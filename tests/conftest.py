@@ -66,3 +66,11 @@ def output(spark, output_dir) -> OutputFolder:
 def tiny_shards(monkeypatch):
     """Makes keys hot at a few dozen rows, so that small tables take the salted paths."""
     monkeypatch.setattr(joins, "ROWS_PER_SHARD", 20)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps Spark from merging small shuffles into one task, as it could not on large tables."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
