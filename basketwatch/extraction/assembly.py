@@ -8,6 +8,7 @@ from basketwatch.extraction.page_quotes import basket_quotes, stored_matches
 from basketwatch.extraction.planning import enabled_platforms
 from basketwatch.operators.joins import salted_join
 from basketwatch.sources.schemas import RECORD_FIELDS
+from basketwatch.sources.workspace import materialize
 
 # The failure messages of stored observations.
 ADDRESS_FAILED = "Failed to set delivery address"
@@ -33,8 +34,8 @@ def assemble_observations(captures: Captures) -> DataFrame:
         .withColumn("failure", failure)
     )
     places = captures.addresses.selectExpr("label AS address_label", "city", "zone_type")
-    located = salted_join(visits, places, ["address_label"], "visit_id").distinct()
-    nodes = nodes_with(captures.nodes, visits.where("failure IS NULL"), "platform", "restaurant")
+    located = materialize(salted_join(visits, places, ["address_label"], "visit_id").distinct())
+    nodes = nodes_with(captures.nodes, located.where("failure IS NULL"), "platform", "restaurant")
 
     not_found = F.when(~F.col("found"), F.format_string(PRODUCT_MISSING, "product_name"))
     return (

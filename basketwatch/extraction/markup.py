@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from basketwatch.operators.sizing import over_all_cores
 from basketwatch.operators.tasks import ship_with_tasks
 from basketwatch.sources.schemas import NODE_FIELDS, ddl
 
@@ -44,7 +45,8 @@ def elements(pages: DataFrame) -> DataFrame:
     node_schema = StructType.fromDDL(ddl(NODE_FIELDS))
     schema = StructType(pages.drop("html").schema.fields + node_schema.fields)
     read = partial(_read_batches, node_schema=to_arrow_schema(node_schema))
-    return pages.where("html IS NOT NULL").dropDuplicates(["page_id"]).mapInArrow(read, schema)
+    distinct = pages.where("html IS NOT NULL").dropDuplicates(["page_id"])
+    return over_all_cores(distinct, "page_id").mapInArrow(read, schema)
 
 
 def read_page(source: str) -> list[dict]:

@@ -11,13 +11,6 @@ from pyspark.sql import functions as F
 # The value of the node's first attribute of the name that the rule asks for.
 _VALUE = "get(attr_contents, int(array_position(attr_names, attr)) - 1)"
 
-_MATCHES = f"""
-    (wanted_tag IS NULL OR tag = wanted_tag)
-    AND (attr IS NULL OR {_VALUE} IS NOT NULL
-         AND forall(wanted_values, wanted -> if(exactly, {_VALUE} = wanted, contains({_VALUE}, wanted))))
-    AND forall(wanted_texts, wanted -> contains(lower(text), wanted))
-"""
-
 
 def rule_matches(nodes: DataFrame, rules: DataFrame) -> DataFrame:
     """The nodes, once for each rule of their ``platform`` that they match, with its ``field`` and ``priority``.
@@ -35,10 +28,24 @@ def rule_matches(nodes: DataFrame, rules: DataFrame) -> DataFrame:
         "array_compact(coalesce(attr_values, array())) AS wanted_values",
         "transform(array_compact(coalesce(text_contains, array())), wanted -> lower(wanted)) AS wanted_texts",
     )
+    # The lists are tested entry by entry, since a loop over them would take the join out of generated code.
+    values, texts = tests.selectExpr("max(size(wanted_values))", "max(size(wanted_texts))").first()
+    value_tests = (
+        f"if(exactly, {_VALUE} = get(wanted_values, {entry}), contains({_VALUE}, get(wanted_values, {entry}))) IS NOT FALSE"
+        for entry in range(values or 0)
+    )
+    conditions = [
+        "wanted_tag IS NULL OR tag = wanted_tag",
+        "attr IS NULL OR " + " AND ".join([*value_tests, f"{_VALUE} IS NOT NULL"]),
+        *(
+            f"size(wanted_texts) <= {entry} OR contains(lower(text), get(wanted_texts, {entry}))"
+            for entry in range(texts or 0)
+        ),
+    ]
     return (
         nodes.selectExpr("*", "attrs.name AS attr_names", "attrs.value AS attr_contents")
         .join(tests, "platform")
-        .where(_MATCHES)
+        .where(" AND ".join(f"({condition})" for condition in conditions))
         .select(*nodes.drop("tag", "attrs").columns, "field", "priority")
     )
 

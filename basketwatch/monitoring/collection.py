@@ -10,6 +10,7 @@ from basketwatch.extraction.planning import collection_grid
 from basketwatch.functions.times import micros, micros_between, utc_day
 from basketwatch.operators.quotes import SERIES, distinct_records
 from basketwatch.operators.sequences import stretches
+from basketwatch.operators.sizing import HotKeys
 
 MIN_STREAK = 3
 STALE_AFTER = timedelta(hours=168)
@@ -60,15 +61,15 @@ def streaks(observations: DataFrame) -> DataFrame:
         F.min("scrape_timestamp").alias("tried_at"), F.expr("count_if(scrape_success) = 0 AS failed")
     )
     return (
-        stretches(attempts, place, ["tried_at", "run_id"], "failed")
-        .where(f"first.failed AND length >= {MIN_STREAK}")
+        stretches(attempts, place, ["tried_at", "run_id"], "failed", HotKeys.of(observations, place))
+        .where(f"failed AND length >= {MIN_STREAK}")
         .selectExpr(
             *place,
-            "first.run_id AS first_run_id",
-            "first.tried_at AS started_at",
-            "last.tried_at AS last_failed_at",
+            "first_run_id",
+            "first_tried_at AS started_at",
+            "last_tried_at AS last_failed_at",
             "length AS attempts",
-            "after.tried_at AS recovered_at",
+            "after_tried_at AS recovered_at",
         )
     )
 

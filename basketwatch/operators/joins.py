@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# A key with more rows than this is dealt over several tasks.
-ROWS_PER_SHARD = 250_000
-MAX_SHARDS = 20_000
-
-# Only the heaviest keys are dealt out, which bounds the broadcast that names them.
-# Any other key holds less than a thousandth of the rows and is joined whole.
-MAX_HOT_KEYS = 1_000
+from basketwatch.operators.sizing import HotKeys, fits_broadcast
 
 # The longest list that is put into a plan as a literal.
 MAX_LITERAL_ROWS = 5_000
@@ -25,26 +19,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join that deals the rows of each hot key over as many tasks as it needs.
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join in which no key of ``rows`` overloads a task.
 
-    A count per key, combined before its shuffle, finds the hot keys. Their rows get a salt from
-    ``spread_by`` and their partners in ``lookup`` are repeated for every salt. Other keys are
-    not repeated at all. The salt is a hash, so a retried task deals the same way.
+    A lookup of checked, small size is broadcast. Otherwise the rows of hot keys get a salt from
+    ``spread_by`` and their partners are repeated for every salt; other keys are not repeated at all.
+    The salt is a hash, so a retried task deals the same way.
     """
-    hot = F.broadcast(
-        rows.groupBy(*on)
-        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SHARD}) AS _shards"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"), *on)
-        .limit(MAX_HOT_KEYS)
-    )
-    shards = F.expr(f"least(coalesce(_shards, 1), {MAX_SHARDS})")
-    dealt = rows.join(hot, list(on), "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), shards))
-    repeated = lookup.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return dealt.drop("_shards").join(repeated.drop("_shards"), [*on, "_salt"], how).drop("_salt")
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    hot = HotKeys.of(rows, on)
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    dealt = rows.selectExpr("*", f"if({hot.condition}, pmod(hash({spread_by}), {hot.shards}), 0) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, if({hot.condition}, {hot.shards - 1}, 0))) AS _salt")
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def with_each(rows: DataFrame, options: DataFrame) -> DataFrame:

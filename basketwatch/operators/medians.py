@@ -8,7 +8,7 @@ bands are then put in order.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bands follow the order of the values and are about 0.025 % wide. Nulls get a band below all others.
@@ -26,48 +26,39 @@ def describe(
     averages the middle pair. A group of nulls keeps its row, with count 0. Rows with a null key are
     left out.
     """
-    added = [F.sum(name).alias(name) for name in sums]
+    added = [f"sum({name}) AS {name}" for name in sums]
     values = (
         rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        .groupBy(*keys, F.col(value).alias("value"))
-        .agg(F.expr(f"sum(if({value} IS NULL, 0, {weight or 1})) AS n"), *added)
-        .withColumn("band", F.expr(_BAND))
-    )
-    bands = values.groupBy(*keys, "band").agg(
-        F.expr("sum(n) AS n"),
-        F.expr("sum(double(value) * n) AS total"),
-        F.expr("min(value) AS min"),
-        F.expr("max(value) AS max"),
-        *added,
+        .groupBy(*keys, F.expr(f"{value} AS value"))
+        .agg(*map(F.expr, [f"sum(if({value} IS NULL, 0, {weight or 1})) AS n", *added]))
+        .selectExpr("*", f"{_BAND} AS band")
     )
+    per_band = ["sum(n) AS n", "sum(double(value) * n) AS total", "min(value) AS min", "max(value) AS max", *added]
+    bands = values.groupBy(*keys, "band").agg(*map(F.expr, per_band))
 
-    group = Window.partitionBy(*keys)
-    up_to_band = group.orderBy("band")
-    whole = up_to_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group = f"PARTITION BY {', '.join(keys)}"
+    whole = f"OVER ({group} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     figures = {
-        "count": F.sum("n").over(whole),
-        "mean": F.try_divide(F.sum("total").over(whole), F.sum("n").over(whole)),
-        "min": F.min("min").over(whole),
-        "max": F.max("max").over(whole),
-        **{name: F.sum(name).over(whole) for name in sums},
+        "count": f"sum(n) {whole}",
+        "mean": f"try_divide(sum(total) {whole}, sum(n) {whole})",
+        "min": f"min(min) {whole}",
+        "max": f"max(max) {whole}",
+        **{name: f"sum({name}) {whole}" for name in sums},
     }
-    middle_bands = (
-        bands.withColumns({**figures, "skipped": F.sum("n").over(up_to_band) - F.col("n")})
-        .where(f"skipped + n >= {_LOWER_MIDDLE} AND skipped < {_UPPER_MIDDLE}")
-        .select(*keys, "band", "skipped", *figures)
-    )
+    middle_bands = bands.selectExpr(
+        *keys,
+        "band",
+        "n AS in_band",
+        f"sum(n) OVER ({group} ORDER BY band) - n AS skipped",
+        *(f"{figure} AS {name}" for name, figure in figures.items()),
+    ).where(f"skipped + in_band >= {_LOWER_MIDDLE} AND skipped < {_UPPER_MIDDLE}")
 
-    up_to_value = group.orderBy("value")
+    up_to_value = f"OVER ({group} ORDER BY value)"
+    lower, upper = (f"min(double(value)) FILTER (WHERE reached >= {rank})" for rank in (_LOWER_MIDDLE, _UPPER_MIDDLE))
     return (
         values.drop(*sums)
         .join(middle_bands, [*keys, "band"])
-        .withColumn("reached", F.min("skipped").over(up_to_value) + F.sum("n").over(up_to_value))
+        .selectExpr("*", f"min(skipped) {up_to_value} + sum(n) {up_to_value} AS reached")
         .groupBy(*keys)
-        .agg(
-            *(F.max(name).alias(name) for name in figures),
-            F.expr(
-                f"(min(double(value)) FILTER (WHERE reached >= {_LOWER_MIDDLE})"
-                f" + min(double(value)) FILTER (WHERE reached >= {_UPPER_MIDDLE})) / 2 AS median"
-            ),
-        )
+        .agg(*(F.expr(f"max({name}) AS {name}") for name in figures), F.expr(f"({lower} + {upper}) / 2 AS median"))
     )

@@ -7,6 +7,7 @@ any projection that includes ``record_id`` is free of repeats once it is distinc
 from pyspark.sql import DataFrame
 
 from basketwatch.operators.ranking import greatest_per_key
+from basketwatch.operators.sizing import HotKeys
 
 # A quote is a successful observation of a known product with a real price.
 IS_QUOTE = "scrape_success AND product_id IS NOT NULL AND product_price > 0"
@@ -38,6 +39,11 @@ def price_series(observations: DataFrame, *columns: str) -> DataFrame:
     return greatest_per_key(rows, keys, ["record_id"])
 
 
+def hot_series(observations: DataFrame, keys: tuple[str, ...] = SERIES) -> HotKeys:
+    """The series, such as those of a control address, that have too many quotes for one task."""
+    return HotKeys.of(observations.where(IS_QUOTE), keys)
+
+
 def offers(observations: DataFrame, *columns: str, cell: tuple[str, ...] = CELL) -> DataFrame:
     """Each platform's latest quote in each ``cell``, with its time, id and ``columns``."""
     keys = (*cell, "platform")

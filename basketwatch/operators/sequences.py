@@ -1,9 +1,9 @@
 """Neighbours, stretches and sessions in time series, one of which may hold much of the data.
 
-A window over a whole series would sort it in one task. These operators work in two steps instead:
-first inside short slices of time, which spreads a hot series over many tasks, then across slices.
-For the second step only the first and last row of each slice come together, so a task's share of
-a series is bounded by the length of the calendar and not by the number of rows.
+A window over a whole series sorts it in one task, which only suits series of ordinary length. The
+``hot`` ones are first worked through in short slices of time, each in a lane of its own. After that
+only the first and last row of each slice still lack a neighbour. They alone move to the common null
+lane, so a task's share of a hot series is bounded by the calendar and not by the number of rows.
 """
 
 from collections.abc import Sequence
@@ -13,71 +13,80 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwatch.functions.times import micros, micros_between, time_slice
+from basketwatch.operators.joins import union_all
+from basketwatch.operators.sizing import HotKeys
 
 SLICE = timedelta(minutes=5)
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str, hot: HotKeys) -> DataFrame:
     """Add column ``name``: the ``value`` of the row before in the series, null for the first.
 
     Times must be distinct within a series, and values not null.
     """
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(time)
-    marked = rows.withColumn("_slice", time_slice(time, SLICE)).withColumns(
-        {name: F.lag(value).over(in_slice), "_next": F.lead(value).over(in_slice)}
+    if not hot:
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(time)))
+    lane = Window.partitionBy("_lane", *keys).orderBy(time)
+    sliced = (
+        rows.where(hot.condition)
+        .withColumn("_lane", time_slice(time, SLICE))
+        .withColumns({name: F.lag(value).over(lane), "_next": F.lead(value).over(lane)})
+        .withColumn("_lane", F.expr(f"if({name} IS NULL OR _next IS NULL, NULL, _lane)"))
+    )
+    return (
+        union_all([rows.where(f"NOT {hot.condition}"), sliced])
+        .withColumn(name, F.coalesce(name, F.lag(value).over(lane)))
+        .drop("_lane", "_next")
     )
-    # Inner rows are settled and stay apart in the lane of their slice; the edges share the null lane.
-    lane = F.when(F.col(name).isNotNull() & F.col("_next").isNotNull(), F.col("_slice"))
-    across = Window.partitionBy(*keys, lane).orderBy(time)
-    return marked.withColumn(name, F.coalesce(name, F.lag(value).over(across))).drop("_slice", "_next")
 
 
 def stretches(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, sums: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, hot: HotKeys, amounts: Sequence[str] = ()
 ) -> DataFrame:
     """One row per longest run of consecutive rows with the same ``state``; null is a state too.
 
-    ``order`` starts with the time and identifies a row within its series. The result has the keys,
-    the run's ``length``, the totals of ``sums``, and four structs with the other columns of single
-    rows: the run's ``first`` and ``last``, and the rows ``before`` and ``after`` it, if any.
+    ``order`` starts with the time and identifies a row within its series. The result has the keys, the
+    state, the run's ``length`` and ``sum_x`` for each column x of ``amounts``. For these and the order
+    columns it has the values in the run's own outer rows, ``first_x`` and ``last_x``, and in the rows
+    next to it, ``before_x`` and ``after_x``, which are null at the ends of the series.
     """
-    row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
-    unknown = F.when(F.lit(False), row)
-    pieces = rows.select(
-        *keys,
-        time_slice(order[0], SLICE).alias("_lane"),
-        row.alias("first"),
-        row.alias("last"),
-        unknown.alias("before"),
-        unknown.alias("after"),
-        F.lit(1).alias("length"),
-        *sums,
-    )
-    in_slices = _join_pieces(pieces, keys, state, sums)
-    # A piece with both neighbours is complete and keeps its lane; the others share the null lane.
-    regrouped = in_slices.withColumn("_lane", F.expr("if(before IS NULL OR after IS NULL, NULL, _lane)"))
-    return _join_pieces(regrouped, keys, state, sums).drop("_lane")
-
-
-def _join_pieces(pieces: DataFrame, keys: Sequence[str], state: str, sums: Sequence[str]) -> DataFrame:
-    lane = Window.partitionBy("_lane", *keys).orderBy("first")
-    neighbours = {
-        "before": F.coalesce("before", F.lag("last").over(lane)),
-        "after": F.coalesce("after", F.lead("first").over(lane)),
-    }
-    begins = F.expr(f"before IS NULL OR before.{state} IS DISTINCT FROM first.{state}")
-    return (
-        pieces.withColumns(neighbours)
-        .withColumn("_stretch", F.count_if(begins).over(lane.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("_lane", *keys, "_stretch")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.min_by("before", "first").alias("before"),
-            F.max_by("after", "last").alias("after"),
-            *(F.sum(name).alias(name) for name in ("length", *sums)),
+    time, carried = order[0], [*order, *amounts]
+    totals = ["length", *(f"sum_{name}" for name in amounts)]
+    lane = f"OVER (PARTITION BY _lane, {', '.join(keys)} ORDER BY {', '.join(f'first_{name}' for name in order)})"
+
+    def joined_up(pieces: DataFrame) -> DataFrame:
+        """Merge the neighbouring pieces of a lane that have one state. A known neighbour always has another."""
+        neighbours, outer_values = {}, []
+        for side, own, facing, shift in (("before", "first", "last", "lag"), ("after", "last", "first", "lead")):
+            known = f"{side}_{time} IS NOT NULL"
+            neighbours[f"is_{own}"] = (
+                f"{known} OR {shift}(length) {lane} IS NULL OR {shift}({state}) {lane} IS DISTINCT FROM {state}"
+            )
+            for name in carried:
+                neighbours[f"{side}_{name}"] = f"if({known}, {side}_{name}, {shift}({facing}_{name}) {lane})"
+                outer_values += [f"max({end}_{name}) FILTER (WHERE is_{own}) AS {end}_{name}" for end in (side, own)]
+        return (
+            pieces.withColumns({name: F.expr(value) for name, value in neighbours.items()})
+            .withColumn("_stretch", F.expr(f"count_if(is_first) {lane}"))
+            .groupBy("_lane", *keys, state, "_stretch")
+            .agg(*map(F.expr, outer_values), *(F.expr(f"sum({name}) AS {name}") for name in totals))
+            .drop("_stretch")
         )
+
+    pieces = rows.selectExpr(
+        "bigint(NULL) AS _lane",
+        *keys,
+        state,
+        "1L AS length",
+        *(f"{name} AS sum_{name}" for name in amounts),
+        *(f"{name} AS {end}_{name}" for name in carried for end in ("first", "last")),
+        *(f"if(false, {name}, NULL) AS {side}_{name}" for name in carried for side in ("before", "after")),
     )
+    if hot:
+        sliced = joined_up(pieces.where(hot.condition).withColumn("_lane", time_slice(f"first_{time}", SLICE)))
+        regrouped = sliced.withColumn("_lane", F.expr(f"if(before_{time} IS NULL OR after_{time} IS NULL, NULL, _lane)"))
+        pieces = union_all([pieces.where(f"NOT {hot.condition}"), regrouped])
+    return joined_up(pieces).drop("_lane")
 
 
 def merge_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta, sums: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Joins on time that never pair every probe of a key with every event of it.
 
 Probes and events both have the keys and a whole-number time ``at``; events also have a struct
-``event``. The two are laid on one timeline, cut into slices, and answered by running aggregates.
+``event``. The two are laid on one timeline and answered by running aggregates.
 The result is the probes that have an answer, with that answer in ``event``.
 """
 
@@ -13,31 +13,35 @@ from pyspark.sql import functions as F
 from basketwatch.functions.times import micros
 from basketwatch.operators.joins import union_all
 from basketwatch.operators.sequences import SLICE
+from basketwatch.operators.sizing import HotKeys
 
 
-def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
+def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], tolerance: int, hot: HotKeys) -> DataFrame:
     """Give each probe the latest event at or before it, at most ``tolerance`` old, and that event's ``age``.
 
     Of simultaneous events the greatest wins. Negating the times on both sides looks forward instead.
+    The timelines of ``hot`` keys are cut into slices that different tasks can take.
     """
     timeline = union_all(
-        [probes.withColumn("_probe", F.lit(True)), events.select(*keys, "at", F.struct("at", "event").alias("_seen"))]
-    ).withColumn("_slice", F.expr(f"at div {micros(SLICE)}"))
+        [probes.selectExpr("*", "true AS _probe"), events.selectExpr(*keys, "at", "struct(at, event) AS _seen")]
+    ).selectExpr("*", f"if({hot.condition}, at div {micros(SLICE)}, 0) AS _slice")
 
-    # Each slice with a probe gets the latest event of all earlier slices. Having no time, it sorts first.
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        timeline.groupBy("_slice", *keys)
-        .agg(F.max("_seen").alias("_seen"), F.expr("min(at) FILTER (WHERE _probe) AS _first_probe"))
-        .withColumn("_seen", F.max("_seen").over(earlier))
-        .where(f"_first_probe - _seen.at <= {tolerance}")
-        .drop("_first_probe")
-    )
+    if hot:
+        # Each slice with a probe gets the latest event of all earlier slices. Having no time, it sorts first.
+        earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried_in = (
+            timeline.where(hot.condition)
+            .groupBy("_slice", *keys)
+            .agg(F.max("_seen").alias("_seen"), F.expr("min(at) FILTER (WHERE _probe) AS _first_probe"))
+            .withColumn("_seen", F.max("_seen").over(earlier))
+            .where(f"_first_probe - _seen.at <= {tolerance}")
+            .drop("_first_probe")
+        )
+        timeline = union_all([timeline, carried_in])
     return (
-        union_all([timeline, carried_in])
-        .withColumn("_seen", F.max("_seen").over(Window.partitionBy("_slice", *keys).orderBy("at")))
+        timeline.withColumn("_seen", F.max("_seen").over(Window.partitionBy("_slice", *keys).orderBy("at")))
         .where(f"_probe AND at - _seen.at <= {tolerance}")
-        .select(*probes.columns, "_seen.event", F.expr("at - _seen.at AS age"))
+        .selectExpr(*probes.columns, "_seen.event", "at - _seen.at AS age")
     )
 
 

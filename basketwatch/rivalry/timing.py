@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from basketwatch.functions.times import HOUR, micros
 from basketwatch.operators.joins import with_each
 from basketwatch.operators.medians import describe
-from basketwatch.operators.quotes import IS_QUOTE, SERIES, price_series, quotes
+from basketwatch.operators.quotes import IS_QUOTE, SERIES, hot_series, price_series, quotes
 from basketwatch.operators.sequences import with_previous
+from basketwatch.operators.sizing import HotKeys
 from basketwatch.operators.temporal import as_of
 from basketwatch.sources.workspace import materialize
 
@@ -27,7 +28,8 @@ def last_known_rival_quotes(observations: DataFrame, focal: str) -> DataFrame:
     events = quotes(rivals, *ITEM, "competitor", "at", "product_price").withColumn(
         "event", F.struct("record_id", "product_price")
     )
-    return as_of(probes, events, [*ITEM, "competitor"], micros(QUOTE_LIFETIME)).selectExpr(
+    matched = as_of(probes, events, [*ITEM, "competitor"], micros(QUOTE_LIFETIME), hot_series(observations, ITEM))
+    return matched.selectExpr(
         "record_id",
         "competitor",
         "product_price AS focal_price",
@@ -39,8 +41,9 @@ def last_known_rival_quotes(observations: DataFrame, focal: str) -> DataFrame:
 
 def price_moves(observations: DataFrame) -> DataFrame:
     """The quotes whose price differs from the ``previous_price`` of their series."""
-    series = with_previous(price_series(observations), SERIES, "scrape_timestamp", "product_price", "previous_price")
-    return series.where("product_price <> previous_price")
+    series, hot = price_series(observations), hot_series(observations)
+    compared = with_previous(series, SERIES, "scrape_timestamp", "product_price", "previous_price", hot)
+    return compared.where("product_price <> previous_price")
 
 
 def follow_lags(observations: DataFrame) -> DataFrame:
@@ -55,7 +58,7 @@ def follow_lags(observations: DataFrame) -> DataFrame:
     # The search starts a microsecond after the move, since a simultaneous one does not follow it.
     leads = moves.withColumnRenamed("platform", "leader").withColumn("at", F.col("at") - 1)
     probes = with_each(leads, answers.select("follower").distinct()).where("leader <> follower")
-    followed = as_of(probes, answers, [*ITEM, "rose", "follower"], micros(FOLLOW_WINDOW) - 1)
+    followed = as_of(probes, answers, [*ITEM, "rose", "follower"], micros(FOLLOW_WINDOW) - 1, HotKeys.of(moves, ITEM))
     lags = materialize(followed.select("leader", "follower", ((F.col("age") + 1) / micros(HOUR)).alias("hours")))
     return (
         describe(lags, ["leader", "follower"], "hours")

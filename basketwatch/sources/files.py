@@ -20,10 +20,6 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.getFileStatus(self._path).isDirectory()
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._file_system.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -7,7 +7,7 @@ from basketwatch.functions.numbers import percent_change
 from basketwatch.functions.times import utc_day, utc_hour, utc_week, utc_weekday
 from basketwatch.operators.joins import salted_join
 from basketwatch.operators.medians import describe
-from basketwatch.operators.quotes import SERIES, price_series, quotes
+from basketwatch.operators.quotes import SERIES, hot_series, price_series, quotes
 from basketwatch.operators.sequences import stretches
 from basketwatch.sources.workspace import materialize
 
@@ -20,15 +20,15 @@ OUTLIER_SCORE = 3.5
 
 def price_intervals(observations: DataFrame) -> DataFrame:
     """The periods in which a series' price stood still. They leave no gaps, and each series' last one is open."""
-    series = price_series(observations).drop("record_id")
-    return stretches(series, SERIES, ["scrape_timestamp"], "product_price").select(
+    series = price_series(observations).withColumnsRenamed({"scrape_timestamp": "time", "product_price": "price"})
+    return stretches(series, SERIES, ["time"], "price", hot_series(observations), amounts=["price"]).select(
         *SERIES,
-        F.col("first.scrape_timestamp").alias("valid_from"),
-        F.col("after.scrape_timestamp").alias("valid_to"),
-        "first.product_price",
+        F.col("first_time").alias("valid_from"),
+        F.col("after_time").alias("valid_to"),
+        F.col("price").alias("product_price"),
         F.col("length").alias("quotes"),
-        F.col("before.product_price").alias("previous_price"),
-        percent_change("first.product_price", "before.product_price").alias("change_pct"),
+        F.col("before_price").alias("previous_price"),
+        percent_change("price", "before_price").alias("change_pct"),
     )
 
 

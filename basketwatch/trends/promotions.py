@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.functions.readings import NUMBER
 from basketwatch.functions.text import WHITE_SPACE, folded
-from basketwatch.operators.quotes import SERIES, price_series, quotes
+from basketwatch.operators.quotes import SERIES, hot_series, price_series, quotes
 from basketwatch.operators.sequences import stretches
 
 PERCENTAGE = rf"(?<![0-9]){NUMBER}(?=%)"
@@ -15,18 +15,19 @@ AMOUNT = rf"(?<=\$){NUMBER}"
 def episodes(observations: DataFrame) -> DataFrame:
     """The unbroken runs of one promotion text in a series, with the mean price in them and the price before."""
     series = price_series(observations.withColumn("promotion", folded("active_promotions")), "promotion")
+    series = series.withColumnsRenamed({"scrape_timestamp": "time", "product_price": "price"})
     return (
-        stretches(series.drop("record_id"), SERIES, ["scrape_timestamp"], "promotion", sums=["product_price"])
-        .where("first.promotion IS NOT NULL")
+        stretches(series, SERIES, ["time"], "promotion", hot_series(observations), amounts=["price"])
+        .where("promotion IS NOT NULL")
         .selectExpr(
             *SERIES,
-            "first.scrape_timestamp AS first_seen",
-            "last.scrape_timestamp AS last_seen",
-            "first.promotion",
+            "first_time AS first_seen",
+            "last_time AS last_seen",
+            "promotion",
             "length AS quotes",
-            "product_price / length AS mean_price",
-            "before.product_price AS price_before",
-            "after IS NULL AS ongoing",
+            "sum_price / length AS mean_price",
+            "before_price AS price_before",
+            "after_time IS NULL AS ongoing",
         )
     )
 

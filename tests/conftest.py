@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from basketwatch.operators import joins
+from basketwatch.operators import sizing
 from basketwatch.session import build_session
 from basketwatch.sources.outputs import OutputFolder
 from tests.builders import write_tables
@@ -64,8 +64,9 @@ def output(spark, output_dir) -> OutputFolder:
 
 @pytest.fixture
 def tiny_shards(monkeypatch):
-    """Makes keys hot at a few dozen rows, so that small tables take the salted paths."""
-    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 20)
+    """Makes keys hot at a few dozen rows and no table fit to broadcast, so that small tables take the salted paths."""
+    monkeypatch.setattr(sizing, "ROWS_PER_SHARD", 20)
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", -1)
 
 
 @pytest.fixture

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketwatch.functions.times import micros
-from basketwatch.operators import joins
+from basketwatch.operators import joins, sizing
 from basketwatch.operators.components import connected_components
 from basketwatch.operators.medians import describe
 from basketwatch.operators.ranking import number_rows
 from basketwatch.operators.sequences import SLICE, merge_sessions, stretches, with_previous
+from basketwatch.operators.sizing import HotKeys
 from basketwatch.operators.spelling import closest_within_one_edit
 from basketwatch.operators.temporal import as_of, least_within
 from tests import brute_force
@@ -24,9 +25,21 @@ def chance():
     return random.Random(3)
 
 
+@pytest.fixture(params=["false", "(key IN ('a', 'dense'))", "true"], ids=["no key hot", "one key hot", "all keys hot"])
+def hot(request):
+    return HotKeys(request.param, shards=1 if request.param == "false" else 2)
+
+
+def test_hot_keys_are_recognised_in_a_table_with_other_types(spark, tiny_shards):
+    hot = HotKeys.of(spark.range(110).selectExpr("int(least(id, 10)) AS key"), ["key"])
+    assert hot.shards == 5
+    assert rows_of(spark.range(20).toDF("key").where(hot.condition)) == [(10,)]
+    assert not HotKeys.of(spark.range(110), ["id"])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_join(spark, tiny_shards, monkeypatch, how):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 3)
+    monkeypatch.setattr(sizing, "MAX_HOT_KEYS", 3)
     keys = ["hot"] * 300 + [None] * 200 + ["unmatched"] * 100 + ["warm"] * 50 + ["cold"]
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
     lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("warm", 3), ("cold", 4), (None, 5)], "key string, n int")
@@ -73,19 +86,19 @@ def series(chance):
     ]
 
 
-def test_previous_rows_are_found_across_slices(spark, series):
+def test_previous_rows_are_found_across_slices(spark, series, hot):
     rows = spark.createDataFrame(series, "key string, time timestamp, state int").drop("state")
     expected = [
         (key, time, before[1] if before and before[0] == key else None)
         for before, (key, time, _) in zip([None, *series], series)
     ]
-    assert_rows_equal(rows_of(with_previous(rows, ["key"], "time", "time", "previous")), expected)
+    assert_rows_equal(rows_of(with_previous(rows, ["key"], "time", "time", "previous", hot)), expected)
 
 
-def test_stretches_are_joined_across_slices(spark, series):
+def test_stretches_are_joined_across_slices(spark, series, hot):
     rows = spark.createDataFrame(series, "key string, time timestamp, state int")
-    found = stretches(rows, ["key"], ["time"], "state").selectExpr(
-        "key", "first.state", "length", *(f"{row}.time AS {row}" for row in ("first", "last", "before", "after"))
+    found = stretches(rows, ["key"], ["time"], "state", hot).select(
+        "key", "state", "length", "first_time", "last_time", "before_time", "after_time"
     )
     expected = []
     for key, members in itertools.groupby(series, lambda row: row[0]):
@@ -108,25 +121,39 @@ def test_a_long_span_holds_a_session_together(spark):
     ]
 
 
-@pytest.mark.parametrize("join", [as_of, least_within])
-def test_time_joins_agree_with_a_search_of_all_events(spark, chance, join):
-    step = micros(SLICE) // 4
-    reach = 10 * step
+STEP = micros(SLICE) // 4
+REACH = 10 * STEP
 
-    def moments(count):
-        return [(chance.choice("aab"), chance.randrange(-150, 150) * step + chance.choice([0, 0, 1]), n) for n in range(count)]
 
-    probes, events = moments(400), moments(60)
-    expected = []
-    for key, now, number in probes:
-        earlier = [(then, event) for other, then, event in events if other == key and 0 <= now - then <= reach]
-        around = [event for other, then, event in events if other == key and abs(now - then) <= reach]
-        if earlier if join is as_of else around:
-            expected.append((number, max(earlier)[1] if join is as_of else min(around)))
-    schema = "key string, at bigint, number int"
-    event_rows = spark.createDataFrame(events, schema).withColumn("event", F.struct("number"))
-    found = join(spark.createDataFrame(probes, schema), event_rows, ["key"], reach)
-    assert rows_of(found.selectExpr("number", "event.number AS event")) == expected
+@pytest.fixture
+def timeline(spark, chance):
+    """Numbered probes and events as (key, time, number), and the same as DataFrames."""
+    probes, events = (
+        [(chance.choice("aab"), chance.randrange(-150, 150) * STEP + chance.choice([0, 0, 1]), n) for n in range(count)]
+        for count in (400, 60)
+    )
+    probe_rows, event_rows = (spark.createDataFrame(rows, "key string, at bigint, n int") for rows in (probes, events))
+    return probes, events, probe_rows, event_rows.withColumn("event", F.struct("n"))
+
+
+def test_as_of_agrees_with_a_search_of_all_events(timeline, hot):
+    probes, events, *frames = timeline
+    expected = [
+        (number, max(earlier)[1])
+        for key, now, number in probes
+        if (earlier := [(then, event) for other, then, event in events if other == key and 0 <= now - then <= REACH])
+    ]
+    assert rows_of(as_of(*frames, ["key"], REACH, hot).selectExpr("n", "event.n AS event")) == expected
+
+
+def test_least_within_agrees_with_a_search_of_all_events(timeline):
+    probes, events, *frames = timeline
+    expected = [
+        (number, min(around))
+        for key, now, number in probes
+        if (around := [event for other, then, event in events if other == key and abs(now - then) <= REACH])
+    ]
+    assert rows_of(least_within(*frames, ["key"], REACH).selectExpr("n", "event.n AS event")) == expected
 
 
 def test_one_edit_matches_agree_with_edit_distances(spark, chance):

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from basketwatch.operators import sizing
 from basketwatch.sources import tables as input_tables
 from basketwatch.sources.exports import export_records
 from basketwatch.sources.schemas import RECORD_FIELDS
@@ -69,7 +70,7 @@ def test_only_small_lists_are_broadcast(spark, odd_data_dir, monkeypatch, capsys
         return "broadcast" in capsys.readouterr().out
 
     assert is_hinted()
-    monkeypatch.setattr(input_tables, "BROADCAST_LIMIT_BYTES", 10)
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 10)
     assert not is_hinted()
 
 
