@@ -1,10 +1,12 @@
 """Turning visits into observations: exactly one per visit and basket product, failed or not."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwatch.extraction.captures import Captures, nodes_with
-from basketwatch.extraction.page_quotes import basket_quotes, stored_matches
+from basketwatch.extraction.captures import Captures
+from basketwatch.extraction.page_quotes import MatchedPages
 from basketwatch.extraction.planning import enabled_platforms
 from basketwatch.operators.joins import salted_join
 from basketwatch.sources.schemas import RECORD_FIELDS
@@ -35,11 +37,11 @@ def assemble_observations(captures: Captures) -> DataFrame:
     )
     places = captures.addresses.selectExpr("label AS address_label", "city", "zone_type")
     located = materialize(salted_join(visits, places, ["address_label"], "visit_id").distinct())
-    nodes = nodes_with(captures.nodes, located.where("failure IS NULL"), "platform", "restaurant")
+    snapshots = MatchedPages.of_snapshots(replace(captures, visits=located.where("failure IS NULL")))
 
     not_found = F.when(~F.col("found"), F.format_string(PRODUCT_MISSING, "product_name"))
     return (
-        basket_quotes(located, stored_matches(nodes, captures.rules), captures.products, "visit_id")
+        snapshots.basket_quotes(located)
         .withColumns(
             {
                 "restaurant_name": F.expr("if(failure IS NULL, coalesce(restaurant_name, restaurant), NULL)"),

@@ -21,13 +21,18 @@ class Captures:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Captures":
         growing = (read_table(spark, data_dir, name) for name in ("visits", "page_nodes", "addresses"))
-        fixed = (read_list(spark, data_dir, name) for name in ("selector_rules", "scrape_runs", "platforms", "products"))
-        return cls(*growing, *fixed)
+        lists = ("selector_rules", "scrape_runs", "platforms", "products")
+        return cls(*growing, *(read_list(spark, data_dir, name) for name in lists))
 
 
-def with_restaurant(visits: DataFrame, runs: DataFrame) -> DataFrame:
-    """The visits of known runs, each with the restaurant that its run was to quote."""
-    return visits.join(runs.select("run_id", "restaurant"), "run_id")
+def with_restaurant(rows: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
+    """Give visits, or their nodes, the ``restaurant`` that their run was to quote."""
+    return rows.join(runs.select("run_id", "restaurant"), "run_id", how)
+
+
+def of_runs(visits: DataFrame, runs: DataFrame) -> DataFrame:
+    """The visits that belong to one of these runs."""
+    return visits.join(runs, "run_id", "left_semi")
 
 
 def snapshot_visits(visits: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:

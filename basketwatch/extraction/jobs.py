@@ -1,11 +1,15 @@
 """Jobs that plan a collection and read the pages it captured."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwatch.extraction import markup, menus, page_quotes, planning, selectors
+from basketwatch.extraction import markup, menus, page_quotes, planning
 from basketwatch.extraction.assembly import assemble_observations
-from basketwatch.extraction.captures import Captures, nodes_with, snapshot_visits, with_restaurant
+from basketwatch.extraction.captures import Captures, nodes_with, of_runs, snapshot_visits, with_restaurant
+from basketwatch.extraction.page_quotes import CARD_FIELDS, DELIVERY_FIELDS, MatchedPages
+from basketwatch.extraction.selectors import Selectors, hits
 from basketwatch.settings import DEFAULT_ADDRESS_CAP
 from basketwatch.sources.exports import export_records
 from basketwatch.sources.outputs import OutputFolder, partition_values
@@ -49,21 +53,19 @@ def normalize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def selector_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every selector rule matches on every snapshot of its platform."""
     visits, nodes = _snapshots(spark, data_dir)
-    rules = read_list(spark, data_dir, "selector_rules")
-    return selectors.hits(selectors.rule_matches(nodes_with(nodes, visits, "platform"), rules))
+    selectors = Selectors(read_list(spark, data_dir, "selector_rules"))
+    return hits(selectors.matches(nodes_with(nodes, visits, "platform")))
 
 
 def product_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card, price and promotion of each basket product on each snapshot."""
-    visits, nodes = _snapshots(spark, data_dir)
-    visits = with_restaurant(visits, read_list(spark, data_dir, "scrape_runs"))
-    products = read_list(spark, data_dir, "products")
-    rules = read_list(spark, data_dir, "selector_rules").where(F.col("field").isin(*page_quotes.CARD_FIELDS))
-    matches = page_quotes.stored_matches(nodes_with(nodes, visits, "platform", "restaurant"), rules)
+    captures = Captures.read(spark, data_dir)
+    card_rules = captures.rules.where(F.col("field").isin(*CARD_FIELDS))
+    cards = MatchedPages.of_snapshots(replace(captures, rules=card_rules)).cards()
     return (
-        snapshot_visits(visits, nodes, "restaurant")
-        .join(products, "restaurant")
-        .join(page_quotes.card_readings(matches, products, "visit_id"), ["visit_id", "product_id"], "left")
+        with_restaurant(snapshot_visits(captures.visits, captures.nodes, "run_id"), captures.runs)
+        .join(captures.products, "restaurant")
+        .join(cards, ["visit_id", "product_id"], "left")
         .select("visit_id", "product_id", "card_ordinal", "product_price", "price_priority", "active_promotions")
     )
 
@@ -71,21 +73,17 @@ def product_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery time, delivery fee and service fee on each snapshot, with the rules that decided them."""
     visits, nodes = _snapshots(spark, data_dir)
-    matches = selectors.rule_matches(nodes_with(nodes, visits, "platform"), read_list(spark, data_dir, "selector_rules"))
-    readings = page_quotes.delivery_readings(matches, "visit_id")
-    offer_flags = (f"{field}_offered" for field in page_quotes.DELIVERY_FIELDS)
-    return snapshot_visits(visits, nodes).join(readings.drop(*offer_flags), "visit_id", "left")
+    selectors = Selectors(read_list(spark, data_dir, "selector_rules").where(F.col("field").isin(*DELIVERY_FIELDS)))
+    matches = selectors.matches(nodes_with(nodes, visits, "platform"))
+    terms = page_quotes.delivery_terms(matches, selectors, "visit_id")
+    offer_flags = (f"{field}_offered" for field in DELIVERY_FIELDS)
+    return snapshot_visits(visits, nodes).join(terms.drop(*offer_flags), "visit_id", "left")
 
 
 def parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per platform and field, whether missing values were absent from the page or could not be read."""
-    visits, nodes = _snapshots(spark, data_dir)
-    # Delivery terms are sought on every snapshot, also when its run, and so its basket, is unknown.
-    visits = visits.join(read_list(spark, data_dir, "scrape_runs"), "run_id", "left")
-    rules = read_list(spark, data_dir, "selector_rules")
-    matches = page_quotes.stored_matches(nodes_with(nodes, visits, "platform", "restaurant"), rules)
-    pages = snapshot_visits(visits, nodes, "platform")
-    return page_quotes.coverage(pages, matches, read_list(spark, data_dir, "products"), "visit_id")
+    captures = Captures.read(spark, data_dir)
+    return MatchedPages.of_snapshots(captures).coverage(snapshot_visits(captures.visits, captures.nodes, "platform"))
 
 
 def collection_run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -94,7 +92,7 @@ def collection_run(spark: SparkSession, data_dir: str, *, output_dir: str | None
     All four are kept by run: collecting a run again replaces it and leaves the other runs as they are.
     """
     captures = Captures.read(spark, data_dir)
-    runs = partition_values(captures.visits.join(captures.runs, "run_id", "left_semi"), "run_id")
+    runs = partition_values(of_runs(captures.visits, captures.runs), "run_id")
     folder = OutputFolder(spark, output_dir)
     table = folder.table("observations", partition_by=["run_id"])
     records = table.replace_partitions(assemble_observations(captures), runs).read(runs)
@@ -114,8 +112,9 @@ def archive_replay(spark: SparkSession, data_dir: str, *, output_dir: str | None
     archive = read_table(spark, data_dir, "page_archive")
     pages = archive.drop("html").distinct()
     nodes = materialize(markup.elements(archive.select("page_id", "platform", "restaurant", "html")))
-    matches = page_quotes.stored_matches(nodes, read_list(spark, data_dir, "selector_rules"))
-    quotes = page_quotes.basket_quotes(pages, matches, read_list(spark, data_dir, "products"), "page_id").select(
+    rules, products = read_list(spark, data_dir, "selector_rules"), read_list(spark, data_dir, "products")
+    matched = MatchedPages(nodes, rules, products, "page_id")
+    quotes = matched.basket_quotes(pages).select(
         "page_id",
         "product_id",
         "platform",
@@ -138,14 +137,14 @@ def archive_replay(spark: SparkSession, data_dir: str, *, output_dir: str | None
 def basket_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu entries that at least two platforms show and that could therefore extend the basket."""
     visits, nodes = _snapshots(spark, data_dir)
-    visits = with_restaurant(visits, read_list(spark, data_dir, "scrape_runs"))
-    return menus.shared_entries(nodes, visits, read_list(spark, data_dir, "products"))
+    runs, products = read_list(spark, data_dir, "scrape_runs"), read_list(spark, data_dir, "products")
+    return menus.shared_entries(nodes, visits, runs, products)
 
 
 def menu_entry_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every wording on a restaurant's menus to a dish, so that whole menus compare across platforms."""
     visits, nodes = _snapshots(spark, data_dir)
-    return menus.dishes(nodes, with_restaurant(visits, read_list(spark, data_dir, "scrape_runs")))
+    return menus.dishes(nodes, visits, read_list(spark, data_dir, "scrape_runs"))
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -9,10 +9,12 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,8 +38,18 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 
-# Elements are handed back to Spark after about this much HTML, which bounds a task's memory.
-CHARACTERS_PER_BATCH = 2_000_000
+# Elements are handed back to Spark in batches of at most about this size, which bounds a task's memory.
+ELEMENTS_PER_BATCH = 5_000
+CHARACTERS_PER_BATCH = 4_000_000
+
+
+class Element(NamedTuple):
+    ordinal: int
+    last_ordinal: int
+    tag: str
+    attrs: list[tuple[str, str]]
+    text: str
+    visible: bool
 
 
 def elements(pages: DataFrame) -> DataFrame:
@@ -45,54 +57,63 @@ def elements(pages: DataFrame) -> DataFrame:
     node_schema = StructType.fromDDL(ddl(NODE_FIELDS))
     schema = StructType(pages.drop("html").schema.fields + node_schema.fields)
     read = partial(_read_batches, node_schema=to_arrow_schema(node_schema))
-    distinct = pages.where("html IS NOT NULL").dropDuplicates(["page_id"])
-    return over_all_cores(distinct, "page_id").mapInArrow(read, schema)
+    distinct = over_all_cores(pages.where("html IS NOT NULL").dropDuplicates(["page_id"]), "page_id")
+    return distinct.withColumn("html", F.make_valid_utf8("html")).mapInArrow(read, schema)
 
 
-def read_page(source: str) -> list[dict]:
-    """The elements of one page in document order."""
-    found, texts, opened, open_tags = [], [], [], Counter()
+def read_page(source: str) -> Iterator[Element]:
+    """The elements of one page in document order.
 
-    def close_innermost() -> str:
-        element, first_text = opened.pop()
-        element.update(last_ordinal=len(found) - 1, text="".join(texts[first_text:]))
-        open_tags[element["tag"]] -= 1
-        return element["tag"]
-
-    position = 0
+    Texts are cut from the page's text only as the elements are asked for, since in a deeply nested page
+    they add up to far more than the page itself.
+    """
+    read_start_tag = cache(_read_start_tag)
+    starts, ends, opened, open_tags = [], {}, [], Counter()
+    texts, characters, position = [], 0, 0
     while markup := MARKUP.search(source, position):
         if markup.start() > position:
             texts.append(_decoded(source[position : markup.start()]))
+            characters += len(texts[-1])
         position = markup.end()
-        if not markup["tag"] or not markup["end"].endswith(">"):
+        slash, name, written_attrs, end = markup.group("slash", "tag", "attrs", "end")
+        if not name or not end.endswith(">"):
             continue
-        tag = markup["tag"].lower()
-        if markup["slash"]:
-            while open_tags[tag] and close_innermost() != tag:
-                pass
+
+        tag = name.lower()
+        if slash:
+            closed = None
+            while closed != tag and open_tags[tag]:
+                ordinal, closed, _ = opened.pop()
+                open_tags[closed] -= 1
+                ends[ordinal] = len(starts) - 1, characters
             continue
 
-        attrs = [(name.lower(), _decoded("".join(value))) for name, *value in ATTRIBUTE.findall(markup["attrs"])]
-        visible = (not opened or opened[-1][0]["visible"]) and not _hides(tag, attrs)
-        ordinal = len(found)
-        found.append(dict(ordinal=ordinal, last_ordinal=ordinal, tag=tag, attrs=attrs, text="", visible=visible))
-        if tag not in VOID_TAGS and not markup["end"].endswith("/>"):
-            opened.append((found[-1], len(texts)))
+        attrs, shown = read_start_tag(tag, written_attrs)
+        ordinal, visible = len(starts), shown and (not opened or opened[-1][2])
+        starts.append((tag, attrs, visible, characters))
+        if tag in VOID_TAGS or end.endswith("/>"):
+            ends[ordinal] = ordinal, characters
+        else:
+            opened.append((ordinal, tag, visible))
             open_tags[tag] += 1
             if tag in CODE_ENDS:
                 position = CODE_ENDS[tag].search(source, position).start()
 
-    texts.append(_decoded(source[position:]))
-    while opened:
-        close_innermost()
-    return found
+    text = "".join(texts) + _decoded(source[position:])
+    page_end = len(starts) - 1, len(text)
+    for ordinal, (tag, attrs, visible, text_start) in enumerate(starts):
+        last_ordinal, text_end = ends.get(ordinal, page_end)
+        yield Element(ordinal, last_ordinal, tag, attrs, text[text_start:text_end], visible)
 
 
-def _hides(tag: str, attrs: list[tuple[str, str]]) -> bool:
-    return tag in UNSHOWN_TAGS or any(
+def _read_start_tag(tag: str, written_attrs: str) -> tuple[list[tuple[str, str]], bool]:
+    """The tag's attributes, and whether it is shown if its parent is."""
+    attrs = [(name.lower(), _decoded("".join(value))) for name, *value in ATTRIBUTE.findall(written_attrs)]
+    hidden = tag in UNSHOWN_TAGS or any(
         name == "hidden" or (name == "style" and "display:none" in value.lower().replace(" ", ""))
         for name, value in attrs
     )
+    return attrs, not hidden
 
 
 def _decoded(text: str) -> str:
@@ -105,13 +126,22 @@ def _decoded(text: str) -> str:
 
 def _read_batches(batches: Iterator[pa.RecordBatch], node_schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes, owners, characters = [], [], 0
-        for row, page in enumerate(batch["html"]):
-            source = page.as_py()
-            nodes += read_page(source)
-            owners += [row] * (len(nodes) - len(owners))
-            characters += len(source)
-            if nodes and (characters >= CHARACTERS_PER_BATCH or row == len(batch) - 1):
-                pages, read = batch.drop_columns("html").take(owners), pa.RecordBatch.from_pylist(nodes, node_schema)
-                yield pa.record_batch(pages.columns + read.columns, pages.column_names + read.column_names)
-                nodes, owners, characters = [], [], 0
+        for rows, found in _in_portions(batch["html"]):
+            pages = batch.drop_columns("html").take(rows)
+            columns = [pa.array(values, field.type) for values, field in zip(zip(*found), node_schema)]
+            yield pa.record_batch(pages.columns + columns, pages.column_names + node_schema.names)
+
+
+def _in_portions(pages: pa.Array) -> Iterator[tuple[list[int], list[Element]]]:
+    """The pages' elements, a batch's worth at a time, together with the row of each one's page."""
+    rows, found, characters = [], [], 0
+    for row, page in enumerate(pages):
+        for element in read_page(page.as_py()):
+            rows.append(row)
+            found.append(element)
+            characters += len(element.text)
+            if len(found) >= ELEMENTS_PER_BATCH or characters >= CHARACTERS_PER_BATCH:
+                yield rows, found
+                rows, found, characters = [], [], 0
+    if found:
+        yield rows, found

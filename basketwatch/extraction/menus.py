@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwatch.extraction.captures import nodes_with, snapshot_visits
+from basketwatch.extraction.captures import nodes_with, snapshot_visits, with_restaurant
 from basketwatch.functions.text import squeezed
 from basketwatch.operators.joins import salted_join
 from basketwatch.operators.spelling import closest_within_one_edit
@@ -23,22 +23,23 @@ ACCENTED, PLAIN = "áéíóúüñ", "aeiouun"
 MIN_LENGTH_FOR_TYPOS = 8
 
 
-def menu_entries(nodes: DataFrame, visits: DataFrame) -> DataFrame:
-    """The visible dish headings of visits that have a ``restaurant``, in lower case with tidy spacing."""
+def menu_entries(nodes: DataFrame, visits: DataFrame, runs: DataFrame) -> DataFrame:
+    """The visible dish headings in the snapshots of known runs, in lower case with tidy spacing."""
     headings = nodes.where("tag = 'h3' AND visible").select("visit_id", "ordinal", "text")
     return (
-        nodes_with(headings, visits, "restaurant", "platform", "address_label")
+        with_restaurant(nodes_with(headings, visits, "run_id", "platform", "address_label"), runs)
         .withColumn("entry", squeezed("text"))
         .where("entry <> ''")
     )
 
 
-def shared_entries(nodes: DataFrame, visits: DataFrame, products: DataFrame) -> DataFrame:
+def shared_entries(nodes: DataFrame, visits: DataFrame, runs: DataFrame, products: DataFrame) -> DataFrame:
     """Entries outside the basket that several platforms show, with how widely they are seen."""
     basket = products.select("restaurant", squeezed("product_name").alias("entry"))
-    all_pages = snapshot_visits(visits, nodes, "restaurant").groupBy("restaurant").agg(F.count("*").alias("all_pages"))
+    pages = with_restaurant(snapshot_visits(visits, nodes, "run_id"), runs)
+    all_pages = pages.groupBy("restaurant").agg(F.count("*").alias("all_pages"))
     return (
-        menu_entries(nodes, visits)
+        menu_entries(nodes, visits, runs)
         .join(basket, ["restaurant", "entry"], "left_anti")
         .groupBy("restaurant", "entry")
         .agg(
@@ -63,14 +64,14 @@ def dish_key(entry: Column) -> Column:
     return F.coalesce(F.nullif(F.array_join(telling, " "), F.lit("")), entry)
 
 
-def dishes(nodes: DataFrame, visits: DataFrame) -> DataFrame:
+def dishes(nodes: DataFrame, visits: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per restaurant and wording, with the ``dish`` it stands for, named by its commonest wording.
 
     Wordings with the same key are one dish. A key that a single platform uses also joins a dish that
     is one typing error away, has the same numbers, and is listed by several other platforms only.
     """
     listings = materialize(
-        menu_entries(nodes, visits)
+        menu_entries(nodes, visits, runs)
         .groupBy("restaurant", "entry", "platform")
         .agg(F.count_distinct("visit_id").alias("pages"))
         .withColumn("key", dish_key(F.col("entry")))

@@ -3,124 +3,164 @@
 ``page`` names the column that identifies a page, so snapshots and archived pages share this code.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwatch.extraction.selectors import offered_nodes, rule_matches
+from basketwatch.extraction.captures import Captures, nodes_with, with_restaurant
+from basketwatch.extraction.selectors import Selectors
 from basketwatch.functions.readings import order_total, read_fee, read_minutes, read_price
-from basketwatch.operators.joins import salted_join, union_all
+from basketwatch.operators.joins import union_all
 from basketwatch.sources.workspace import materialize
 
 CARD_FIELDS = ("product", "price", "promo")
 DELIVERY_FIELDS = ("time", "fee", "service")
 
-
-def stored_matches(nodes: DataFrame, rules: DataFrame) -> DataFrame:
-    """The rule matches, stored so that the pages are gone through once however many fields are read."""
-    return materialize(rule_matches(nodes, rules))
+# Cards meet their contents block by block, so a huge page is shared between tasks.
+NODES_PER_BLOCK = 50_000
 
 
-def card_readings(matches: DataFrame, products: DataFrame, page: str) -> DataFrame:
-    """One row per page and product of its ``restaurant`` whose card is found.
+class MatchedPages:
+    """Pages that have been gone through once, with what the rules matched stored for all readings.
 
-    The card is the first offered 'product' node that names the product. Within it, the price is the
-    first offered text that holds a number, and the promotion is the first offered text, whatever it is.
+    The nodes need their page's ``platform`` and ``restaurant``. A 'product' match is kept once for each of
+    that restaurant's products that it names. Its text, which can be a whole menu, is not kept.
     """
-    keys = [page, "product_id"]
-    naming = (
-        matches.where("field = 'product'")
-        .withColumn("text", F.lower("text"))
-        .join(products.selectExpr("restaurant", "product_id", "lower(product_name) AS name"), "restaurant")
-        .where("contains(text, name)")
-    )
-    cards = materialize(
-        offered_nodes(naming, keys, "last_ordinal")
-        .groupBy(*keys)
-        .agg(F.expr("min_by(ordinal, priority) AS card_ordinal"), F.expr("min_by(last_ordinal, priority) AS card_end"))
-    )
-    inside = salted_join(matches.where("field IN ('price', 'promo')"), cards, [page], "ordinal").where(
-        "ordinal > card_ordinal AND ordinal <= card_end"
-    )
-    readings = (
-        offered_nodes(inside, keys, "text")
-        .withColumn("price", F.when(F.col("field") == "price", read_price("text")))
-        .groupBy(*keys)
-        .agg(
-            F.expr("min_by(price, priority) FILTER (WHERE price IS NOT NULL) AS product_price"),
-            F.expr("min(priority) FILTER (WHERE price IS NOT NULL) AS price_priority"),
-            F.expr("min_by(text, priority) FILTER (WHERE field = 'promo') AS active_promotions"),
-            F.expr("any(field = 'price') AS price_offered"),
+
+    def __init__(self, nodes: DataFrame, rules: DataFrame, products: DataFrame, page: str):
+        self._selectors = Selectors(rules)
+        self._products = products
+        self._page = page
+
+        is_card = F.col("field") == "product"
+        names = products.selectExpr("restaurant AS seller", "product_id", "lower(product_name) AS name")
+        self._matches = materialize(
+            self._selectors.matches(nodes)
+            .withColumns(
+                {
+                    "restaurant": F.when(is_card, F.col("restaurant")),
+                    "card_text": F.when(is_card, F.lower("text")),
+                    "card_end": F.when(is_card, F.greatest("ordinal", "last_ordinal")),
+                    "text": F.when(~is_card, F.col("text")),
+                }
+            )
+            .join(names, F.expr("restaurant = seller AND contains(card_text, name)"), "left")
+            .where(~is_card | F.col("product_id").isNotNull())
+            .select(page, "field", "priority", "ordinal", "visible", "text", "product_id", "card_end")
+        )
+
+    @classmethod
+    def of_snapshots(cls, captures: Captures) -> "MatchedPages":
+        """The visits' snapshots. That of an unknown run has no basket, but it still has delivery terms."""
+        nodes = nodes_with(captures.nodes, captures.visits, "platform", "run_id")
+        return cls(with_restaurant(nodes, captures.runs, "left"), captures.rules, captures.products, "visit_id")
+
+    def cards(self) -> DataFrame:
+        """One row per page and product whose card is found.
+
+        The card is the first offered 'product' node that names the product. Within it, the price is the
+        first offered text that holds a number, and the promotion is the first offered text, whatever it is.
+        """
+        cards = (
+            self._matches.where("field = 'product'")
+            .groupBy(self._page, "product_id")
+            .agg(self._selectors.offers("product", "ordinal AS card_ordinal", "card_end"))
+            .select(self._page, "product_id", F.inline(F.slice("product_offers", 1, 1)))
+            .drop("priority")
+        )
+        card_blocks = cards.withColumn("block", F.explode(F.sequence(_block("card_ordinal"), _block("card_end"))))
+        contents = (
+            self._matches.where("field IN ('price', 'promo')")
+            .drop("product_id", "card_end")
+            .withColumn("block", _block("ordinal"))
+            .join(card_blocks.hint("shuffle_hash"), [self._page, "block"])
+            .where("ordinal > card_ordinal AND ordinal <= card_end")
+        )
+        card = [self._page, "product_id", "card_ordinal"]
+        return (
+            union_all([contents, cards])
+            .groupBy(*card)
+            .agg(self._selectors.offers("price", "text"), self._selectors.offers("promo", "text"))
+            .withColumn("price", _first_readable("price_offers", read_price))
+            .selectExpr(
+                *card,
+                "price.value AS product_price",
+                "price.priority AS price_priority",
+                "get(promo_offers, 0).text AS active_promotions",
+                "size(price_offers) > 0 AS price_offered",
+            )
+        )
+
+    def delivery_terms(self) -> DataFrame:
+        return delivery_terms(self._matches, self._selectors, self._page)
+
+    def basket_quotes(self, pages: DataFrame) -> DataFrame:
+        """One row per page and product of its ``restaurant``, found or not, with all readings and the total."""
+        return (
+            pages.join(self.delivery_terms(), self._page, "left")
+            .join(self._products.select("restaurant", "product_id", "product_name"), "restaurant")
+            .join(self.cards(), [self._page, "product_id"], "left")
+            .withColumns(
+                {
+                    "found": F.col("card_ordinal").isNotNull(),
+                    "total_final_price": order_total(),
+                    "scrape_success": F.col("product_price").isNotNull(),
+                }
+            )
+        )
+
+    def coverage(self, pages: DataFrame) -> DataFrame:
+        """Per ``platform`` of the pages and field: how often a value was sought, offered by a rule, and readable."""
+        prices = pages.join(self.cards(), self._page).selectExpr(
+            "platform", "'price' AS field", "price_offered AS offered", "product_price AS value"
+        )
+        terms = pages.join(self.delivery_terms(), self._page, "left").selectExpr(
+            "platform",
+            """stack(3, 'time', time_offered, double(estimated_delivery_minutes),
+                        'fee', fee_offered, delivery_fee,
+                        'service', service_offered, service_fee) AS (field, offered, value)""",
+        )
+        return (
+            union_all([prices, terms])
+            .groupBy("platform", "field")
+            .agg(
+                F.count("*").alias("attempts"),
+                F.count_if("offered").alias("offered"),
+                F.count("value").alias("parsed"),
+            )
+            .withColumn("parsed_pct", F.expr("try_divide(100 * parsed, offered)"))
         )
-    )
-    return cards.drop("card_end").join(readings, keys, "left")
 
 
-def delivery_readings(matches: DataFrame, page: str) -> DataFrame:
-    """One row per page on which a time, fee or service rule offers a node.
+def delivery_terms(matches: DataFrame, selectors: Selectors, page: str) -> DataFrame:
+    """One row per page on which a time, fee or service rule matches.
 
     The fields differ in how long they keep looking. The time takes the first readable offer. The
     delivery fee takes the first offer that has any text, and the service fee the very first offer,
     so for those two an unreadable text means 'not shown' rather than 'try the next rule'.
     """
-    deciding = {
-        "time": ("estimated_delivery_minutes", "value IS NOT NULL"),
-        "fee": ("delivery_fee", "text IS NOT NULL"),
-        "service": ("service_fee", "true"),
-    }
-    figures = []
-    for field, (name, decides) in deciding.items():
-        among = f"FILTER (WHERE field = '{field}' AND {decides})"
-        figures += [
-            f"min_by(value, priority) {among} AS {name}",
-            f"min(priority) {among} AS {field}_priority",
-            f"any(field = '{field}') AS {field}_offered",
-        ]
-    value = (
-        F.when(F.col("field") == "time", read_minutes("text"))
-        .when(F.col("field") == "fee", read_fee("text"))
-        .otherwise(read_price("text"))
-    )
     return (
-        offered_nodes(matches.where(F.col("field").isin(*DELIVERY_FIELDS)), [page], "text")
-        .withColumn("value", value)
+        matches.where(F.col("field").isin(*DELIVERY_FIELDS))
         .groupBy(page)
-        .agg(*map(F.expr, figures))
-        .withColumn("estimated_delivery_minutes", F.col("estimated_delivery_minutes").cast("int"))
-    )
-
-
-def basket_quotes(pages: DataFrame, matches: DataFrame, products: DataFrame, page: str) -> DataFrame:
-    """One row per page and product of its ``restaurant``, found or not, with all readings and the total."""
-    return (
-        pages.join(delivery_readings(matches, page), page, "left")
-        .join(products.select("restaurant", "product_id", "product_name"), "restaurant")
-        .join(card_readings(matches, products, page), [page, "product_id"], "left")
+        .agg(*(selectors.offers(field, "text") for field in DELIVERY_FIELDS))
         .withColumns(
             {
-                "found": F.col("card_ordinal").isNotNull(),
-                "total_final_price": order_total(),
-                "scrape_success": F.col("product_price").isNotNull(),
+                "time": _first_readable("time_offers", read_minutes),
+                "fee": F.expr("get(filter(fee_offers, offer -> offer.text IS NOT NULL), 0)"),
+                "service": F.get("service_offers", 0),
             }
         )
-    )
-
-
-def coverage(pages: DataFrame, matches: DataFrame, products: DataFrame, page: str) -> DataFrame:
-    """Per platform and field: how often a value was sought, offered by a rule, and readable."""
-    prices = pages.join(card_readings(matches, products, page), page).selectExpr(
-        "platform", "'price' AS field", "price_offered AS offered", "product_price AS value"
-    )
-    terms = pages.join(delivery_readings(matches, page), page, "left").selectExpr(
-        "platform",
-        """stack(3, 'time', time_offered, double(estimated_delivery_minutes),
-                    'fee', fee_offered, delivery_fee,
-                    'service', service_offered, service_fee) AS (field, offered, value)""",
-    )
-    return (
-        union_all([prices, terms])
-        .groupBy("platform", "field")
-        .agg(F.count("*").alias("attempts"), F.count_if("offered").alias("offered"), F.count("value").alias("parsed"))
-        .withColumn("parsed_pct", F.expr("try_divide(100 * parsed, offered)"))
+        .select(
+            page,
+            F.col("time.value").alias("estimated_delivery_minutes"),
+            F.col("time.priority").alias("time_priority"),
+            read_fee("fee.text").alias("delivery_fee"),
+            F.col("fee.priority").alias("fee_priority"),
+            read_price("service.text").alias("service_fee"),
+            F.col("service.priority").alias("service_priority"),
+            *(F.expr(f"size({field}_offers) > 0 AS {field}_offered") for field in DELIVERY_FIELDS),
+        )
     )
 
 
@@ -132,3 +172,13 @@ def text_readings(nodes: DataFrame) -> DataFrame:
         .agg(F.count_distinct("visit_id", "ordinal").alias("nodes"))
         .withColumns({"price": read_price("text"), "fee": read_fee("text"), "minutes": read_minutes("text")})
     )
+
+
+def _first_readable(offers: str, read: Callable[[Column], Column]) -> Column:
+    """The ``value`` and ``priority`` of the first offer in whose text ``read`` finds a value."""
+    readings = F.transform(offers, lambda offer: offer.withField("value", read(offer["text"])))
+    return F.get(F.filter(readings, lambda reading: reading["value"].isNotNull()), 0)
+
+
+def _block(ordinal: str) -> Column:
+    return F.expr(f"{ordinal} div {NODES_PER_BLOCK}")

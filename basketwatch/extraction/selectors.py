@@ -3,70 +3,79 @@
 Supporting another platform, or a redesigned one, takes new rows in that table and no code.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The value of the node's first attribute of the name that the rule asks for.
-_VALUE = "get(attr_contents, int(array_position(attr_names, attr)) - 1)"
-
 
-def rule_matches(nodes: DataFrame, rules: DataFrame) -> DataFrame:
-    """The nodes, once for each rule of their ``platform`` that they match, with its ``field`` and ``priority``.
+class Selectors:
+    """A table of rules. Each may test a node's tag, one attribute (case-sensitively) and its text (in lower case).
 
-    A rule may test the tag, one attribute (case-sensitively) and the text (in lower case). Its entries
-    are literal text, and a null sets no test.
+    A rule's entries are literal text, and a null sets no test.
     """
-    tests = rules.selectExpr(
-        "platform",
-        "field",
-        "priority",
-        "tag AS wanted_tag",
-        "attr",
-        "attr_op <=> 'equals' AS exactly",
-        "array_compact(coalesce(attr_values, array())) AS wanted_values",
-        "transform(array_compact(coalesce(text_contains, array())), wanted -> lower(wanted)) AS wanted_texts",
-    )
-    # The lists are tested entry by entry, since a loop over them would take the join out of generated code.
-    values, texts = tests.selectExpr("max(size(wanted_values))", "max(size(wanted_texts))").first()
-    value_tests = (
-        f"if(exactly, {_VALUE} = get(wanted_values, {entry}), contains({_VALUE}, get(wanted_values, {entry}))) IS NOT FALSE"
-        for entry in range(values or 0)
-    )
-    conditions = [
-        "wanted_tag IS NULL OR tag = wanted_tag",
-        "attr IS NULL OR " + " AND ".join([*value_tests, f"{_VALUE} IS NOT NULL"]),
-        *(
-            f"size(wanted_texts) <= {entry} OR contains(lower(text), get(wanted_texts, {entry}))"
-            for entry in range(texts or 0)
-        ),
-    ]
-    return (
-        nodes.selectExpr("*", "attrs.name AS attr_names", "attrs.value AS attr_contents")
-        .join(tests, "platform")
-        .where(" AND ".join(f"({condition})" for condition in conditions))
-        .select(*nodes.drop("tag", "attrs").columns, "field", "priority")
-    )
 
+    def __init__(self, rules: DataFrame):
+        self._rules = rules
+        self._shape = rules.selectExpr(
+            "coalesce(max(array_size(attr_values)), 0) AS most_values",
+            "coalesce(max(array_size(text_contains)), 0) AS most_texts",
+            "sort_array(collect_set(struct(field, priority))) AS priorities",
+        ).first()
 
-def offered_nodes(matches: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """What each rule offers for each value of ``keys``: its first match, if that very node is visible.
+    def matches(self, nodes: DataFrame) -> DataFrame:
+        """The nodes, once for each rule of their ``platform`` that they match, with its ``field`` and ``priority``.
 
-    A hidden first match silences the rule, even if a later match is visible.
-    """
-    return (
-        matches.groupBy(*keys, "field", "priority")
-        .agg(F.min("ordinal").alias("ordinal"), *(F.min_by(name, "ordinal").alias(name) for name in ("visible", *columns)))
-        .where("visible")
-        .drop("visible")
-    )
+        The attribute's name is part of the join key, so a node only meets the rules that ask for an
+        attribute it has, or for none.
+        """
+        # Each list entry gets a column, since a loop over a list would take the join out of generated code.
+        values = {f"value_{n}": f"nvl2(attr, get(attr_values, {n}), NULL)" for n in range(self._shape.most_values)}
+        texts = {f"text_{n}": f"lower(get(text_contains, {n}))" for n in range(self._shape.most_texts)}
+        tests = self._rules.selectExpr(
+            "platform AS rule_platform",
+            "field",
+            "priority",
+            "tag AS wanted_tag",
+            "attr",
+            "attr_op <=> 'equals' AS exactly",
+            *(f"{entry} AS {name}" for name, entry in (values | texts).items()),
+        )
+        conditions = [
+            "platform = rule_platform AND attr_name <=> attr",
+            "wanted_tag IS NULL OR tag = wanted_tag",
+            *(f"{value} IS NULL OR if(exactly, attr_value = {value}, contains(attr_value, {value}))" for value in values),
+            *(f"{text} IS NULL OR contains(lower(text), {text})" for text in texts),
+        ]
+        matched = _per_attribute(nodes).join(tests, [F.expr(condition) for condition in conditions])
+        return matched.select(*nodes.drop("tag", "attrs").columns, "field", "priority")
 
+    def offers(self, field: str, *columns: str) -> Column:
+        """An aggregate over matches: the nodes that the rules of ``field`` offer, as an array in order of priority.
 
-def hits(matches: DataFrame) -> DataFrame:
-    """Per visit and rule: how many nodes match, and the place and visibility of the first."""
-    return matches.groupBy("visit_id", "field", "priority").agg(
+        A rule offers its first match, and only if that very node is visible. Every priority has a slot of
+        its own in the aggregate, so any number of matches shrinks to one row before the shuffle.
+        """
+        offer = f"if(visible, struct(priority, {', '.join(columns)}), NULL)"
+        rules = [f"field = '{field}' AND priority = {it.priority}" for it in self._shape.priorities if it.field == field]
+        slots = ", ".join(f"min_by({offer}, ordinal) FILTER (WHERE {rule})" for rule in rules or ["false"])
+        return F.expr(f"array_compact(array({slots}))").alias(f"{field}_offers")
+
+
+def hits(matches: DataFrame, *columns: str) -> DataFrame:
+    """Per visit and rule: how many nodes match, and the place and visibility of the first.
+
+    The visit's ``columns`` come along.
+    """
+    return matches.groupBy("visit_id", *columns, "field", "priority").agg(
         F.count_distinct("ordinal").alias("matches"),
         F.min("ordinal").alias("first_ordinal"),
         F.expr("min_by(visible, ordinal) IS TRUE AS first_visible"),
     )
+
+
+def _per_attribute(nodes: DataFrame) -> DataFrame:
+    """Each node once without an attribute, and once per attribute that has a value and is the first of its name."""
+    return (
+        nodes.selectExpr("*", "posexplode(array_prepend(coalesce(attrs, array()), NULL)) AS (place, attribute)")
+        .where("place = 0 OR (attribute.value IS NOT NULL AND array_position(attrs.name, attribute.name) = place)")
+        .selectExpr("*", "attribute.name AS attr_name", "attribute.value AS attr_value")
+    )

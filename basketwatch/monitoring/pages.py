@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.extraction.captures import nodes_with, snapshot_visits
 from basketwatch.extraction.markup import elements
-from basketwatch.extraction.selectors import offered_nodes, rule_matches
+from basketwatch.extraction.selectors import Selectors, hits
 from basketwatch.functions.times import utc_week
 from basketwatch.operators.joins import salted_join
 from basketwatch.sources.workspace import materialize
@@ -20,18 +20,18 @@ def rule_drift(nodes: DataFrame, visits: DataFrame, rules: DataFrame, runs: Data
     A rule is ``broken`` if it used to work on at least half the pages and that share has more than halved.
     """
     rule = ["platform", "field", "priority"]
-    visits = visits.join(runs.select("run_id", "started_at"), "run_id")
     pages = (
-        snapshot_visits(visits, nodes, "run_id", "started_at", "platform")
-        .groupBy("run_id", "started_at", "platform")
+        snapshot_visits(visits, nodes, "run_id", "platform")
+        .groupBy("run_id", "platform")
         .agg(F.count("*").alias("pages"))
+        .join(runs.select("run_id", "started_at"), "run_id")
     )
-    matches = rule_matches(nodes_with(nodes, visits, "run_id", "platform"), rules)
-    hits = offered_nodes(matches, ["visit_id", "run_id", "platform"]).groupBy("run_id", *rule).agg(F.count("*").alias("hits"))
+    matches = Selectors(rules).matches(nodes_with(nodes, visits, "run_id", "platform"))
+    working = hits(matches, "run_id", "platform").groupBy("run_id", *rule).agg(F.count_if("first_visible").alias("hits"))
     before = Window.partitionBy(*rule).orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
     return (
         pages.join(rules.select(*rule), "platform")
-        .join(hits, ["run_id", *rule], "left")
+        .join(working, ["run_id", *rule], "left")
         .select(
             "run_id",
             *rule,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.extraction.captures import nodes_with
-from basketwatch.extraction.selectors import rule_matches
+from basketwatch.extraction.selectors import Selectors
 from basketwatch.operators.ranking import top_per_key
 from basketwatch.sources.workspace import materialize
 
@@ -42,7 +42,7 @@ def proposed_rules(nodes: DataFrame, labels: DataFrame, visits: DataFrame, rules
     where ``matched_nodes``, ``precision`` and ``recovered_nodes`` come from.
     """
     labelled = materialize(nodes_with(nodes.join(labels, NODE).distinct(), visits, "platform").where("visible"))
-    still_found = rule_matches(labelled, rules).where("field = node_role").select(*NODE, F.lit(True).alias("found"))
+    still_found = Selectors(rules).matches(labelled).where("field = node_role").selectExpr(*NODE, "true AS found")
     labelled = materialize(
         labelled.join(still_found.distinct(), NODE, "left").withColumn(
             "missed", F.expr("node_role <> 'other' AND found IS NULL")
@@ -55,7 +55,8 @@ def proposed_rules(nodes: DataFrame, labels: DataFrame, visits: DataFrame, rules
         .selectExpr(*TARGET, "coalesce(last_priority, 0) + position AS priority", *RULE_TESTS)
     )
     evidence = (
-        rule_matches(labelled, proposals)
+        Selectors(proposals)
+        .matches(labelled)
         .groupBy(*TARGET, "priority")
         .agg(
             F.expr("count(*) AS matched_nodes"),

@@ -132,14 +132,14 @@ def test_awkward_markup_is_read_literally(spark, tables):
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from(["<", ">", "</", "/>", "<a", "<b>", "</b>", "<script>", "<!--", "-->", "=", "'", '"', " ", "x", "&#"])))
 def test_any_text_gives_properly_nested_elements(pieces):
-    spans = [(element["ordinal"], element["last_ordinal"]) for element in read_page("".join(pieces))]
+    spans = [(element.ordinal, element.last_ordinal) for element in read_page("".join(pieces))]
     assert all(first <= last < len(spans) for first, last in spans)
     assert all(inner_last <= last for first, last in spans for _, inner_last in spans[first : last + 1])
 
 
 @pytest.mark.parametrize("piece", ["<a ", "<!--", "<a b='", "</i>", "&#" + "9" * 5000, "<a" + " " * 20])
 def test_hostile_pages_are_read_without_blowing_up(piece):
-    assert read_page("<p>" + piece * (1_000_000 // len(piece)))[0]["tag"] == "p"
+    assert next(read_page("<p>" + piece * (1_000_000 // len(piece)))).tag == "p"
 
 
 @pytest.fixture(scope="module")
