@@ -6,7 +6,10 @@ import json
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
-from basketwatch.catalog import all_jobs
+from pyspark.sql import SparkSession
+
+from basketwatch.catalog import Job, all_jobs
+from basketwatch.ingest.importing import import_results
 from basketwatch.reporting.dashboard import Selection
 from basketwatch.session import build_session
 
@@ -20,6 +23,8 @@ def selection(text: str) -> Selection:
     return Selection(**json.loads(text))
 
 
+FOLDERS = {"results_dir": "the folder below which collectors saved their files", "data_dir": "the folder of the tables"}
+
 # How an option is read, by the type of the keyword argument behind it.
 OPTION_KINDS = {
     bool: {"action": "store_true"},
@@ -37,26 +42,29 @@ OPTION_KINDS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="basketwatch", description="Price intelligence for delivery platforms.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in {"import_results": import_results, **all_jobs()}.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
-        command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-        command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")
-        for option in inspect.signature(job).parameters.values():
-            if option.kind is option.KEYWORD_ONLY:
-                flag = "--" + option.name.replace("_", "-")
-                command.add_argument(
-                    flag, default=option.default, help="default: %(default)s", **OPTION_KINDS[option.annotation]
-                )
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    command.set_defaults(job=job)
+    for name, argument in inspect.signature(job).parameters.items():
+        if name in FOLDERS:
+            command.add_argument(name, help=FOLDERS[name])
+        elif argument.kind is argument.KEYWORD_ONLY:
+            flag, kind = "--" + name.replace("_", "-"), OPTION_KINDS[argument.annotation]
+            command.add_argument(flag, default=argument.default, help="default: %(default)s", **kind)
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, show, save = (options.pop(name) for name in ("job", "show", "save"))
-    spark = build_session()
+    spark = spark or build_session()
     result = job(spark, **options)
     if save:
         result.write.parquet(save)

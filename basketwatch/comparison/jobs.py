@@ -50,6 +50,11 @@ def competitive_position(spark: SparkSession, data_dir: str, *, focal: str = FOC
     return position.position(successful(read_measures(spark, data_dir)), focal)
 
 
+def position_by_run(spark: SparkSession, data_dir: str, *, focal: str = FOCAL_PLATFORM) -> DataFrame:
+    """The competitive position that each stored run alone would report, to see how steady the overall one is."""
+    return position.position(read_measures(spark, data_dir), focal, ["run_id"])
+
+
 def geo_pivot(spark: SparkSession, data_dir: str, *, columns: Mapping[str, str] = HEAT_MAP_COLUMNS) -> DataFrame:
     """The heat map's table: mean total cost with cities as rows and platforms as columns."""
     return tables.heat_map(geographic_comparison(spark, data_dir), columns)

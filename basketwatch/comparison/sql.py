@@ -70,19 +70,27 @@ def _shown(name: str, digits: int) -> str:
     )
 
 
-COMPETITIVE_POSITION = f"""
-SELECT if(comparable, 'computed', 'insufficient_data') AS status, {_shown("price", 2)},
-       {rounded("gap", 1)} AS price_difference_pct,
-       CASE WHEN NOT comparable THEN NULL WHEN gap < -2 - 1e-9 THEN 'cheaper'
-            WHEN gap > 2 + 1e-9 THEN 'more_expensive' ELSE 'similar' END AS price_position,
-       {_shown("fee", 2)}, {_shown("minutes", 1)}, {_shown("total", 2)}
-FROM (
-    SELECT count(DISTINCT {FOCAL}) = 2 AS comparable, {_side_means("product_price", "price")},
-           {_side_means("delivery_fee", "fee")}, {_side_means("estimated_delivery_minutes", "minutes")},
-           {_side_means("total_final_price", "total")},
-           (focal_price - competitor_price) / nullif(competitor_price, 0) * 100 AS gap
-    FROM observations WHERE scrape_success
-) sides
+_SIDES = f"""
+    count(DISTINCT {FOCAL}) = 2 AS comparable, {_side_means("product_price", "price")},
+    {_side_means("delivery_fee", "fee")}, {_side_means("estimated_delivery_minutes", "minutes")},
+    {_side_means("total_final_price", "total")},
+    (focal_price - competitor_price) / nullif(competitor_price, 0) * 100 AS gap
+"""
+
+_POSITION = f"""
+    if(comparable, 'computed', 'insufficient_data') AS status, {_shown("price", 2)},
+    {rounded("gap", 1)} AS price_difference_pct,
+    CASE WHEN comparable IS NOT TRUE THEN NULL WHEN gap < -2 - 1e-9 THEN 'cheaper'
+         WHEN gap > 2 + 1e-9 THEN 'more_expensive' ELSE 'similar' END AS price_position,
+    {_shown("fee", 2)}, {_shown("minutes", 1)}, {_shown("total", 2)}
+"""
+
+COMPETITIVE_POSITION = f"SELECT {_POSITION} FROM (SELECT {_SIDES} FROM observations WHERE scrape_success) sides"
+
+POSITION_BY_RUN = f"""
+SELECT run_id, {_POSITION}
+FROM (SELECT DISTINCT run_id FROM observations)
+LEFT JOIN (SELECT run_id, {_SIDES} FROM observations WHERE scrape_success GROUP BY run_id) sides USING (run_id)
 """
 
 _HEAT_MAP_CELLS = ", ".join(

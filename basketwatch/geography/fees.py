@@ -37,6 +37,20 @@ def zone_test(observations: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
+def free_deliveries(observations: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Per platform and listed zone: how often an address gets free delivery, and what it pays otherwise."""
+    return (
+        _mean_fees(observations, addresses)
+        .where("zone IS NOT NULL")
+        .groupBy("platform", F.col("zone").alias("zone_type"))
+        .agg(
+            F.count("*").alias("addresses"),
+            (100 * F.avg("free_share")).alias("free_pct"),
+            F.avg("charged_fee").alias("mean_charged_fee"),
+        )
+    )
+
+
 def nearest_wealthy_fees(observations: DataFrame, addresses: DataFrame, focal: str) -> DataFrame:
     """Each low-income address's mean focal fee beside that of the nearest wealthy address in its city."""
     places = materialize(
@@ -79,6 +93,10 @@ def _mean_fees(observations: DataFrame, addresses: DataFrame) -> DataFrame:
     return (
         distinct_records(with_fee, "platform", "address_label", "delivery_fee")
         .groupBy("platform", F.col("address_label").alias("label"))
-        .agg(F.avg("delivery_fee").alias("fee"))
+        .agg(
+            F.expr("avg(delivery_fee) AS fee"),
+            F.expr("avg(int(delivery_fee = 0)) AS free_share"),
+            F.expr("avg(nullifzero(delivery_fee)) AS charged_fee"),
+        )
         .join(addresses.select("label", "city", "latitude", "longitude", folded("zone_type").alias("zone")), "label")
     )

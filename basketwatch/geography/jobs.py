@@ -12,6 +12,11 @@ def zone_fee_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.zone_test(read_observations(spark, data_dir), read_table(spark, data_dir, "addresses"))
 
 
+def free_delivery_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a zone's low mean fee on a platform comes from a low tariff or from frequent free delivery."""
+    return fees.free_deliveries(read_observations(spark, data_dir), read_table(spark, data_dir, "addresses"))
+
+
 def nearby_fee_gap(spark: SparkSession, data_dir: str, *, focal: str = FOCAL_PLATFORM) -> DataFrame:
     """The focal fee at each low-income address and at the nearest wealthy one, to tell income from distance."""
     addresses = read_table(spark, data_dir, "addresses")

@@ -1,4 +1,4 @@
-"""The zone test stated in DuckDB SQL. The tests compare the job with this statement."""
+"""The zone comparisons stated in DuckDB SQL. The tests compare the jobs with these statements."""
 
 from basketwatch.operators.sql import RECORDS, ZONE
 
@@ -16,3 +16,14 @@ SELECT platform, p.n AS popular_addresses, w.n AS wealthy_addresses, p.mean_fee
        coalesce(abs(t_value) > 1.96, false) AS differs
 FROM zones p JOIN zones w USING (platform) WHERE p.kind = 'popular' AND w.kind = 'wealthy'
 """
+
+FREE_DELIVERY_SHARE = f"""
+WITH fees AS (
+    SELECT platform, address_label AS label, count(*) FILTER (WHERE delivery_fee = 0) / count(*) AS free,
+           avg(delivery_fee) FILTER (WHERE delivery_fee <> 0) AS charged
+    FROM {RECORDS} WHERE scrape_success AND delivery_fee IS NOT NULL GROUP BY ALL
+)
+SELECT platform, {ZONE} AS zone_type, count(*) AS addresses, 100 * avg(free) AS free_pct,
+       avg(charged) AS mean_charged_fee
+FROM fees JOIN addresses USING (label) WHERE zone_type IS NOT NULL GROUP BY 1, 2
+"""

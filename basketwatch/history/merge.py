@@ -40,7 +40,8 @@ def reject_unnamed(parsed: DataFrame) -> DataFrame:
 def merge_records(history: OutputTable, incoming: DataFrame) -> None:
     """Insert new keys and replace records whose price or total was corrected; nothing is deleted.
 
-    Only the days that ``incoming`` mentions are read and only those that change are rewritten.
+    Only the days that ``incoming`` mentions are read. New keys are appended to theirs, and only a day
+    with a correction is rewritten.
     """
     stored = history.read(partition_values(incoming, utc_day("scrape_timestamp"))).selectExpr(
         *KEY, "struct(product_price, total_final_price) AS stored"
@@ -60,9 +61,10 @@ def merge_records(history: OutputTable, incoming: DataFrame) -> None:
         )
         .drop("stored")
     )
-    days = partition_values(changes, "day")
-    unchanged = history.read(days)
-    unchanged = unchanged.join(changes, KEY, "left_anti").select(*unchanged.columns)
+    corrections = changes.where("action = 'updated'")
+    days = partition_values(corrections, "day")
+    rewritten = history.read(days)
+    unchanged = rewritten.join(materialize(corrections.select(*KEY)), KEY, "left_anti").select(*rewritten.columns)
     history.replace_partitions(union_all([unchanged, changes]), days, merges=number)
 
 

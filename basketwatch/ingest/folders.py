@@ -14,6 +14,7 @@ from basketwatch.sources.result_files import (
     file_totals,
     folder_name,
     parse_json,
+    valid_records,
 )
 
 
@@ -28,6 +29,11 @@ def preferred_files(files: DataFrame) -> DataFrame:
     return live.withColumn("source", F.lit("live")).unionByName(samples.withColumn("source", F.lit("sample")))
 
 
+def preferred_records(files: DataFrame) -> DataFrame:
+    """The valid records that a dashboard would load from each ``folder``, with their ``source``."""
+    return valid_records(parse_json(preferred_files(files)), "folder", "source")
+
+
 def folder_sources(files: DataFrame) -> DataFrame:
     """One row per folder, with the file that a dashboard would load from it and what that file holds."""
     loaded = file_totals(parse_json(preferred_files(files)), "folder", "source").drop("path", "last_scrape")

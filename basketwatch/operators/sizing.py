@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
@@ -33,6 +33,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
 
 
+def broadcasts_by_size(spark: SparkSession) -> bool:
+    """False if the session was told not to broadcast tables just because they are small today."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal out a small table whose rows are costly to process. A large one is spread already and is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -18,7 +18,7 @@ from basketwatch.sources.exports import export_records
 from basketwatch.sources.formats import PARQUET
 from basketwatch.sources.outputs import OutputFolder, partition_values
 from basketwatch.sources.schemas import RECORD_FIELDS
-from basketwatch.sources.workspace import materialize, run_together
+from basketwatch.sources.workspace import materialize, run_together, short_lived_copies
 
 BY_RUN = ["run_id"]
 
@@ -53,7 +53,8 @@ def finish_pending_runs(
     # One pass is made even without any run, so that all tables exist with their columns.
     for start in range(0, max(len(pending), 1), runs_per_pass):
         runs = pending[start : start + runs_per_pass]
-        summary.append(_process(captures, sample, runs, folder, options), **asdict(options))
+        with short_lived_copies():
+            summary.append(_process(captures, sample, runs, folder, options), **asdict(options))
     return summary.read()
 
 

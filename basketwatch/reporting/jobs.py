@@ -1,19 +1,20 @@
-"""Jobs that present the stored history."""
+"""Jobs that present the stored history, or the files that collectors delivered."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwatch.comparison.measures import read_measures
+from basketwatch.comparison.measures import measures, read_measures
 from basketwatch.comparison.tables import Analysis
-from basketwatch.findings.assessment import assess
+from basketwatch.findings.assessment import assess, ranked_findings
+from basketwatch.ingest.folders import preferred_records
 from basketwatch.reporting import charts, dashboard, report
 from basketwatch.reporting.dashboard import OPENING_SELECTION, Selection
 from basketwatch.settings import FOCAL_PLATFORM
 from basketwatch.sources.exports import export_records
 from basketwatch.sources.outputs import OutputFolder
 from basketwatch.sources.schemas import RECORD_FIELDS
-from basketwatch.sources.tables import read_list, read_observations
+from basketwatch.sources.tables import read_list, read_observations, read_table
 from basketwatch.sources.workspace import materialize, run_together
 
 
@@ -77,3 +78,10 @@ def dashboard_export(
     """Export the raw rows of a selection, failures included, as CSV and JSON; return them as read from the JSON."""
     selected = selection.apply(read_observations(spark, data_dir)).select(*RECORD_FIELDS)
     return export_records(selected, OutputFolder(spark, output_dir))["json"].read()
+
+
+def folder_findings(spark: SparkSession, data_dir: str, *, focal: str = FOCAL_PLATFORM) -> DataFrame:
+    """The top findings of every collector folder, straight from its live results or sample, before any loading."""
+    scope = ["folder", "source"]
+    records = preferred_records(read_table(spark, data_dir, "result_files"))
+    return ranked_findings(assess(measures(materialize(records)), focal, scope), scope)

@@ -7,6 +7,7 @@ row per platform, however often the address was quoted, and no pairs of quotes a
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketwatch.functions.numbers import SIMILAR_PRICE_PCT
 from basketwatch.operators.quotes import CELL, RECENCY, offers
 from basketwatch.operators.ranking import top_per_key
 
@@ -16,16 +17,25 @@ CITY_CELL = (*CELL, "city")
 MIN_CELLS = 5
 
 
+def _beside_focal(observations: DataFrame, focal: str, *columns: str, cell: tuple[str, ...] = CELL) -> DataFrame:
+    """Each ``competitor``'s offer in the cells where the focal platform has one too, which is in struct ``own``."""
+    is_focal = F.col("platform") == focal
+    return (
+        offers(observations, *columns, cell=cell)
+        .withColumn("own", F.max(F.when(is_focal, F.struct(*columns))).over(Window.partitionBy(*cell)))
+        .where(F.col("own").isNotNull() & ~is_focal)
+        .withColumnRenamed("platform", "competitor")
+    )
+
+
 def matched_gap(observations: DataFrame, focal: str) -> DataFrame:
     """Per competitor and product: both sides' means where both made an offer, and how often each is dearer."""
-    own_offer = F.when(F.col("platform") == focal, F.struct("product_price", "total_final_price"))
     both_totals = "FILTER (WHERE own.total_final_price IS NOT NULL AND total_final_price IS NOT NULL)"
-    cheaper, dearer = "100 * own.product_price < 98 * product_price", "100 * own.product_price > 102 * product_price"
+    cheaper = f"100 * own.product_price < {100 - SIMILAR_PRICE_PCT} * product_price"
+    dearer = f"100 * own.product_price > {100 + SIMILAR_PRICE_PCT} * product_price"
     return (
-        offers(observations, "product_price", "total_final_price")
-        .withColumn("own", F.max(own_offer).over(Window.partitionBy(*CELL)))
-        .where(F.col("own").isNotNull() & (F.col("platform") != focal))
-        .groupBy(F.col("platform").alias("competitor"), "product_id")
+        _beside_focal(observations, focal, "product_price", "total_final_price")
+        .groupBy("competitor", "product_id")
         .agg(
             F.expr("count(*) AS pairs"),
             F.expr("avg(own.product_price) AS focal_price"),
@@ -39,6 +49,21 @@ def matched_gap(observations: DataFrame, focal: str) -> DataFrame:
     )
 
 
+def gap_parts(observations: DataFrame, focal: str) -> DataFrame:
+    """Per city and competitor: the mean amount by which the focal offer is dearer, and the three parts it adds up from.
+
+    Offers that hide the delivery fee are left out. A service fee that is not shown counts as none.
+    """
+    parts = {"price_gap": "product_price", "delivery_fee_gap": "delivery_fee", "service_fee_gap": "service_fee"}
+    complete = observations.dropna(subset=["city", "delivery_fee"]).fillna({"service_fee": 0})
+    return (
+        _beside_focal(complete, focal, *parts.values(), cell=CITY_CELL)
+        .groupBy("city", "competitor")
+        .agg(F.count("*").alias("pairs"), *(F.expr(f"avg(own.{part} - {part}) AS {gap}") for gap, part in parts.items()))
+        .withColumn("total_gap", F.expr(" + ".join(parts)))
+    )
+
+
 def cheapest_share(observations: DataFrame) -> DataFrame:
     """Per city and platform: the share of contests won on total cost, ties split, and the mean amount lost by.
 

@@ -12,6 +12,11 @@ def matched_price_gap(spark: SparkSession, data_dir: str, *, focal: str = FOCAL_
     return contests.matched_gap(read_observations(spark, data_dir), focal)
 
 
+def cost_gap_breakdown(spark: SparkSession, data_dir: str, *, focal: str = FOCAL_PLATFORM) -> DataFrame:
+    """How much of the like-for-like cost gap to each competitor, per city, is menu price and how much is fees."""
+    return contests.gap_parts(read_observations(spark, data_dir), focal)
+
+
 def cheapest_platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each platform is the cheapest way to get a product delivered, per city."""
     return contests.cheapest_share(read_observations(spark, data_dir))

@@ -15,6 +15,16 @@ FROM offers a JOIN offers b USING (run_id, address_label, product_id)
 WHERE a.{FOCAL} AND NOT b.{FOCAL} GROUP BY ALL
 """
 
+COST_GAP_BREAKDOWN = f"""
+WITH offers AS {offers("city IS NOT NULL AND delivery_fee IS NOT NULL", "run_id, city, address_label, product_id")}
+SELECT city, b.platform AS competitor, count(*) AS pairs, avg(a.product_price - b.product_price) AS price_gap,
+       avg(a.delivery_fee - b.delivery_fee) AS delivery_fee_gap,
+       avg(coalesce(a.service_fee, 0) - coalesce(b.service_fee, 0)) AS service_fee_gap,
+       price_gap + delivery_fee_gap + service_fee_gap AS total_gap
+FROM offers a JOIN offers b USING (run_id, city, address_label, product_id)
+WHERE a.{FOCAL} AND NOT b.{FOCAL} GROUP BY city, competitor
+"""
+
 _COMPLETE_OFFERS = offers(
     "city IS NOT NULL AND delivery_fee IS NOT NULL AND total_final_price IS NOT NULL",
     "run_id, city, address_label, product_id",

@@ -11,9 +11,12 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted entries of this folder; none if it does not exist."""
-        if not self._file_system.exists(self._path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 

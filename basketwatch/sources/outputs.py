@@ -14,6 +14,7 @@ Nothing is ever deleted; ``unused_folders`` tells a retention job what may go.
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from urllib.parse import unquote
 
@@ -30,6 +31,16 @@ from basketwatch.sources.workspace import fresh_folder, run_together
 MAX_PARTITIONS = 100_000
 
 
+@dataclass(frozen=True)
+class _Version:
+    """The contents of a version file. Number 0 stands for a table that has not been written."""
+
+    number: int = 0
+    schema: dict | None = None
+    folders: list[str] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+
 class OutputTable:
     """A table with one writer at a time. Its first partition column is the unit of partial rewrites.
 
@@ -44,21 +55,22 @@ class OutputTable:
         self.path = path
         self.file_format = file_format
         self.partition_by = list(partition_by)
+        self._last_seen = _Version()
 
     def exists(self) -> bool:
-        return self._version()["number"] > 0
+        return self._version().number > 0
 
     def notes(self) -> dict:
-        return self._version()["notes"]
+        return self._version().notes
 
     def partitions(self) -> list[str]:
         """The values, as text, that the first partition column has."""
-        return sorted({_partition_of(folder) for folder in self._version()["folders"]})
+        return sorted({_partition_of(folder) for folder in self._version().folders})
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """Where the current files lie, for tools that read them directly."""
         wanted = None if partitions is None else set(map(str, partitions))
-        current = self._version()["folders"]
+        current = self._version().folders
         return [f"{self.path}/{folder}" for folder in current if wanted is None or _partition_of(folder) in wanted]
 
     def unused_folders(self) -> list[str]:
@@ -71,7 +83,7 @@ class OutputTable:
         """The current rows, or those of some partitions. Later writes do not change the result."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        schema = StructType.fromJson(self._version()["schema"])
+        schema = StructType.fromJson(self._version().schema)
         folders = self.folders(partitions)
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
@@ -82,19 +94,25 @@ class OutputTable:
         return self._publish(rows, [], notes)
 
     def append(self, rows: DataFrame, **notes) -> "OutputTable":
-        return self._publish(rows, self._version()["folders"], notes)
+        return self._publish(rows, self._version().folders, notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> "OutputTable":
         """Put ``rows`` in the place of the named partitions; one that gets no rows becomes empty."""
         replaced = set(map(str, partitions))
-        kept = [folder for folder in self._version()["folders"] if _partition_of(folder) not in replaced]
+        kept = [folder for folder in self._version().folders if _partition_of(folder) not in replaced]
         return self._publish(rows, kept, notes)
 
-    def _version(self) -> dict:
-        names = [name for name in Location(self.spark, f"{self.path}/_versions").names() if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "folders": [], "notes": {}}
-        return json.loads(Location(self.spark, f"{self.path}/_versions/{names[-1]}").read_text())
+    def _version(self) -> _Version:
+        """The newest version. A stream leaves very many, so they are only listed if the last one seen is outdated."""
+        if not self._last_seen.number or Location(self.spark, self._version_file(self._last_seen.number + 1)).exists():
+            names = Location(self.spark, f"{self.path}/_versions").names()
+            if numbers := [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]:
+                newest = Location(self.spark, self._version_file(max(numbers)))
+                self._last_seen = _Version(**json.loads(newest.read_text()))
+        return self._last_seen
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:09d}.json"
 
     def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:
@@ -108,7 +126,7 @@ class OutputTable:
 
     def _publish(self, rows: DataFrame, kept: list[str], notes: dict) -> "OutputTable":
         previous = self._version()
-        number = previous["number"] + 1
+        number = previous.number + 1
         write = f"write={number:09d}-{uuid.uuid4().hex[:8]}"
         if self.partition_by and self.file_format is PARQUET:
             # Gathers small partitions into one file each and splits large ones between tasks.
@@ -120,15 +138,11 @@ class OutputTable:
             for folder in written:
                 self._name_document(f"{self.path}/{folder}")
 
-        version = {
-            "number": number,
-            "schema": rows.schema.jsonValue(),
-            "folders": kept + written,
-            "notes": previous["notes"] | notes,
-        }
+        version = _Version(number, rows.schema.jsonValue(), kept + written, previous.notes | notes)
         draft = Location(self.spark, f"{self.path}/_versions/{write}.draft")
-        draft.write_text(json.dumps(version))
-        draft.move_to(f"{self.path}/_versions/{number:09d}.json")
+        draft.write_text(json.dumps(asdict(version)))
+        draft.move_to(self._version_file(number))
+        self._last_seen = version
         return self
 
 

@@ -12,12 +12,12 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
-def _path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(TABLES[name])).parquet(_path(data_dir, name)).select(*TABLES[name])
+    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name)).select(*TABLES[name])
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def read_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of its files, those that land later included."""
-    path = _path(data_dir, name)
+    path = table_path(data_dir, name)
     if not Location(spark, path).is_folder():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
@@ -42,7 +42,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def verify_schema(spark: SparkSession, data_dir: str, name: str) -> None:
     """Compare the footers of a table's files with its declaration, without reading any row."""
-    stored = dict(spark.read.option("mergeSchema", True).parquet(_path(data_dir, name)).dtypes)
+    stored = dict(spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name)).dtypes)
     problems = [
         f"{column} should be {data_type} but is {stored.get(column, 'missing')}"
         for column, data_type in TABLES[name].items()

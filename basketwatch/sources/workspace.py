@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from basketwatch.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,19 +32,51 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/basketwatch/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+class _Scratch(Location):
+    """An intermediate table in a new folder of its own, which is the only kind of path that is ever removed."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        folder = fresh_folder(spark, "scratch")
+        super().__init__(spark, folder)
+        rows.write.parquet(folder, mode="errorifexists")
+        self.rows = spark.read.schema(rows.schema).parquet(folder)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
+
+_short_lived: ContextVar[list[_Scratch]] = ContextVar("short_lived")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     Unlike a cache the copy survives lost executors, cuts the lineage and tells Spark its true size.
+    It lasts as long as the application, or the surrounding ``short_lived_copies`` block.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    copy = _Scratch(rows)
+    _short_lived.get([]).append(copy)
+    return copy.rows
+
+
+@contextmanager
+def short_lived_copies() -> Iterator[None]:
+    """Remove what the block materialized when it ends, so that a long-running job does not fill the shared folder."""
+    copies = []
+    outer = _short_lived.set(copies)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for copy in copies:
+            copy.remove()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

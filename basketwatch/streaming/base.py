@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from basketwatch.functions.times import utc_day
 from basketwatch.sources.outputs import OutputFolder, OutputTable, partition_values
 from basketwatch.sources.tables import read_table, stream_table
-from basketwatch.sources.workspace import materialize
+from basketwatch.sources.workspace import materialize, short_lived_copies
 
 FILES_PER_BATCH = 1_000
 
@@ -43,7 +43,12 @@ class StreamJob(ABC):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """Ready to be given a trigger and started; ``stream`` may come from any source."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_copies():
+                self.apply(batch, batch_id)
+
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(apply_and_tidy)
         return writer.option("checkpointLocation", f"{self.folder.path}/checkpoint")
 
     def catch_up(self, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

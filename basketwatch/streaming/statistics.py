@@ -118,7 +118,8 @@ class OutageAlarms(StreamJob):
         counts = materialize(
             batch.groupBy("platform", "hour_start")
             .agg(F.count("*").alias("records"), F.expr("count_if(scrape_success IS NOT TRUE) AS failures"))
-            .withColumn("window_start", F.window("hour_start", f"{OUTAGE_WINDOW_HOURS} hours", f"{HOUR.seconds} seconds").start)
+            .withColumn("hours_back", F.explode(F.lit(list(range(OUTAGE_WINDOW_HOURS)))))
+            .withColumn("window_start", F.col("hour_start") - F.col("hours_back") * F.lit(HOUR))
             .withColumn("week", utc_week("window_start"))
         )
         totals = [F.sum(name).alias(name) for name in ("records", "failures")]

@@ -3,9 +3,10 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from basketwatch.ingest import jobs
-from basketwatch.sources import result_files
+from basketwatch.ingest.importing import import_results
 from basketwatch.sources.formats import CSV, JSON
 from basketwatch.sources.schemas import RECORD_FIELDS
 from tests import brute_force
@@ -124,12 +125,37 @@ def test_a_very_long_csv_field_is_read_whole(spark, tables):
     assert rows_of(loaded, "error_message") == [(text,)]
 
 
-def test_a_collector_folder_is_read_from_disk(spark, tmp_path):
-    (tmp_path / "box").mkdir()
-    (tmp_path / "box" / "scraped_data.json").write_text(array(record(city="Xocotlén")), encoding="utf-8")
-    (tmp_path / "box" / "notes.txt").write_text("not a result")
-    parsed = result_files.parse_files(result_files.read_folder(spark, str(tmp_path), run_id=4))
-    assert rows_of(result_files.valid_records(parsed, "run_id"), "run_id", "city") == [(4, "Xocotlén")]
+def test_each_folder_on_disk_is_imported_from_its_best_files(spark, tmp_path):
+    def csv(city: str) -> str:
+        return f"platform,address_label,scrape_timestamp,city\n{FOCAL},Town-Centre,2025-09-01T00:00:00,{city}\n"
+
+    files = {
+        "a/scraped_data.json": array(record(city="Xocotlén"), record(city="Xocotlén"), record(platform=None)),
+        "a/scraped_data.csv": csv("Unused"),
+        "b/scraped_data.csv": csv("From CSV"),
+        "b/brincala_results.json": array(record(city="Unused")),
+        "c/brincala_results.json": array(record(city="One platform")),
+        "c/zorvi_bites_results.json": array(record(city="Other platform")),
+        "c/sample_data.json": array(record(city="Unused")),
+        "d/notes.json": "not a result",
+    }
+    for path, content in files.items():
+        (tmp_path / "results" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "results" / path).write_text(content, encoding="utf-8")
+    folders = str(tmp_path / "results"), str(tmp_path / "tables")
+
+    assert rows_of(import_results(spark, *folders), "run_id", "rejected") == [(1, 1), (2, 0), (3, 0), (3, 0)]
+    imported = load(folders[1], "observations")
+    assert len({row["record_id"] for row in imported}) == len(imported)
+    assert sorted((row["run_id"], row["city"]) for row in imported) == [
+        (1, "Xocotlén"),
+        (1, "Xocotlén"),
+        (2, "From CSV"),
+        (3, "One platform"),
+        (3, "Other platform"),
+    ]
+    with pytest.raises(AnalysisException, match="already exists"):
+        import_results(spark, *folders)
 
 
 def test_the_dashboard_prefers_live_results_even_if_broken(spark, tables):
