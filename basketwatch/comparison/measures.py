@@ -33,7 +33,9 @@ def measures(observations: DataFrame) -> DataFrame:
     """One measure row per observation, failures and repeats included, with the zone folded."""
     additive = {"records": "1L", "promoted": "bigint(active_promotions IS NOT NULL)"}
     for amount, source in AMOUNTS.items():
-        additive |= {amount: source, f"{amount}_sum": f"double({source})", f"{amount}_count": f"bigint({source} IS NOT NULL)"}
+        additive[amount] = source
+        additive[f"{amount}_sum"] = f"double({source})"
+        additive[f"{amount}_count"] = f"bigint({source} IS NOT NULL)"
     additive |= {"minutes_min": AMOUNTS["minutes"], "minutes_max": AMOUNTS["minutes"]}
     return observations.withColumn("zone_type", folded("zone_type")).selectExpr(
         "*", *(f"{expression} AS {name}" for name, expression in additive.items())

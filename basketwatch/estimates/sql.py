@@ -6,7 +6,8 @@ WITH counts AS (
     FROM observations WHERE scrape_success AND active_promotions IS NOT NULL GROUP BY ALL
 )
 SELECT platform,
-       CAST(row_number() OVER (PARTITION BY platform ORDER BY estimated_records DESC, promotion) AS INTEGER) AS position,
+       CAST(row_number() OVER (PARTITION BY platform ORDER BY estimated_records DESC, promotion) AS INTEGER)
+           AS position,
        promotion, estimated_records,
        CAST(sum(estimated_records) OVER (PARTITION BY platform) AS BIGINT) AS promoted_records
 FROM counts QUALIFY position <= 10

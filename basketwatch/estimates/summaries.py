@@ -27,7 +27,10 @@ def total_quantiles(observations: DataFrame) -> DataFrame:
     return (
         observations.where("scrape_success AND product_name IS NOT NULL AND total_final_price IS NOT NULL")
         .groupBy("platform", "product_name")
-        .agg(F.count("*").alias("sample_count"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
+        .agg(
+            F.count("*").alias("sample_count"),
+            *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)),
+        )
     )
 
 
@@ -36,7 +39,10 @@ def address_sketches(observations: DataFrame) -> DataFrame:
     return (
         observations.where("scrape_success")
         .groupBy("platform", utc_day("scrape_timestamp").alias("day"))
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg(F.xxhash64("address_label"), SKETCH_PRECISION).alias("sketch"))
+        .agg(
+            F.count("*").alias("records"),
+            F.hll_sketch_agg(F.xxhash64("address_label"), SKETCH_PRECISION).alias("sketch"),
+        )
     )
 
 

@@ -42,8 +42,8 @@ class Selectors:
         conditions = [
             "platform = rule_platform AND attr_name <=> attr",
             "wanted_tag IS NULL OR tag = wanted_tag",
-            *(f"{value} IS NULL OR if(exactly, attr_value = {value}, contains(attr_value, {value}))" for value in values),
-            *(f"{text} IS NULL OR contains(lower(text), {text})" for text in texts),
+            *(f"{name} IS NULL OR if(exactly, attr_value = {name}, contains(attr_value, {name}))" for name in values),
+            *(f"{name} IS NULL OR contains(lower(text), {name})" for name in texts),
         ]
         matched = _per_attribute(nodes).join(tests, [F.expr(condition) for condition in conditions])
         return matched.select(*nodes.drop("tag", "attrs").columns, "field", "priority")
@@ -55,8 +55,10 @@ class Selectors:
         its own in the aggregate, so any number of matches shrinks to one row before the shuffle.
         """
         offer = f"if(visible, struct(priority, {', '.join(columns)}), NULL)"
-        rules = [f"field = '{field}' AND priority = {it.priority}" for it in self._shape.priorities if it.field == field]
-        slots = ", ".join(f"min_by({offer}, ordinal) FILTER (WHERE {rule})" for rule in rules or ["false"])
+        priorities = [rule.priority for rule in self._shape.priorities if rule.field == field]
+        # A field without rules gets a slot that stays empty, which gives its array a type.
+        rules = [f"field = '{field}' AND priority = {priority}" for priority in priorities] or ["false"]
+        slots = ", ".join(f"min_by({offer}, ordinal) FILTER (WHERE {rule})" for rule in rules)
         return F.expr(f"array_compact(array({slots}))").alias(f"{field}_offers")
 
 

@@ -161,7 +161,8 @@ def _tidy(text: str) -> str:
 
 BASKET_CANDIDATES = f"""
 WITH shown AS (
-    SELECT *, count(*) OVER (PARTITION BY restaurant) AS all_pages FROM {SNAPSHOT_VISITS} JOIN scrape_runs USING (run_id)
+    SELECT *, count(*) OVER (PARTITION BY restaurant) AS all_pages
+    FROM {SNAPSHOT_VISITS} JOIN scrape_runs USING (run_id)
 ),
 entries AS (
     SELECT *, {_tidy("text")} AS entry FROM shown JOIN page_nodes USING (visit_id) WHERE tag = 'h3' AND visible

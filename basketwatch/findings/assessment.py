@@ -53,6 +53,7 @@ def weekly_changes(measures: DataFrame, focal: str) -> DataFrame:
     """
     weekly = assess(successful(measures).withColumn("week", utc_week("scrape_timestamp")), focal, ["city", "week"])
     weeks = Window.partitionBy("city").orderBy("week")
+    change = "CASE WHEN previous_outcome = 'none' THEN 'opened' WHEN outcome = 'none' THEN 'closed' ELSE 'changed' END"
     return (
         weekly.selectExpr("city", "week", "map_from_arrays(findings.rule_seq, findings.outcome) AS outcomes")
         .withColumns({"earlier": F.lag("outcomes").over(weeks), "earlier_week": F.lag("week").over(weeks)})
@@ -66,7 +67,7 @@ def weekly_changes(measures: DataFrame, focal: str) -> DataFrame:
             "coalesce(try_element_at(outcomes, rule_seq), 'none') AS outcome",
         )
         .where("outcome <> previous_outcome")
-        .withColumn("change", F.expr("CASE 'none' WHEN previous_outcome THEN 'opened' WHEN outcome THEN 'closed' ELSE 'changed' END"))
+        .withColumn("change", F.expr(change))
     )
 
 

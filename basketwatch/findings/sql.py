@@ -124,7 +124,8 @@ states AS (
     FROM active LEFT JOIN fired USING (city, week, rule_seq)
 )
 SELECT later.city, later.week, later.rule_seq, earlier.state AS previous_outcome, later.state AS outcome,
-       CASE WHEN earlier.state = 'none' THEN 'opened' WHEN later.state = 'none' THEN 'closed' ELSE 'changed' END AS change
+       CASE WHEN earlier.state = 'none' THEN 'opened' WHEN later.state = 'none' THEN 'closed'
+            ELSE 'changed' END AS change
 FROM states later JOIN states earlier
   ON later.city = earlier.city AND later.rule_seq = earlier.rule_seq AND later.week = earlier.week + 7
 WHERE later.state <> earlier.state

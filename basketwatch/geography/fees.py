@@ -1,4 +1,4 @@
-"""Delivery fees by address. Each address is reduced to one figure first, so it weighs once however often it is quoted."""
+"""Delivery fees by address. An address weighs once, however often it is quoted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

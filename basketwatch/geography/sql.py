@@ -11,7 +11,8 @@ zones AS (
     SELECT platform, {ZONE} AS kind, count(*) AS n, avg(fee) AS mean_fee, var_samp(fee) / count(*) AS noise
     FROM fees JOIN addresses USING (label) GROUP BY ALL HAVING count(*) >= 2
 )
-SELECT platform, p.n AS popular_addresses, w.n AS wealthy_addresses, p.mean_fee AS popular_fee, w.mean_fee AS wealthy_fee,
+SELECT platform, p.n AS popular_addresses, w.n AS wealthy_addresses,
+       p.mean_fee AS popular_fee, w.mean_fee AS wealthy_fee,
        if(sqrt(p.noise + w.noise) < 1e-9, NULL, (p.mean_fee - w.mean_fee) / sqrt(p.noise + w.noise)) AS t_value,
        coalesce(abs(t_value) > 1.96, false) AS differs
 FROM zones p JOIN zones w USING (platform) WHERE p.kind = 'popular' AND w.kind = 'wealthy'

@@ -53,7 +53,11 @@ def daily_summary(observations: DataFrame) -> DataFrame:
         "fees", F.expr("bigint(delivery_fee IS NOT NULL)")
     )
     return describe(records, keys, "product_price", sums=["delivery_fee", "fees"]).selectExpr(
-        *keys, "count AS records", "mean AS mean_price", "median AS median_price", "try_divide(delivery_fee, fees) AS mean_fee"
+        *keys,
+        "count AS records",
+        "mean AS mean_price",
+        "median AS median_price",
+        "try_divide(delivery_fee, fees) AS mean_fee",
     )
 
 

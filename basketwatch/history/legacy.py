@@ -59,5 +59,5 @@ def migrated(matched: DataFrame) -> DataFrame:
 
 def unresolved(matched: DataFrame) -> DataFrame:
     """The records that a person must look at, with what is ``unmatched`` in each."""
-    unmatched = "concat_ws(' and ', if(new_label IS NULL, 'address', NULL), if(new_product_id IS NULL, 'product', NULL))"
+    unmatched = "concat_ws(' and ', nvl2(new_label, NULL, 'address'), nvl2(new_product_id, NULL, 'product'))"
     return matched.withColumn("unmatched", F.expr(unmatched)).where("unmatched <> ''")

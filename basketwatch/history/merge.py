@@ -49,6 +49,7 @@ def merge_records(history: OutputTable, incoming: DataFrame) -> None:
     number = history.notes()["merges"] + 1
     changes = materialize(
         greatest_per_key(incoming, KEY, PRECEDENCE)
+        .hint("shuffle_hash")
         .join(stored, KEY, "left")
         .where("stored IS DISTINCT FROM struct(product_price, total_final_price)")
         .withColumnsRenamed({"path": "source_path", "written_at": "received_at"})

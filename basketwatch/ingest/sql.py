@@ -7,7 +7,8 @@ SELECT unnest(['json', 'csv', 'platform_json']) AS output, * FROM (
            count(*) FILTER (WHERE scrape_success IS NULL) AS null_flags,
            coalesce(sum(product_price), 0) AS price_sum,
            CAST(coalesce(sum(estimated_delivery_minutes), 0) AS BIGINT) AS minutes_sum,
-           CAST(sum(coalesce(length(active_promotions), 0) + coalesce(length(error_message), 0)) AS BIGINT) AS text_chars,
+           CAST(sum(coalesce(length(active_promotions), 0) + coalesce(length(error_message), 0)) AS BIGINT)
+               AS text_chars,
            max(scrape_timestamp) AS last_scrape
     FROM observations GROUP BY 1
 )

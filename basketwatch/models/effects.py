@@ -45,9 +45,9 @@ class EffectModel:
         model = cls(cells.agg(_on_grid(F.expr("try_divide(sum(total), sum(rows))"))).first()[0] or 0.0, {})
         for grouping in groupings:
             unexplained = F.expr(f"try_divide(sum(total - rows * prediction), sum(rows) + {grouping.prior_rows})")
-            effect = model.predict(cells, "cell").dropna(subset=grouping.keys).groupBy(*grouping.keys)
-            table = folder.table(grouping.name).replace(effect.agg(_on_grid(unexplained).alias(grouping.name)), mean=model.mean)
-            model.effects[grouping] = table.read()
+            groups = model.predict(cells, "cell").dropna(subset=grouping.keys).groupBy(*grouping.keys)
+            effects = groups.agg(_on_grid(unexplained).alias(grouping.name))
+            model.effects[grouping] = folder.table(grouping.name).replace(effects, mean=model.mean).read()
         return model
 
     @classmethod

@@ -57,7 +57,8 @@ def delivery_time_forecast(
 ) -> DataFrame:
     """Forecast the promised delivery time per platform, city and hour from ``cut`` on, beside what was promised."""
     folder = OutputFolder(spark, output_dir)
-    scored = materialize(predictions.minute_forecasts(read_observations(spark, data_dir), cut, folder.subfolder("model")))
+    observations = read_observations(spark, data_dir)
+    scored = materialize(predictions.minute_forecasts(observations, cut, folder.subfolder("model")))
     folder.table("quality").replace(predictions.absolute_errors(scored, "actual_minutes", "forecast_minutes"))
     return scored.drop("baseline")
 

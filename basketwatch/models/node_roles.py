@@ -84,4 +84,4 @@ def precision_and_recall(predicted: DataFrame) -> DataFrame:
 
 
 def _with_tokens(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("words", F.expr(_WORDS)).withColumns({"content": F.expr(_CONTENT), "markup": F.expr(_MARKUP)})
+    return nodes.selectExpr("*", f"{_WORDS} AS words").selectExpr("*", f"{_CONTENT} AS content", f"{_MARKUP} AS markup")

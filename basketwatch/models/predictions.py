@@ -36,7 +36,8 @@ LEAST_PROBABILITY = 0.01
 def imputed_fees(observations: DataFrame, cut: datetime, model_folder: OutputFolder) -> DataFrame:
     """A predicted fee for every successful record that shows none, and for every held-out one that does."""
     features = ["platform", "weekend", "hour", "town", "zone", "address_label", "delivery_fee"]
-    rows = _with_features(observations.where("scrape_success"), "scrape_timestamp").withColumn("zone", folded("zone_type"))
+    rows = _with_features(observations.where("scrape_success"), "scrape_timestamp")
+    rows = rows.withColumn("zone", folded("zone_type"))
     known = F.col("delivery_fee").isNotNull() & (F.col("scrape_timestamp") < cut)
     model = EffectModel.fit(distinct_records(rows.where(known), *features), "delivery_fee", FEE_GROUPINGS, model_folder)
     return model.predict(distinct_records(rows.where(~known), *features), "record_id").selectExpr(
@@ -52,21 +53,28 @@ def imputed_fees(observations: DataFrame, cut: datetime, model_folder: OutputFol
 def failure_probabilities(observations: DataFrame, cut: datetime, model_folder: OutputFolder) -> DataFrame:
     """For every held-out record, the chance of failure judged by what was known before the visit."""
     features = ["platform", "product_name", "hour", "address_label", "failure"]
-    rows = _with_features(observations, "scrape_timestamp").withColumn("failure", F.expr("int(scrape_success IS NOT TRUE)"))
+    rows = _with_features(observations, "scrape_timestamp")
+    rows = rows.withColumn("failure", F.expr("int(scrape_success IS NOT TRUE)"))
     known = F.col("scrape_timestamp") < cut
     model = EffectModel.fit(distinct_records(rows.where(known), *features), "failure", FAILURE_GROUPINGS, model_folder)
     bounded = F.least(F.greatest("prediction", F.lit(LEAST_PROBABILITY)), F.lit(1 - LEAST_PROBABILITY))
     return model.predict(distinct_records(rows.where(~known), *features), "record_id").select(
-        "record_id", "platform", (F.col("failure") == 1).alias("failed"), F.round(bounded, 4).alias("failure_probability")
+        "record_id",
+        "platform",
+        (F.col("failure") == 1).alias("failed"),
+        F.round(bounded, 4).alias("failure_probability"),
     )
 
 
 def minute_forecasts(observations: DataFrame, cut: datetime, model_folder: OutputFolder) -> DataFrame:
     """The forecast and the actual mean delivery time of every held-out platform, city and hour."""
     timed = observations.where("scrape_success AND city IS NOT NULL AND estimated_delivery_minutes IS NOT NULL")
-    timed = timed.withColumns({"hour_start": hour_start("scrape_timestamp"), "minutes": F.col("estimated_delivery_minutes")})
+    timed = timed.withColumns(
+        {"hour_start": hour_start("scrape_timestamp"), "minutes": F.col("estimated_delivery_minutes")}
+    )
+    columns = ["platform", "city", "hour_start", "minutes"]
     known = F.col("scrape_timestamp") < cut
-    past, future = (distinct_records(timed.where(side), "platform", "city", "hour_start", "minutes") for side in (known, ~known))
+    past, future = distinct_records(timed.where(known), *columns), distinct_records(timed.where(~known), *columns)
     model = EffectModel.fit(_with_features(past, "hour_start"), "minutes", MINUTES_GROUPINGS, model_folder)
     hours = future.groupBy("platform", "city", "hour_start").agg(
         F.count("*").alias("records"), F.avg("minutes").alias("actual_minutes")

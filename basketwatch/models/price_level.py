@@ -32,7 +32,11 @@ def price_levels(observations: DataFrame, focal: str) -> DataFrame:
     cells = materialize(
         quotes(observations, *SERIES, "product_price")
         .groupBy(*SERIES)
-        .agg(F.count("*").alias("quotes"), F.sum("product_price").alias("prices"), F.sum(F.log("product_price")).alias("logs"))
+        .agg(
+            F.count("*").alias("quotes"),
+            F.sum("product_price").alias("prices"),
+            F.sum(F.log("product_price")).alias("logs"),
+        )
     )
     terms = cells.selectExpr("stack(2, 'platform', platform, 'product_id', product_id)").distinct()
     terms = sorted(map(tuple, terms.take(MAX_DIRECT_EFFECTS + 1)))
@@ -45,7 +49,12 @@ def price_levels(observations: DataFrame, focal: str) -> DataFrame:
     return (
         platforms.withColumn("own", own)
         .where("own IS NOT NULL")
-        .selectExpr("platform", "quotes", "100 * exp(effect - own.effect) AS price_level", "100 * (price / own.price) AS raw_level")
+        .selectExpr(
+            "platform",
+            "quotes",
+            "100 * exp(effect - own.effect) AS price_level",
+            "100 * (price / own.price) AS raw_level",
+        )
     )
 
 
@@ -80,7 +89,8 @@ def _solved(cells: DataFrame, terms: list[tuple[str, str]]) -> DataFrame:
 
     # Scaled to a unit diagonal, so that a rare platform is not mistaken for rounding noise beside a huge one.
     scale = np.sqrt(np.maximum(equations.diagonal(), 1))
-    solution = np.linalg.lstsq(equations[:, :-1] / np.outer(scale, scale), equations[:, -1] / scale, rcond=1e-11)[0] / scale
+    left_side, right_side = equations[:, :-1] / np.outer(scale, scale), equations[:, -1] / scale
+    solution = np.linalg.lstsq(left_side, right_side, rcond=1e-11)[0] / scale
     effects = {platform: float(solution[number]) for platform, number in numbers["platform"].items()}
     return cells.withColumn("effect", look_up(effects, "platform"))
 
@@ -103,14 +113,15 @@ def _backfitted(cells: DataFrame) -> DataFrame:
     cells = cells.withColumn("effect", F.lit(0.0))
     for _ in range(MAX_BACKFITTING_SWEEPS):
         cells = cells.withColumn("moved", F.lit(0.0))
-        for factor, spread_by in {"address_label": "product_id", "product_id": "address_label", "platform": "address_label"}.items():
+        for factor in ("address_label", "product_id", "platform"):
             means = cells.groupBy(factor).agg(F.expr("sum(logs) / sum(quotes) AS mean"))
             updates = {
                 "logs": F.expr("logs - quotes * mean"),
                 "moved": F.expr("greatest(moved, abs(mean))"),
                 "effect": F.expr("effect + mean" if factor == "platform" else "effect"),
             }
-            cells = materialize(salted_join(cells, means, [factor], spread_by).withColumns(updates).drop("mean"))
+            with_means = salted_join(cells, means, [factor], "struct(address_label, product_id)")
+            cells = materialize(with_means.withColumns(updates).drop("mean"))
         if cells.where(F.col("moved") > BACKFITTING_TOLERANCE).isEmpty():
             return cells
     raise ArithmeticError(f"The price levels have not settled after {MAX_BACKFITTING_SWEEPS} sweeps")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.operators.joins import salted_join
-from basketwatch.operators.quotes import quotes
+from basketwatch.operators.quotes import quote_totals
 from basketwatch.sources.workspace import materialize
 
 FEATURES = ("price_level", "mean_fee", "mean_minutes")
@@ -29,12 +29,7 @@ SETTLED_SHARE = 0.01
 
 def address_profiles(observations: DataFrame) -> DataFrame:
     """The three features of every address that has them all. Prices count relative to their product's mean."""
-    amounts = {"price": "product_price", "fee": "delivery_fee", "minutes": "estimated_delivery_minutes"}
-    cells = materialize(
-        quotes(observations, "address_label", "product_id", *amounts.values())
-        .groupBy("address_label", "product_id")
-        .agg(*(F.expr(f"{part}({column}) AS {name}_{part}") for name, column in amounts.items() for part in ("sum", "count")))
-    )
+    cells = materialize(quote_totals(observations, "address_label", "product_id"))
     usual = cells.groupBy("product_id").agg(F.expr("sum(price_sum) / sum(price_count) AS usual_price"))
     return (
         salted_join(cells, usual, ["product_id"], "address_label")
@@ -52,11 +47,8 @@ def with_segment(profiles: DataFrame, count: int) -> DataFrame:
     """Add each profile's ``segment``, numbered from 0 by rising price level. ``profiles`` is read several times."""
     scaled = _standardised(profiles)
     means = [F.avg(name).alias(name) for name in SCALED]
-    cells = (
-        F.expr(f"least(greatest(floor(asinh({name}) * {CELLS_PER_DEVIATION}), -{CELLS_PER_SIDE}), {CELLS_PER_SIDE} - 1)")
-        for name in SCALED
-    )
-    histogram = sorted(scaled.groupBy(*cells).agg(*means, F.count("*").alias("size")).select(*SCALED, "size").collect())
+    cells = scaled.groupBy(*map(_cell, SCALED)).agg(*means, F.count("*").alias("size"))
+    histogram = sorted(cells.select(*SCALED, "size").collect())
     if not histogram:
         return profiles.withColumn("segment", F.lit(0))
     histogram = np.round(histogram, 9)
@@ -75,7 +67,8 @@ def with_segment(profiles: DataFrame, count: int) -> DataFrame:
 
 
 def segment_centres(segmented: DataFrame) -> DataFrame:
-    return segmented.groupBy("segment").agg(F.count("*").alias("addresses"), *(F.avg(name).alias(name) for name in FEATURES))
+    means = (F.avg(name).alias(name) for name in FEATURES)
+    return segmented.groupBy("segment").agg(F.count("*").alias("addresses"), *means)
 
 
 def _standardised(profiles: DataFrame) -> DataFrame:
@@ -89,6 +82,11 @@ def _standardised(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _cell(feature: str) -> Column:
+    number = F.floor(F.asinh(feature) * CELLS_PER_DEVIATION)
+    return F.least(F.greatest(number, F.lit(-CELLS_PER_SIDE)), F.lit(CELLS_PER_SIDE - 1))
+
+
 def _nearest(centres: np.ndarray) -> Column:
     distances = ", ".join(
         " + ".join(f"pow({name} - {value:.9f}D, 2)" for name, value in zip(SCALED, centre)) for centre in centres

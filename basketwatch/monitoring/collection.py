@@ -9,7 +9,7 @@ from basketwatch.extraction.assembly import ADDRESS_FAILED, RESTAURANT_MISSING
 from basketwatch.extraction.planning import collection_grid
 from basketwatch.functions.times import micros, micros_between, utc_day
 from basketwatch.operators.quotes import SERIES, distinct_records
-from basketwatch.operators.sequences import stretches
+from basketwatch.operators.sequences import TimeSeries
 from basketwatch.operators.sizing import HotKeys
 
 MIN_STREAK = 3
@@ -44,12 +44,18 @@ def success_rates(observations: DataFrame) -> DataFrame:
 def failure_reasons(observations: DataFrame) -> DataFrame:
     """Distinct failed records per day, platform and reason, and their share of all that day's records."""
     keys = ["day", "platform", "reason"]
-    explained = observations.withColumns({"day": utc_day("scrape_timestamp"), "reason": F.expr(_REASON)})
+    explained = observations.withColumns(
+        {
+            "day": utc_day("scrape_timestamp"),
+            "reason": F.expr(_REASON),
+            "failed_address": F.expr("if(scrape_success, NULL, address_label)"),
+        }
+    )
     return (
-        distinct_records(explained, *keys, "address_label")
+        distinct_records(explained, *keys, "failed_address")
         .groupBy(*keys)
-        .agg(F.count("*").alias("failures"), F.expr("count(DISTINCT if(reason IS NULL, NULL, address_label)) AS addresses"))
-        .withColumn("share_pct", 100 * F.col("failures") / F.sum("failures").over(Window.partitionBy("day", "platform")))
+        .agg(F.count("*").alias("failures"), F.count_distinct("failed_address").alias("addresses"))
+        .withColumn("share_pct", F.expr("100 * failures / sum(failures) OVER (PARTITION BY day, platform)"))
         .where("reason IS NOT NULL")
     )
 
@@ -61,7 +67,8 @@ def streaks(observations: DataFrame) -> DataFrame:
         F.min("scrape_timestamp").alias("tried_at"), F.expr("count_if(scrape_success) = 0 AS failed")
     )
     return (
-        stretches(attempts, place, ["tried_at", "run_id"], "failed", HotKeys.of(observations, place))
+        TimeSeries.of(attempts, place, ["tried_at", "run_id"], HotKeys.of(observations, place))
+        .stretches("failed")
         .where(f"failed AND length >= {MIN_STREAK}")
         .selectExpr(
             *place,
@@ -83,7 +90,8 @@ def gaps(observations: DataFrame, addresses: DataFrame, platforms: DataFrame, pr
         .groupBy(*SERIES)
         .agg(F.count("*").alias("records"), F.max("succeeded_at").alias("last_success"))
     )
-    now = F.timestamp_micros(F.lit(observations.agg(F.unix_micros(F.max("scrape_timestamp"))).first()[0]).cast("bigint"))
+    (newest,) = observations.agg(F.unix_micros(F.max("scrape_timestamp"))).first()
+    now = F.timestamp_micros(F.lit(newest).cast("bigint"))
     status = (
         F.when(F.col("records").isNull(), "never_tried")
         .when(F.col("last_success").isNull(), "never_succeeded")

@@ -27,7 +27,8 @@ def rule_drift(nodes: DataFrame, visits: DataFrame, rules: DataFrame, runs: Data
         .join(runs.select("run_id", "started_at"), "run_id")
     )
     matches = Selectors(rules).matches(nodes_with(nodes, visits, "run_id", "platform"))
-    working = hits(matches, "run_id", "platform").groupBy("run_id", *rule).agg(F.count_if("first_visible").alias("hits"))
+    per_page = hits(matches, "run_id", "platform")
+    working = per_page.groupBy("run_id", *rule).agg(F.count_if("first_visible").alias("hits"))
     before = Window.partitionBy(*rule).orderBy("started_at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
     return (
         pages.join(rules.select(*rule), "platform")
@@ -72,5 +73,6 @@ def class_changes(archive: DataFrame) -> DataFrame:
     return (
         salted_join(counts, totals, period, "class_name")
         .where("(2 * pages > all_pages) <> (2 * previous_pages > all_previous_pages)")
-        .selectExpr(*period, "class_name", "if(2 * pages > all_pages, 'rose', 'fell') AS change", "pages", "previous_pages")
+        .withColumn("change", F.expr("if(2 * pages > all_pages, 'rose', 'fell')"))
+        .select(*period, "class_name", "change", "pages", "previous_pages")
     )

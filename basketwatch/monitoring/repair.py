@@ -26,14 +26,17 @@ _CANDIDATES = r"""
                         v AS value, string(NULL) AS word)))),
         transform(
             regexp_extract_all(lower(if(ordinal = last_ordinal, coalesce(text, ''), '')), '\\p{L}{3,}|[$%]', 0),
-            w -> struct(1 AS sturdiness, string(NULL) AS attr, string(NULL) AS attr_op, string(NULL) AS value, w AS word)),
+            w -> struct(1 AS sturdiness, string(NULL) AS attr, string(NULL) AS attr_op, string(NULL) AS value,
+                        w AS word)),
         array(struct(0 AS sturdiness, string(NULL) AS attr, string(NULL) AS attr_op, string(NULL) AS value,
                      string(NULL) AS word))
     )))
 """
 
 
-def proposed_rules(nodes: DataFrame, labels: DataFrame, visits: DataFrame, rules: DataFrame, per_field: int) -> DataFrame:
+def proposed_rules(
+    nodes: DataFrame, labels: DataFrame, visits: DataFrame, rules: DataFrame, per_field: int
+) -> DataFrame:
     """The best new rules per platform and field, as rows for the rule table followed by their evidence.
 
     A node is missed if it is visible and labelled with a field, yet matches none of that field's rules.
@@ -84,5 +87,5 @@ def _best_candidates(labelled: DataFrame, per_field: int) -> DataFrame:
     )
     merit = [F.expr("recovered - (matched - right)").desc(), F.desc("sturdiness"), *candidate]
     return top_per_key(scored, TARGET, merit, per_field).selectExpr(
-        "*", "if(value IS NULL, NULL, array(value)) AS attr_values", "if(word IS NULL, NULL, array(word)) AS text_contains"
+        "*", "nvl2(value, array(value), NULL) AS attr_values", "nvl2(word, array(word), NULL) AS text_contains"
     )

@@ -49,7 +49,8 @@ WITH cells AS (
     FROM ({EXPECTED_GRID}) LEFT JOIN {RECORDS} USING (platform, address_label, product_id) GROUP BY ALL
 )
 SELECT platform, address_label, product_id,
-       CASE WHEN records = 0 THEN 'never_tried' WHEN last_success IS NULL THEN 'never_succeeded' ELSE 'stale' END AS status,
+       CASE WHEN records = 0 THEN 'never_tried' WHEN last_success IS NULL THEN 'never_succeeded'
+            ELSE 'stale' END AS status,
        records, last_success
 FROM cells
 WHERE last_success IS NULL OR last_success < (SELECT max(scrape_timestamp) FROM observations) - INTERVAL 168 HOURS
@@ -57,7 +58,8 @@ WHERE last_success IS NULL OR last_success < (SELECT max(scrape_timestamp) FROM
 
 SELECTOR_DRIFT = f"""
 WITH counts AS (
-    SELECT run_id, started_at, platform, field, priority, count(*) AS pages, count(*) FILTER (WHERE first_visible) AS hits
+    SELECT run_id, started_at, platform, field, priority, count(*) AS pages,
+           count(*) FILTER (WHERE first_visible) AS hits
     FROM {SNAPSHOT_VISITS} JOIN scrape_runs USING (run_id) JOIN selector_rules USING (platform)
     LEFT JOIN ({SELECTOR_HITS}) USING (visit_id, field, priority) GROUP BY ALL
 ),

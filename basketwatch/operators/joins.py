@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from basketwatch.operators.sizing import HotKeys, broadcasts_by_size, fits_broadcast
+from basketwatch.operators.sizing import HotKeys, broadcasts_by_size, is_small
 
 # The longest list that is put into a plan as a literal.
 MAX_LITERAL_ROWS = 5_000
@@ -26,7 +26,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     ``spread_by`` and their partners are repeated for every salt; other keys are not repeated at all.
     The salt is a hash, so a retried task deals the same way.
     """
-    if broadcasts_by_size(rows.sparkSession) and fits_broadcast(lookup):
+    if broadcasts_by_size(rows.sparkSession) and is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     hot = HotKeys.of(rows, on)
     if not hot:

@@ -1,9 +1,7 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` gathers all values of a group in one task's memory. Here a group is first reduced
-to counts per value, and those to counts per narrow band of values. Only the band counts, a few
-thousand rows, meet in one task. They tell which bands hold the middle, and only the values in these
-bands are then put in order.
+Spark's ``median`` gathers all values of a group in one task's memory. Here a group is reduced to
+counts per value before the shuffle, and the median is where the running count passes the middle.
 """
 
 from collections.abc import Sequence
@@ -11,10 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bands follow the order of the values and are about 0.025 % wide. Nulls get a band below all others.
-_BAND = "coalesce(floor(signum(value) * log1p(abs(value)) * 4096), -2147483648)"
-_LOWER_MIDDLE = "(count + 1) div 2"
-_UPPER_MIDDLE = "count div 2 + 1"
+from basketwatch.operators.ranking import with_running_total
 
 
 def describe(
@@ -26,39 +21,23 @@ def describe(
     averages the middle pair. A group of nulls keeps its row, with count 0. Rows with a null key are
     left out.
     """
-    added = [f"sum({name}) AS {name}" for name in sums]
-    values = (
+    added = [F.sum(name).alias(name) for name in sums]
+    counts = (
         rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        .groupBy(*keys, F.expr(f"{value} AS value"))
-        .agg(*map(F.expr, [f"sum(if({value} IS NULL, 0, {weight or 1})) AS n", *added]))
-        .selectExpr("*", f"{_BAND} AS band")
+        .groupBy(*keys, F.col(value).alias("value"))
+        .agg(F.expr(f"sum(nvl2({value}, {weight or 1}, 0)) AS times"), *added)
     )
-    per_band = ["sum(n) AS n", "sum(double(value) * n) AS total", "min(value) AS min", "max(value) AS max", *added]
-    bands = values.groupBy(*keys, "band").agg(*map(F.expr, per_band))
-
-    group = f"PARTITION BY {', '.join(keys)}"
-    whole = f"OVER ({group} ORDER BY band ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    figures = {
-        "count": f"sum(n) {whole}",
-        "mean": f"try_divide(sum(total) {whole}, sum(n) {whole})",
-        "min": f"min(min) {whole}",
-        "max": f"max(max) {whole}",
-        **{name: f"sum({name}) {whole}" for name in sums},
-    }
-    middle_bands = bands.selectExpr(
-        *keys,
-        "band",
-        "n AS in_band",
-        f"sum(n) OVER ({group} ORDER BY band) - n AS skipped",
-        *(f"{figure} AS {name}" for name, figure in figures.items()),
-    ).where(f"skipped + in_band >= {_LOWER_MIDDLE} AND skipped < {_UPPER_MIDDLE}")
-
-    up_to_value = f"OVER ({group} ORDER BY value)"
-    lower, upper = (f"min(double(value)) FILTER (WHERE reached >= {rank})" for rank in (_LOWER_MIDDLE, _UPPER_MIDDLE))
+    lower_middle = "min(double(value)) FILTER (WHERE 2 * running_total >= grand_total)"
+    upper_middle = "min(double(value)) FILTER (WHERE 2 * running_total > grand_total)"
     return (
-        values.drop(*sums)
-        .join(middle_bands, [*keys, "band"])
-        .selectExpr("*", f"min(skipped) {up_to_value} + sum(n) {up_to_value} AS reached")
+        with_running_total(counts, keys, ["value"], "times")
         .groupBy(*keys)
-        .agg(*(F.expr(f"max({name}) AS {name}") for name in figures), F.expr(f"({lower} + {upper}) / 2 AS median"))
+        .agg(
+            F.expr("sum(times) AS count"),
+            F.expr("try_divide(sum(double(value) * times), sum(times)) AS mean"),
+            F.expr(f"({lower_middle} + {upper_middle}) / 2 AS median"),
+            F.expr("min(value) AS min"),
+            F.expr("max(value) AS max"),
+            *added,
+        )
     )

@@ -5,8 +5,10 @@ any projection that includes ``record_id`` is free of repeats once it is distinc
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketwatch.operators.ranking import greatest_per_key
+from basketwatch.operators.sequences import TimeSeries
 from basketwatch.operators.sizing import HotKeys
 
 # A quote is a successful observation of a known product with a real price.
@@ -32,16 +34,20 @@ def quotes(observations: DataFrame, *columns: str) -> DataFrame:
     return distinct_records(observations.where(IS_QUOTE), *columns)
 
 
-def price_series(observations: DataFrame, *columns: str) -> DataFrame:
-    """One quote per series and time, corrections applied, with its id, price and ``columns``."""
-    keys = ("scrape_timestamp", *SERIES)
-    rows = observations.where(IS_QUOTE).select(*keys, "record_id", "product_price", *columns)
-    return greatest_per_key(rows, keys, ["record_id"])
+def quote_totals(observations: DataFrame, *keys: str) -> DataFrame:
+    """Per value of ``keys``: ``x_sum`` and ``x_count`` of the distinct quotes' price, fee and minutes."""
+    amounts = {"price": "product_price", "fee": "delivery_fee", "minutes": "estimated_delivery_minutes"}
+    sums = (F.sum(column).alias(f"{name}_sum") for name, column in amounts.items())
+    counts = (F.count(column).alias(f"{name}_count") for name, column in amounts.items())
+    return quotes(observations, *keys, *amounts.values()).groupBy(*keys).agg(*sums, *counts)
 
 
-def hot_series(observations: DataFrame, keys: tuple[str, ...] = SERIES) -> HotKeys:
-    """The series, such as those of a control address, that have too many quotes for one task."""
-    return HotKeys.of(observations.where(IS_QUOTE), keys)
+def price_series(observations: DataFrame, *columns: str) -> TimeSeries:
+    """One quote per series and ``time``, corrections applied, with its id, ``price`` and ``columns``."""
+    rows = observations.where(IS_QUOTE).selectExpr(
+        *SERIES, "scrape_timestamp AS time", "record_id", "product_price AS price", *columns
+    )
+    return TimeSeries.of(rows, SERIES, ["time"], HotKeys.of(rows, SERIES)).corrected("record_id")
 
 
 def offers(observations: DataFrame, *columns: str, cell: tuple[str, ...] = CELL) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Picking and numbering rows within groups that may be far larger than a task."""
+"""Picking, numbering and summing rows within groups that may be far larger than a task."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwatch.functions import ColumnOrName
+from basketwatch.operators.sizing import HotKeys, is_small
 from basketwatch.sources.workspace import materialize
 
 
@@ -28,16 +29,42 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number all rows of each key from 1 in ``position``, without sorting a whole key in one task.
+    """Number all rows of each key from 1 in ``position``. No two rows of a key may tie in ``order``."""
+    counted = with_running_total(rows.withColumn("_one", F.lit(1)), keys, order, "_one")
+    return counted.select(*rows.columns, F.col("running_total").alias("position"))
 
-    The rows are cut into ranges of similar size. Each range is numbered alone and shifted by the rows
-    of the ranges before it. The cut is stored first, because Spark samples its bounds anew each time.
+
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
+    """Add the sum of ``amount`` over the key's rows up to this one, ``running_total``, and over all, ``grand_total``.
+
+    The keys must not be null. One window per key does, unless a key has too many rows for one task.
+    """
+    if not is_small(rows):
+        rows = materialize(rows)
+        if HotKeys.of(rows, keys):
+            return _summed_range_by_range(rows, keys, order, amount)
+    return _summed_in_windows(rows, keys, order, amount)
+
+
+def _summed_in_windows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({"running_total": F.sum(amount).over(so_far), "grand_total": F.sum(amount).over(whole)})
+
+
+def _summed_range_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
+    """Cut the rows into ranges of similar size, sum each alone, and shift it by the sums of the ranges before.
+
+    The cut is stored first, because Spark samples its bounds anew each time.
     """
     ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
-    shifts = ranged.groupBy(*keys, "_range").count().select(*keys, "_range", earlier.alias("_shift"))
+    piece = [*keys, "_range"]
+    piece_sums = ranged.groupBy(*piece).agg(F.sum(amount).alias("_sum"))
+    shifts = _summed_in_windows(piece_sums, keys, ["_range"], "_sum").selectExpr(
+        *piece, "running_total - _sum AS _shift", "grand_total"
+    )
     return (
-        ranged.withColumn("_place", F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order)))
-        .join(shifts, [*keys, "_range"])
-        .select(*rows.columns, F.expr("_shift + _place AS position"))
+        ranged.withColumn("_within", F.sum(amount).over(Window.partitionBy(*piece).orderBy(*order)))
+        .join(shifts, piece)
+        .select(*rows.columns, F.expr("_shift + _within AS running_total"), "grand_total")
     )

@@ -1,92 +1,123 @@
 """Neighbours, stretches and sessions in time series, one of which may hold much of the data.
 
-A window over a whole series sorts it in one task, which only suits series of ordinary length. The
-``hot`` ones are first worked through in short slices of time, each in a lane of its own. After that
-only the first and last row of each slice still lack a neighbour. They alone move to the common null
-lane, so a task's share of a hot series is bounded by the calendar and not by the number of rows.
+A window over a whole series sorts it in one task, which only suits series of ordinary length. Those
+are shuffled and sorted once, whatever is asked of them. The hot ones are first worked through in
+short slices of time, each in a lane of its own. After that only the first and last row of each slice
+still lack a neighbour. They alone move to a common lane, so a task's share of a hot series is bounded
+by the calendar and not by the number of rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwatch.functions.times import micros, micros_between, time_slice
-from basketwatch.operators.joins import union_all
+from basketwatch.operators.ranking import greatest_per_key
 from basketwatch.operators.sizing import HotKeys
 
 SLICE = timedelta(minutes=5)
 
 
-def with_previous(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str, hot: HotKeys) -> DataFrame:
-    """Add column ``name``: the ``value`` of the row before in the series, null for the first.
+@dataclass(frozen=True)
+class TimeSeries:
+    """Many series in one table. ``order`` starts with the time and identifies a row within its series."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    ordinary_rows: DataFrame
+    hot_rows: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> "TimeSeries":
+        # An ordinary series has one lane. Its hash comes first in the sort, which then rarely compares the keys' text.
+        ordinary_rows = rows.where(f"NOT {hot.condition}").withColumn("_lane", F.xxhash64(*keys))
+        hot_rows = rows.where(hot.condition).withColumn("_lane", time_slice(order[0], SLICE)) if hot else None
+        return cls(keys, order, ordinary_rows, hot_rows)
+
+    def corrected(self, version: str) -> "TimeSeries":
+        """Of the rows that share a place in their series, keep one with the highest ``version``."""
+        superseded = " AND ".join(f"lead({name}) {self._over(*self.order, version)} <=> {name}" for name in self.order)
+        marked = self.ordinary_rows.withColumn("_superseded", F.expr(superseded))
+        place = ["_lane", *self.keys, *self.order]
+        return replace(
+            self,
+            ordinary_rows=marked.where("NOT _superseded").drop("_superseded"),
+            hot_rows=None if self.hot_rows is None else greatest_per_key(self.hot_rows, place, [version]),
+        )
 
-    Times must be distinct within a series, and values not null.
-    """
-    if not hot:
-        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(time)))
-    lane = Window.partitionBy("_lane", *keys).orderBy(time)
-    sliced = (
-        rows.where(hot.condition)
-        .withColumn("_lane", time_slice(time, SLICE))
-        .withColumns({name: F.lag(value).over(lane), "_next": F.lead(value).over(lane)})
-        .withColumn("_lane", F.expr(f"if({name} IS NULL OR _next IS NULL, NULL, _lane)"))
-    )
-    return (
-        union_all([rows.where(f"NOT {hot.condition}"), sliced])
-        .withColumn(name, F.coalesce(name, F.lag(value).over(lane)))
-        .drop("_lane", "_next")
-    )
+    def with_previous(self, value: str, name: str) -> DataFrame:
+        """The rows with column ``name``: the ``value``, never null, of the row before; null for a series' first."""
+        lane = self._over(*self.order)
 
+        def looked_back(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, F.expr(f"coalesce({name}, lag({value}) {lane})"))
 
-def stretches(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: str, hot: HotKeys, amounts: Sequence[str] = ()
-) -> DataFrame:
-    """One row per longest run of consecutive rows with the same ``state``; null is a state too.
+        return self._lane_by_lane(
+            ["*", f"{_null_like(value)} AS {name}"], looked_back, at_edge=f"{name} IS NULL OR lead(1) {lane} IS NULL"
+        )
 
-    ``order`` starts with the time and identifies a row within its series. The result has the keys, the
-    state, the run's ``length`` and ``sum_x`` for each column x of ``amounts``. For these and the order
-    columns it has the values in the run's own outer rows, ``first_x`` and ``last_x``, and in the rows
-    next to it, ``before_x`` and ``after_x``, which are null at the ends of the series.
-    """
-    time, carried = order[0], [*order, *amounts]
-    totals = ["length", *(f"sum_{name}" for name in amounts)]
-    lane = f"OVER (PARTITION BY _lane, {', '.join(keys)} ORDER BY {', '.join(f'first_{name}' for name in order)})"
+    def stretches(self, state: str, amounts: Sequence[str] = ()) -> DataFrame:
+        """One row per longest run of consecutive rows with the same ``state``; null is a state too.
+
+        The result has the keys, the state, the run's ``length`` and ``sum_x`` for each column x of
+        ``amounts``. For these and the order columns it has the values in the run's own outer rows,
+        ``first_x`` and ``last_x``, and in the rows next to it, ``before_x`` and ``after_x``, which are
+        null at the ends of the series.
+        """
+        time, carried = self.order[0], [*self.order, *amounts]
+        stretch_of_one_row = [
+            "_lane",
+            *self.keys,
+            state,
+            "1L AS length",
+            *(f"{name} AS sum_{name}" for name in amounts),
+            *(f"{name} AS {end}_{name}" for name in carried for end in ("first", "last")),
+            *(f"{_null_like(name)} AS {side}_{name}" for name in carried for side in ("before", "after")),
+        ]
+        joined_up = partial(self._joined_up, state=state, amounts=amounts)
+        return self._lane_by_lane(
+            stretch_of_one_row, joined_up, at_edge=f"before_{time} IS NULL OR after_{time} IS NULL"
+        )
 
-    def joined_up(pieces: DataFrame) -> DataFrame:
-        """Merge the neighbouring pieces of a lane that have one state. A known neighbour always has another."""
+    def _lane_by_lane(self, start: Sequence[str], step: Callable[[DataFrame], DataFrame], at_edge: str) -> DataFrame:
+        """Apply ``step`` to the ``start`` columns, and again to join the rows ``at_edge`` of hot series' slices."""
+        result = step(self.ordinary_rows.selectExpr(*start))
+        if self.hot_rows is not None:
+            sliced = step(self.hot_rows.selectExpr(*start))
+            result = result.unionByName(step(sliced.withColumn("_lane", F.expr(f"if({at_edge}, NULL, _lane)"))))
+        return result.drop("_lane")
+
+    def _joined_up(self, pieces: DataFrame, state: str, amounts: Sequence[str]) -> DataFrame:
+        """Merge the neighbouring stretches of a lane that have one state. A known neighbour always has another."""
+        lane = self._over(*(f"first_{name}" for name in self.order))
         neighbours, outer_values = {}, []
         for side, own, facing, shift in (("before", "first", "last", "lag"), ("after", "last", "first", "lead")):
-            known = f"{side}_{time} IS NOT NULL"
+            known = f"{side}_{self.order[0]} IS NOT NULL"
             neighbours[f"is_{own}"] = (
                 f"{known} OR {shift}(length) {lane} IS NULL OR {shift}({state}) {lane} IS DISTINCT FROM {state}"
             )
-            for name in carried:
+            for name in (*self.order, *amounts):
                 neighbours[f"{side}_{name}"] = f"if({known}, {side}_{name}, {shift}({facing}_{name}) {lane})"
                 outer_values += [f"max({end}_{name}) FILTER (WHERE is_{own}) AS {end}_{name}" for end in (side, own)]
+        totals = [f"sum({name}) AS {name}" for name in ("length", *(f"sum_{amount}" for amount in amounts))]
         return (
             pieces.withColumns({name: F.expr(value) for name, value in neighbours.items()})
             .withColumn("_stretch", F.expr(f"count_if(is_first) {lane}"))
-            .groupBy("_lane", *keys, state, "_stretch")
-            .agg(*map(F.expr, outer_values), *(F.expr(f"sum({name}) AS {name}") for name in totals))
+            .groupBy("_lane", *self.keys, state, "_stretch")
+            .agg(*map(F.expr, outer_values + totals))
             .drop("_stretch")
         )
 
-    pieces = rows.selectExpr(
-        "bigint(NULL) AS _lane",
-        *keys,
-        state,
-        "1L AS length",
-        *(f"{name} AS sum_{name}" for name in amounts),
-        *(f"{name} AS {end}_{name}" for name in carried for end in ("first", "last")),
-        *(f"if(false, {name}, NULL) AS {side}_{name}" for name in carried for side in ("before", "after")),
-    )
-    if hot:
-        sliced = joined_up(pieces.where(hot.condition).withColumn("_lane", time_slice(f"first_{time}", SLICE)))
-        regrouped = sliced.withColumn("_lane", F.expr(f"if(before_{time} IS NULL OR after_{time} IS NULL, NULL, _lane)"))
-        pieces = union_all([pieces.where(f"NOT {hot.condition}"), regrouped])
-    return joined_up(pieces).drop("_lane")
+    def _over(self, *order: str) -> str:
+        return f"OVER (PARTITION BY _lane, {', '.join(self.keys)} ORDER BY {', '.join(order)})"
+
+
+def _null_like(column: str) -> str:
+    return f"if(false, {column}, NULL)"
 
 
 def merge_sessions(spans: DataFrame, keys: Sequence[str], gap: timedelta, sums: Sequence[str]) -> DataFrame:

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
+# A table of at most this size may be broadcast, or sorted in one task.
+SMALL_TABLE_BYTES = 4 * 1024 * 1024
 
 # A key with more rows than this is hot, and its rows are dealt over several tasks.
 ROWS_PER_SHARD = 20_000
@@ -29,8 +30,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+def is_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= SMALL_TABLE_BYTES
 
 
 def broadcasts_by_size(spark: SparkSession) -> bool:
@@ -61,7 +62,8 @@ class HotKeys:
         """Count the rows per key, in a pass that reads only the keys and combines them before its shuffle."""
         types = dict(rows.dtypes)
         # The casts make the condition fit another table whose keys have other types, as a join would.
-        fingerprint = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+        typed_keys = [f"try_cast({key} AS {types[key]})" for key in keys]
+        fingerprint = f"xxhash64(struct({', '.join(typed_keys)}))"
         counts = rows.groupBy(F.expr(fingerprint)).count().where(f"count > {ROWS_PER_SHARD}")
         heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
         if not heaviest:

@@ -33,4 +33,5 @@ def rounded(value: str, digits: int) -> str:
 
 
 def zone_label(zone: str) -> str:
-    return f"CASE {zone} WHEN 'wealthy' THEN 'Alta' WHEN 'middle' THEN 'Media' WHEN 'popular' THEN 'Popular' ELSE {zone} END"
+    labels = "WHEN 'wealthy' THEN 'Alta' WHEN 'middle' THEN 'Media' WHEN 'popular' THEN 'Popular'"
+    return f"CASE {zone} {labels} ELSE {zone} END"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.functions.times import micros
 from basketwatch.operators.joins import union_all
+from basketwatch.operators.ranking import greatest_per_key
 from basketwatch.operators.sequences import SLICE
 from basketwatch.operators.sizing import HotKeys
 
@@ -22,29 +23,35 @@ def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], tolerance:
     Of simultaneous events the greatest wins. Negating the times on both sides looks forward instead.
     The timelines of ``hot`` keys are cut into slices that different tasks can take.
     """
-    timeline = union_all(
-        [probes.selectExpr("*", "true AS _probe"), events.selectExpr(*keys, "at", "struct(at, event) AS _seen")]
-    ).selectExpr("*", f"if({hot.condition}, at div {micros(SLICE)}, 0) AS _slice")
-
+    sightings = events.selectExpr(*keys, "at", "struct(at, event) AS _seen")
+    if hot:
+        # One event per moment is enough, so not even a flood of copies can fill a slice.
+        thinned = greatest_per_key(sightings.where(hot.condition), ["at", *keys], ["_seen"])
+        sightings = union_all([sightings.where(f"NOT {hot.condition}"), thinned])
+    timeline = union_all([probes.selectExpr("*", "true AS _probe"), sightings]).selectExpr(
+        "*", f"if({hot.condition}, at div {micros(SLICE)}, xxhash64({', '.join(keys)})) AS _lane"
+    )
     if hot:
-        # Each slice with a probe gets the latest event of all earlier slices. Having no time, it sorts first.
-        earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried_in = (
-            timeline.where(hot.condition)
-            .groupBy("_slice", *keys)
-            .agg(F.max("_seen").alias("_seen"), F.expr("min(at) FILTER (WHERE _probe) AS _first_probe"))
-            .withColumn("_seen", F.max("_seen").over(earlier))
-            .where(f"_first_probe - _seen.at <= {tolerance}")
-            .drop("_first_probe")
-        )
-        timeline = union_all([timeline, carried_in])
+        timeline = union_all([timeline, _carried_in(timeline.where(hot.condition), keys, tolerance)])
     return (
-        timeline.withColumn("_seen", F.max("_seen").over(Window.partitionBy("_slice", *keys).orderBy("at")))
+        timeline.withColumn("_seen", F.max("_seen").over(Window.partitionBy("_lane", *keys).orderBy("at")))
         .where(f"_probe AND at - _seen.at <= {tolerance}")
         .selectExpr(*probes.columns, "_seen.event", "at - _seen.at AS age")
     )
 
 
+def _carried_in(sliced: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
+    """For each slice with a probe, the latest event of all earlier slices. Having no time, it sorts first."""
+    earlier = Window.partitionBy(*keys).orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy("_lane", *keys)
+        .agg(F.max("_seen").alias("_seen"), F.expr("min(at) FILTER (WHERE _probe) AS _first_probe"))
+        .withColumn("_seen", F.max("_seen").over(earlier))
+        .where(f"_first_probe - _seen.at <= {tolerance}")
+        .drop("_first_probe")
+    )
+
+
 def least_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], radius: int) -> DataFrame:
     """Give each distinct probe the least event at most ``radius`` before or after it.
 

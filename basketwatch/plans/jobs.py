@@ -66,6 +66,6 @@ def full_analysis(
 
 def _long_form(result: str, rows: DataFrame, item: str | None) -> DataFrame:
     metrics = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    return rows.selectExpr(
-        f"'{result}' AS result", "platform", f"{item or repr('')} AS item", *(f"double({name}) AS {name}" for name in metrics)
-    ).unpivot(["result", "platform", "item"], metrics, "metric", "value")
+    labelled = rows.withColumns({"result": F.lit(result), "item": F.col(item) if item else F.lit("")})
+    figures = [F.col(name).cast("double").alias(name) for name in metrics]
+    return labelled.unpivot(["result", "platform", "item"], figures, "metric", "value")

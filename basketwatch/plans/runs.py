@@ -15,7 +15,7 @@ from basketwatch.findings.assessment import assess, ranked_findings
 from basketwatch.operators.joins import with_each
 from basketwatch.reporting import report
 from basketwatch.sources.exports import export_records
-from basketwatch.sources.formats import PARQUET
+from basketwatch.sources.formats import PARQUET, FileFormat
 from basketwatch.sources.outputs import OutputFolder, partition_values
 from basketwatch.sources.schemas import RECORD_FIELDS
 from basketwatch.sources.workspace import materialize, run_together, short_lived_copies
@@ -86,17 +86,18 @@ def _process(
     assessment = materialize(assess(analysis.measures, options.focal, BY_RUN))
     findings = ranked_findings(assessment, BY_RUN)
     contents = report.report_contents(assessment, options.focal, BY_RUN)
-    outputs = [
-        *((name, PARQUET, result) for name, result in analysis.results(options.focal).items()),
-        ("findings", PARQUET, findings),
-        *((name, layout.file_format, report.documents(contents, layout, BY_RUN)) for name, layout in report.LAYOUTS.items()),
-    ]
+
+    def save(name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> None:
+        folder.table(name, file_format, BY_RUN).replace_partitions(rows, runs)
+
+    def save_report(name: str, layout: report.Layout) -> None:
+        save(name, report.documents(contents, layout, BY_RUN), layout.file_format)
+
+    results = {**analysis.results(options.focal), "findings": findings}
     run_together(
         folder.spark,
-        *(
-            partial(folder.table(name, file_format, BY_RUN).replace_partitions, rows, runs)
-            for name, file_format, rows in outputs
-        ),
+        *(partial(save, name, rows) for name, rows in results.items()),
+        *(partial(save_report, name, layout) for name, layout in report.LAYOUTS.items()),
     )
     return (
         sources.join(assessment.select("run_id", "records", "successes"), "run_id", "left")

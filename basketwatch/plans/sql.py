@@ -8,7 +8,8 @@ from basketwatch.settings import FOCAL_PLATFORM
 FULL_RUN = f"""
 WITH collected AS MATERIALIZED ({COLLECTION_RUN}),
 sources AS (
-    SELECT DISTINCT run_id, if(run_id IN (SELECT run_id FROM collected WHERE scrape_success), 'live', 'sample') AS source
+    SELECT DISTINCT run_id,
+           if(run_id IN (SELECT run_id FROM collected WHERE scrape_success), 'live', 'sample') AS source
     FROM visits
 ),
 used AS MATERIALIZED (

@@ -28,7 +28,9 @@ CHARTS = {
     "total_cost": Chart("product_name", "total", "total_count > 0"),
     "delivery_fee": Chart("platform", "fee", "fee_count > 0"),
     "service_fee": Chart("platform", "coalesce(service, 0)", "fee_count > 0"),
-    "delivery_time": Chart("platform", "minutes", "minutes_count > 0", "minutes_max - minutes", "minutes - minutes_min"),
+    "delivery_time": Chart(
+        "platform", "minutes", "minutes_count > 0", error_up="minutes_max - minutes", error_down="minutes - minutes_min"
+    ),
     "promotion": Chart("platform", "promotion_rate"),
     "city_total": Chart("city", "total"),
     "zone_fee": Chart("zone_type", "fee"),

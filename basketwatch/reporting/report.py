@@ -56,7 +56,10 @@ def _escape_html(text: Column) -> Column:
 LAYOUTS = {
     "report_markdown": Layout(
         file_format=MARKDOWN_REPORT,
-        page="# %s and its competitors\n\n- Written: %s\n- Records: %s\n- Successful records: %s\n\n%s## Findings\n\n%s",
+        page=(
+            "# %s and its competitors\n\n- Written: %s\n- Records: %s\n- Successful records: %s\n\n"
+            "%s## Findings\n\n%s"
+        ),
         table="## Position\n\n| Mean | %s | Competitors | Gap |\n| --- | ---: | ---: | ---: |\n%s\n",
         row="| %s | %s | %s | %s |\n",
         finding="### %s. %s\n\n%s\n\n- **Finding:** %s\n- **Impact:** %s\n- **Recommendation:** %s\n\n",
@@ -75,7 +78,8 @@ LAYOUTS = {
             "%5$s<h2>Findings</h2>\n%6$s</body>\n</html>"
         ),
         table=(
-            "<h2>Position</h2>\n<table>\n<tr><th>Mean</th><th>%s</th><th>Competitors</th><th>Gap</th></tr>\n%s</table>\n"
+            "<h2>Position</h2>\n<table>\n"
+            "<tr><th>Mean</th><th>%s</th><th>Competitors</th><th>Gap</th></tr>\n%s</table>\n"
         ),
         row="<tr><th>%s</th><td>%s</td><td>%s</td><td>%s</td></tr>\n",
         finding=(
@@ -105,7 +109,7 @@ def report_contents(assessment: DataFrame, focal: str, by: Sequence[str] = ()) -
         F.col("records").cast("string"),
         F.col("successes").cast("string"),
         "comparable",
-        *(F.expr(f"if({name} IS NULL, NULL, {shown.format(name)}) AS {name}") for name, shown in FIGURE_FORMATS.items()),
+        *(F.expr(f"nvl2({name}, {shown.format(name)}, NULL) AS {name}") for name, shown in FIGURE_FORMATS.items()),
         F.transform(F.slice("findings", 1, TOP_FINDINGS), spelled_out).alias("findings"),
     )
 

@@ -56,10 +56,11 @@ def gap_parts(observations: DataFrame, focal: str) -> DataFrame:
     """
     parts = {"price_gap": "product_price", "delivery_fee_gap": "delivery_fee", "service_fee_gap": "service_fee"}
     complete = observations.dropna(subset=["city", "delivery_fee"]).fillna({"service_fee": 0})
+    gaps = (F.expr(f"avg(own.{part} - {part}) AS {gap}") for gap, part in parts.items())
     return (
         _beside_focal(complete, focal, *parts.values(), cell=CITY_CELL)
         .groupBy("city", "competitor")
-        .agg(F.count("*").alias("pairs"), *(F.expr(f"avg(own.{part} - {part}) AS {gap}") for gap, part in parts.items()))
+        .agg(F.count("*").alias("pairs"), *gaps)
         .withColumn("total_gap", F.expr(" + ".join(parts)))
     )
 
@@ -95,7 +96,7 @@ def cheapest_share(observations: DataFrame) -> DataFrame:
 def baskets(observations: DataFrame, products: DataFrame) -> DataFrame:
     """The cost of a restaurant's complete basket with the fees paid once, ranked among the platforms."""
     order = ["run_id", "address_label", "restaurant"]
-    menu = products.select("product_id", "restaurant", F.count("*").over(Window.partitionBy("restaurant")).alias("size"))
+    menu = products.selectExpr("product_id", "restaurant", "count(*) OVER (PARTITION BY restaurant) AS size")
     priced = observations.selectExpr(
         "*", "coalesce(delivery_fee, 0) + coalesce(service_fee, 0) AS fees", "delivery_fee IS NOT NULL AS fee_known"
     )
@@ -109,7 +110,8 @@ def baskets(observations: DataFrame, products: DataFrame) -> DataFrame:
             F.max(F.struct(*RECENCY, "fees", "fee_known")).alias("latest"),
         )
         .where("offered = size")
-        .selectExpr(*order, "platform", "goods", "latest.fees", "latest.fee_known", "goods + latest.fees AS basket_total")
+        .select(*order, "platform", "goods", "latest.fees", "latest.fee_known")
+        .withColumn("basket_total", F.expr("goods + fees"))
         # Sums of cents depend on the order of adding in their last bits, which must not break a tie.
         .withColumn("cost_rank", F.rank().over(Window.partitionBy(*order).orderBy(F.expr("rint(basket_total * 1e9)"))))
     )

@@ -7,7 +7,8 @@ WITH offers AS {offers()}
 SELECT b.platform AS competitor, product_id, count(*) AS pairs, avg(a.product_price) AS focal_price,
        avg(b.product_price) AS competitor_price,
        count(*) FILTER (WHERE 100 * a.product_price < 98 * b.product_price) AS cheaper,
-       count(*) FILTER (WHERE 100 * a.product_price BETWEEN 98 * b.product_price AND 102 * b.product_price) AS "similar",
+       count(*) FILTER (WHERE 100 * a.product_price BETWEEN 98 * b.product_price AND 102 * b.product_price)
+           AS "similar",
        count(*) FILTER (WHERE 100 * a.product_price > 102 * b.product_price) AS more_expensive,
        avg(a.total_final_price) FILTER (WHERE b.total_final_price IS NOT NULL) AS focal_total,
        avg(b.total_final_price) FILTER (WHERE a.total_final_price IS NOT NULL) AS competitor_total
@@ -46,12 +47,14 @@ BASKET_COST = f"""
 WITH baskets AS (
     SELECT run_id, address_label, restaurant, platform, sum(product_price) AS goods,
            last(coalesce(delivery_fee, 0) + coalesce(service_fee, 0) ORDER BY scrape_timestamp, record_id) AS fees,
-           last(delivery_fee IS NOT NULL ORDER BY scrape_timestamp, record_id) AS fee_known, goods + fees AS basket_total
+           last(delivery_fee IS NOT NULL ORDER BY scrape_timestamp, record_id) AS fee_known,
+           goods + fees AS basket_total
     FROM {offers()} JOIN products USING (product_id)
     JOIN (SELECT restaurant, count(*) AS size FROM products GROUP BY ALL) USING (restaurant)
     GROUP BY run_id, address_label, restaurant, platform HAVING count(*) = max(size)
 )
-SELECT *, CAST(rank() OVER (PARTITION BY run_id, address_label, restaurant ORDER BY basket_total) AS INTEGER) AS cost_rank
+SELECT *, CAST(rank() OVER (PARTITION BY run_id, address_label, restaurant ORDER BY basket_total) AS INTEGER)
+           AS cost_rank
 FROM baskets
 """
 
@@ -61,7 +64,8 @@ WITH contested AS (
            min(total_final_price) FILTER (WHERE {FOCAL}) - min(total_final_price) FILTER (WHERE NOT {FOCAL}) AS excess
     FROM {offers("total_final_price IS NOT NULL")} GROUP BY run_id, address_label, product_id
 )
-SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY avg(excess) DESC, address_label) AS INTEGER) AS position,
+SELECT city,
+       CAST(row_number() OVER (PARTITION BY city ORDER BY avg(excess) DESC, address_label) AS INTEGER) AS position,
        address_label, count(excess) AS cells, avg(excess) AS mean_excess
 FROM contested JOIN addresses ON label = address_label WHERE city IS NOT NULL
 GROUP BY city, address_label HAVING count(excess) >= 5 QUALIFY position <= 10
@@ -87,7 +91,8 @@ WITH changes AS (
 ),
 counted AS (SELECT *, count(*) OVER (PARTITION BY platform) AS moves FROM changes),
 asked AS (SELECT *, unnest((SELECT list(DISTINCT platform) FROM changes)) AS follower FROM counted)
-SELECT a.platform AS leader, follower, moves, count(*) AS followed, median((b.moment - a.moment) / 3600e6) AS median_lag_hours
+SELECT a.platform AS leader, follower, moves, count(*) AS followed,
+       median((b.moment - a.moment) / 3600e6) AS median_lag_hours
 FROM asked a ASOF JOIN changes b
   ON follower = b.platform AND a.address_label = b.address_label AND a.product_id = b.product_id
  AND a.direction = b.direction AND a.moment < b.moment

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from basketwatch.functions.times import HOUR, micros
 from basketwatch.operators.joins import with_each
 from basketwatch.operators.medians import describe
-from basketwatch.operators.quotes import IS_QUOTE, SERIES, hot_series, price_series, quotes
-from basketwatch.operators.sequences import with_previous
+from basketwatch.operators.quotes import IS_QUOTE, price_series, quotes
 from basketwatch.operators.sizing import HotKeys
 from basketwatch.operators.temporal import as_of
 from basketwatch.sources.workspace import materialize
@@ -21,14 +20,14 @@ ITEM = ("address_label", "product_id")
 
 def last_known_rival_quotes(observations: DataFrame, focal: str) -> DataFrame:
     """For each focal quote and competitor, that competitor's latest quote of the item in the day before."""
+    is_focal = F.col("platform") == focal
     timed = observations.where(IS_QUOTE).withColumn("at", F.unix_micros("scrape_timestamp"))
-    rivals = timed.where(F.col("platform") != focal).withColumnRenamed("platform", "competitor")
-    own = quotes(timed.where(F.col("platform") == focal), *ITEM, "at", "product_price")
-    probes = with_each(own, rivals.select("competitor").distinct())
-    events = quotes(rivals, *ITEM, "competitor", "at", "product_price").withColumn(
-        "event", F.struct("record_id", "product_price")
+    competitors = observations.where(~is_focal).selectExpr("platform AS competitor").distinct()
+    probes = with_each(quotes(timed.where(is_focal), *ITEM, "at", "product_price"), competitors)
+    events = timed.where(~is_focal).selectExpr(
+        *ITEM, "platform AS competitor", "at", "struct(record_id, product_price) AS event"
     )
-    matched = as_of(probes, events, [*ITEM, "competitor"], micros(QUOTE_LIFETIME), hot_series(observations, ITEM))
+    matched = as_of(probes, events, [*ITEM, "competitor"], micros(QUOTE_LIFETIME), HotKeys.of(timed, ITEM))
     return matched.selectExpr(
         "record_id",
         "competitor",
@@ -40,10 +39,8 @@ def last_known_rival_quotes(observations: DataFrame, focal: str) -> DataFrame:
 
 
 def price_moves(observations: DataFrame) -> DataFrame:
-    """The quotes whose price differs from the ``previous_price`` of their series."""
-    series, hot = price_series(observations), hot_series(observations)
-    compared = with_previous(series, SERIES, "scrape_timestamp", "product_price", "previous_price", hot)
-    return compared.where("product_price <> previous_price")
+    """The quotes whose ``price`` differs from the ``previous_price`` of their series, with their id and ``time``."""
+    return price_series(observations).with_previous("price", "previous_price").where("price <> previous_price")
 
 
 def follow_lags(observations: DataFrame) -> DataFrame:
@@ -51,7 +48,7 @@ def follow_lags(observations: DataFrame) -> DataFrame:
     # Time runs backwards here, so that the latest earlier event is the earliest later move.
     moves = materialize(
         price_moves(observations).selectExpr(
-            "platform", *ITEM, "product_price > previous_price AS rose", "-unix_micros(scrape_timestamp) AS at"
+            "platform", *ITEM, "price > previous_price AS rose", "-unix_micros(time) AS at"
         )
     )
     answers = moves.withColumnRenamed("platform", "follower").withColumn("event", F.struct("at"))

@@ -6,33 +6,34 @@ from dataclasses import dataclass, field
 @dataclass(frozen=True)
 class FileFormat:
     name: str
-    options: dict[str, str] = field(default_factory=dict)
+    write_options: dict[str, str] = field(default_factory=dict)
+    read_options: dict[str, str] = field(default_factory=dict)
     # Set for documents, of which a folder holds exactly one.
     file_name: str | None = None
 
 
+# Readers are given no pattern: their default one takes these times too, and is much faster.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_CSV_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 PARQUET = FileFormat("parquet")
 MARKDOWN_REPORT = FileFormat("text", file_name="report.md")
 HTML_REPORT = FileFormat("text", file_name="report.html")
 
 # One object per line, with null fields spelled out.
-JSON = FileFormat("json", {**_EXACT_TIMES, "ignoreNullFields": "false", "mode": "FAILFAST"})
+JSON = FileFormat("json", {**_EXACT_TIMES, "ignoreNullFields": "false"}, {"mode": "FAILFAST"})
 
 # Quoted line breaks keep a CSV file from being split between readers, so its length is bounded.
 CSV = FileFormat(
     "csv",
-    {
-        **_EXACT_TIMES,
-        "header": "true",
-        "encoding": "UTF-8",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "maxRecordsPerFile": "500000",
-        "mode": "FAILFAST",
-    },
+    {**_CSV_DIALECT, **_EXACT_TIMES, "maxRecordsPerFile": "500000"},
+    {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST"},
 )

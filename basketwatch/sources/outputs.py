@@ -87,7 +87,7 @@ class OutputTable:
         folders = self.folders(partitions)
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **self.file_format.options)
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **self.file_format.read_options)
         return reader.load(folders, self.file_format.name).select(*schema.names)
 
     def replace(self, rows: DataFrame, **notes) -> "OutputTable":
@@ -131,7 +131,7 @@ class OutputTable:
         if self.partition_by and self.file_format is PARQUET:
             # Gathers small partitions into one file each and splits large ones between tasks.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.options(**self.file_format.options).partitionBy(self.partition_by)
+        writer = rows.write.options(**self.file_format.write_options).partitionBy(self.partition_by)
         writer.save(f"{self.path}/{write}", self.file_format.name)
         written = self._folders_of(write)
         if self.file_format.file_name:

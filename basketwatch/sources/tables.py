@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwatch.operators.sizing import fits_broadcast
+from basketwatch.operators.sizing import is_small
 from basketwatch.sources.files import Location
 from basketwatch.sources.schemas import TABLES, ddl
 
@@ -27,7 +27,7 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a configuration list to join with: broadcast while its files are small, shuffled beyond that."""
     rows = read_table(spark, data_dir, name)
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:

@@ -22,14 +22,14 @@ def price_jumps(observations: DataFrame) -> DataFrame:
     """The quotes whose price is a tenth or more away from the one before in their series."""
     return (
         price_moves(observations)
-        .where("10 * abs(product_price - previous_price) >= previous_price")
+        .where("10 * abs(price - previous_price) >= previous_price")
         .selectExpr(
             "record_id",
             *SERIES,
-            "scrape_timestamp",
-            "product_price",
+            "time AS scrape_timestamp",
+            "price AS product_price",
             "previous_price",
-            "if(product_price > previous_price, 'up', 'down') AS direction",
+            "if(price > previous_price, 'up', 'down') AS direction",
         )
     )
 

@@ -18,7 +18,7 @@ _EMPTY_BATCH = -1
 
 
 class StreamJob(ABC):
-    """A stream that is written by ``apply``. Spark repeats the last micro-batch after a stop, which must be harmless."""
+    """A stream written by ``apply``. Spark repeats the last micro-batch after a stop, which must be harmless."""
 
     source = "observations"
     output_mode = "append"
@@ -71,7 +71,10 @@ def with_day(rows: DataFrame) -> DataFrame:
 
 
 def first_deliveries(batch: DataFrame, seen: OutputTable) -> DataFrame:
-    """Once each, the records that ``seen`` does not hold. A repeat has its original's day, so only those days are read."""
+    """Once each, the records that ``seen`` does not hold.
+
+    A repeat has its original's day, so only the batch's days are read.
+    """
     records = batch.distinct()
     if not seen.exists():
         return records

@@ -28,7 +28,7 @@ class VisitSessions(StreamJob):
         self.table = folder.table("seen", partition_by=["day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return with_day(stream).select("record_id", "day", *PLACE, "scrape_timestamp", "scrape_success", "product_price")
+        return with_day(stream.select("record_id", *PLACE, "scrape_timestamp", "scrape_success", "product_price"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_applied(self.table, batch_id):
@@ -50,7 +50,8 @@ class VisitSessions(StreamJob):
         )
         reopened = []
         if self.sessions.exists():
-            earliest = min(partition_values(records, utc_day(F.col("scrape_timestamp") - SESSION_GAP)), default=date.max)
+            reached_days = partition_values(records, utc_day(F.col("scrape_timestamp") - SESSION_GAP))
+            earliest = min(reached_days, default=date.max)
             reopened = [day for day in self.sessions.partitions() if day >= earliest.isoformat()]
             spans = spans.unionByName(self.sessions.read(reopened).drop("day"))
         merged = merge_sessions(spans, PLACE, SESSION_GAP, ["records", "successes", "goods"])

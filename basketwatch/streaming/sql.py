@@ -23,9 +23,11 @@ GROUP BY ALL
 STREAM_CITY_POSITION = f"""
 SELECT * EXCLUDE (gap),
        CASE WHEN focal_records = 0 OR competitor_records = 0 THEN 'insufficient_data'
-            WHEN gap < -2 - 1e-9 THEN 'cheaper' WHEN gap > 2 + 1e-9 THEN 'more_expensive' ELSE 'similar' END AS price_position
+            WHEN gap < -2 - 1e-9 THEN 'cheaper' WHEN gap > 2 + 1e-9 THEN 'more_expensive'
+            ELSE 'similar' END AS price_position
 FROM (
-    SELECT city, count(*) FILTER (WHERE {FOCAL}) AS focal_records, avg(product_price) FILTER (WHERE {FOCAL}) AS focal_price,
+    SELECT city, count(*) FILTER (WHERE {FOCAL}) AS focal_records,
+           avg(product_price) FILTER (WHERE {FOCAL}) AS focal_price,
            count(*) FILTER (WHERE NOT {FOCAL}) AS competitor_records,
            avg(product_price) FILTER (WHERE NOT {FOCAL}) AS competitor_price,
            (focal_price - competitor_price) / nullif(competitor_price, 0) * 100 AS gap

@@ -35,7 +35,8 @@ class HourlyPrices(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not has_applied(self.late_rows, batch_id):
             self.late_rows.append(batch.where("late").drop("late"), batch=batch_id)
-        rows = batch.where("scrape_success AND product_name IS NOT NULL AND product_price IS NOT NULL AND NOT late").select(
+        counted = batch.where("scrape_success AND product_name IS NOT NULL AND product_price IS NOT NULL AND NOT late")
+        rows = counted.select(
             utc_week("scrape_timestamp").alias("week"),
             hour_start("scrape_timestamp").alias("hour_start"),
             "platform",
@@ -125,7 +126,8 @@ class OutageAlarms(StreamJob):
         totals = [F.sum(name).alias(name) for name in ("records", "failures")]
         add_to_totals(self.windows, counts, ["week", "platform", "window_start"], totals, batch_id)
         weeks = partition_values(counts, "week")
-        alarms = self.windows.read(weeks).where(f"records >= {MIN_OUTAGE_RECORDS} AND failures > {OUTAGE_SHARE} * records")
+        is_outage = f"records >= {MIN_OUTAGE_RECORDS} AND failures > {OUTAGE_SHARE} * records"
+        alarms = self.windows.read(weeks).where(is_outage)
         self.table.replace_partitions(alarms.withColumn("failure_pct", F.expr("100 * failures / records")), weeks)
 
     def result(self) -> DataFrame:

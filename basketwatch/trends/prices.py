@@ -7,8 +7,7 @@ from basketwatch.functions.numbers import percent_change
 from basketwatch.functions.times import utc_day, utc_hour, utc_week, utc_weekday
 from basketwatch.operators.joins import salted_join
 from basketwatch.operators.medians import describe
-from basketwatch.operators.quotes import SERIES, hot_series, price_series, quotes
-from basketwatch.operators.sequences import stretches
+from basketwatch.operators.quotes import SERIES, price_series, quote_totals, quotes
 from basketwatch.sources.workspace import materialize
 
 ROLLING_DAYS = 7
@@ -20,8 +19,8 @@ OUTLIER_SCORE = 3.5
 
 def price_intervals(observations: DataFrame) -> DataFrame:
     """The periods in which a series' price stood still. They leave no gaps, and each series' last one is open."""
-    series = price_series(observations).withColumnsRenamed({"scrape_timestamp": "time", "product_price": "price"})
-    return stretches(series, SERIES, ["time"], "price", hot_series(observations), amounts=["price"]).select(
+    periods = price_series(observations).stretches("price", amounts=["price"])
+    return periods.select(
         *SERIES,
         F.col("first_time").alias("valid_from"),
         F.col("after_time").alias("valid_to"),
@@ -38,13 +37,10 @@ def weekly_rhythm(observations: DataFrame) -> DataFrame:
     Measuring against the series keeps the index from moving with what happened to be quoted at that hour.
     """
     slot = ["platform", "weekday", "hour"]
-    amounts = {"price": "product_price", "fee": "delivery_fee", "minutes": "estimated_delivery_minutes"}
     timed = observations.withColumns({"weekday": utc_weekday("scrape_timestamp"), "hour": utc_hour("scrape_timestamp")})
     series = Window.partitionBy(*SERIES)
     return (
-        quotes(timed, *SERIES, "weekday", "hour", *amounts.values())
-        .groupBy(*SERIES, "weekday", "hour")
-        .agg(*(F.expr(f"{part}({column}) AS {name}_{part}") for name, column in amounts.items() for part in ("sum", "count")))
+        quote_totals(timed, *SERIES, "weekday", "hour")
         .withColumn("series_mean", F.sum("price_sum").over(series) / F.sum("price_count").over(series))
         .groupBy(*slot)
         .agg(

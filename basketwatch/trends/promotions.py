@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.functions.readings import NUMBER
 from basketwatch.functions.text import WHITE_SPACE, folded
-from basketwatch.operators.quotes import SERIES, hot_series, price_series, quotes
-from basketwatch.operators.sequences import stretches
+from basketwatch.operators.quotes import SERIES, price_series, quotes
 
 PERCENTAGE = rf"(?<![0-9]){NUMBER}(?=%)"
 AMOUNT = rf"(?<=\$){NUMBER}"
@@ -15,9 +14,8 @@ AMOUNT = rf"(?<=\$){NUMBER}"
 def episodes(observations: DataFrame) -> DataFrame:
     """The unbroken runs of one promotion text in a series, with the mean price in them and the price before."""
     series = price_series(observations.withColumn("promotion", folded("active_promotions")), "promotion")
-    series = series.withColumnsRenamed({"scrape_timestamp": "time", "product_price": "price"})
     return (
-        stretches(series, SERIES, ["time"], "promotion", hot_series(observations), amounts=["price"])
+        series.stretches("promotion", amounts=["price"])
         .where("promotion IS NOT NULL")
         .selectExpr(
             *SERIES,

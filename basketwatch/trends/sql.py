@@ -1,6 +1,16 @@
 """The trends stated in DuckDB SQL. The tests compare the jobs with these statements."""
 
-from basketwatch.operators.sql import DAY, FOCAL, QUOTES, RECORDS, SCRAPED, SERIES_ORDER, SERIES_QUOTES, WEEK, WHITE_SPACE
+from basketwatch.operators.sql import (
+    DAY,
+    FOCAL,
+    QUOTES,
+    RECORDS,
+    SCRAPED,
+    SERIES_ORDER,
+    SERIES_QUOTES,
+    WEEK,
+    WHITE_SPACE,
+)
 
 PRICE_HISTORY_INTERVALS = f"""
 WITH numbered AS (
@@ -27,7 +37,8 @@ ROLLING_PRICE_GAP = f"""
 WITH dated AS (SELECT *, {DAY} AS day FROM {QUOTES} WHERE city IS NOT NULL),
 covering AS (SELECT * REPLACE (day + unnest([0, 1, 2, 3, 4, 5, 6]) AS day) FROM dated)
 SELECT city, product_id, day, count(*) FILTER (WHERE {FOCAL}) AS focal_quotes,
-       avg(product_price) FILTER (WHERE {FOCAL}) AS focal_price, count(*) FILTER (WHERE NOT {FOCAL}) AS competitor_quotes,
+       avg(product_price) FILTER (WHERE {FOCAL}) AS focal_price,
+       count(*) FILTER (WHERE NOT {FOCAL}) AS competitor_quotes,
        avg(product_price) FILTER (WHERE NOT {FOCAL}) AS competitor_price,
        100 * focal_price / competitor_price AS price_index
 FROM covering SEMI JOIN dated USING (city, product_id, day) GROUP BY city, product_id, day

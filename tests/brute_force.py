@@ -125,11 +125,14 @@ class PageReader(HTMLParser):
     def handle_startendtag(self, tag, attrs):
         attrs = [{"name": name, "value": value or ""} for name, value in attrs]
         hides = tag in ("head", "script", "style") or any(
-            attr["name"] == "hidden" or attr["name"] == "style" and "display:none" in attr["value"].lower().replace(" ", "")
+            attr["name"] == "hidden"
+            or (attr["name"] == "style" and "display:none" in attr["value"].lower().replace(" ", ""))
             for attr in attrs
         )
         visible = not hides and all(parent["visible"] for parent in self.opened)
-        self.elements.append({"ordinal": len(self.elements), "tag": tag, "attrs": attrs, "text": "", "visible": visible})
+        self.elements.append(
+            {"ordinal": len(self.elements), "tag": tag, "attrs": attrs, "text": "", "visible": visible}
+        )
         for element in (*self.opened, self.elements[-1]):
             element["last_ordinal"] = len(self.elements) - 1
 

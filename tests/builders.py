@@ -56,7 +56,13 @@ def address(label: str, ordinal: int = 0, **fields) -> dict:
 
 
 def visit(visit_id: int, **fields) -> dict:
-    defaults = {"run_id": 1, "platform": FOCAL, "address_label": "Town-Centre", "address_ok": True, "restaurant_ok": True}
+    defaults = {
+        "run_id": 1,
+        "platform": FOCAL,
+        "address_label": "Town-Centre",
+        "address_ok": True,
+        "restaurant_ok": True,
+    }
     return {"visit_id": visit_id, **defaults, **fields}
 
 
@@ -80,7 +86,13 @@ def product(product_id: str, name: str, restaurant: str = "Grill") -> dict:
 
 
 def platform(name: str, enabled: bool = True, colour: str | None = None) -> dict:
-    return {"name": name, "base_url": "https://shop.example", "search_restaurant": "Grill", "enabled": enabled, "colour": colour}
+    return {
+        "name": name,
+        "base_url": "https://shop.example",
+        "search_restaurant": "Grill",
+        "enabled": enabled,
+        "colour": colour,
+    }
 
 
 def result_file(path: str, content: str | None, **fields) -> dict:

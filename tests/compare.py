@@ -1,12 +1,17 @@
 """Comparing Spark results with DuckDB's and with plain Python values."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_printing = Lock()
+
 
 def duckdb_result(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -46,6 +51,13 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows_equal(rows_of(actual), rows_of(expected))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it. Jobs write from several threads, hence the lock."""
+    with _printing, redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

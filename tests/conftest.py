@@ -13,11 +13,13 @@ from tests.odd_data import odd_tables
 @pytest.fixture(scope="session")
 def spark():
     # A time zone far from UTC shows up any job that leans on the session's.
+    # Generated code that does not compile is an error, instead of a silent slowdown.
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.codegen.fallback": "false",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -66,7 +68,7 @@ def output(spark, output_dir) -> OutputFolder:
 def tiny_shards(monkeypatch):
     """Makes keys hot at a few dozen rows and no table fit to broadcast, so that small tables take the salted paths."""
     monkeypatch.setattr(sizing, "ROWS_PER_SHARD", 20)
-    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", -1)
 
 
 @pytest.fixture

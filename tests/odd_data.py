@@ -30,7 +30,15 @@ PROMOTIONS = [
     'say "hi", \\ then\r\nmore\n🔥',
     "\rlone return",
 ]
-ERRORS = [None, "", "Restaurant not found", "Failed to set delivery address", "Tea not found", "X not found on page", "#boom\\"]
+ERRORS = [
+    None,
+    "",
+    "Restaurant not found",
+    "Failed to set delivery address",
+    "Tea not found",
+    "X not found on page",
+    "#boom\\",
+]
 PAGE_TEXTS = [
     None,
     "",
@@ -65,7 +73,12 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "page_nodes": _nodes(chance, visits),
         "selector_rules": _rules(chance),
         "products": PRODUCTS,
-        "platforms": [platform(FOCAL, colour="#123456"), platform(RIVAL), platform(PLATFORMS[5]), platform(OTHER_RIVAL, False)],
+        "platforms": [
+            platform(FOCAL, colour="#123456"),
+            platform(RIVAL),
+            platform(PLATFORMS[5]),
+            platform(OTHER_RIVAL, False),
+        ],
         "scrape_runs": [
             run(1, finished_at=at(days=1)),
             run(2, restaurant="Tea & Co's", panel=1),
@@ -123,7 +136,8 @@ def _observations(chance: random.Random, addresses: list[dict]) -> list[dict]:
                 "received_at": moment + timedelta(hours=chance.choice([0, 0, 1, 2, 24, 25, 24 * 45])),
             }
         )
-    rows += chance.sample(rows, 200) + [next(row for row in rows if row["scrape_success"] and row["product_price"])] * 300
+    priced = next(row for row in rows if row["scrape_success"] and row["product_price"])
+    rows += chance.sample(rows, 200) + [priced] * 300
     chance.shuffle(rows)
     return rows
 
@@ -148,7 +162,10 @@ def _visits(chance: random.Random, addresses: list[dict]) -> list[dict]:
 
 def _nodes(chance: random.Random, visits: list[dict]) -> list[dict]:
     def attribute() -> dict | None:
-        named = {"name": chance.choice(["class", "class", "role", None]), "value": chance.choice(["a", "b", "a b", "A", "", None])}
+        named = {
+            "name": chance.choice(["class", "class", "role", None]),
+            "value": chance.choice(["a", "b", "a b", "A", "", None]),
+        }
         return chance.choice([named] * 15 + [None])
 
     rows = []

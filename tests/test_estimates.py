@@ -18,7 +18,9 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
     totals = np.random.default_rng(2).lognormal(5, 1, 40_000)
     rows = [observation(total_final_price=total) for total in totals.tolist()]
     rows += [observation(total_final_price=1, product_name=None), observation(total_final_price=1, scrape_success=None)]
-    ((_, _, count, *estimates),) = rows_of(jobs.approx_price_quantiles(spark, tables(observations=[*rows, observation()])))
+    ((_, _, count, *estimates),) = rows_of(
+        jobs.approx_price_quantiles(spark, tables(observations=[*rows, observation()]))
+    )
     assert count == len(totals)
     for estimate, quantile in zip(estimates, QUANTILES.values(), strict=True):
         assert estimate in totals and (totals <= estimate).mean() == pytest.approx(quantile, abs=0.005)
@@ -26,7 +28,11 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
 
 def test_address_counts_are_within_five_percent(spark, tables, output):
     served = {0: range(30_000), 3: range(20_000, 45_000), 7: range(5), 20: range(1)}
-    rows = [observation(address_label=str(label or ""), scrape_timestamp=at(days=day)) for day in served for label in served[day]]
+    rows = [
+        observation(address_label=str(label or ""), scrape_timestamp=at(days=day))
+        for day in served
+        for label in served[day]
+    ]
     coverage = rows_of(jobs.approx_address_coverage(spark, tables(observations=rows * 2), output_dir=output.path))
     for (_, day, records, daily, weekly), offset in zip(coverage, served, strict=True):
         week = set().union(*(labels for other, labels in served.items() if 0 <= offset - other < 7))
@@ -38,21 +44,30 @@ def test_address_counts_are_within_five_percent(spark, tables, output):
 
 def test_the_sample_is_balanced_fair_and_repeatable(spark, data_dir, tables, output):
     stored = load(data_dir, "observations")
-    zoned = [row | {"zone_type": row["zone_type"].lower().strip()} for row in brute_force.quotes(stored) if row["zone_type"] is not None]
+    zoned = [
+        row | {"zone_type": row["zone_type"].lower().strip()}
+        for row in brute_force.quotes(stored)
+        if row["zone_type"] is not None
+    ]
     strata = brute_force.grouped(zoned, "platform", "product_id", "zone_type")
     sample = jobs.stratified_demo_sample(spark, data_dir, output_dir=output.path)
-    drawn = brute_force.grouped(sample.orderBy("record_id").toArrow().to_pylist(), "platform", "product_id", "zone_type")
+    drawn = brute_force.grouped(
+        sample.orderBy("record_id").toArrow().to_pylist(), "platform", "product_id", "zone_type"
+    )
 
     assert drawn.keys() == strata.keys()
     ranks = []
     for stratum, rows in drawn.items():
         by_time = [row["record_id"] for row in sorted(strata[stratum], key=lambda row: row["scrape_timestamp"])]
-        assert [(row["position"], row["stratum_size"]) for row in rows] == [(n + 1, len(by_time)) for n in range(min(20, len(by_time)))]
+        assert [(row["position"], row["stratum_size"]) for row in rows] == [
+            (n + 1, len(by_time)) for n in range(min(20, len(by_time)))
+        ]
         ranks += [(by_time.index(record_id) + 0.5) / len(by_time) for record_id in {row["record_id"] for row in rows}]
     assert statistics.fmean(ranks) == pytest.approx(0.5, abs=0.02)
     written = output.table("sample", JSON).read()
     assert written.columns == list(RECORD_FIELDS) and written.count() == len(ranks)
-    assert rows_of(jobs.stratified_demo_sample(spark, tables(observations=stored[::-1] + stored[:999]))) == rows_of(sample)
+    reordered = tables(observations=stored[::-1] + stored[:999])
+    assert rows_of(jobs.stratified_demo_sample(spark, reordered)) == rows_of(sample)
 
 
 @pytest.mark.parametrize(("addresses", "pools"), [(40, bootstrap.POOLS), (1500, 256)])
@@ -65,14 +80,23 @@ def test_intervals_agree_with_resampling_the_addresses(spark, tables, monkeypatc
             price, count = chance.randrange(80, 140), addresses // 2 if number == 0 else chance.randrange(side, 3)
             rows += [observation(name, price, address_label=str(number)) for _ in range(count)]
             totals[number, side] = price * count, count
-    rows += [observation(FOCAL, 30, product_id="rare"), observation(RIVAL, 20, product_id="rare"), observation(product_id="own")]
+    rows += [
+        observation(FOCAL, 30, product_id="rare"),
+        observation(RIVAL, 20, product_id="rare"),
+        observation(product_id="own"),
+    ]
 
     def index(weights):
         sums = np.tensordot(weights, totals, 1)
         return 100 * sums[..., 0, 0] / sums[..., 0, 1] / (sums[..., 1, 0] / sums[..., 1, 1])
 
-    low, high = np.percentile(index(np.random.default_rng(9).multinomial(addresses, [1 / addresses] * addresses, 10_000)), [2.5, 97.5])
+    low, high = np.percentile(
+        index(np.random.default_rng(9).multinomial(addresses, [1 / addresses] * addresses, 10_000)), [2.5, 97.5]
+    )
     bounds = (pytest.approx(bound, abs=(high - low) / 8) for bound in (low, high))
     intervals = rows_of(jobs.price_gap_confidence(spark, tables(observations=rows + rows[:9])))
-    assert intervals == [("burger", addresses, pytest.approx(index(np.ones(addresses))), *bounds), ("rare", 1, 150, None, None)]
+    assert intervals == [
+        ("burger", addresses, pytest.approx(index(np.ones(addresses))), *bounds),
+        ("rare", 1, 150, None, None),
+    ]
     assert rows_of(jobs.price_gap_confidence(spark, tables(observations=rows[::-1]))) == intervals

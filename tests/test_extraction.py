@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from basketwatch.extraction import jobs, sql
-from basketwatch.extraction.markup import read_page
+from basketwatch.extraction.markup import elements, read_page
+from basketwatch.extraction.page_quotes import NODES_PER_BLOCK
 from basketwatch.sources.formats import CSV, JSON
 from tests import brute_force
 from tests.builders import (
@@ -45,7 +46,9 @@ def burger_page(visit_id: int, price: str) -> list[dict]:
 
 def test_each_delivery_field_has_its_own_fallback(spark, tables):
     texts = [None, "not shown", "25"]
-    nodes = [node(1, index, text, f"time{index + 1} fee{index + 1} service{index + 1}") for index, text in enumerate(texts)]
+    nodes = [
+        node(1, index, text, f"time{index + 1} fee{index + 1} service{index + 1}") for index, text in enumerate(texts)
+    ]
     nodes += [node(2, 0, "$9", "fee1", visible=False), node(2, 1, "$8", "fee1"), node(2, 2, "Gratis", "fee2 service1")]
     found = jobs.delivery_quotes(spark, tables(visits=[visit(1), visit(2), visit(3)], page_nodes=nodes, **LISTS))
     assert sorted(rows_of(found)) == [(1, 25, 3, None, 2, None, 1), (2, None, None, 0.0, 2, None, 1)]
@@ -66,6 +69,19 @@ def test_prices_and_promotions_come_from_inside_the_card(spark, tables):
     assert rows_of(found) == [(1, "burger", 2, 90.0, 2, "")]
 
 
+def test_a_card_may_span_several_blocks_of_a_huge_page(spark, tables):
+    start, end = NODES_PER_BLOCK - 1, 3 * NODES_PER_BLOCK
+    nodes = [
+        node(1, start, "Burger", "product1", last_ordinal=end),
+        node(1, start + 1, "$90", "price1"),
+        node(1, end - 1, "$91", "price1"),
+        node(1, end, "2x1", "promo2"),
+        node(1, end + 1, "outside", "promo1"),
+    ]
+    found = jobs.product_quotes(spark, tables(visits=[visit(1)], page_nodes=nodes, **LISTS))
+    assert rows_of(found) == [(1, "burger", start, 90.0, 1, "2x1")]
+
+
 def test_every_visit_gets_a_record_with_its_reason(spark, tables):
     visits = [
         visit(1, restaurant_name="Grill Centro"),
@@ -81,7 +97,8 @@ def test_every_visit_gets_a_record_with_its_reason(spark, tables):
     nodes = [*burger_page(1, "$90"), *burger_page(2, "?"), *burger_page(4, "$90")]
     nodes += [node(visit_id, 2, "$15", "fee1") for visit_id in (1, 3, 4)]
     records = jobs.collection_run(spark, tables(visits=visits, page_nodes=nodes, **LISTS))
-    assert sorted(rows_of(records, "visit_id", "delivery_fee", "total_final_price", "restaurant_name", "error_message")) == [
+    columns = ("visit_id", "delivery_fee", "total_final_price", "restaurant_name", "error_message")
+    assert sorted(rows_of(records, *columns)) == [
         (1, 15.0, 105.0, "Grill Centro", None),
         (2, None, None, "Grill", None),
         (3, 15.0, None, "Grill", "Product 'Burger' not found on page"),
@@ -92,11 +109,18 @@ def test_every_visit_gets_a_record_with_its_reason(spark, tables):
 
 
 def test_collecting_a_run_again_replaces_only_that_run(spark, tables, output):
-    first = tables(visits=[visit(1), visit(2, run_id=2)], page_nodes=burger_page(1, "10") + burger_page(2, "20"), **LISTS)
+    first = tables(
+        visits=[visit(1), visit(2, run_id=2)], page_nodes=burger_page(1, "10") + burger_page(2, "20"), **LISTS
+    )
     again = tables(visits=[visit(3, run_id=2)], page_nodes=burger_page(3, "30"), **LISTS)
     for data_dir in (first, again):
         jobs.collection_run(spark, data_dir, output_dir=output.path)
-    for table in (output.table("observations"), output.table("json", JSON), output.table("csv", CSV), output.table("platform_json", JSON)):
+    for table in (
+        output.table("observations"),
+        output.table("json", JSON),
+        output.table("csv", CSV),
+        output.table("platform_json", JSON),
+    ):
         assert rows_of(table.read(), "run_id", "product_price") == [(1, 10.0), (2, 30.0)]
 
 
@@ -130,7 +154,13 @@ def test_awkward_markup_is_read_literally(spark, tables):
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from(["<", ">", "</", "/>", "<a", "<b>", "</b>", "<script>", "<!--", "-->", "=", "'", '"', " ", "x", "&#"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            ["<", ">", "</", "/>", "<a", "<b>", "</b>", "<script>", "<!--", "-->", "=", "'", '"', " ", "x", "&#"]
+        )
+    )
+)
 def test_any_text_gives_properly_nested_elements(pieces):
     spans = [(element.ordinal, element.last_ordinal) for element in read_page("".join(pieces))]
     assert all(first <= last < len(spans) for first, last in spans)
@@ -142,6 +172,13 @@ def test_hostile_pages_are_read_without_blowing_up(piece):
     assert next(read_page("<p>" + piece * (1_000_000 // len(piece)))).tag == "p"
 
 
+def test_deep_nesting_and_invalid_bytes_do_not_fail_a_page(spark):
+    depth = 6_000
+    pages = spark.sql(f"SELECT 1 AS page_id, concat(repeat('<p>x', {depth}), string(X'FF')) AS html")
+    found = elements(pages).selectExpr("ordinal", "last_ordinal", "length(text)")
+    assert rows_of(found) == [(ordinal, depth - 1, depth - ordinal + 1) for ordinal in range(depth)]
+
+
 @pytest.fixture(scope="module")
 def archive(data_dir):
     """The archived pages, each with its elements as the standard library's parser finds them."""
@@ -151,7 +188,15 @@ def archive(data_dir):
 
 def test_archived_pages_give_the_elements_that_python_finds(spark, data_dir, archive):
     expected = [
-        (page["page_id"], it["ordinal"], it["last_ordinal"], it["tag"], ["=".join(attr.values()) for attr in it["attrs"]], it["text"], it["visible"])
+        (
+            page["page_id"],
+            it["ordinal"],
+            it["last_ordinal"],
+            it["tag"],
+            ["=".join(attr.values()) for attr in it["attrs"]],
+            it["text"],
+            it["visible"],
+        )
         for page, elements in archive
         for it in elements
     ]
@@ -176,13 +221,25 @@ def test_a_replayed_page_reads_like_a_snapshot_of_it(spark, data_dir, archive, t
 
 def test_wordings_of_one_dish_are_grouped_and_others_kept_apart(spark, tables):
     menus = {
-        FOCAL: ["Aros a la Leña", "Flan con Queso", "Flan sin Queso", "Alitas 8 pzas", "Taco de Pollo", "Taco de Rollo", "★"],
+        FOCAL: [
+            "Aros a la Leña",
+            "Flan con Queso",
+            "Flan sin Queso",
+            "Alitas 8 pzas",
+            "Taco de Pollo",
+            "Taco de Rollo",
+            "★",
+        ],
         RIVAL: ["AROS (A LA LENA)", "Queso, Flan", "Alitas 8pz", "Alitas 6pz", "Taco de Pollo", "Ensalada Verde"],
         OTHER_RIVAL: ["Aros Leña 1 pza", "Aros a la Leña", "Flan con Quesso", "Alitas 9pz", "Ensalada Verde"],
     }
     visits = [visit(number, platform=name) for number, name in enumerate(menus)] + [visit(9, run_id=2)]
     nodes = [node(number, *entry, tag="h3") for number, menu in enumerate(menus.values()) for entry in enumerate(menu)]
-    nodes += [node(9, 0, "Aros Leña", tag="h3"), node(9, 1, None, tag="h3"), node(9, 2, "Hidden", tag="h3", visible=False)]
+    nodes += [
+        node(9, 0, "Aros Leña", tag="h3"),
+        node(9, 1, None, tag="h3"),
+        node(9, 2, "Hidden", tag="h3", visible=False),
+    ]
     runs = [run(1), run(2, restaurant="Elsewhere")]
 
     matched = jobs.menu_entry_matching(spark, tables(visits=visits * 2, page_nodes=nodes * 2, scrape_runs=runs))

@@ -25,7 +25,10 @@ def in_cities(*prices: float) -> list[dict]:
 
 
 def in_zones(popular: float, wealthy: float | None) -> list[dict]:
-    return [observation(zone_type=" Popular", delivery_fee=popular), observation(zone_type="WEALTHY", delivery_fee=wealthy)]
+    return [
+        observation(zone_type=" Popular", delivery_fee=popular),
+        observation(zone_type="WEALTHY", delivery_fee=wealthy),
+    ]
 
 
 # For each rule: records, and the outcome that they must give. A value on the threshold gives none.
@@ -86,7 +89,10 @@ def test_the_focal_platform_is_a_parameter(spark, tables):
 def test_totals_are_averaged_over_records_or_over_products(spark, tables):
     rows = [observation(FOCAL, total_final_price=90), observation(RIVAL, total_final_price=200, product_name="Feast")]
     rows += [observation(RIVAL, total_final_price=40)] * 3
-    assert rows_of(jobs.mean_of_means(spark, tables(observations=rows))) == [("competitors", 80, 120), ("focal", 90, 90)]
+    assert rows_of(jobs.mean_of_means(spark, tables(observations=rows))) == [
+        ("competitors", 80, 120),
+        ("focal", 90, 90),
+    ]
 
 
 @pytest.mark.parametrize(("job", "limit"), [(jobs.top_findings, 5), (jobs.all_findings, 7)])

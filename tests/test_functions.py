@@ -48,7 +48,9 @@ def test_prices_are_the_first_number(spark):
 
 
 def test_free_delivery_costs_nothing(spark):
-    assert_maps(spark, readings.read_fee, {"Envío GRATIS desde $99": 0, "Free ride": 0, "$49": 49, "$ --": None, None: None})
+    assert_maps(
+        spark, readings.read_fee, {"Envío GRATIS desde $99": 0, "Free ride": 0, "$49": 49, "$ --": None, None: None}
+    )
 
 
 def test_minutes_are_the_middle_of_a_range(spark):
@@ -67,7 +69,8 @@ def test_minutes_are_the_middle_of_a_range(spark):
 
 
 def test_calendar_parts_are_utc_in_any_session(spark):
-    sunday_night, before_epoch = datetime(2025, 9, 7, 23, 59, 59, 999999, UTC), datetime(1969, 12, 31, 23, 30, tzinfo=UTC)
+    sunday_night = datetime(2025, 9, 7, 23, 59, 59, 999999, UTC)
+    before_epoch = datetime(1969, 12, 31, 23, 30, tzinfo=UTC)
     moments = [sunday_night, before_epoch]
     assert applied(spark, times.utc_day, moments, "timestamp") == [date(2025, 9, 7), date(1969, 12, 31)]
     assert applied(spark, times.utc_week, moments, "timestamp") == [date(2025, 9, 1), date(1969, 12, 29)]
@@ -76,5 +79,7 @@ def test_calendar_parts_are_utc_in_any_session(spark):
 
 
 def test_labels_and_keys(spark):
-    assert_maps(spark, lambda zone: text.zone_label(text.folded(zone)), {" Wealthy ": "Alta", "Rural": "rural", None: None})
+    assert_maps(
+        spark, lambda zone: text.zone_label(text.folded(zone)), {" Wealthy ": "Alta", "Rural": "rural", None: None}
+    )
     assert_maps(spark, text.platform_key, {"Ñandrú Va  Ya": "ñandrú_va__ya"})

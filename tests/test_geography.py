@@ -29,7 +29,13 @@ def awkward_places(tmp_path_factory) -> str:
     }
     places = [(city, *position) for city, positions in towns.items() for position in positions]
     addresses = [
-        address(f"{chance.random():.8f}", city=city, latitude=latitude, longitude=longitude, zone_type=chance.choice([" Popular", "wealthy"]))
+        address(
+            f"{chance.random():.8f}",
+            city=city,
+            latitude=latitude,
+            longitude=longitude,
+            zone_type=chance.choice([" Popular", "wealthy"]),
+        )
         for city, latitude, longitude in places
     ]
     observations = [
@@ -38,7 +44,9 @@ def awkward_places(tmp_path_factory) -> str:
         for name, fees in {FOCAL: [0, 19, 21, 23.25, 25.25, 30, None], RIVAL: [20]}.items()
         for _ in range(chance.choice([1, 2]))
     ]
-    return write_tables(tmp_path_factory.mktemp("places"), addresses=addresses, observations=observations + observations[:50])
+    return write_tables(
+        tmp_path_factory.mktemp("places"), addresses=addresses, observations=observations + observations[:50]
+    )
 
 
 @pytest.fixture(params=["collected", "awkward"])
@@ -51,8 +59,14 @@ def places(request, monkeypatch) -> str:
 
 
 def located_fees(data_dir: str) -> list[dict]:
-    addresses = {row["label"]: row for row in load(data_dir, "addresses") if None not in (row["latitude"], row["longitude"])}
-    records = [row for row in brute_force.distinct(load(data_dir, "observations")) if row["scrape_success"] and row["delivery_fee"] is not None]
+    addresses = {
+        row["label"]: row for row in load(data_dir, "addresses") if None not in (row["latitude"], row["longitude"])
+    }
+    records = [
+        row
+        for row in brute_force.distinct(load(data_dir, "observations"))
+        if row["scrape_success"] and row["delivery_fee"] is not None
+    ]
     return [
         addresses[label] | {"platform": name, "fees": [row["delivery_fee"] for row in rows]}
         for (name, label), rows in brute_force.grouped(records, "platform", "address_label").items()
@@ -62,12 +76,16 @@ def located_fees(data_dir: str) -> list[dict]:
 
 def test_the_nearest_wealthy_address_is_that_of_a_full_search(spark, places):
     own = [place for place in located_fees(places) if place["platform"] == FOCAL and place["city"] is not None]
-    zones = brute_force.grouped([place | {"zone": (place["zone_type"] or "").lower().strip()} for place in own], "city", "zone")
+    zones = brute_force.grouped(
+        [place | {"zone": (place["zone_type"] or "").lower().strip()} for place in own], "city", "zone"
+    )
     expected = []
     for (city, zone), members in zones.items():
         if zone == "popular" and (city, "wealthy") in zones:
             for place in members:
-                nearest = min(zones[city, "wealthy"], key=lambda it: (round(brute_force.kilometres(place, it), 9), it["label"]))
+                nearest = min(
+                    zones[city, "wealthy"], key=lambda it: (round(brute_force.kilometres(place, it), 9), it["label"])
+                )
                 fees = (statistics.fmean(it["fees"]) for it in (place, nearest))
                 expected.append((place["label"], city, nearest["label"], brute_force.kilometres(place, nearest), *fees))
     assert_rows_equal(rows_of(jobs.nearby_fee_gap(spark, places)), expected)
@@ -75,9 +93,14 @@ def test_the_nearest_wealthy_address_is_that_of_a_full_search(spark, places):
 
 def test_fee_zones_are_those_of_linking_all_pairs(spark, places):
     def linked(one, other):
-        return one["platform"] == other["platform"] and abs(one["fee"] - other["fee"]) <= 2 and brute_force.kilometres(one, other) <= 1
+        alike = one["platform"] == other["platform"] and abs(one["fee"] - other["fee"]) <= 2
+        return alike and brute_force.kilometres(one, other) <= 1
 
-    charged = [place | {"fee": statistics.median(filter(None, place["fees"]))} for place in located_fees(places) if any(place["fees"])]
+    charged = [
+        place | {"fee": statistics.median(filter(None, place["fees"]))}
+        for place in located_fees(places)
+        if any(place["fees"])
+    ]
     expected = [
         (place["platform"], place["label"], place["fee"], min(member["label"] for member in zone), len(zone))
         for zone in brute_force.components(charged, linked)

@@ -16,18 +16,25 @@ KEY = ("platform", "address_label", "product_name", "scrape_timestamp")
 def delivered(*records: tuple[str | None, int, float | None]) -> str:
     place = {"platform": FOCAL, "address_label": "Town-Centre"}
     return json.dumps(
-        [place | {"product_name": name, "scrape_timestamp": at(days=day).isoformat(), "product_price": price} for name, day, price in records]
+        [
+            place | {"product_name": name, "scrape_timestamp": at(days=day).isoformat(), "product_price": price}
+            for name, day, price in records
+        ]
     )
 
 
 def test_clean_and_quarantined_records_add_up(spark, odd_data_dir, output):
     jobs.observation_validation(spark, odd_data_dir, output_dir=output.path)
     clean, quarantined = (rows_of(output.table(name).read(), "record_id") for name in ("clean", "quarantine"))
-    assert clean and sorted(clean + quarantined) == sorted({(row["record_id"],) for row in load(odd_data_dir, "observations")})
+    assert clean and sorted(clean + quarantined) == sorted(
+        {(row["record_id"],) for row in load(odd_data_dir, "observations")}
+    )
 
 
 def test_validation_refuses_a_table_with_other_columns(spark, odd_data_dir, tmp_path):
-    changed = read_observations(spark, odd_data_dir).drop("city", "product_price").selectExpr("*", "'9' AS product_price")
+    changed = read_observations(spark, odd_data_dir).selectExpr(
+        "* EXCEPT (city, product_price)", "'9' AS product_price"
+    )
     changed.write.parquet(str(tmp_path / "observations.parquet"))
     with pytest.raises(SchemaMismatch, match="city should be string but is missing; product_price should be double"):
         jobs.observation_validation(spark, str(tmp_path))
@@ -96,7 +103,11 @@ def test_quote_batches_resume_after_a_stop_and_may_be_cut_anywhere(spark, odd_da
 
 
 def test_a_refresh_rewrites_only_touched_days(spark, tables, output):
-    rows = [observation(price=10), observation(price=30, received_at=at(days=9)), observation(scrape_timestamp=at(days=1))]
+    rows = [
+        observation(price=10),
+        observation(price=30, received_at=at(days=9)),
+        observation(scrape_timestamp=at(days=1)),
+    ]
     data_dir = tables(observations=rows)
     with stopped_while_writing("daily_summary", after_writes=1):
         jobs.daily_summary_refresh(spark, data_dir, cut=at(days=9), output_dir=output.path)
@@ -104,7 +115,10 @@ def test_a_refresh_rewrites_only_touched_days(spark, tables, output):
 
     for _ in range(2):
         summary = jobs.daily_summary_refresh(spark, data_dir, cut=at(days=9), output_dir=output.path)
-        assert rows_of(summary, "day", "median_price", "refreshed") == [(date(2025, 9, 1), 20, True), (date(2025, 9, 2), 100, False)]
+        assert rows_of(summary, "day", "median_price", "refreshed") == [
+            (date(2025, 9, 1), 20, True),
+            (date(2025, 9, 2), 100, False),
+        ]
     assert output.table("daily_summary").folders([date(2025, 9, 2)]) == untouched
 
 
@@ -120,7 +134,10 @@ def test_old_records_are_matched_to_todays_lists(spark, tables, output):
         ("Áalmo, Town", "", "Grill", (None, None, "small")),
     ]
     old = {"product_id": None, "zone_type": "Middle ", "service_fee": 5, "total_final_price": 100}
-    rows = [observation(address_label=label, product_name=name, restaurant_name=shop, **old) for label, name, shop, _ in cases]
+    rows = [
+        observation(address_label=label, product_name=name, restaurant_name=shop, **old)
+        for label, name, shop, _ in cases
+    ]
     data_dir = tables(observations=[*rows, *rows, observation()], addresses=addresses, products=products)
 
     matched = jobs.legacy_record_migration(spark, data_dir, output_dir=output.path)
@@ -136,6 +153,10 @@ def test_collected_old_labels_get_their_nearest_address(spark, small_data_dir):
     expected = []
     for (label,), rows in brute_force.grouped(old, "address_label").items():
         text = "-".join(reversed(label.rsplit(", ", 1))).lower()
-        edits, _, nearest = min((brute_force.edit_distance(text, it["label"].lower()), it["ordinal"], it["label"]) for it in addresses)
+        edits, _, nearest = min(
+            (brute_force.edit_distance(text, it["label"].lower()), it["ordinal"], it["label"]) for it in addresses
+        )
         expected += [(row["record_id"], *((nearest, edits) if edits <= 1 else (None, None))) for row in rows]
-    assert_rows_equal(rows_of(jobs.legacy_record_migration(spark, small_data_dir), "record_id", "new_label", "edits"), expected)
+    assert_rows_equal(
+        rows_of(jobs.legacy_record_migration(spark, small_data_dir), "record_id", "new_label", "edits"), expected
+    )

@@ -25,7 +25,9 @@ def array(*records: dict) -> str:
 @pytest.mark.parametrize(("job", "suffix"), [(jobs.json_results_ingest, ".json"), (jobs.csv_results_ingest, ".csv")])
 def test_collected_files_load_as_python_reads_them(spark, data_dir, job, suffix):
     records = brute_force.delivered_records(load(data_dir, "result_files"), suffix)
-    assert_rows_equal(rows_of(job(spark, data_dir)), [[row[name] for name in ("path", *RECORD_FIELDS)] for row in records])
+    assert_rows_equal(
+        rows_of(job(spark, data_dir)), [[row[name] for name in ("path", *RECORD_FIELDS)] for row in records]
+    )
 
 
 def test_only_one_complete_array_of_objects_is_a_json_file(spark, tables, output):
@@ -47,7 +49,11 @@ def test_only_one_complete_array_of_objects_is_a_json_file(spark, tables, output
         array(record(product_price=float("nan"))),
     ]
     files = [result_file(f"broken/{number}.json", content) for number, content in enumerate(broken)]
-    files += [result_file("a.json", f" {good}\n"), result_file("empty.json", "[]"), result_file("x/sample_data.json", good)]
+    files += [
+        result_file("a.json", f" {good}\n"),
+        result_file("empty.json", "[]"),
+        result_file("x/sample_data.json", good),
+    ]
 
     loaded = jobs.json_results_ingest(spark, tables(result_files=files), output_dir=output.path)
     assert rows_of(loaded, "path") == [("a.json",)]
@@ -72,7 +78,9 @@ def test_json_values_must_have_their_types(spark, tables, output):
         {"scrape_timestamp": "now"},
     ]
     valid = [
-        record(estimated_delivery_minutes=13.0, product_price=7, zone_type=" Wealthy ", active_promotions="", extra=[{}]),
+        record(
+            estimated_delivery_minutes=13.0, product_price=7, zone_type=" Wealthy ", active_promotions="", extra=[{}]
+        ),
         record(scrape_timestamp="2025-08-31T18:00:00.000001-06:00", product_price=1e21, active_promotions='a\\"\n🔥'),
         record(scrape_timestamp="2025-09-01T00:05Z", estimated_delivery_minutes=2**31 - 1, product_price=0.1),
     ]
@@ -93,7 +101,8 @@ def test_json_values_must_have_their_types(spark, tables, output):
 def test_csv_records_follow_their_header(spark, tables, output):
     time = "2025-09-01T00:00:00"
     lines = [
-        "\N{BYTE ORDER MARK}scrape_timestamp,extra,address_label,platform,active_promotions,estimated_delivery_minutes,scrape_success",
+        "\N{BYTE ORDER MARK}scrape_timestamp,extra,address_label,platform,"
+        "active_promotions,estimated_delivery_minutes,scrape_success",
         f'{time},,"a, ""b""\r\n\nc",P, spaced ,13.0,TRUE',
         "",
         f'{time},x,back\\,P,12" roll,,false',
@@ -106,7 +115,11 @@ def test_csv_records_follow_their_header(spark, tables, output):
         f"{time},x,nameless,,,,",
         f'{time},x,cut,P,,,"true',
     ]
-    files = [result_file("a.csv", "\r\n".join(lines)), result_file("b.csv", None), result_file("c.csv", lines[0] + "\n")]
+    files = [
+        result_file("a.csv", "\r\n".join(lines)),
+        result_file("b.csv", None),
+        result_file("c.csv", lines[0] + "\n"),
+    ]
 
     loaded = jobs.csv_results_ingest(spark, tables(result_files=files), output_dir=output.path)
     columns = ("address_label", "active_promotions", "estimated_delivery_minutes", "scrape_success", "product_id")
@@ -120,7 +133,8 @@ def test_csv_records_follow_their_header(spark, tables, output):
 
 def test_a_very_long_csv_field_is_read_whole(spark, tables):
     text = 'line "quoted",\n' * 50_000
-    content = 'platform,address_label,scrape_timestamp,error_message\nP,A,2025-09-01T00:00:00,"' + text.replace('"', '""') + '"'
+    escaped = text.replace('"', '""')
+    content = f'platform,address_label,scrape_timestamp,error_message\nP,A,2025-09-01T00:00:00,"{escaped}"'
     loaded = jobs.csv_results_ingest(spark, tables(result_files=[result_file("a.csv", content)]))
     assert rows_of(loaded, "error_message") == [(text,)]
 

@@ -28,7 +28,12 @@ def least_squares_levels(data_dir: str) -> list[tuple]:
     effects = dict(zip(design, np.linalg.lstsq(design, np.log(quotes["product_price"]))[0]))
     prices = quotes.groupby("platform")["product_price"]
     return [
-        (name, len(own), 100 * np.exp(effects[f"platform_{name}"] - effects[f"platform_{FOCAL}"]), 100 * own.mean() / prices.mean()[FOCAL])
+        (
+            name,
+            len(own),
+            100 * np.exp(effects[f"platform_{name}"] - effects[f"platform_{FOCAL}"]),
+            100 * own.mean() / prices.mean()[FOCAL],
+        )
         for name, own in prices
     ]
 
@@ -41,7 +46,12 @@ def test_backfitting_reaches_the_same_price_levels(spark, tables, monkeypatch):
     monkeypatch.setattr(price_level, "MAX_DIRECT_EFFECTS", 2)
     chance = random.Random(1)
     rows = [
-        observation(chance.choice([FOCAL, RIVAL, OTHER_RIVAL]), chance.uniform(50, 150), address_label=chance.choice("abcd"), product_id=chance.choice("xyz"))
+        observation(
+            chance.choice([FOCAL, RIVAL, OTHER_RIVAL]),
+            chance.uniform(50, 150),
+            address_label=chance.choice("abcd"),
+            product_id=chance.choice("xyz"),
+        )
         for _ in range(600)
     ]
     data_dir = tables(observations=rows)
@@ -53,7 +63,11 @@ def test_there_are_no_price_levels_without_the_focal_platform(spark, tables):
 
 
 def test_strengths_make_expected_wins_equal_actual_wins(spark, any_data_dir):
-    usable = [row for row in brute_force.quotes(load(any_data_dir, "observations")) if None not in (row["city"], row["total_final_price"])]
+    usable = [
+        row
+        for row in brute_force.quotes(load(any_data_dir, "observations"))
+        if None not in (row["city"], row["total_final_price"])
+    ]
     usable.sort(key=lambda row: (row["scrape_timestamp"], row["record_id"]))
     met, won = Counter(), Counter()
     for (city, *_), rows in brute_force.grouped(usable, "city", "run_id", "address_label", "product_id").items():
@@ -68,7 +82,9 @@ def test_strengths_make_expected_wins_equal_actual_wins(spark, any_data_dir):
         assert sum(row["strength"] for row in rows) == pytest.approx(1)
         for row in rows:
             rivals = [(met[city, row["platform"], it["platform"]], it["strength"]) for it in rows if it is not row]
-            expected_wins = sum((count + 1) * row["strength"] / (row["strength"] + strength) for count, strength in rivals)
+            expected_wins = sum(
+                (count + 1) * row["strength"] / (row["strength"] + strength) for count, strength in rivals
+            )
             assert row["matches"] == sum(count for count, _ in rivals)
             assert expected_wins == pytest.approx(row["wins"] + len(rivals) / 2, rel=1e-9)
 
@@ -100,7 +116,8 @@ def test_identical_addresses_form_one_segment(spark, tables):
 
 def platform_means(data_dir: str, column: str, *needed: str) -> pd.Series:
     records = pd.DataFrame(brute_force.distinct(load(data_dir, "observations"))).dropna(subset=[column, *needed])
-    return records[records["scrape_success"].eq(True) & (records["scrape_timestamp"] < TRAINING_CUT)].groupby("platform")[column].mean()
+    training = records[records["scrape_success"].eq(True) & (records["scrape_timestamp"] < TRAINING_CUT)]
+    return training.groupby("platform")[column].mean()
 
 
 def overall_quality(output) -> dict:
@@ -155,7 +172,8 @@ def test_models_learn_nothing_from_the_cut_on_and_cope_with_strangers(spark, tab
         observation(city=None, zone_type=None, product_name=None, **later),
         observation(scrape_success=None, **later),
     ]
-    assert [value for (value,) in rows_of(job(spark, tables(observations=rows * 2), cut=at(days=1)), column)] == expected
+    scored = job(spark, tables(observations=rows * 2), cut=at(days=1))
+    assert [value for (value,) in rows_of(scored, column)] == expected
 
 
 def test_node_roles_are_recognised_even_without_attributes(spark, data_dir, output):

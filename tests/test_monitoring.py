@@ -23,10 +23,22 @@ def test_a_streak_needs_three_failed_runs_and_ends_with_any_success(spark, table
 def test_a_rule_is_broken_once_its_share_more_than_halves(spark, tables):
     hits_of_eight = {1: 8, 2: 4, 3: 2}
     visits = [visit(10 * run_id + page, run_id=run_id) for run_id in hits_of_eight for page in range(8)]
-    nodes = [node(row["visit_id"], 0, "$5", "old" if row["visit_id"] % 10 < hits_of_eight[row["run_id"]] else "new") for row in visits]
-    data_dir = tables(visits=visits, page_nodes=nodes, selector_rules=[class_rule("fee", 1, "old")], scrape_runs=[run(1), run(2), run(3)])
+    nodes = [
+        node(row["visit_id"], 0, "$5", "old" if row["visit_id"] % 10 < hits_of_eight[row["run_id"]] else "new")
+        for row in visits
+    ]
+    data_dir = tables(
+        visits=visits,
+        page_nodes=nodes,
+        selector_rules=[class_rule("fee", 1, "old")],
+        scrape_runs=[run(1), run(2), run(3)],
+    )
     drift = jobs.selector_drift(spark, data_dir)
-    assert rows_of(drift, "run_id", "hits", "earlier_hits", "broken") == [(1, 8, 0, False), (2, 4, 8, False), (3, 2, 12, True)]
+    assert rows_of(drift, "run_id", "hits", "earlier_hits", "broken") == [
+        (1, 8, 0, False),
+        (2, 4, 8, False),
+        (3, 2, 12, True),
+    ]
 
 
 def test_layout_changes_agree_with_counting_in_python(spark, data_dir):
@@ -50,10 +62,18 @@ def test_layout_changes_agree_with_counting_in_python(spark, data_dir):
 def test_proposals_pick_the_new_class_and_ignore_a_wrong_label(spark, tables):
     page = {"price": ("$90", "x7 bold"), "other": ("$120", "was bold"), "fee": ("$15", "ride")}
     nodes = [node(visit_id, ordinal, *shown) for visit_id in range(6) for ordinal, shown in enumerate(page.values())]
-    labels = [{"visit_id": row["visit_id"], "ordinal": row["ordinal"], "node_role": list(page)[row["ordinal"]]} for row in nodes]
+    labels = [
+        {"visit_id": row["visit_id"], "ordinal": row["ordinal"], "node_role": list(page)[row["ordinal"]]}
+        for row in nodes
+    ]
     labels[1]["node_role"] = "fee"
     rules = [class_rule("price", 4, "amount"), class_rule("fee", 1, "ride")]
-    data_dir = tables(visits=[visit(number) for number in range(6)] * 2, page_nodes=nodes * 2, node_labels=labels, selector_rules=rules)
+    data_dir = tables(
+        visits=[visit(number) for number in range(6)] * 2,
+        page_nodes=nodes * 2,
+        node_labels=labels,
+        selector_rules=rules,
+    )
     assert rows_of(jobs.selector_repair(spark, data_dir)) == [
         (FOCAL, "price", 5, "span", "class", "contains", ["x7"], None, 6, 1.0, 6, 6, 6)
     ]
@@ -67,7 +87,9 @@ def test_proposals_restore_prices_on_unlabelled_pages(spark, data_dir, tables):
     proposals = jobs.selector_repair(spark, data_dir).select(*TABLES["selector_rules"]).toArrow().to_pylist()
 
     def worst_price_coverage(used_rules):
-        coverage = parse_coverage(spark, tables(**held_out, selector_rules=used_rules)).where("field = 'price' AND attempts > 50")
+        coverage = parse_coverage(spark, tables(**held_out, selector_rules=used_rules)).where(
+            "field = 'price' AND attempts > 50"
+        )
         return min(parsed / attempts for parsed, attempts in rows_of(coverage, "parsed", "attempts"))
 
     assert worst_price_coverage(rules) < 0.7

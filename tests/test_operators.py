@@ -11,7 +11,7 @@ from basketwatch.operators import joins, sizing
 from basketwatch.operators.components import connected_components
 from basketwatch.operators.medians import describe
 from basketwatch.operators.ranking import number_rows
-from basketwatch.operators.sequences import SLICE, merge_sessions, stretches, with_previous
+from basketwatch.operators.sequences import SLICE, TimeSeries, merge_sessions
 from basketwatch.operators.sizing import HotKeys
 from basketwatch.operators.spelling import closest_within_one_edit
 from basketwatch.operators.temporal import as_of, least_within
@@ -53,7 +53,13 @@ def test_rows_are_repeated_for_short_and_long_lists(spark, monkeypatch, entries)
     assert_rows_equal(rows_of(repeated), itertools.product(range(4), (f'"{number}' for number in range(entries))))
 
 
-def test_medians_are_exact(spark, chance):
+@pytest.fixture(params=["in one window", "range by range"])
+def either_way(request):
+    if request.param == "range by range":
+        request.getfixturevalue("tiny_shards")
+
+
+def test_medians_are_exact(spark, chance, many_tasks, either_way):
     groups = {
         "spread": [chance.lognormvariate(0, 6) * chance.choice([-1, 1]) for _ in range(1000)],
         "crowded": [100 + chance.random() / 1000 for _ in range(501)],
@@ -67,7 +73,7 @@ def test_medians_are_exact(spark, chance):
     assert sorted(rows_of(describe(rows, ["key"], "x"), "key", "count", "median")) == sorted(expected)
 
 
-def test_numbering_runs_on_across_ranges(spark, chance, many_tasks):
+def test_numbering_runs_on_across_ranges(spark, chance, many_tasks, either_way):
     rows = sorted((chance.choice("aaaab"), chance.random()) for _ in range(500))
     numbered = number_rows(spark.createDataFrame(rows, "key string, x double"), ["key"], ["x"])
     by_key = itertools.groupby(rows, lambda row: row[0])
@@ -78,7 +84,9 @@ def test_numbering_runs_on_across_ranges(spark, chance, many_tasks):
 def series(chance):
     """A dense series with many rows per slice and a sparse one, as (key, time, state) in order."""
     span = int(20 * SLICE.total_seconds())
-    states = (state for _ in itertools.count() for state in [chance.choice([1, 2, None])] * chance.choice([1, 2, 5, 70]))
+    states = (
+        state for _ in itertools.count() for state in [chance.choice([1, 2, None])] * chance.choice([1, 2, 5, 70])
+    )
     return [
         (key, at(seconds=second), next(states))
         for key, size in {"dense": 600, "sparse": 12, "single": 1}.items()
@@ -92,14 +100,21 @@ def test_previous_rows_are_found_across_slices(spark, series, hot):
         (key, time, before[1] if before and before[0] == key else None)
         for before, (key, time, _) in zip([None, *series], series)
     ]
-    assert_rows_equal(rows_of(with_previous(rows, ["key"], "time", "time", "previous", hot)), expected)
+    found = TimeSeries.of(rows, ["key"], ["time"], hot).with_previous("time", "previous")
+    assert_rows_equal(rows_of(found), expected)
+
+
+def test_corrections_and_copies_leave_one_row_per_time(spark, series, hot):
+    versions = [(key, time, version) for key, time, _ in series for version in (2, 1, 2)]
+    rows = spark.createDataFrame(versions, "key string, time timestamp, version int")
+    found = TimeSeries.of(rows, ["key"], ["time"], hot).corrected("version").stretches("version")
+    assert rows_of(found, "key", "version", "length") == [("dense", 2, 600), ("single", 2, 1), ("sparse", 2, 12)]
 
 
 def test_stretches_are_joined_across_slices(spark, series, hot):
     rows = spark.createDataFrame(series, "key string, time timestamp, state int")
-    found = stretches(rows, ["key"], ["time"], "state", hot).select(
-        "key", "state", "length", "first_time", "last_time", "before_time", "after_time"
-    )
+    stretches = TimeSeries.of(rows, ["key"], ["time"], hot).stretches("state")
+    found = stretches.select("key", "state", "length", "first_time", "last_time", "before_time", "after_time")
     expected = []
     for key, members in itertools.groupby(series, lambda row: row[0]):
         runs = [(state, [row[1] for row in run]) for state, run in itertools.groupby(members, lambda row: row[2])]
@@ -163,7 +178,8 @@ def test_one_edit_matches_agree_with_edit_distances(spark, chance):
     known, texts = list(enumerate(words(60))), set(words(400))
     closest = {text: min((brute_force.edit_distance(text, word), entry) for entry, word in known) for text in texts}
     found = closest_within_one_edit(
-        spark.createDataFrame([(text,) for text in texts], "text string"), spark.createDataFrame(known, "entry int, text string")
+        spark.createDataFrame([(text,) for text in texts], "text string"),
+        spark.createDataFrame(known, "entry int, text string"),
     )
     assert_rows_equal(rows_of(found), [(text, *match) for text, match in closest.items() if match[0] <= 1])
 

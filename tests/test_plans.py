@@ -28,7 +28,9 @@ CAPTURES = {
         for row in (node(visit_id, 0, "Burger", "card", last_ordinal=1), node(visit_id, 1, price, "amount"))
     ],
     "selector_rules": [
-        class_rule(field, 1, css, name) for name in (FOCAL, RIVAL) for field, css in {"product": "card", "price": "amount"}.items()
+        class_rule(field, 1, css, name)
+        for name in (FOCAL, RIVAL)
+        for field, css in {"product": "card", "price": "amount"}.items()
     ],
     "platforms": [platform(FOCAL), platform(RIVAL)],
     "addresses": [address("Town-Centre", 0), address("Town-Edge", 1)],

@@ -3,11 +3,13 @@ from pathlib import Path
 import pytest
 
 from basketwatch.comparison.tables import COMPARISONS
+from basketwatch.findings import sql
 from basketwatch.reporting import jobs
 from basketwatch.reporting.dashboard import Selection
 from basketwatch.reporting.report import LAYOUTS
-from tests.builders import FOCAL, RIVAL, observation
-from tests.compare import rows_of
+from tests import brute_force
+from tests.builders import FOCAL, RIVAL, load, observation
+from tests.compare import assert_rows_equal, duckdb_result, rows_of
 
 
 def reports(output) -> list[str]:
@@ -26,7 +28,12 @@ def test_both_reports_print_the_returned_figures(spark, tables, output):
     ]
     figures = dict(rows_of(jobs.report_build(spark, tables(observations=rows), output_dir=output.path)))
     expected = {"records": "4", "successes": "3", "focal_price": "$1204.50", "price_difference_pct": "+0.0%"}
-    expected |= {"focal_minutes": "14", "focal_fee": None, "finding_1": "PRICING/MEDIUM", "finding_3": "STRATEGY/MEDIUM"}
+    expected |= {
+        "focal_minutes": "14",
+        "focal_fee": None,
+        "finding_1": "PRICING/MEDIUM",
+        "finding_3": "STRATEGY/MEDIUM",
+    }
     assert expected.items() <= figures.items()
     for report in reports(output):
         assert all(shown in report for shown in figures.values() if shown)
@@ -42,14 +49,18 @@ def test_the_position_is_left_out_without_competitors(spark, tables, output):
 
 def test_charts_without_bars_are_marked(spark, tables, output):
     jobs.chart_series(spark, tables(observations=[observation()]), output_dir=output.path)
-    empty = {chart for chart, has_data in rows_of(output.table("chart_index").read(), "chart", "has_data") if not has_data}
+    empty = {
+        chart for chart, has_data in rows_of(output.table("chart_index").read(), "chart", "has_data") if not has_data
+    }
     assert empty == {"total_cost", "delivery_fee", "service_fee", "delivery_time"}
     assert output.table("charts").partitions() == ["city_total", "price", "promotion", "zone_fee", "zone_price"]
 
 
 def test_a_view_delivers_the_tables_of_its_selection(spark, tables, output):
     rows = [observation(FOCAL, 10, zone_type=" Wealthy"), observation(FOCAL, 99), observation(RIVAL, 99, city=None)]
-    jobs.dashboard_view(spark, tables(observations=rows), selection=Selection(zones=["wealthy"]), output_dir=output.path)
+    jobs.dashboard_view(
+        spark, tables(observations=rows), selection=Selection(zones=["wealthy"]), output_dir=output.path
+    )
     assert all(output.table(name).exists() for name in COMPARISONS)
     assert rows_of(output.table("price_comparison").read(), "Platform", "Mean price", "Samples") == [(FOCAL, 10, 1)]
 
@@ -57,3 +68,24 @@ def test_a_view_delivers_the_tables_of_its_selection(spark, tables, output):
 @pytest.mark.parametrize("job", [jobs.dashboard_view, jobs.dashboard_export])
 def test_an_empty_filter_selects_nothing(spark, tables, job):
     assert job(spark, tables(observations=[observation()]), selection=Selection(products=[])).isEmpty()
+
+
+def test_each_folder_gets_the_findings_of_its_own_records(spark, data_dir, tables):
+    files = {file["path"]: file["content"] for file in load(data_dir, "result_files")}
+    folders = sorted({path.rpartition("/")[0] for path in files})
+    rows, sources = [], {}
+    for run_id, folder in enumerate(folders):
+        sources[folder] = "live" if f"{folder}/scraped_data.json" in files else "sample"
+        path = f"{folder}/scraped_data.json" if sources[folder] == "live" else f"{folder}/sample_data.json"
+        rows += [
+            record | {"run_id": run_id} for record in brute_force.file_records(path, files.get(path)) or [] if record
+        ]
+
+    ranked = sql.ranked_findings("observations", "run_id")
+    statement = f"SELECT scope, insight_number, {sql.FINDING_COLUMNS} FROM {ranked} WHERE insight_number <= 5"
+    expected = rows_of(duckdb_result(statement, tables(observations=rows)))
+    assert len({run_id for run_id, *_ in expected}) > 1
+    assert_rows_equal(
+        rows_of(jobs.folder_findings(spark, data_dir)),
+        [(folders[run_id], sources[folders[run_id]], *finding) for run_id, *finding in expected],
+    )

@@ -1,5 +1,7 @@
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -7,7 +9,7 @@ from basketwatch.operators import sizing
 from basketwatch.sources import tables as input_tables
 from basketwatch.sources.exports import export_records
 from basketwatch.sources.schemas import RECORD_FIELDS
-from basketwatch.sources.workspace import shared_folder
+from basketwatch.sources.workspace import materialize, run_together, shared_folder, short_lived_copies
 from tests.builders import load
 from tests.compare import assert_rows_equal, rows_of
 from tests.interruptions import stopped_while_writing
@@ -41,6 +43,12 @@ def test_a_stop_midway_leaves_the_old_table(output, parts):
     assert rows_of(table.replace(table.read().selectExpr("part", "value + 2 AS value")).read()) == [("a", 3)]
 
 
+def test_a_reader_sees_what_another_writer_published(output, parts):
+    reader = output.table("numbers").replace(parts(("a", 1)))
+    output.table("numbers").append(parts(("a", 2))).append(parts(("a", 3)))
+    assert rows_of(reader.read(), "value") == [(1,), (2,), (3,)]
+
+
 def test_an_empty_table_keeps_its_columns(output, parts):
     assert output.table("none", partition_by=["part"]).replace(parts()).read().dtypes == parts().dtypes
 
@@ -70,14 +78,31 @@ def test_only_small_lists_are_broadcast(spark, odd_data_dir, monkeypatch, capsys
         return "broadcast" in capsys.readouterr().out
 
     assert is_hinted()
-    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 10)
+    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", 10)
     assert not is_hinted()
 
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session({}))
+
+
+def test_only_the_copies_made_within_a_block_are_removed_after_it(spark, output, parts):
+    def folder_of(rows) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    earlier = materialize(parts(("a", 1)))
+    with short_lived_copies():
+        copies = [
+            folder_of(rows) for rows in (materialize(earlier), *run_together(spark, partial(materialize, earlier)))
+        ]
+        published = output.table("numbers").replace(earlier).read()
+        assert all(folder.exists() for folder in copies)
+    assert not any(folder.exists() for folder in copies)
+    assert rows_of(earlier) == rows_of(published) == [("a", 1)]

@@ -33,7 +33,9 @@ def arrive(tmp_path):
         (jobs.stream_visit_sessions, "seen"),
     ],
 )
-def test_any_arrival_order_and_a_restart_give_the_batch_result(spark, odd_data_dir, arrive, output_dir, job, last_table):
+def test_any_arrival_order_and_a_restart_give_the_batch_result(
+    spark, odd_data_dir, arrive, output_dir, job, last_table
+):
     rows = load(odd_data_dir, "observations")
     random.Random(8).shuffle(rows)
     job(spark, arrive(rows[:1500]), output_dir=output_dir)
@@ -50,13 +52,26 @@ def test_each_result_file_is_loaded_once(spark, data_dir, arrive, output):
         jobs.stream_result_files(spark, arrive(files[30:60], "result_files"), output_dir=output.path)
     loaded = jobs.stream_result_files(spark, arrive(files[50:], "result_files"), output_dir=output.path)
 
-    taken = [file for file in files if file["path"].endswith((".json", ".csv")) and not file["path"].endswith("/sample_data.json")]
+    taken = [
+        file
+        for file in files
+        if file["path"].endswith((".json", ".csv")) and not file["path"].endswith("/sample_data.json")
+    ]
     expected = []
     for (run_id,), members in brute_force.grouped(taken, "run_id").items():
         records = brute_force.delivered_records(members, ".json", ".csv")
         empty = len(members) - len({record["path"] for record in records})
         successes = sum(record["scrape_success"] is True for record in records)
-        expected.append((run_id, len(members), empty, len(records), successes, max((it["scrape_timestamp"] for it in records), default=None)))
+        expected.append(
+            (
+                run_id,
+                len(members),
+                empty,
+                len(records),
+                successes,
+                max((it["scrape_timestamp"] for it in records), default=None),
+            )
+        )
     assert_rows_equal(rows_of(loaded), expected)
     assert output.table("records").read().count() == sum(row[3] for row in expected)
     quarantine = output.table("quarantine").read()
@@ -66,7 +81,9 @@ def test_each_result_file_is_loaded_once(spark, data_dir, arrive, output):
 def test_late_quotes_withdraw_and_raise_price_alerts_days_away(spark, arrive, output):
     def alerts(*prices: tuple[int, float]) -> list[tuple]:
         data_dir = arrive([observation(price=price, scrape_timestamp=at(days=day)) for day, price in prices])
-        return rows_of(jobs.stream_price_alerts(spark, data_dir, output_dir=output.path), "previous_price", "product_price")
+        return rows_of(
+            jobs.stream_price_alerts(spark, data_dir, output_dir=output.path), "previous_price", "product_price"
+        )
 
     assert alerts((0, 50), (1, 100), (40, 110)) == [(50, 100), (100, 110)]
     unaffected = output.table("alerts").folders([date(2025, 9, 2)])
@@ -86,12 +103,17 @@ def test_a_rival_after_midnight_undercuts_a_quote_before_it(spark, arrive, outpu
 
 
 def test_later_successes_withdraw_an_alarm(spark, arrive, output_dir):
-    assert jobs.stream_outage_alarms(spark, arrive([observation(scrape_success=None)] * 9), output_dir=output_dir).count() == 6
+    assert jobs.stream_outage_alarms(
+        spark, arrive([observation(scrape_success=None)] * 9), output_dir=output_dir
+    ).count() == 6
     assert jobs.stream_outage_alarms(spark, arrive([observation()] * 3), output_dir=output_dir).isEmpty()
 
 
 def test_rows_over_a_day_late_are_set_aside(spark, arrive, output):
-    rows = [observation(price=1, received_at=at(hours=24)), observation(price=2, received_at=at(hours=24, microseconds=1))]
+    rows = [
+        observation(price=1, received_at=at(hours=24)),
+        observation(price=2, received_at=at(hours=24, microseconds=1)),
+    ]
     assert rows_of(jobs.stream_hourly_prices(spark, arrive(rows), output_dir=output.path), "max_price") == [(1,)]
     assert rows_of(output.table("late_rows").read(), "product_price") == [(2,)]
 
@@ -99,4 +121,6 @@ def test_rows_over_a_day_late_are_set_aside(spark, arrive, output):
 def test_a_stream_may_start_before_the_first_file(spark, tmp_path, arrive, output_dir):
     (tmp_path / "data" / "observations.parquet").mkdir(parents=True)
     assert jobs.stream_history_append(spark, str(tmp_path / "data"), output_dir=output_dir).isEmpty()
-    assert rows_of(jobs.stream_history_append(spark, arrive([observation()]), output_dir=output_dir), "records") == [(1,)]
+    assert rows_of(
+        jobs.stream_history_append(spark, arrive([observation()]), output_dir=output_dir), "records"
+    ) == [(1,)]
