@@ -56,7 +56,7 @@ def follow_lags(observations: DataFrame) -> DataFrame:
     leads = moves.withColumnRenamed("platform", "leader").withColumn("at", F.col("at") - 1)
     probes = with_each(leads, answers.select("follower").distinct()).where("leader <> follower")
     followed = as_of(probes, answers, [*ITEM, "rose", "follower"], micros(FOLLOW_WINDOW) - 1, HotKeys.of(moves, ITEM))
-    lags = materialize(followed.select("leader", "follower", ((F.col("age") + 1) / micros(HOUR)).alias("hours")))
+    lags = followed.withColumn("hours", (F.col("age") + 1) / micros(HOUR))
     return (
         describe(lags, ["leader", "follower"], "hours")
         .join(leads.groupBy("leader").agg(F.count("*").alias("moves")), "leader")

@@ -114,15 +114,22 @@ class PriceAlerts(AlertJob):
     def alerts(self, logged: DataFrame) -> DataFrame:
         return price_jumps(logged)
 
-    def reach(self, batch: DataFrame) -> DataFrame:
+    def _extended_calendar(self, batch: DataFrame) -> DataFrame:
+        def days_of(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*SERIES).agg(F.sort_array(F.collect_set("day")).alias("days"))
+
         calendar = self.folder.table("calendar")
-        known = calendar.read().withColumn("day", F.explode("days")) if calendar.exists() else self.log.read()
-        quoted = known.select(*SERIES, "day").unionByName(batch.select(*SERIES, "day"))
-        calendar.replace(quoted.groupBy(*SERIES).agg(F.sort_array(F.collect_set("day")).alias("days")))
+        if not calendar.exists():
+            return calendar.replace(days_of(self.log.read())).read()
+        both = calendar.read().join(days_of(batch).withColumnRenamed("days", "added"), list(SERIES), "full")
+        all_days = "sort_array(array_union(coalesce(days, added), coalesce(added, days))) AS days"
+        return calendar.replace(both.selectExpr(*SERIES, all_days)).read()
+
+    def reach(self, batch: DataFrame) -> DataFrame:
         return (
             batch.select(*SERIES, "day")
             .distinct()
-            .join(calendar.read(), list(SERIES))
+            .join(self._extended_calendar(batch), list(SERIES))
             .withColumn("step", F.expr("explode(array(-1, 0, 1))"))
             .selectExpr(*SERIES, "get(days, int(array_position(days, day)) - 1 + step) AS day", "step >= 0 AS revised")
             .where("day IS NOT NULL")
