@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwatch.estimates import bootstrap, summaries
+from basketwatch.operators.joins import salted_join
 from basketwatch.settings import FOCAL_PLATFORM
 from basketwatch.sources.formats import JSON
 from basketwatch.sources.outputs import OutputFolder
@@ -34,8 +35,8 @@ def stratified_demo_sample(
     """Draw twenty quotes per platform, product and zone, and write them as JSON for demos and as fallback data."""
     observations = read_observations(spark, data_dir)
     drawn = materialize(summaries.stratified_sample(observations, per_stratum, seed))
-    records = observations.join(drawn, "record_id", "left_semi").distinct().select(*RECORD_FIELDS)
-    OutputFolder(spark, output_dir).table("sample", JSON).replace(records)
+    records = salted_join(observations, drawn, ["record_id"], "record_id", "left_semi").distinct()
+    OutputFolder(spark, output_dir).table("sample", JSON).replace(records.select(*RECORD_FIELDS))
     return drawn
 
 

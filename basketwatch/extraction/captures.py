@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from basketwatch.operators.joins import salted_join
 from basketwatch.sources.tables import read_list, read_table
 
+# The columns that identify a node of a snapshot.
+NODE = ["visit_id", "ordinal"]
+
 
 @dataclass(frozen=True)
 class Captures:
@@ -43,3 +46,8 @@ def snapshot_visits(visits: DataFrame, nodes: DataFrame, *columns: str) -> DataF
 def nodes_with(nodes: DataFrame, visits: DataFrame, *columns: str) -> DataFrame:
     """The nodes of these visits, each with its visit's ``columns``. A huge page is dealt over many tasks."""
     return salted_join(nodes, visits.select("visit_id", *columns).distinct(), ["visit_id"], "ordinal")
+
+
+def labelled_nodes(nodes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Once each, the nodes that have a label, with their ``node_role``."""
+    return salted_join(nodes, labels, NODE, "ordinal").distinct()

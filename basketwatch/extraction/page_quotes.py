@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 from basketwatch.extraction.captures import Captures, nodes_with, with_restaurant
 from basketwatch.extraction.selectors import Selectors
 from basketwatch.functions.readings import order_total, read_fee, read_minutes, read_price
-from basketwatch.operators.joins import union_all
+from basketwatch.operators.joins import salted_join, union_all
 from basketwatch.sources.workspace import materialize
 
 CARD_FIELDS = ("product", "price", "promo")
 DELIVERY_FIELDS = ("time", "fee", "service")
 
-# Cards meet their contents block by block, so a huge page is shared between tasks.
-NODES_PER_BLOCK = 50_000
-
 
 class MatchedPages:
     """Pages that have been gone through once, with what the rules matched stored for all readings.
@@ -69,13 +66,10 @@ class MatchedPages:
             .select(self._page, "product_id", F.inline(F.slice("product_offers", 1, 1)))
             .drop("priority")
         )
-        card_blocks = cards.withColumn("block", F.explode(F.sequence(_block("card_ordinal"), _block("card_end"))))
-        contents = (
-            self._matches.where("field IN ('price', 'promo')")
-            .drop("product_id", "card_end")
-            .withColumn("block", _block("ordinal"))
-            .join(card_blocks.hint("shuffle_hash"), [self._page, "block"])
-            .where("ordinal > card_ordinal AND ordinal <= card_end")
+        candidates = self._matches.where("field IN ('price', 'promo')").drop("product_id", "card_end")
+        # Stored matches compress so well that Spark would take them, and not the cards, for the small side.
+        contents = salted_join(candidates, cards.hint("shuffle_hash"), [self._page], "ordinal").where(
+            "ordinal > card_ordinal AND ordinal <= card_end"
         )
         card = [self._page, "product_id", "card_ordinal"]
         return (
@@ -178,7 +172,3 @@ def _first_readable(offers: str, read: Callable[[Column], Column]) -> Column:
     """The ``value`` and ``priority`` of the first offer in whose text ``read`` finds a value."""
     readings = F.transform(offers, lambda offer: offer.withField("value", read(offer["text"])))
     return F.get(F.filter(readings, lambda reading: reading["value"].isNotNull()), 0)
-
-
-def _block(ordinal: str) -> Column:
-    return F.expr(f"{ordinal} div {NODES_PER_BLOCK}")

@@ -36,9 +36,8 @@ def _one_source_per_run(files: DataFrame) -> DataFrame:
         .when(name.endswith(PLATFORM_FILE_SUFFIX), 3)
         .when(name == SAMPLE_FILE, 4)
     )
-    known = files.withColumns({"folder": result_files.folder_name(), "preference": preference}).dropna(
-        subset="preference"
-    )
+    ranked = files.withColumns({"folder": result_files.folder_name(), "preference": preference})
+    known = ranked.where("preference IS NOT NULL")
     best = known.groupBy("folder").agg(F.min("preference").alias("preference"))
     runs = number_rows(best, [], ["folder"]).withColumnRenamed("position", "run_id")
     return salted_join(known, runs, ["folder", "preference"], "path")

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwatch.extraction.captures import nodes_with, of_runs
+from basketwatch.extraction.captures import NODE, labelled_nodes, nodes_with, of_runs
 from basketwatch.models import node_roles, predictions, price_level, segments, strength
 from basketwatch.settings import FOCAL_PLATFORM, LABEL_TRAINING_CUT, TRAINING_CUT
 from basketwatch.sources.outputs import OutputFolder
@@ -70,18 +70,20 @@ def node_role_classifier(
 
     The notes of table ``quality`` name the folder of the saved Spark ML pipeline.
     """
-    node = ["visit_id", "ordinal"]
     nodes, labels = read_table(spark, data_dir, "page_nodes"), read_table(spark, data_dir, "node_labels")
     visits, runs = read_table(spark, data_dir, "visits"), read_list(spark, data_dir, "scrape_runs")
     earlier = of_runs(visits, runs.where(F.col("started_at") < cut))
     later = of_runs(visits, runs.where(F.col("started_at") >= cut))
-    labelled_pages = earlier.join(labels.select("visit_id").distinct(), "visit_id", "left_semi")
-    model = node_roles.fit(nodes_with(nodes, labelled_pages).distinct().join(labels, node))
+    model = node_roles.fit(labelled_nodes(nodes, nodes_with(labels, earlier)))
 
     folder = OutputFolder(spark, output_dir)
     model_path = f"{folder.path}/model/{uuid.uuid4().hex}"
-    predicted = node_roles.with_predicted_role(nodes_with(nodes, later).distinct(), model)
-    scored = predicted.join(labels, node, "left").select(*node, "node_role", "predicted_role")
-    scored, _ = run_together(spark, lambda: materialize(scored), lambda: model.save(model_path))
+
+    def score() -> DataFrame:
+        predicted = node_roles.with_predicted_role(nodes_with(nodes, later), model)
+        once_each = predicted.select(*NODE, "predicted_role").distinct()
+        return materialize(once_each.join(labels, NODE, "left").select(*NODE, "node_role", "predicted_role"))
+
+    scored, _ = run_together(spark, score, lambda: model.save(model_path))
     folder.table("quality").replace(node_roles.precision_and_recall(scored), model=model_path)
     return scored

@@ -1,4 +1,8 @@
-"""Recognising what a page element shows, by logistic regression on its tag, wording and attributes."""
+"""Recognising what a page element shows, by logistic regression on its tag, wording and attributes.
+
+Pages are made from templates, so with their numbers masked, millions of nodes have only a few thousand
+looks. The model learns from and is applied to the distinct looks, not the nodes.
+"""
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -6,6 +10,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketwatch.operators.joins import salted_join
 from basketwatch.sources.workspace import materialize
 
 ROLES = ["other", "price", "promo", "time", "fee", "service"]
@@ -14,43 +19,45 @@ FEATURE_SLOTS = 2**13
 # A node with more descendants is a container; its text is theirs and says nothing about itself.
 MAX_OWN_DESCENDANTS = 2
 
-# Words, signs and neighbouring pairs of them, with every number written as 9.
-_WORDS = rf"""
-    regexp_extract_all(
-        regexp_replace(lower(if(last_ordinal - ordinal <= {MAX_OWN_DESCENDANTS}, coalesce(text, ''), '')),
-                       '[0-9]+(?:[.,][0-9]+)*+', '9'),
-        '\\p{{L}}+|[^\\p{{IsWhite_Space}}]', 0)
-"""
+# All that the model sees of a node. No part is null, and every number is written as 9.
+_OWN_TEXT = f"if(last_ordinal - ordinal <= {MAX_OWN_DESCENDANTS}, coalesce(text, ''), '')"
+_LOOK = {
+    "tag": "tag",
+    "shown": "visible IS NOT FALSE",
+    "descendants": f"least(last_ordinal - ordinal, {MAX_OWN_DESCENDANTS + 1})",
+    "wording": f"regexp_replace({_OWN_TEXT}, '[0-9]+(?:[.,][0-9]+)*+', '9')",
+    "attributes": "concat_ws(' ', attrs.value)",
+}
+
+# A look's tokens: its shape, its words and signs with their neighbouring pairs, and the parts of its attributes.
+_WORDS = r"regexp_extract_all(lower(wording), '\\p{L}+|[^\\p{IsWhite_Space}]', 0)"
 _CONTENT = """
     array_distinct(concat(
         array(concat('tag:', tag),
-              concat('shown:', tag, ':', visible IS NOT FALSE),
-              concat('descendants:', least(last_ordinal - ordinal, 3)),
+              concat('shown:', tag, ':', shown),
+              concat('descendants:', descendants),
               concat('words:', tag, ':', least(size(words), 6))),
         transform(words, word -> concat('word:', word)),
         transform(words, (word, index) -> concat('pair:', coalesce(get(words, index - 1), ''), ' ', word))))
 """
-_MARKUP = r"""
-    array_distinct(flatten(transform(coalesce(attrs, array()), attr -> transform(
-        regexp_extract_all(lower(regexp_replace(coalesce(attr.value, ''), '(?<=[a-z])(?=[A-Z])', ' ')), '[a-z0-9]+', 0),
-        part -> concat('attr:', part)))))
+_MARKUP = """
+    array_distinct(transform(
+        regexp_extract_all(lower(regexp_replace(attributes, '(?<=[a-z])(?=[A-Z])', ' ')), '[a-z0-9]+', 0),
+        part -> concat('attr:', part)))
 """
 
 
 def fit(labelled: DataFrame) -> PipelineModel:
     """Learn ``node_role`` from distinct nodes.
 
-    Every node is shown once with and once without its attributes, so that the model can still tell
-    the roles apart when a redesign renames every class. Equal examples are merged into one weighted row.
+    Every look is shown once with and once without its attributes, so that the model can still tell
+    the roles apart when a redesign renames every class. It weighs as much as the nodes that have it.
     """
-    examples = (
-        _with_tokens(labelled.where(F.col("node_role").isin(ROLES)))
-        .select(
-            F.explode(F.array("content", F.concat("content", "markup"))).alias("tokens"),
-            (F.array_position(F.lit(ROLES), F.col("node_role")) - 1).alias("label"),
-        )
-        .groupBy("tokens", "label")
-        .agg(F.count("*").cast("double").alias("weight"))
+    looks = _with_look(labelled.where(F.col("node_role").isin(ROLES))).groupBy(*_LOOK, "node_role").count()
+    examples = _with_tokens(looks).select(
+        F.explode(F.array("content", F.concat("content", "markup"))).alias("tokens"),
+        (F.array_position(F.lit(ROLES), F.col("node_role")) - 1).alias("label"),
+        F.col("count").cast("double").alias("weight"),
     )
     # A faint featureless example of each role lets the fit go through when labels lack some roles, or all.
     priors = labelled.sparkSession.range(len(ROLES), numPartitions=1).selectExpr(
@@ -64,8 +71,12 @@ def fit(labelled: DataFrame) -> PipelineModel:
 
 
 def with_predicted_role(nodes: DataFrame, model: PipelineModel) -> DataFrame:
-    scored = model.transform(_with_tokens(nodes).withColumn("tokens", F.concat("content", "markup")))
-    return scored.select(*nodes.columns, F.get(F.lit(ROLES), F.col("prediction").cast("int")).alias("predicted_role"))
+    """Add ``predicted_role`` to any nodes."""
+    seen = _with_look(nodes)
+    looks = _with_tokens(seen.select(*_LOOK).distinct()).withColumn("tokens", F.concat("content", "markup"))
+    role = F.get(F.lit(ROLES), F.col("prediction").cast("int"))
+    roles = materialize(model.transform(looks).select(*_LOOK, role.alias("predicted_role")))
+    return salted_join(seen, roles, list(_LOOK), "visit_id").select(*nodes.columns, "predicted_role")
 
 
 def precision_and_recall(predicted: DataFrame) -> DataFrame:
@@ -83,5 +94,10 @@ def precision_and_recall(predicted: DataFrame) -> DataFrame:
     )
 
 
-def _with_tokens(nodes: DataFrame) -> DataFrame:
-    return nodes.selectExpr("*", f"{_WORDS} AS words").selectExpr("*", f"{_CONTENT} AS content", f"{_MARKUP} AS markup")
+def _with_look(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumns({name: F.expr(part) for name, part in _LOOK.items()})
+
+
+def _with_tokens(looks: DataFrame) -> DataFrame:
+    worded = looks.withColumn("words", F.expr(_WORDS))
+    return worded.withColumns({"content": F.expr(_CONTENT), "markup": F.expr(_MARKUP)})

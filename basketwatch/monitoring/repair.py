@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwatch.extraction.captures import nodes_with
+from basketwatch.extraction.captures import NODE, labelled_nodes, nodes_with
 from basketwatch.extraction.selectors import Selectors
 from basketwatch.operators.ranking import top_per_key
 from basketwatch.sources.workspace import materialize
 
-NODE = ["visit_id", "ordinal"]
 TARGET = ["platform", "field"]
 RULE_TESTS = ["tag", "attr", "attr_op", "attr_values", "text_contains"]
 
@@ -44,7 +43,7 @@ def proposed_rules(
     would pick up. The winners are then tried on all labelled nodes with the real matcher, which is
     where ``matched_nodes``, ``precision`` and ``recovered_nodes`` come from.
     """
-    labelled = materialize(nodes_with(nodes.join(labels, NODE).distinct(), visits, "platform").where("visible"))
+    labelled = materialize(nodes_with(labelled_nodes(nodes.where("visible"), labels), visits, "platform"))
     still_found = Selectors(rules).matches(labelled).where("field = node_role").selectExpr(*NODE, "true AS found")
     labelled = materialize(
         labelled.join(still_found.distinct(), NODE, "left").withColumn(

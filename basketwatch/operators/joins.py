@@ -24,14 +24,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
 
     A lookup of checked, small size is broadcast. Otherwise the rows of hot keys get a salt from
     ``spread_by`` and their partners are repeated for every salt; other keys are not repeated at all.
-    The salt is a hash, so a retried task deals the same way.
+    The row's partition enters the salt too, which parts identical copies. Nothing is random, so a
+    retried task deals the same way.
     """
     if broadcasts_by_size(rows.sparkSession) and is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     hot = HotKeys.of(rows, on)
     if not hot:
         return rows.join(lookup, list(on), how)
-    dealt = rows.selectExpr("*", f"if({hot.condition}, pmod(hash({spread_by}), {hot.shards}), 0) AS _salt")
+    salt = f"pmod(hash({spread_by}, spark_partition_id()), {hot.shards})"
+    dealt = rows.selectExpr("*", f"if({hot.condition}, {salt}, 0) AS _salt")
     repeated = lookup.selectExpr("*", f"explode(sequence(0, if({hot.condition}, {hot.shards - 1}, 0))) AS _salt")
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 

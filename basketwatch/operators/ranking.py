@@ -41,8 +41,9 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     """
     if not is_small(rows):
         rows = materialize(rows)
-        if HotKeys.of(rows, keys):
-            return _summed_range_by_range(rows, keys, order, amount)
+        if hot := HotKeys.of(rows, keys):
+            ranges = max(hot.shards, rows.sparkSession.sparkContext.defaultParallelism)
+            return _summed_range_by_range(rows.repartitionByRange(ranges, *keys, *order), keys, order, amount)
     return _summed_in_windows(rows, keys, order, amount)
 
 
@@ -53,11 +54,11 @@ def _summed_in_windows(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
 
 def _summed_range_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
-    """Cut the rows into ranges of similar size, sum each alone, and shift it by the sums of the ranges before.
+    """Sum each range of range-partitioned rows alone, and shift it by the sums of the ranges before.
 
     The cut is stored first, because Spark samples its bounds anew each time.
     """
-    ranged = materialize(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(rows.withColumn("_range", F.spark_partition_id()))
     piece = [*keys, "_range"]
     piece_sums = ranged.groupBy(*piece).agg(F.sum(amount).alias("_sum"))
     shifts = _summed_in_windows(piece_sums, keys, ["_range"], "_sum").selectExpr(

@@ -23,7 +23,7 @@ class StreamJob(ABC):
     source = "observations"
     output_mode = "append"
 
-    # The table that ``apply`` writes last.
+    # The table that ``apply`` writes last. The stream's checkpoint is kept in its folder.
     table: OutputTable
 
     def __init__(self, folder: OutputFolder):
@@ -49,7 +49,7 @@ class StreamJob(ABC):
                 self.apply(batch, batch_id)
 
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(apply_and_tidy)
-        return writer.option("checkpointLocation", f"{self.folder.path}/checkpoint")
+        return writer.option("checkpointLocation", f"{self.table.path}/_checkpoint")
 
     def catch_up(self, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Process the files that have landed since the last call, then return the result."""

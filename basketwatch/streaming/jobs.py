@@ -4,14 +4,17 @@ Called again with the same ``output_dir``, a job resumes from its checkpoint and
 that have landed since. The final tables are the same for any arrival order, batching or restart.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwatch.settings import FOCAL_PLATFORM
 from basketwatch.sources.outputs import OutputFolder
+from basketwatch.sources.workspace import run_together
 from basketwatch.streaming.alerts import PriceAlerts, UndercutAlerts
 from basketwatch.streaming.loading import HistoryAppend, ResultFileLoader
 from basketwatch.streaming.sessions import VisitSessions
-from basketwatch.streaming.statistics import CityPosition, HourlyPrices, OutageAlarms
+from basketwatch.streaming.statistics import CityPosition, HourlyPrices, LateRows, OutageAlarms
 
 
 def stream_history_append(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -26,7 +29,10 @@ def stream_result_files(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def stream_hourly_prices(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep the count, mean and range of prices per hour, platform and product, setting aside very late rows."""
-    return HourlyPrices(OutputFolder(spark, output_dir)).catch_up(data_dir)
+    folder = OutputFolder(spark, output_dir)
+    streams = HourlyPrices(folder), LateRows(folder)
+    hourly, _ = run_together(spark, *(partial(stream.catch_up, data_dir) for stream in streams))
+    return hourly
 
 
 def stream_city_position(

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.functions.numbers import percent_change, price_position
@@ -18,25 +18,39 @@ MIN_OUTAGE_RECORDS = 8
 OUTAGE_SHARE = 0.75
 
 
-class HourlyPrices(StreamJob):
-    """Keeps ``hourly_prices``; rows received over a day after they were read go to ``late_rows`` instead.
+def _is_late() -> Column:
+    """Lateness follows from a row's own two times. A watermark would make it depend on the batching."""
+    return micros_between("scrape_timestamp", "received_at") > micros(MAX_DELAY)
+
 
-    Lateness is judged by a row's own two times. A watermark would make it depend on the batching.
-    """
+class LateRows(StreamJob):
+    """Appends the rows received over a day after they were read to ``late_rows``, whole."""
 
     def __init__(self, folder: OutputFolder):
         super().__init__(folder)
-        self.late_rows = folder.table("late_rows")
-        self.table = folder.table("hourly_prices", partition_by=["week"])
+        self.table = folder.table("late_rows")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("late", micros_between("scrape_timestamp", "received_at") > micros(MAX_DELAY))
+        return stream.where(_is_late())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not has_applied(self.late_rows, batch_id):
-            self.late_rows.append(batch.where("late").drop("late"), batch=batch_id)
-        counted = batch.where("scrape_success AND product_name IS NOT NULL AND product_price IS NOT NULL AND NOT late")
-        rows = counted.select(
+        if not has_applied(self.table, batch_id):
+            self.table.append(batch, batch=batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class HourlyPrices(StreamJob):
+    """Keeps ``hourly_prices`` from the priced rows that are not late."""
+
+    def __init__(self, folder: OutputFolder):
+        super().__init__(folder)
+        self.table = folder.table("hourly_prices", partition_by=["week"])
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        priced = stream.where("scrape_success AND product_name IS NOT NULL AND product_price IS NOT NULL")
+        return priced.where(~_is_late()).select(
             utc_week("scrape_timestamp").alias("week"),
             hour_start("scrape_timestamp").alias("hour_start"),
             "platform",
@@ -44,13 +58,15 @@ class HourlyPrices(StreamJob):
             F.lit(1).alias("sample_count"),
             *(F.col("product_price").alias(name) for name in ("price_sum", "min_price", "max_price")),
         )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         totals = [
             F.sum("sample_count").alias("sample_count"),
             F.sum("price_sum").alias("price_sum"),
             F.min("min_price").alias("min_price"),
             F.max("max_price").alias("max_price"),
         ]
-        add_to_totals(self.table, rows, ["week", "hour_start", "platform", "product_name"], totals, batch_id)
+        add_to_totals(self.table, batch, ["week", "hour_start", "platform", "product_name"], totals, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().selectExpr(

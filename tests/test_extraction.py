@@ -6,7 +6,6 @@ from hypothesis import strategies as st
 
 from basketwatch.extraction import jobs, sql
 from basketwatch.extraction.markup import elements, read_page
-from basketwatch.extraction.page_quotes import NODES_PER_BLOCK
 from basketwatch.sources.formats import CSV, JSON
 from tests import brute_force
 from tests.builders import (
@@ -69,17 +68,16 @@ def test_prices_and_promotions_come_from_inside_the_card(spark, tables):
     assert rows_of(found) == [(1, "burger", 2, 90.0, 2, "")]
 
 
-def test_a_card_may_span_several_blocks_of_a_huge_page(spark, tables):
-    start, end = NODES_PER_BLOCK - 1, 3 * NODES_PER_BLOCK
-    nodes = [
+def test_a_card_may_span_a_page_that_is_dealt_over_many_tasks(spark, tables, tiny_shards, many_tasks):
+    start, end = 99, 600
+    nodes = [node(1, ordinal, f"${ordinal}", "price1") for ordinal in range(end) if ordinal != start]
+    nodes += [
         node(1, start, "Burger", "product1", last_ordinal=end),
-        node(1, start + 1, "$90", "price1"),
-        node(1, end - 1, "$91", "price1"),
         node(1, end, "2x1", "promo2"),
         node(1, end + 1, "outside", "promo1"),
     ]
     found = jobs.product_quotes(spark, tables(visits=[visit(1)], page_nodes=nodes, **LISTS))
-    assert rows_of(found) == [(1, "burger", start, 90.0, 1, "2x1")]
+    assert rows_of(found) == [(1, "burger", start, 100.0, 1, "2x1")]
 
 
 def test_every_visit_gets_a_record_with_its_reason(spark, tables):
