@@ -16,6 +16,7 @@ from basketwatch.sources.result_files import (
     parse_json,
     valid_records,
 )
+from basketwatch.sources.workspace import materialize
 
 
 def preferred_files(files: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def preferred_files(files: DataFrame) -> DataFrame:
 
 def preferred_records(files: DataFrame) -> DataFrame:
     """The valid records that a dashboard would load from each ``folder``, with their ``source``."""
-    return valid_records(parse_json(preferred_files(files)), "folder", "source")
+    return valid_records(materialize(parse_json(preferred_files(files))), "folder", "source")
 
 
 def folder_sources(files: DataFrame) -> DataFrame:

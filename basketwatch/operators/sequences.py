@@ -64,9 +64,9 @@ class TimeSeries:
         """One row per longest run of consecutive rows with the same ``state``; null is a state too.
 
         The result has the keys, the state, the run's ``length`` and ``sum_x`` for each column x of
-        ``amounts``. For these and the order columns it has the values in the run's own outer rows,
-        ``first_x`` and ``last_x``, and in the rows next to it, ``before_x`` and ``after_x``, which are
-        null at the ends of the series.
+        ``amounts``, which must not hold nulls. For these and the order columns it has the values in the
+        run's own outer rows, ``first_x`` and ``last_x``, and in the rows next to it, ``before_x`` and
+        ``after_x``, which are null at the ends of the series.
         """
         time, carried = self.order[0], [*self.order, *amounts]
         stretch_of_one_row = [
@@ -93,22 +93,30 @@ class TimeSeries:
 
     def _joined_up(self, pieces: DataFrame, state: str, amounts: Sequence[str]) -> DataFrame:
         """Merge the neighbouring stretches of a lane that have one state. A known neighbour always has another."""
+        time, carried = self.order[0], [*self.order, *amounts]
         lane = self._over(*(f"first_{name}" for name in self.order))
-        neighbours, outer_values = {}, []
-        for side, own, facing, shift in (("before", "first", "last", "lag"), ("after", "last", "first", "lead")):
-            known = f"{side}_{self.order[0]} IS NOT NULL"
-            neighbours[f"is_{own}"] = (
-                f"{known} OR {shift}(length) {lane} IS NULL OR {shift}({state}) {lane} IS DISTINCT FROM {state}"
-            )
-            for name in (*self.order, *amounts):
-                neighbours[f"{side}_{name}"] = f"if({known}, {side}_{name}, {shift}({facing}_{name}) {lane})"
-                outer_values += [f"max({end}_{name}) FILTER (WHERE is_{own}) AS {end}_{name}" for end in (side, own)]
-        totals = [f"sum({name}) AS {name}" for name in ("length", *(f"sum_{amount}" for amount in amounts))]
+
+        def no_continuation(shift: str) -> str:
+            return f"{shift}(length) {lane} IS NULL OR {shift}({state}) {lane} IS DISTINCT FROM {state}"
+
+        marks = {
+            "_begins": f"before_{time} IS NOT NULL OR {no_continuation('lag')}",
+            "_ends": f"after_{time} IS NOT NULL OR {no_continuation('lead')}",
+            **{f"before_{name}": f"coalesce(before_{name}, lag(last_{name}) {lane})" for name in carried},
+            **{f"after_{name}": f"coalesce(after_{name}, lead(first_{name}) {lane})" for name in carried},
+        }
+        of_first_piece = [f"{place}_{name}" for place in ("before", "first") for name in carried]
+        of_last_piece = [f"{place}_{name}" for place in ("last", "after") for name in carried]
+        of_all_pieces = ["length", *(f"sum_{name}" for name in amounts)]
         return (
-            pieces.withColumns({name: F.expr(value) for name, value in neighbours.items()})
-            .withColumn("_stretch", F.expr(f"count_if(is_first) {lane}"))
+            pieces.withColumns({name: F.expr(mark) for name, mark in marks.items()})
+            .withColumn("_stretch", F.expr(f"count_if(_begins) {lane}"))
             .groupBy("_lane", *self.keys, state, "_stretch")
-            .agg(*map(F.expr, outer_values + totals))
+            .agg(
+                *(F.expr(f"max({name}) FILTER (WHERE _begins) AS {name}") for name in of_first_piece),
+                *(F.expr(f"max({name}) FILTER (WHERE _ends) AS {name}") for name in of_last_piece),
+                *(F.expr(f"sum({name}) AS {name}") for name in of_all_pieces),
+            )
             .drop("_stretch")
         )
 

@@ -84,4 +84,4 @@ def folder_findings(spark: SparkSession, data_dir: str, *, focal: str = FOCAL_PL
     """The top findings of every collector folder, straight from its live results or sample, before any loading."""
     scope = ["folder", "source"]
     records = preferred_records(read_table(spark, data_dir, "result_files"))
-    return ranked_findings(assess(measures(materialize(records)), focal, scope), scope)
+    return ranked_findings(assess(measures(records), focal, scope), scope)

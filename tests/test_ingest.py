@@ -139,7 +139,7 @@ def test_a_very_long_csv_field_is_read_whole(spark, tables):
     assert rows_of(loaded, "error_message") == [(text,)]
 
 
-def test_each_folder_on_disk_is_imported_from_its_best_files(spark, tmp_path):
+def test_each_folder_on_disk_is_imported_from_its_best_files(spark, tmp_path, tiny_shards):
     def csv(city: str) -> str:
         return f"platform,address_label,scrape_timestamp,city\n{FOCAL},Town-Centre,2025-09-01T00:00:00,{city}\n"
 
