@@ -16,9 +16,12 @@ from basketwatch.sources.workspace import materialize
 FEATURES = ("price_level", "mean_fee", "mean_minutes")
 SCALED = tuple(f"scaled_{name}" for name in FEATURES)
 
-# Cells are an eighth of a standard deviation wide at the mean and grow outwards: at most 48 per feature.
-CELLS_PER_DEVIATION = 8
-CELLS_PER_SIDE = 24
+# Cells are a quarter of a standard deviation wide at the mean and grow outwards: at most 24 per feature.
+CELLS_PER_DEVIATION = 4
+CELLS_PER_SIDE = 12
+
+# Centres have nine decimals, so an address this close to one lies on it.
+SAME_POINT = 1e-8
 
 STARTS = 24
 MAX_STEPS = 100
@@ -52,7 +55,7 @@ def with_segment(profiles: DataFrame, count: int) -> DataFrame:
     if not histogram:
         return profiles.withColumn("segment", F.lit(0))
     histogram = np.round(histogram, 9)
-    centres = _best_centres(histogram[:, :-1], histogram[:, -1], count)
+    centres = _topped_up(_best_centres(histogram[:, :-1], histogram[:, -1], count), scaled, count)
 
     previous = F.lit(-1)
     for _ in range(MAX_STEPS):
@@ -87,11 +90,27 @@ def _cell(feature: str) -> Column:
     return F.least(F.greatest(number, F.lit(-CELLS_PER_SIDE)), F.lit(CELLS_PER_SIDE - 1))
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = ", ".join(
+def _squared_distances(centres: np.ndarray) -> Column:
+    sums = (
         " + ".join(f"pow({name} - {value:.9f}D, 2)" for name, value in zip(SCALED, centre)) for centre in centres
     )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+    return F.array(*map(F.expr, sums))
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    distances = _squared_distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+
+
+def _topped_up(centres: np.ndarray, scaled: DataFrame, count: int) -> np.ndarray:
+    """Make the farthest addresses centres too, should an outlier have squeezed all others into too few cells."""
+    while len(centres) < count:
+        remotest = F.max(F.struct(F.array_min(_squared_distances(centres)), *SCALED))
+        squared_distance, *point = scaled.agg(remotest).first()[0]
+        if squared_distance < SAME_POINT**2:
+            break
+        centres = np.array(sorted([*centres.tolist(), np.round(point, 9).tolist()]))
+    return centres
 
 
 def _best_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:

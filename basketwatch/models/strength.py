@@ -1,7 +1,7 @@
 """Bradley-Terry strengths of the platforms in each city, from contests on total cost."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,21 +38,39 @@ def platform_strengths(observations: DataFrame) -> DataFrame:
         .groupBy("city", "platform", "opponent")
         .agg(F.sum("contests").alias("contests"), F.sum("wins").alias("wins"))
     )
-    return tallies.groupBy("city").applyInPandas(
+    return tallies.groupBy("city").applyInArrow(
         _fit_city, "city string, platform string, matches bigint, wins double, strength double"
     )
 
 
-def _fit_city(tallies: pd.DataFrame) -> pd.DataFrame:
-    """Newton's method on one city's table of meetings. A platform's row with itself carries its wins."""
-    totals = tallies[tallies["platform"] == tallies["opponent"]].sort_values("platform")[["city", "platform", "wins"]]
-    size = len(totals)
-    others = 1 - np.eye(size)
-    played = tallies.pivot(index="platform", columns="opponent", values="contests").fillna(0).to_numpy() * others
+def _fit_city(tallies: pa.Table) -> pa.Table:
+    """One city's result from its table of meetings. A platform's row with itself carries its wins."""
+    rows = tallies.to_pylist()
+    numbers = {platform: number for number, platform in enumerate(sorted({row["platform"] for row in rows}))}
+    size = len(numbers)
+    played, wins = np.zeros((size, size), np.int64), np.zeros(size)
+    for row in rows:
+        if row["platform"] == row["opponent"]:
+            wins[numbers[row["platform"]]] = row["wins"]
+        else:
+            played[numbers[row["platform"]], numbers[row["opponent"]]] = row["contests"]
 
     # One imaginary tie between every two platforms keeps the solution finite and unique.
-    meetings, wins = played + others, totals["wins"].to_numpy() + (size - 1) / 2
-    ability = np.zeros(size)
+    strengths = _likeliest_strengths(played + 1 - np.eye(size), wins + (size - 1) / 2)
+    return pa.table(
+        {
+            "city": [rows[0]["city"]] * size,
+            "platform": list(numbers),
+            "matches": played.sum(axis=1),
+            "wins": wins,
+            "strength": strengths,
+        }
+    )
+
+
+def _likeliest_strengths(meetings: np.ndarray, wins: np.ndarray) -> np.ndarray:
+    """Newton's method on the logarithms of the strengths, with the first platform's held at zero."""
+    ability = np.zeros(len(wins))
     for _ in range(MAX_NEWTON_STEPS):
         chance = 1 / (1 + np.exp(ability[None, :] - ability[:, None]))
         variance = meetings * chance * chance.T
@@ -61,4 +79,4 @@ def _fit_city(tallies: pd.DataFrame) -> pd.DataFrame:
         ability[1:] += step / max(1, np.abs(step).max())
         if np.abs(step).max() < TOLERANCE:
             break
-    return totals.assign(matches=played.sum(axis=1).astype(np.int64), strength=np.exp(ability) / np.exp(ability).sum())
+    return np.exp(ability) / np.exp(ability).sum()

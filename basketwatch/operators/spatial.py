@@ -38,32 +38,33 @@ def nearest(origins: DataFrame, targets: DataFrame, group: str, carry: Sequence[
     levels = _box_levels(targets.select(root.alias("parent"), root.alias("box"), place.alias("point")), AXES)
     origin = F.col("origin")
 
-    def rated(point: Column) -> Column:
-        distance = great_circle_km(origin, point)
-        rank = F.rint(distance * 10**TIE_DECIMALS)
-        return F.struct(rank.alias("rank"), point.alias("target"), distance.alias("distance_km"))
-
+    # On the way down, a box's sample shows how far the nearest target can be at most. That rules most boxes out.
     searching = origins.select(place.alias("origin"), root.alias("parent"), F.lit(math.inf).alias("bound"))
-    found = []
+    may_hold_nearest = _distance_to_box(origin, AXES) <= F.col("bound") + SLACK_KM
+    nearest_sample = F.min(great_circle_km(origin, F.col("sample"))).over(Window.partitionBy("origin.label"))
+    to_look_into = []
     for level in levels:
-        reached = salted_join(searching, level, ["parent"], "origin.label").select(
-            "origin",
-            "bound",
-            "box",
-            "crowded",
-            _distance_to_box(origin, AXES).alias("gap"),
-            F.array_min(F.transform("points", rated)).alias("best"),
+        reached = materialize(
+            salted_join(searching, level.drop("points"), ["parent"], "origin.label")
+            .where(may_hold_nearest)
+            .withColumn("bound", F.least("bound", nearest_sample))
+            .where(may_hold_nearest)
+            .select("origin", "bound", "box", "crowded")
         )
-        if level is not levels[-1]:
-            reached = materialize(reached)
-            best_so_far = F.min("best.distance_km").over(Window.partitionBy("origin.label"))
-            searching = (
-                reached.withColumn("bound", F.least("bound", best_so_far))
-                .where(f"crowded AND gap <= bound + {SLACK_KM}")
-                .select("origin", F.col("box").alias("parent"), "bound")
-            )
-        found.append(reached.select("origin", "best"))
-    best = union_all(found).groupBy("origin").agg(F.min("best").alias("best"))
+        searching = reached.where("crowded").select("origin", F.col("box").alias("parent"), "bound")
+        to_look_into.append(
+            salted_join(reached.where("NOT crowded"), level.select("box", "points"), ["box"], "origin.label")
+        )
+
+    best = (
+        union_all(to_look_into)
+        .select("origin", "bound", F.explode("points").alias("target"))
+        .withColumn("distance_km", great_circle_km(origin, F.col("target")))
+        .where(f"distance_km <= bound + {SLACK_KM}")
+        .withColumn("rank", F.rint(F.col("distance_km") * 10**TIE_DECIMALS))
+        .groupBy("origin")
+        .agg(F.min(F.struct("rank", "target", "distance_km")).alias("best"))
+    )
     return best.select("origin", "best.target", "best.distance_km")
 
 
@@ -143,8 +144,9 @@ def _links_between_cells(
 def _box_levels(points: DataFrame, axes: Sequence[str]) -> list[DataFrame]:
     """Split the boxes of (``parent``, ``box``, ``point``) rows until none is crowded; one table per level.
 
-    A box has its bounds ``low`` and ``high``, and in ``points`` all its points, or a single one if it
-    is ``crowded``. Of points at the same spot only the least is kept, so splitting always ends.
+    A box has its bounds ``low`` and ``high``, one point as its ``sample``, and in ``points`` all of them,
+    or only the sample if it is ``crowded``. Of points at the same spot only the least is kept, so
+    splitting always ends.
     """
     coordinates = {axis: F.col("point")[axis] for axis in axes}
 
@@ -167,7 +169,7 @@ def _box_levels(points: DataFrame, axes: Sequence[str]) -> list[DataFrame]:
         roomy = points if last else salted_join(points, crowded, ["parent", "box"], "point", "left_anti")
         contents = roomy.groupBy("parent", "box").agg(F.collect_list("point").alias("points"))
         level = boxes.join(contents, ["parent", "box"], "left")
-        levels.append(level.withColumn("points", F.coalesce("points", F.array("sample"))).drop("sample"))
+        levels.append(materialize(level.withColumn("points", F.coalesce("points", F.array("sample")))))
         if last:
             return levels
         points = salted_join(points, crowded, ["parent", "box"], "point").select(

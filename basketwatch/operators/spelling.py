@@ -5,41 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A pattern is a whole text, or the two parts of one around a wildcard. Its hash stands for it.
+_WHOLE = "xxhash64(text)"
+_ONE_REPLACED = "xxhash64(place, left(text, place), substr(text, place + 2))"
+_ONE_INSERTED = "xxhash64(place, left(text, place), substr(text, place + 1))"
+_ONE_DROPPED = "xxhash64(concat(left(text, place), substr(text, place + 2)))"
+
 
 def closest_within_one_edit(texts: DataFrame, known: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For each distinct ``text``, the ``entry`` of the closest known ``text`` and its ``edits``, 0 or 1.
 
     Only texts that agree in the ``scope`` columns match. Of equally close entries the least wins; a
-    text without any gives no row. Two texts are within one edit exactly when they share a pattern
-    with one wildcard. Each pattern keeps only its least entry, so the join has one partner per row
-    however alike the known texts are.
+    text without any gives no row. A known text is filed under itself and under each pattern with a
+    wildcard for one of its characters. Each pattern keeps only its least entry, so the join has one
+    partner per row however alike the known texts are.
     """
-    best_known = (
-        _with_patterns(known.select(*scope, "text", "entry"))
-        .groupBy("pattern", *scope)
+    filed = (
+        _per_place(known.select(*scope, "text", "entry"))
+        .groupBy(F.expr(f"if(place = length(text), {_WHOLE}, {_ONE_REPLACED}) AS pattern"), *scope)
         .agg(F.min(F.struct("entry", "text")).alias("known"))
     )
+    # Patterns cost the square of a text's length, which a runaway text that cannot match anyway is spared.
+    can_match = F.length("text") <= known.agg(F.max(F.length("text")) + 1).scalar()
     return (
-        _with_patterns(texts.select(*scope, "text").distinct())
-        .join(best_known, ["pattern", *scope])
+        _per_place(texts.select(*scope, "text").where(can_match).distinct())
+        .withColumn("pattern", F.expr(f"explode(array({_ONE_REPLACED}, {_ONE_INSERTED}, {_ONE_DROPPED}))"))
+        .join(filed, ["pattern", *scope])
+        .withColumn("edits", F.levenshtein("text", "known.text", threshold=1))
+        .where("edits >= 0")
         .groupBy(*scope, "text")
-        .agg(F.expr("min(struct(levenshtein(text, known.text, 1) AS edits, known.entry AS entry)) AS closest"))
+        .agg(F.min(F.struct("edits", "known.entry")).alias("closest"))
         .select(*scope, "text", "closest.*")
     )
 
 
-def _with_patterns(rows: DataFrame) -> DataFrame:
-    """One row per pattern: the text itself (-1), a wildcard between two characters (even), or in place of one (odd).
-
-    A digest stands for the pattern, which keeps the shuffle narrow for long texts.
-    """
-    spelled = """
-        if(variant < 0,
-           concat('=', text),
-           concat(variant div 2, ':', left(text, variant div 2), substr(text, variant div 2 + variant % 2 + 1)))
-    """
-    return (
-        rows.withColumn("variant", F.expr("explode(sequence(-1, 2 * length(text)))"))
-        .withColumn("pattern", F.unhex(F.sha1(F.expr(spelled))))
-        .drop("variant")
-    )
+def _per_place(rows: DataFrame) -> DataFrame:
+    """Each row for every ``place`` in its text and for its end, where dropping a character leaves the text whole."""
+    return rows.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("text"))))

@@ -139,6 +139,14 @@ def test_a_very_long_csv_field_is_read_whole(spark, tables):
     assert rows_of(loaded, "error_message") == [(text,)]
 
 
+def test_a_file_may_hold_very_many_records(spark, tables):
+    count = 40_000
+    as_csv = "\n".join([",".join(record()), *[",".join(record().values())] * count])
+    data_dir = tables(result_files=[result_file("a.json", array(*[record()] * count)), result_file("a.csv", as_csv)])
+    assert jobs.json_results_ingest(spark, data_dir).count() == count
+    assert jobs.csv_results_ingest(spark, data_dir).count() == count
+
+
 def test_each_folder_on_disk_is_imported_from_its_best_files(spark, tmp_path, tiny_shards):
     def csv(city: str) -> str:
         return f"platform,address_label,scrape_timestamp,city\n{FOCAL},Town-Centre,2025-09-01T00:00:00,{city}\n"

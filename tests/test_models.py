@@ -109,6 +109,14 @@ def test_segments_are_tight_and_independent_of_row_order(spark, data_dir, tables
     assert_rows_equal(rows_of(jobs.address_segments(spark, tables(observations=stored[::-1]))), rows_of(segmented))
 
 
+def test_an_extreme_address_leaves_no_segment_unused(spark, tables):
+    amounts = [*range(1, 60), 10**7]
+    rows = [
+        observation(price=it, address_label=str(it), delivery_fee=it, estimated_delivery_minutes=it) for it in amounts
+    ]
+    assert set(rows_of(jobs.address_segments(spark, tables(observations=rows)), "segment")) == {(0,), (1,), (2,), (3,)}
+
+
 def test_identical_addresses_form_one_segment(spark, tables):
     rows = [observation(address_label=label, delivery_fee=0.1, estimated_delivery_minutes=0) for label in "abc"]
     assert rows_of(jobs.address_segments(spark, tables(observations=rows)), "segment") == [(0,)] * 3

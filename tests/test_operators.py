@@ -184,6 +184,12 @@ def test_one_edit_matches_agree_with_edit_distances(spark, chance):
     assert_rows_equal(rows_of(found), [(text, *match) for text, match in closest.items() if match[0] <= 1])
 
 
+def test_a_runaway_text_matches_nothing(spark):
+    texts = spark.createDataFrame([("abc",), ("ab" * 500_000,)], "text string")
+    known = spark.createDataFrame([(1, "ab")], "entry int, text string")
+    assert rows_of(closest_within_one_edit(texts, known)) == [("abc", 1, 1)]
+
+
 def test_components_span_tasks_and_long_chains(spark, chance, many_tasks):
     chain = [(number, number + 1) for number in range(400)]
     star = [(1000, number) for number in range(1001, 1100)]
