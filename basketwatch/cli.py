@@ -57,7 +57,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
         elif argument.kind is argument.KEYWORD_ONLY:
             flag, kind = "--" + name.replace("_", "-"), OPTION_KINDS[argument.annotation]
             command.add_argument(flag, default=argument.default, help="default: %(default)s", **kind)
-    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many of the sorted rows to print")
     command.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to this new folder")
 
 
@@ -69,4 +69,4 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)
-    result.show(show, truncate=False)
+    result.orderBy(*result.columns).show(show, truncate=False)

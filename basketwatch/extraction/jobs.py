@@ -16,6 +16,22 @@ from basketwatch.sources.outputs import OutputFolder, partition_values
 from basketwatch.sources.tables import read_list, read_observations, read_table
 from basketwatch.sources.workspace import materialize
 
+ARCHIVE_QUOTE_COLUMNS = (
+    "page_id",
+    "product_id",
+    "platform",
+    "address_label",
+    "captured_at",
+    "found",
+    "product_price",
+    "active_promotions",
+    "delivery_fee",
+    "service_fee",
+    "estimated_delivery_minutes",
+    "total_final_price",
+    "scrape_success",
+)
+
 
 def expected_grid(spark: SparkSession, data_dir: str, *, address_cap: int = DEFAULT_ADDRESS_CAP) -> DataFrame:
     """Every cell that a full collection quotes, marking those of a run capped to the first addresses."""
@@ -113,22 +129,7 @@ def archive_replay(spark: SparkSession, data_dir: str, *, output_dir: str | None
     pages = archive.drop("html").distinct()
     nodes = materialize(markup.elements(archive.select("page_id", "platform", "restaurant", "html")))
     rules, products = read_list(spark, data_dir, "selector_rules"), read_list(spark, data_dir, "products")
-    matched = MatchedPages(nodes, rules, products, "page_id")
-    quotes = matched.basket_quotes(pages).select(
-        "page_id",
-        "product_id",
-        "platform",
-        "address_label",
-        "captured_at",
-        "found",
-        "product_price",
-        "active_promotions",
-        "delivery_fee",
-        "service_fee",
-        "estimated_delivery_minutes",
-        "total_final_price",
-        "scrape_success",
-    )
+    quotes = MatchedPages(nodes, rules, products, "page_id").basket_quotes(pages).select(*ARCHIVE_QUOTE_COLUMNS)
     blank = pages.join(nodes.where("ordinal = 0"), "page_id", "left_anti")
     tables = {"archive_quotes": quotes, "pages_without_elements": blank}
     return OutputFolder(spark, output_dir).replace_all(tables)["archive_quotes"].read()

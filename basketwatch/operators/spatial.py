@@ -1,8 +1,8 @@
 """Exact nearest-neighbour and neighbourhood searches on the globe, without comparing all pairs.
 
 The points searched are put into boxes, and crowded boxes are split until each holds few points.
-A search goes down level by level, one join each. In a small box it looks at every point. In a
-crowded one it looks at a single point, and enters the box only if its bounds could still matter.
+A search goes down level by level, one join each, and skips every box whose bounds rule it out. In
+a small box it looks at every point. In a crowded one it looks at a single point and goes on down.
 """
 
 import math

@@ -30,7 +30,8 @@ def closest_within_one_edit(texts: DataFrame, known: DataFrame, scope: Sequence[
     return (
         _per_place(texts.select(*scope, "text").where(can_match).distinct())
         .withColumn("pattern", F.expr(f"explode(array({_ONE_REPLACED}, {_ONE_INSERTED}, {_ONE_DROPPED}))"))
-        .join(filed, ["pattern", *scope])
+        # Spark's estimates ignore explosions, so without the hint it would broadcast millions of patterns.
+        .join(filed.hint("merge"), ["pattern", *scope])
         .withColumn("edits", F.levenshtein("text", "known.text", threshold=1))
         .where("edits >= 0")
         .groupBy(*scope, "text")

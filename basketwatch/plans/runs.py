@@ -69,7 +69,8 @@ def records_or_sample(
     captures = replace(captures, visits=captures.visits.where(F.col("run_id").isin(list(runs))))
     if options.address_cap is not None:
         captures = replace(captures, addresses=first_addresses(captures.addresses, options.address_cap))
-    collected = materialize(assemble_observations(captures).drop("visit_id"))
+    # Stored run by run, so that an export task does not open a file for every run.
+    collected = materialize(assemble_observations(captures).drop("visit_id").hint("rebalance", "run_id"))
     is_live = F.col("run_id").isin(partition_values(collected.where("scrape_success"), "run_id"))
     records = collected.where(is_live).unionByName(with_each(sample, listed.where(~is_live)))
     return records, listed.withColumn("source", F.when(is_live, "live").otherwise("sample"))

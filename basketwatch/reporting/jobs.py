@@ -22,7 +22,9 @@ def report_build(
     spark: SparkSession, data_dir: str, *, focal: str = FOCAL_PLATFORM, output_dir: str | None = None
 ) -> DataFrame:
     """Write the executive report as Markdown and HTML, and return the figures that it prints."""
-    contents = materialize(report.report_contents(assess(read_measures(spark, data_dir), focal), focal))
+    assessment = assess(read_measures(spark, data_dir), focal)
+    # This is a single row, which must come out as a single file however the session splits its input.
+    contents = materialize(report.report_contents(assessment, focal)).coalesce(1)
     folder = OutputFolder(spark, output_dir)
     run_together(
         spark,

@@ -1,4 +1,4 @@
-"""Price movements. Windows here run over days, weeks or hours of the week, never over raw quotes."""
+"""Price movements. Quotes are reduced to days, weeks or hours of the week before a plain window sees them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -1,9 +1,14 @@
 import random
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
+from basketwatch.sources.tables import stream_table
+from basketwatch.sources.workspace import shared_folder
 from basketwatch.streaming import jobs, sql
+from basketwatch.streaming.alerts import PriceAlerts
 from tests import brute_force
 from tests.builders import FOCAL, RIVAL, add_file, at, load, observation
 from tests.compare import assert_matches_sql, assert_rows_equal, rows_of
@@ -45,6 +50,22 @@ def test_any_arrival_order_and_a_restart_give_the_batch_result(
     assert_matches_sql(job(spark, data_dir, output_dir=output_dir), getattr(sql, job.__name__.upper()), data_dir)
 
 
+def test_a_running_stream_works_file_by_file_and_leaves_no_intermediate_tables(spark, arrive, output):
+    def intermediate_tables() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark)).path).glob("basketwatch/*/scratch-*"))
+
+    for day, price in enumerate([100, 101, 150]):
+        data_dir = arrive([observation(price=price, scrape_timestamp=at(days=day))])
+    before, alerts = intermediate_tables(), PriceAlerts(output)
+    query = alerts.writer(stream_table(spark, data_dir, "observations", files_per_batch=1)).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(alerts.result(), "previous_price", "product_price") == [(101, 150)]
+    assert intermediate_tables() == before
+
+
 def test_each_result_file_is_loaded_once(spark, data_dir, arrive, output):
     files = load(data_dir, "result_files")
     jobs.stream_result_files(spark, arrive(files[:30], "result_files"), output_dir=output.path)
