@@ -72,6 +72,7 @@ class MatchedPages:
             "ordinal > card_ordinal AND ordinal <= card_end"
         )
         card = [self._page, "product_id", "card_ordinal"]
+        # The cards' own rows keep those in the result in which nothing matches.
         return (
             union_all([contents, cards])
             .groupBy(*card)

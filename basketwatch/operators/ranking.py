@@ -37,7 +37,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
     """Add the sum of ``amount`` over the key's rows up to this one, ``running_total``, and over all, ``grand_total``.
 
-    The keys must not be null. One window per key does, unless a key has too many rows for one task.
+    The keys must not be null. Each key is summed in one window, unless one has too many rows for a task.
     """
     if not is_small(rows):
         rows = materialize(rows)
