@@ -54,6 +54,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def unite(hub: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Add edges to a task's own small graph, in which ``hub`` holds the lowest node that each node reaches."""
+    while (hub[a] != hub[b]).any():
+        np.minimum.at(hub, np.maximum(hub[a], hub[b]), np.minimum(hub[a], hub[b]))
+        while (hub[hub] != hub).any():
+            hub[:] = hub[hub]
+
+
 def _to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each batch of edges by edges from every node straight to the lowest-drawn node it reaches.
 
@@ -67,9 +75,6 @@ def _to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         a, b = np.split(np.argsort(by_draw)[codes], 2)
 
         hub = np.arange(len(nodes))
-        while (hub[a] != hub[b]).any():
-            np.minimum.at(hub, np.maximum(hub[a], hub[b]), np.minimum(hub[a], hub[b]))
-            while (hub[hub] != hub).any():
-                hub = hub[hub]
+        unite(hub, a, b)
         spokes = np.flatnonzero(hub != np.arange(len(nodes)))
         yield pd.DataFrame({"a": nodes[by_draw[spokes]], "b": nodes[by_draw[hub[spokes]]]})

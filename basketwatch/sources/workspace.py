@@ -35,11 +35,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 class _Scratch(Location):
     """An intermediate table in a new folder of its own, which is the only kind of path that is ever removed."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, compression: str | None = None):
         spark = rows.sparkSession
         folder = fresh_folder(spark, "scratch")
         super().__init__(spark, folder)
-        rows.write.parquet(folder, mode="errorifexists")
+        rows.write.parquet(folder, mode="errorifexists", compression=compression)
         self.rows = spark.read.schema(rows.schema).parquet(folder)
         self._file_system.deleteOnExit(self._path)
 
@@ -51,13 +51,21 @@ class _Scratch(Location):
 _short_lived: ContextVar[list[_Scratch]] = ContextVar("short_lived")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     Unlike a cache the copy survives lost executors, cuts the lineage and tells Spark its true size.
     It lasts as long as the application, or the surrounding ``short_lived_copies`` block.
     """
-    copy = _Scratch(rows)
+    copy = _Scratch(rows, compression)
+    _short_lived.get([]).append(copy)
+    return copy.rows
+
+
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the copies that it made on the way."""
+    with short_lived_copies():
+        copy = _Scratch(compute())
     _short_lived.get([]).append(copy)
     return copy.rows
 
