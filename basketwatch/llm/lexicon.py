@@ -26,6 +26,8 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     visible = data > 32
     for lead in WIDE_SPACE_LEADS:
         visible &= data != lead
+    # The start of one text says nothing about the white space that ends the one before.
+    visible[offsets[offsets < len(data)]] = False
     is_letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
     is_cut = np.zeros(len(data) + 1, dtype=bool)
     is_cut[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & visible[1:]
