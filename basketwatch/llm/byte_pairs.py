@@ -6,7 +6,6 @@ texts out from those. Nothing is shuffled, so the work grows in proportion to th
 
 import base64
 import json
-import math
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
@@ -35,8 +34,12 @@ TASK_BYTES = 128 << 20
 PORTION_BYTES = 4 << 20
 WORDS_PER_ROW = 2_000
 
-# The rank of two neighbours that make no token.
+# The rank of two neighbours that make no token, and the mark of a word that has no merge left.
 NO_MERGE = (1 << 31) - 1
+FINISHED = -1
+
+# With more parts than this it pays to make all merges of a rank in one step.
+LONG_WORD = 256
 
 # A coded task is a stream of two kinds of rows: new words from ``first_code`` on, then the texts that use them.
 CODED = pa.schema(
@@ -55,17 +58,17 @@ def encode_documents(documents: DataFrame, ranks: Mapping[bytes, int]) -> DataFr
 
     A null or empty text has no ids. Every input row gives one output row, also a repeated one and one whose id is
     null, and a table without rows gives none. Of pairs of equal rank the leftmost merges first. Texts and words
-    may have any length, though the time for one word grows with the square of its length. Other columns are ignored.
+    may have any length; a word costs its length times the number of its different merges. Other columns are ignored.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("Every single byte needs a rank")
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
-    tasks = max(math.ceil(estimated_bytes(documents) / TASK_BYTES), texts.sparkSession.sparkContext.defaultParallelism)
-    coded = texts.coalesce(min(tasks, NO_MERGE)).mapInArrow(_code_texts, from_arrow_schema(CODED))
+    tasks = max(estimated_bytes(documents) // TASK_BYTES + 1, texts.sparkSession.sparkContext.defaultParallelism)
+    coded = texts.coalesce(min(tasks, np.iinfo(np.int32).max)).mapInArrow(_code_texts, from_arrow_schema(CODED))
 
     def encode_words(rank_map: Column) -> Column:
         def encode_matches(matches: Column) -> Column:
-            return F.flatten(F.transform(matches.cast("array<binary>"), lambda word: _encode_word(word, rank_map)))
+            return F.flatten(F.transform(matches.cast("array<binary>"), lambda word: _MergeFold(word, rank_map).ids()))
 
         return F.transform("words", encode_matches)
 
@@ -91,50 +94,89 @@ def _rank_map(ranks: Mapping[bytes, int]) -> Column:
     return F.from_json(F.lit(json.dumps(buckets, separators=",:")), "array<map<string, int>>")
 
 
-def _encode_word(word: Column, rank_map: Column) -> Column:
-    """Merge a word's bytes into tokens, the pair of lowest rank first, until no two neighbours make a token.
+class _MergeFold:
+    """Merges a word's bytes into tokens, the pair of lowest rank first, until no two neighbours make a token.
 
     The state has one number per part, and a last one for the word's end. Its high half is the rank of merging the
     part with the next and its low half is where the part starts, so the least number is the merge that is due.
     """
-    length = F.length(word)
 
-    def rank_of(piece: Column) -> Column:
-        return F.try_element_at(rank_map[(F.crc32(piece) % F.size(rank_map)).cast("int")], F.hex(piece))
+    def __init__(self, word: Column, rank_map: Column):
+        self._word, self._length, self._rank_map = word, F.length(word), rank_map
+
+    def ids(self) -> Column:
+        def single_byte(start: Column) -> Column:
+            return _part(start, F.when(start + 2 <= self._length, self._rank(self._word.substr(start + 1, F.lit(2)))))
 
-    def rank_between(start: Column, stop: Column) -> Column:
-        return rank_of(word.substr(start + 1, stop - start))
+        single_bytes = F.transform(F.sequence(F.lit(0), self._length), single_byte)
+        folded = F.aggregate(F.array_repeat(F.lit(0), self._length), single_bytes, lambda parts, _: self._step(parts))
+        merged = F.slice(folded, 2, self._length).cast("array<int>")
+        return let(self._rank(self._word), lambda whole: F.when(whole.isNull(), merged).otherwise(F.array(whole)))
 
-    def part(start: Column, rank: Column) -> Column:
-        return F.shiftleft(F.coalesce(rank, F.lit(NO_MERGE)).cast("long"), 32) + start
+    def _step(self, parts: Column) -> Column:
+        """Merge what is due. When nothing is, the state becomes the mark of a finished word and its ids."""
 
-    def start_of(parts: Column, index: Column) -> Column:
-        return F.get(parts, index).bitwiseAND(0xFFFFFFFF).cast("int")
+        def act(due: Column) -> Column:
+            rank = F.shiftright(due, 32)
+            at_once = (F.size(parts) > LONG_WORD) & self._keeps_its_turn(parts, rank)
+            first = (F.array_position(parts, due) - 1).cast("int")
+            return (
+                F.when(rank == NO_MERGE, F.transform(parts, lambda _, index: self._id_before(parts, index)))
+                .when(at_once, self._merge_every(parts, rank))
+                .otherwise(let(first, lambda index: self._merge_at(parts, index)))
+            )
 
-    def merge_at(parts: Column, index: Column) -> Column:
-        def reranked(first: Column) -> Column:
-            start = start_of(parts, first)
-            return part(start, rank_between(start, start_of(parts, first + 3)))
+        return F.when(parts[0] == FINISHED, parts).otherwise(let(F.array_min(parts), act))
 
+    def _merge_at(self, parts: Column, index: Column) -> Column:
         before = F.greatest(index - 1, F.lit(0))
-        changed = F.transform(F.when(index > 0, F.array(before, index)).otherwise(F.array(index)), reranked)
-        return F.concat(F.slice(parts, 1, before), changed, F.slice(parts, index + 3, length))
-
-    def merge_best(parts: Column, _: Column) -> Column:
-        best = (F.array_position(parts, F.array_min(parts)) - 1).cast("int")
-        merged = let(best, lambda index: merge_at(parts, index))
-        return F.when(F.array_min(parts) < NO_MERGE << 32, merged).otherwise(parts)
-
-    def tokens(parts: Column) -> Column:
-        indexes = F.sequence(F.lit(0), F.size(parts) - 2)
-        return F.transform(indexes, lambda index: rank_between(start_of(parts, index), start_of(parts, index + 1)))
-
-    single_bytes = F.transform(
-        F.sequence(F.lit(0), length),
-        lambda start: part(start, F.when(start + 2 <= length, rank_of(word.substr(start + 1, F.lit(2))))),
-    )
-    folded = F.aggregate(F.array_repeat(F.lit(0), length - 1), single_bytes, merge_best, tokens)
-    return let(rank_of(word), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
+        affected = F.when(index > 0, F.array(before, index)).otherwise(F.array(index))
+        changed = F.transform(affected, lambda first: _part(_start(parts, first), self._span(parts, first, 3)))
+        return F.concat(F.slice(parts, 1, before), changed, F.slice(parts, index + 3, self._length))
+
+    def _keeps_its_turn(self, parts: Column, rank: Column) -> Column:
+        """Whether no merge of this rank can make a pair that would be due before the next merge of this rank."""
+
+        def overtaken(part: Column, index: Column) -> Column:
+            made = F.least(self._span(parts, index - 1, 3), self._span(parts, index, 3), self._span(parts, index, 4))
+            return (F.shiftright(part, 32) == rank) & (made < rank)
+
+        return F.size(F.filter(parts, overtaken)) == 0
+
+    def _merge_every(self, parts: Column, rank: Column) -> Column:
+        """Make all merges of one rank, from the left, which spares a long run of one character a step for each."""
+
+        def is_due(part: Column) -> Column:
+            return F.shiftright(part, 32) == rank
+
+        def reranked(left: Column) -> Column:
+            def anew(part: Column, index: Column) -> Column:
+                affected = is_due(part) | is_due(F.get(left, index + 1))
+                return F.when(affected, _part(_start(left, index), self._span(left, index, 2))).otherwise(part)
+
+            return F.transform(left, anew)
+
+        flags = F.array_join(F.transform(parts, lambda part: F.when(is_due(part), "d").otherwise("-")), "")
+        absorbed = F.split(F.regexp_replace(flags, "d.", "-a"), "")
+        return let(let(absorbed, lambda marks: F.filter(parts, lambda _, index: marks[index] != "a")), reranked)
+
+    def _id_before(self, parts: Column, index: Column) -> Column:
+        return F.when(index == 0, FINISHED).otherwise(self._span(parts, index - 1, 1)).cast("long")
+
+    def _span(self, parts: Column, first: Column, count: int) -> Column:
+        """The rank of so many parts taken together; null if they are no token or reach beyond the word."""
+        return self._rank(self._word.substr(_start(parts, first) + 1, _start(parts, first + count) - _start(parts, first)))
+
+    def _rank(self, piece: Column) -> Column:
+        return F.try_element_at(self._rank_map[(F.crc32(piece) % F.size(self._rank_map)).cast("int")], F.hex(piece))
+
+
+def _part(start: Column, rank: Column) -> Column:
+    return F.shiftleft(F.coalesce(rank, F.lit(NO_MERGE)).cast("long"), 32) + start
+
+
+def _start(parts: Column, index: Column) -> Column:
+    return F.get(parts, index).bitwiseAND(0xFFFFFFFF).cast("int")
 
 
 def _code_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
