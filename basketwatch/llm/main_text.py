@@ -29,7 +29,7 @@ PRIOR_WEIGHTS = {
     "beside_article": -2.0,
     "in_named_content": 0.5,
     "in_densest": 2.5,
-    "is_title": 2.5,
+    "is_headline": 4.0,
     "is_paragraph": 0.5,
     "length": 1.0,
     "link_share": -3.0,
@@ -37,6 +37,9 @@ PRIOR_WEIGHTS = {
 PRIOR_COUPLING = ((0.5, -0.5), (-0.5, 0.5))
 PRIOR_STRENGTH = 10.0
 
+# The log odds with which a label pins its block.
+EVIDENCE = {True: 1e3, False: -1e3, None: 0.0}
+
 TRAINING_STEPS = 40
 STEP_SIZE = 0.3
 
@@ -105,14 +108,16 @@ def fit_tree_model(labelled: DataFrame, max_pages: int = 200) -> TreeModel:
     Elements and blocks with a null label are summed out. Each page is also shown with its telling tags and classes
     hidden, so that the model learns to read pages that have none. Without examples the prior is returned.
     """
-    model, prior = TreeModel.prior(), TreeModel.prior()
     examples = sample_pages(labelled.where("is_content IS NOT NULL").select("html", "is_content"), max_pages).collect()
     if not examples:
-        return model
-    forest = Forest(example.html for example in examples)
-    evidence = np.zeros(len(forest.kind))
-    certainty = {True: 1e3, False: -1e3, None: 0.0}
-    evidence[forest.kind == TEXT] = [certainty[label] for example in examples for label in example.is_content]
+        return TreeModel.prior()
+    return _fit(Forest(page.html for page in examples), [label for page in examples for label in page.is_content])
+
+
+def _fit(forest: Forest, labels: list[bool | None]) -> TreeModel:
+    """Climb the likelihood, whose slope is what the labels make expected less what the model alone expects."""
+    model, prior, evidence = TreeModel.prior(), TreeModel.prior(), np.zeros(len(forest.kind))
+    evidence[forest.kind == TEXT] = [EVIDENCE[label] for label in labels]
 
     views, squares = (forest.features(), forest.features(blind=True)), [1e-9, 1e-9]
     for _ in range(TRAINING_STEPS):

@@ -59,7 +59,7 @@ FEATURES = (
     "beside_article",
     "in_named_content",
     "in_densest",
-    "is_title",
+    "is_headline",
     "is_paragraph",
     "length",
     "link_share",
@@ -107,23 +107,17 @@ class Forest:
         kind = np.where(self.kind >= FURNITURE, PLAIN, self.kind) if blind else self.kind
         unlinked = self._chars - self._link_chars
         chars, prose = self._below(self._chars), self._below(unlinked)
-
-        # A wrapper around the title and most of the text is no furniture, whatever it is called.
-        wrapper = (self._below(kind == TITLE) > 0) & (2 * prose > prose[self.roots][self.page])
-        titled_article = (kind >= MAIN) & (self._below(kind == TITLE) > 0)
-        furniture = self._within((kind == FURNITURE) & ~wrapper & (self._below(titled_article) == 0))
+        has_title = self._below(kind == TITLE) > 0
+        furniture = self._furniture(kind, has_title, prose)
         free = self._below(unlinked * ~furniture)
+        article = self._article(np.where(furniture, PLAIN, kind), has_title, free)
+        unmarked = self._page_maximum(article) == 0
 
-        # Teasers are articles too, but small ones.
-        marked = (kind >= MAIN) & ~furniture
-        marked &= titled_article | (4 * free >= self._page_maximum(free * marked))
-        article = self._within(marked & (kind == self._page_maximum(kind * marked)))
-        unmarked = self._page_maximum(marked) == 0
-
+        densest = self._within(self._densest(kind, unlinked * ~furniture))
         guesses = (
             self._within((kind == NAMED_CONTENT) & (2 * free >= free[self.roots][self.page])),
-            self._within(self._densest(kind, unlinked * ~furniture)),
-            self._within(kind == TITLE),
+            densest,
+            self._within(kind == TITLE) & (self._below(self._leading_into(densest, furniture)) > 0),
             self._within(kind == PARAGRAPH),
             np.log1p(np.minimum(chars, 1_000)) / 4 - 1,
             1 - prose / chars.clip(1),
@@ -131,6 +125,28 @@ class Forest:
         marks = (np.ones(len(kind)), furniture, article, ~article & ~unmarked)
         return np.column_stack([*marks, *(guess * unmarked for guess in guesses)]) * (chars > 0)[:, None]
 
+    def _furniture(self, kind: np.ndarray, has_title: np.ndarray, prose: np.ndarray) -> np.ndarray:
+        """Whatever it is called, a wrapper of the title and most of the text, or of the only article, is none."""
+        named = (kind == FURNITURE) & ~(has_title & (2 * prose > prose[self.roots][self.page]))
+        titled_article = (kind >= MAIN) & has_title
+        has_other = self._page_maximum(titled_article & ~self._within(named))
+        return self._within(named & (has_other | (self._below(titled_article) == 0)))
+
+    def _article(self, kind: np.ndarray, has_title: np.ndarray, prose: np.ndarray) -> np.ndarray:
+        """What lies in an ``article``, or failing that in ``main``. Teasers are articles too, but small ones."""
+        marked = kind >= MAIN
+        marked &= has_title | (4 * prose >= self._page_maximum(prose * marked))
+        marked &= kind == self._page_maximum(kind * marked)
+        leading = has_title & (prose == self._page_maximum(prose * (marked & has_title)))
+        return self._within(marked & (leading | (4 * prose >= self._page_maximum(prose * marked))))
+
+    def _leading_into(self, body: np.ndarray, furniture: np.ndarray) -> np.ndarray:
+        """The runs of text that the body follows at once, or after just one more such as a byline."""
+        leaves, leading = np.flatnonzero((self.kind == TEXT) & ~furniture), np.zeros(len(body), dtype=bool)
+        for gap in (1, 2):
+            leading[leaves[:-gap]] |= body[leaves[gap:]] & (self.page[leaves[gap:]] == self.page[leaves[:-gap]])
+        return leading
+
     def _densest(self, kind: np.ndarray, prose: np.ndarray) -> np.ndarray:
         """The containers that directly hold at least half as much running text as the page's best."""
         leaves = np.flatnonzero(kind == TEXT)
