@@ -53,7 +53,8 @@ def fit_profiles(labelled: DataFrame, dimensions: int = 2_048) -> LanguageProfil
     if dimensions % 64 or dimensions < 256:
         raise ValueError("The dimensions must be a multiple of 64, and at least 256")
     examples = labelled.where("lang IS NOT NULL").select("lang", whole_text())
-    partial_sums = examples.mapInArrow(partial(_bundle_languages, dimensions=dimensions), "lang string, sums array<long>")
+    bundle_task = partial(_bundle_languages, dimensions=dimensions)
+    partial_sums = examples.mapInArrow(bundle_task, "lang string, sums array<long>")
     sums = partial_sums.select("lang", F.posexplode("sums")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
     vectors = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"])
     learned = dict(sorted(vectors.limit(MAX_LANGUAGES + 1).collect()))
@@ -165,7 +166,8 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     staying = in_word | np.roll(in_word, 1)
     staying[starts] = True
-    return np.where(in_word, points, SPACE)[staying], np.repeat(np.arange(len(padded), dtype=np.int32), lengths)[staying]
+    owners = np.repeat(np.arange(len(padded), dtype=np.int32), lengths)
+    return np.where(in_word, points, SPACE)[staying], owners[staying]
 
 
 def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:

@@ -239,7 +239,8 @@ def _filter_pairs(shard: pa.Table, hot: Broadcast, threshold: float) -> pa.Table
     width = shard["width"][0].as_py()
     entries = flat_bytes(shard["entries"])[0].view(_entry_type(width))
     is_hot = hot.value[entries["word"] % SLOTS]
-    unfiltered = pa.table({"leader": entries["word"][is_hot].astype(np.int64) * 64 + width, "id": entries["id"][is_hot]})
+    hot_buckets = entries["word"][is_hot].astype(np.int64) * 64 + width
+    unfiltered = pa.table({"leader": hot_buckets, "id": entries["id"][is_hot]})
 
     keys = (entries["word"].astype(np.uint64) << 32) | entries["size"]
     order = np.argsort(keys)

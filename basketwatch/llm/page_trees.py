@@ -233,7 +233,8 @@ class Forest:
                 if tag.is_node and name not in BLOCKS:
                     end_run("")
                 node = self._add(outer.node, tag.kind) if tag.is_node else outer.node
-                opened.append(_Open(name, node, tag.hidden or outer.hidden, len(opened) if name in BLOCKS else outer.block))
+                nearest_block = len(opened) if name in BLOCKS else outer.block
+                opened.append(_Open(name, node, tag.hidden or outer.hidden, nearest_block))
                 open_names[name] += 1
         end_run(" ")
 

@@ -77,7 +77,9 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return parsed.withColumns({"rule": longest[0], "rule_verdict": longest[1]})
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], is_bad: Column, tree: TemplateTree = TemplateTree()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], is_bad: Column, tree: TemplateTree = TemplateTree()
+) -> DataFrame:
     """Judge each ``url``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and its ``purity``.
 
     ``is_bad`` labels a page as bad, good or, if null, not at all. It may use the page's own columns and those of

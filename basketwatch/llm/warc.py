@@ -53,7 +53,9 @@ WARC_RECORD = pa.schema(
 )
 
 
-def convert_arc(files: DataFrame, folder: str, precedence: Column | None = None, min_revisit_bytes: int = 0) -> DataFrame:
+def convert_arc(
+    files: DataFrame, folder: str, precedence: Column | None = None, min_revisit_bytes: int = 0
+) -> DataFrame:
     """Write the records of ARC ``files`` (``path``, ``content``) as ``*.warc.gz`` to the new ``folder``.
 
     An HTTP capture becomes a response, a version block metadata, and anything else a resource. Of responses with

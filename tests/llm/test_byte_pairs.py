@@ -37,7 +37,8 @@ def test_odd_texts_encode_like_the_library_and_decode_to_themselves(frame, monke
     monkeypatch.setattr(lexicon, "LEXICON_BYTES", 200)
     texts = [*ODD_TEXTS, prose(1, 3_000) * 40, "a" * 100_001, " " * 30_000 + "x", "中文" * 5_000, "ab" * 20_000]
     rows = [*enumerate([*texts, prose(2, 1_000).replace(" ", "")]), (3, "one"), (None, "no id")]
-    assert_round_trip(frame([(*row, "x", "y") for row in rows], "doc_id long, text string, ids string, words string"), rows, ranks)
+    documents = frame([(*row, "x", "y") for row in rows], "doc_id long, text string, ids string, words string")
+    assert_round_trip(documents, rows, ranks)
 
 
 def test_any_ranks_are_followed_even_if_no_training_would_give_them(frame):

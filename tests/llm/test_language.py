@@ -38,7 +38,8 @@ def test_bundles_add_up_however_the_texts_are_cut_into_windows(monkeypatch):
 
 def test_odd_texts_get_a_defined_language(frame, profiles):
     mostly_greek = f"{prose(1, 2_000, ALPHABETS['aa'])} {prose(2, 100_000, ALPHABETS['gr'])}"
-    cases = {None: "und", "": "und", "12 + 3 \u0301🙂": "und", prose(9, 8, ALPHABETS["bb"]).upper(): "bb", mostly_greek: "gr"}
+    cases = dict.fromkeys([None, "", "12 + 3 ́🙂"], "und")
+    cases |= {prose(9, 8, ALPHABETS["bb"]).upper(): "bb", mostly_greek: "gr"}
     documents = frame([(text, "aa", "x") for text in cases] * 2, "text string, lang string, score string")
     found = identify_language(documents, profiles).collect()
     assert profiles.languages == tuple(ALPHABETS) and len(found) == 2 * len(cases)

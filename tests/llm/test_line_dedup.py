@@ -37,7 +37,8 @@ def test_removals_equal_those_of_all_pairs(frame, monkeypatch, tiny_chunks, thre
     lines += [edited(prose(1, 36), n, n % 7) for n in range(60)]
     # Around the sizes at which bitmaps widen: subsets exactly at the threshold and just below it.
     for size in (5, 45, 50, 150, 400, 900, 2_000, 20_000):
-        lines += [prose(size, size), prose(size, size * 4 // 5), prose(size + 1, size), prose(size + 1, size * 4 // 5 - 1)]
+        lines += [prose(size, size), prose(size, size * 4 // 5)]
+        lines += [prose(size + 1, size), prose(size + 1, size * 4 // 5 - 1)]
     chance.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
     documents = dict(enumerate([*texts, texts[0].upper(), *ODD_TEXTS, *ODD_TEXTS, "same\n" * 300]))
@@ -47,7 +48,8 @@ def test_removals_equal_those_of_all_pairs(frame, monkeypatch, tiny_chunks, thre
 
 def test_repeated_rows_null_ids_and_clashing_columns(frame):
     rows = [(1, "a b\nc", "x", "y", "z"), (1, "a b\nc", "x", "y", "z"), (None, "b a", "x", "y", "z")]
-    cleaned = remove_similar_lines(frame(rows, "doc_id long, text string, key string, row string, removed_lines string"))
+    documents = frame(rows, "doc_id long, text string, key string, row string, removed_lines string")
+    cleaned = remove_similar_lines(documents)
     expected = [(1, "c", "x", "y", [0], 1), (1, "c", "x", "y", [0], 1), (None, "b a", "x", "y", [], 0)]
     assert rows_of(cleaned) == expected
 

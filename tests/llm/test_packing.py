@@ -55,7 +55,8 @@ def test_every_id_lies_in_one_piece(frame, monkeypatch, name):
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(frame):
     pieces = pack_documents(frame([(1, " a" * 12), (2, " a" * 7), (3, "")]), tokenizer_file(jobs.PACKING_TOKENIZER), 16)
-    sequences = {row.n_tokens: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(pieces, 16).collect()}
+    assembled = assemble_sequences(pieces, 16).collect()
+    sequences = {row.n_tokens: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     assert sequences == {14: [257] * 12 + [1, 1, 0, 0], 8: [257] * 7 + [1]}
 
 
