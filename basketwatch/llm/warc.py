@@ -112,7 +112,7 @@ def _with_warc_fields(captures: DataFrame, precedence: Column | None) -> DataFra
     name = F.concat_ws("#", F.coalesce("path", F.lit("")), "offset", "payload_digest").cast("binary")
     hashed = F.sha1(F.concat(F.lit(URL_NAMESPACE), name))
     is_response = F.length("http_head") > 0
-    utc = F.convert_timezone(None, F.lit("UTC"), F.col("captured_at").cast("timestamp_ntz"))
+    utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(captured_at))")
     return captures.withColumn("payload_digest", sha1_digest(F.col("payload"))).withColumns(
         {
             "precedence": F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), "path", "offset"),
