@@ -65,4 +65,4 @@ def position_cube(
 ) -> DataFrame:
     """Store the focal platform's position under every filter combination, so a dashboard only looks it up."""
     cube = position.position_cube(read_measures(spark, data_dir), focal)
-    return OutputFolder(spark, output_dir).table("position_cube").replace(cube).read()
+    return OutputFolder(spark, output_dir).published("position_cube").replace(cube).read()

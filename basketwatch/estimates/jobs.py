@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from basketwatch.estimates import bootstrap, summaries
 from basketwatch.operators.joins import salted_join
 from basketwatch.settings import FOCAL_PLATFORM
-from basketwatch.sources.formats import JSON
+from basketwatch.sources.exports import save_sample
 from basketwatch.sources.outputs import OutputFolder
-from basketwatch.sources.schemas import RECORD_FIELDS
 from basketwatch.sources.tables import read_observations
 from basketwatch.sources.workspace import materialize
 
@@ -20,7 +19,7 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_address_coverage(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store a sketch of the addresses served per platform and day; estimate each day and its trailing week."""
     sketches = summaries.address_sketches(read_observations(spark, data_dir))
-    stored = OutputFolder(spark, output_dir).table("address_sketches").replace(sketches).read()
+    stored = OutputFolder(spark, output_dir).published("address_sketches").replace(sketches).read()
     return summaries.daily_and_weekly_addresses(stored)
 
 
@@ -32,11 +31,11 @@ def frequent_promotions(spark: SparkSession, data_dir: str, *, per_platform: int
 def stratified_demo_sample(
     spark: SparkSession, data_dir: str, *, per_stratum: int = 20, seed: int = 0, output_dir: str | None = None
 ) -> DataFrame:
-    """Draw twenty quotes per platform, product and zone, and write them as JSON for demos and as fallback data."""
+    """Draw twenty quotes per platform, product and zone, and save them as a sample file for demos and fallback."""
     observations = read_observations(spark, data_dir)
     drawn = materialize(summaries.stratified_sample(observations, per_stratum, seed))
     records = salted_join(observations, drawn, ["record_id"], "record_id", "left_semi").distinct()
-    OutputFolder(spark, output_dir).table("sample", JSON).replace(records.select(*RECORD_FIELDS))
+    save_sample(records, OutputFolder(spark, output_dir))
     return drawn
 
 

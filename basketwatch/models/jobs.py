@@ -27,7 +27,7 @@ def platform_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_segments(spark: SparkSession, data_dir: str, *, count: int = 4, output_dir: str | None = None) -> DataFrame:
     """Group the addresses into four market segments, and write each segment's centre and size."""
     segmented = segments.with_segment(materialize(segments.address_profiles(read_observations(spark, data_dir))), count)
-    OutputFolder(spark, output_dir).table("segment_centres").replace(segments.segment_centres(segmented))
+    OutputFolder(spark, output_dir).published("segment_centres").replace(segments.segment_centres(segmented))
     return segmented
 
 

@@ -1,5 +1,8 @@
 """The few file operations that the jobs need, on whatever file system a path names."""
 
+from fnmatch import fnmatchcase
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +10,7 @@ class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self._spark, self._text = spark, path
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -20,6 +23,19 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder, relative to it, that fit a pattern such as ``day=*/part-*``."""
+        first, _, rest = pattern.partition("/")
+        found = [name for name in self.names() if fnmatchcase(name, first)]
+        if not rest:
+            return found
+        below = {name: Location(self._spark, f"{self._text}/{name}") for name in found}
+        return [f"{name}/{path}" for name, folder in below.items() for path in folder.matching(rest)]
+
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def is_folder(self) -> bool:
         return self._file_system.getFileStatus(self._path).isDirectory()
 
@@ -39,7 +55,13 @@ class Location:
             stream.close()
 
     def move_to(self, path: str) -> None:
-        """Rename this file, refusing to take the place of another."""
+        """Rename this file or folder, refusing to take the place of another."""
         target = Location(self._spark, path)._path
+        self._file_system.mkdirs(target.getParent())
         if self._file_system.exists(target) or not self._file_system.rename(self._path, target):
             raise FileExistsError(path)
+
+
+def partition_value(folder: str) -> str:
+    """The value that the last part of a path such as ``.../day=2025-09-01`` names."""
+    return unquote(folder.rpartition("/")[2].partition("=")[2])

@@ -1,6 +1,14 @@
 """File formats of the outputs, with the options under which every value survives a round trip."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from posixpath import dirname
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from basketwatch.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -11,6 +19,23 @@ class FileFormat:
     # Set for documents, of which a folder holds exactly one.
     file_name: str | None = None
 
+    def save(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+        """Write rows to a new folder."""
+        if partition_by and self.name == "parquet":
+            # Gathers small partitions into one file each and splits large ones between tasks.
+            rows = rows.hint("rebalance", *partition_by)
+        rows.write.options(**self.write_options).partitionBy(list(partition_by)).save(path, self.name)
+        if self.file_name:
+            for part in Location(rows.sparkSession, path).matching("*=*/" * len(partition_by) + "part-*"):
+                Location(rows.sparkSession, f"{path}/{part}").move_to(f"{dirname(f'{path}/{part}')}/{self.file_name}")
+
+    def load(self, spark: SparkSession, schema: StructType, table: str, folders: list[str]) -> DataFrame:
+        """Read some folders of the table at path ``table``, with the partition columns that their names hold."""
+        if not folders:
+            return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+        reader = spark.read.schema(schema).options(basePath=table, **self.read_options)
+        return reader.load(folders, self.name).select(*schema.names)
+
 
 # Readers are given no pattern: their default one takes these times too, and is much faster.
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}

@@ -1,4 +1,4 @@
-"""Output tables that change all at once or not at all.
+"""The tables in which jobs keep their state, which change all at once or not at all.
 
 Spark's overwrite mode deletes the old files before the new ones are complete, so a stop midway loses
 the table, and a table cannot be rebuilt from itself. Here every write goes to a new subfolder, and a
@@ -13,22 +13,22 @@ Nothing is ever deleted; ``unused_folders`` tells a retention job what may go.
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketwatch.functions import ColumnOrName
-from basketwatch.sources.files import Location
+from basketwatch.sources.files import Location, partition_value
 from basketwatch.sources.formats import PARQUET, FileFormat
+from basketwatch.sources.published import PublishedTable
 from basketwatch.sources.workspace import fresh_folder, run_together
 
-# Over two centuries of days, or decades of runs.
-MAX_PARTITIONS = 100_000
+# Once appends have given a partition this many folders, the next write merges the smaller ones.
+CROWDED = 8
 
 
 @dataclass(frozen=True)
@@ -42,18 +42,15 @@ class _Version:
 
 
 class OutputTable:
-    """A table with one writer at a time. Its first partition column is the unit of partial rewrites.
+    """A Parquet table with one writer at a time. Its first partition column is the unit of partial rewrites.
 
     Every write takes ``notes``, such as the last batch applied. They become visible together with the
     rows, which is what lets a restarted job tell finished work from unfinished.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
-        self.file_format = file_format
         self.partition_by = list(partition_by)
         self._last_seen = _Version()
 
@@ -83,12 +80,7 @@ class OutputTable:
         """The current rows, or those of some partitions. Later writes do not change the result."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        schema = StructType.fromJson(self._version().schema)
-        folders = self.folders(partitions)
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **self.file_format.read_options)
-        return reader.load(folders, self.file_format.name).select(*schema.names)
+        return self._load(self.folders(partitions))
 
     def replace(self, rows: DataFrame, **notes) -> "OutputTable":
         return self._publish(rows, [], notes)
@@ -120,23 +112,31 @@ class OutputTable:
         names = Location(self.spark, f"{self.path}/{write}").names()
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by[0]}=")]
 
-    def _name_document(self, folder: str) -> None:
-        (part,) = (name for name in Location(self.spark, folder).names() if name.startswith("part-"))
-        Location(self.spark, f"{folder}/{part}").move_to(f"{folder}/{self.file_format.file_name}")
+    def _load(self, folders: list[str]) -> DataFrame:
+        return PARQUET.load(self.spark, StructType.fromJson(self._version().schema), self.path, folders)
+
+    def _to_merge(self, folders: list[str]) -> list[str]:
+        """The folders of crowded partitions, but for any that outweighs all smaller ones and so need not move yet."""
+        by_partition, chosen = defaultdict(list), []
+        for folder in folders:
+            by_partition[_partition_of(folder)].append(folder)
+        for crowd in by_partition.values():
+            if len(crowd) >= CROWDED:
+                sized = sorted((Location(self.spark, f"{self.path}/{folder}").size(), folder) for folder in crowd)
+                while len(sized) > 2 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                    sized.pop()
+                chosen += [folder for _, folder in sized]
+        return chosen
 
     def _publish(self, rows: DataFrame, kept: list[str], notes: dict) -> "OutputTable":
         previous = self._version()
         number = previous.number + 1
         write = f"write={number:09d}-{uuid.uuid4().hex[:8]}"
-        if self.partition_by and self.file_format is PARQUET:
-            # Gathers small partitions into one file each and splits large ones between tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.options(**self.file_format.write_options).partitionBy(self.partition_by)
-        writer.save(f"{self.path}/{write}", self.file_format.name)
+        if merged := self._to_merge(kept):
+            rows = rows.unionByName(self._load([f"{self.path}/{folder}" for folder in merged]))
+            kept = sorted(set(kept) - set(merged))
+        PARQUET.save(rows, f"{self.path}/{write}", self.partition_by)
         written = self._folders_of(write)
-        if self.file_format.file_name:
-            for folder in written:
-                self._name_document(f"{self.path}/{folder}")
 
         version = _Version(number, rows.schema.jsonValue(), kept + written, previous.notes | notes)
         draft = Location(self.spark, f"{self.path}/_versions/{write}.draft")
@@ -153,26 +153,34 @@ class OutputFolder:
         self.spark = spark
         self.path = path or fresh_folder(spark, purpose)
 
-    def table(self, name: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()) -> OutputTable:
-        return OutputTable(self.spark, f"{self.path}/{name}", file_format, partition_by)
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> OutputTable:
+        """A table that a job reads back and carries forward."""
+        return OutputTable(self.spark, f"{self.path}/{name}", partition_by)
+
+    def published(
+        self, name: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = (), unit: str | None = None
+    ) -> PublishedTable:
+        """A result that any tool can read."""
+        return PublishedTable(self.spark, self.path, name, file_format, partition_by, unit)
 
     def subfolder(self, name: str) -> "OutputFolder":
         return OutputFolder(self.spark, f"{self.path}/{name}")
 
-    def replace_all(self, contents: Mapping[str, DataFrame]) -> dict[str, OutputTable]:
-        """Replace several unpartitioned Parquet tables side by side."""
-        writes = (partial(self.table(name).replace, rows) for name, rows in contents.items())
-        return dict(zip(contents, run_together(self.spark, *writes)))
+    def replace_all(
+        self, contents: Mapping[str, DataFrame], runs: Sequence[int] | None = None
+    ) -> dict[str, PublishedTable]:
+        """Publish several Parquet tables side by side. With ``runs`` they are kept by run, and only those replaced."""
+        by = [] if runs is None else ["run_id"]
+        tables = {name: self.published(name, partition_by=by) for name in contents}
+        run_together(self.spark, *(partial(tables[name].replace_partitions, contents[name], runs) for name in contents))
+        return tables
 
 
 def partition_values(rows: DataFrame, partition: ColumnOrName) -> list:
     """The distinct days or runs that ``rows`` touch: one value per output folder, however many rows there are."""
-    values = [row[0] for row in rows.select(partition).distinct().take(MAX_PARTITIONS + 1)]
-    if len(values) > MAX_PARTITIONS:
-        raise ValueError(f"More than {MAX_PARTITIONS} values of {partition}: too many to give each a folder")
-    return sorted(values)
+    return sorted(row[0] for row in rows.select(partition).distinct().collect())
 
 
 def _partition_of(folder: str) -> str:
-    """The partition value in a folder name such as ``write=.../day=2025-09-01``."""
-    return unquote(folder.partition("/")[2].partition("=")[2])
+    """The partition value in a folder name such as ``write=.../day=2025-09-01``; empty without partitions."""
+    return partition_value(folder.partition("/")[2])

@@ -1,10 +1,11 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a single file or a folder of files."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a single file, a folder of files or a merged history."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwatch.operators.sizing import is_small
 from basketwatch.sources.files import Location
+from basketwatch.sources.outputs import OutputTable
 from basketwatch.sources.schemas import TABLES, ddl
 
 
@@ -17,7 +18,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name)).select(*TABLES[name])
+    merged = OutputTable(spark, table_path(data_dir, name))
+    rows = merged.read() if merged.exists() else spark.read.schema(ddl(TABLES[name])).parquet(merged.path)
+    return rows.select(*TABLES[name])
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +33,18 @@ def read_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def read_colours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The platforms' ``name`` and ``colour``. Charts can do without them, as in a folder made by an import."""
+    if Location(spark, table_path(data_dir, "platforms")).exists():
+        return read_list(spark, data_dir, "platforms")
+    return spark.range(0).selectExpr("string(NULL) AS name", "string(NULL) AS colour")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table as a stream of its files, those that land later included."""
     path = table_path(data_dir, name)
+    if OutputTable(spark, path).exists():
+        raise ValueError(f"{path} is rewritten by merges, so its files are no stream of arrivals")
     if not Location(spark, path).is_folder():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"

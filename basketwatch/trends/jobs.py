@@ -11,7 +11,7 @@ from basketwatch.trends import prices, promotions
 def price_history_intervals(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write every price of every product at every address with the period it held and the change that began it."""
     intervals = prices.price_intervals(read_observations(spark, data_dir))
-    return OutputFolder(spark, output_dir).table("price_history").replace(intervals).read()
+    return OutputFolder(spark, output_dir).published("price_history").replace(intervals).read()
 
 
 def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from basketwatch.operators import sizing
+from basketwatch.sources import outputs
 from basketwatch.sources import tables as input_tables
 from basketwatch.sources.exports import export_records
 from basketwatch.sources.schemas import RECORD_FIELDS
@@ -49,6 +50,36 @@ def test_a_reader_sees_what_another_writer_published(output, parts):
     assert rows_of(reader.read(), "value") == [(1,), (2,), (3,)]
 
 
+def test_many_appends_leave_few_folders_and_every_row(output, parts, monkeypatch):
+    monkeypatch.setattr(outputs, "CROWDED", 3)
+    table = output.table("numbers", partition_by=["part"]).replace(parts(*(("a", n) for n in range(20, 20_000))))
+    (large,) = table.folders()
+    for value in range(20):
+        assert len(table.append(parts(("a", value)).coalesce(1)).folders()) <= 3
+    assert large in table.folders()
+    assert rows_of(table.read()) == [("a", value) for value in range(20_000)]
+
+
+def test_a_published_folder_holds_only_the_current_rows(spark, output, parts):
+    table = output.published("numbers", partition_by=["part"])
+    table.replace(parts(("old", 0))).replace(parts(("a", 1), ("b/50%", 2), ("c", 3)))
+    table.replace_partitions(parts(("b/50%", 5), ("d", 6)), ["c"])
+    with pytest.raises(Exception, match="stopped by the test"):
+        table.replace(parts(("a", 9)).selectExpr("part", "int(raise_error('stopped by the test')) AS value"))
+    assert rows_of(spark.read.parquet(table.path), "part", "value") == [("a", 1), ("b/50%", 5), ("d", 6)]
+    assert rows_of(table.read(["b/50%", "absent"])) == [("b/50%", 5)]
+    assert table.replace(parts()).read().dtypes == parts().dtypes
+
+
+def test_a_folder_with_other_files_is_not_taken_over(output, parts):
+    own = Path(output.path, "numbers", "notes.txt")
+    own.parent.mkdir(parents=True)
+    own.write_text("mine")
+    with pytest.raises(FileExistsError):
+        output.published("numbers").replace(parts(("a", 1)))
+    assert own.read_text() == "mine"
+
+
 def test_an_empty_table_keeps_its_columns(output, parts):
     assert output.table("none", partition_by=["part"]).replace(parts()).read().dtypes == parts().dtypes
 
