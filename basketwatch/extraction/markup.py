@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cache, partial
+from html.entities import html5
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,6 +39,8 @@ MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 
+REFERENCE = re.compile("&(#?[0-9a-zA-Z]+[;=]?)")
+
 # Elements are handed back to Spark in batches of at most about this size, which bounds a task's memory.
 ELEMENTS_PER_BATCH = 5_000
 CHARACTERS_PER_BATCH = 4_000_000
@@ -108,7 +111,7 @@ def read_page(source: str) -> Iterator[Element]:
 
 def _read_start_tag(tag: str, written_attrs: str) -> tuple[list[tuple[str, str]], bool]:
     """The tag's attributes, and whether it is shown if its parent is."""
-    attrs = [(name.lower(), _decoded("".join(value))) for name, *value in ATTRIBUTE.findall(written_attrs)]
+    attrs = [(name.lower(), _decoded_value("".join(value))) for name, *value in ATTRIBUTE.findall(written_attrs)]
     hidden = tag in UNSHOWN_TAGS or any(
         name == "hidden" or (name == "style" and "display:none" in value.lower().replace(" ", ""))
         for name, value in attrs
@@ -124,6 +127,11 @@ def _decoded(text: str) -> str:
         return text
 
 
+def _decoded_value(value: str) -> str:
+    """In an attribute, a name that runs on into letters, digits or '=' is no reference, as in ``?a=1&copy=2``."""
+    return REFERENCE.sub(lambda found: _decoded(found[0]) if found[1] in html5 or "#" in found[1] else found[0], value)
+
+
 def _read_batches(batches: Iterator[pa.RecordBatch], node_schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, found in _in_portions(batch["html"]):
