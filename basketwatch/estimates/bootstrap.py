@@ -1,22 +1,23 @@
 """A cluster bootstrap of the focal platform's price index.
 
-Quotes from one address resemble each other, so whole addresses are resampled. They are first hashed
-into a fixed number of pools, and the pools are drawn. With few addresses a pool is nearly always one
-address. With many, a pool is a random group of them, and drawing groups estimates the same spread.
-Either way a product's draws work on a bounded table, however large the history is.
+Quotes from one address resemble each other, so whole addresses are resampled: every draw takes as many, with
+replacement, as the product has. The addresses are cut into blocks of bounded size. Each block works out alone how
+many picks of each draw fall to it and adds up their totals, so no task holds more than one block.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.operators.quotes import quotes
+from basketwatch.operators.ranking import with_running_total
 from basketwatch.operators.tasks import ship_with_tasks
+from basketwatch.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
-POOLS = 4_096
+BLOCK_ADDRESSES = 4_096
 DRAWS = 8_000
 DRAWS_AT_ONCE = 100
 MIN_ADDRESSES = 20
@@ -26,45 +27,66 @@ TOTALS = ["focal_sum", "focal_count", "rival_sum", "rival_count"]
 def price_index_intervals(observations: DataFrame, focal: str) -> DataFrame:
     """Per product quoted by both sides: the exact price index and its 95 % percentile interval."""
     marked = observations.withColumn("is_focal", F.col("platform") == focal)
-    pools = (
+    addresses = materialize(
         quotes(marked, "product_id", "address_label", "is_focal", "product_price")
-        .groupBy("product_id", F.pmod(F.xxhash64("address_label"), POOLS).alias("pool"))
+        .groupBy("product_id", "address_label")
         .agg(
-            F.count_distinct("address_label").alias("addresses"),
+            F.lit(1).alias("one"),
             *(
-                F.expr(f"coalesce({part}(product_price) FILTER (WHERE {test}), 0) AS {side}_{part}")
+                F.expr(f"double(coalesce({part}(product_price) FILTER (WHERE {test}), 0)) AS {side}_{part}")
                 for side, test in {"focal": "is_focal", "rival": "NOT is_focal"}.items()
                 for part in ("sum", "count")
             ),
         )
     )
-    # The pools are few bytes but much work, so they are not left to be merged into one task.
-    return (
-        pools.repartition(observations.sparkSession.sparkContext.defaultParallelism, "product_id")
+    numbered = with_running_total(addresses, ["product_id"], ["address_label"], "one")
+    # The blocks are few bytes but much work, so they are not left to be merged into one task.
+    bounds = (
+        numbered.where(F.col("grand_total") >= MIN_ADDRESSES)
+        .withColumn("block", F.expr(f"(running_total - 1) div {BLOCK_ADDRESSES}"))
+        .repartition(observations.sparkSession.sparkContext.defaultParallelism, "product_id", "block")
+        .groupBy("product_id", "block")
+        .applyInPandas(_resample_block, f"product_id string, draw long, {' double, '.join(TOTALS)} double")
+        .groupBy("product_id", "draw")
+        .agg(_price_index())
         .groupBy("product_id")
-        .applyInPandas(_interval, "product_id string, addresses bigint, price_index double, low double, high double")
+        .agg(F.percentile("price_index", [0.025, 0.975]).alias("bounds"))
+    )
+    return (
+        addresses.groupBy("product_id")
+        .agg(F.count("*").alias("addresses"), _price_index())
         .where("price_index IS NOT NULL")
+        .join(bounds, "product_id", "left")
+        .selectExpr("product_id", "addresses", "price_index", "bounds[0] AS low", "bounds[1] AS high")
     )
 
 
-def _index(totals: np.ndarray) -> np.ndarray:
-    """The price index of each row of totals that has both sides."""
-    focal_sum, focal_count, rival_sum, rival_count = totals[(totals > 0).all(axis=1)].T
-    return 100 * (focal_sum / focal_count) / (rival_sum / rival_count)
+def picks_in_block(block: int, addresses: int) -> np.ndarray:
+    """How many picks of each draw fall into a block.
+
+    The picks are split between the two halves of the blocks, and so on down to this one. Each split is seeded by
+    the blocks it concerns, so all of them see the same split and their picks add up to the number of addresses.
+    """
+    picks, first, end = np.full(DRAWS, addresses), 0, -(-addresses // BLOCK_ADDRESSES)
+    while end - first > 1:
+        middle = (first + end) // 2
+        share = (middle - first) * BLOCK_ADDRESSES / (min(end * BLOCK_ADDRESSES, addresses) - first * BLOCK_ADDRESSES)
+        lower = np.random.default_rng([first, end]).binomial(picks, share)
+        picks, first, end = (lower, first, middle) if block < middle else (picks - lower, middle, end)
+    return picks
+
+
+def _price_index() -> Column:
+    """An aggregate over totals; null if a side has no quote."""
+    focal, rival = (F.try_divide(F.sum(f"{side}_sum"), F.sum(f"{side}_count")) for side in ("focal", "rival"))
+    return (100 * focal / rival).alias("price_index")
 
 
-def _interval(pools: pd.DataFrame) -> pd.DataFrame:
-    totals = pools.sort_values("pool")[TOTALS].to_numpy(float)
-    addresses = pools["addresses"].sum()
-    index = next(iter(_index(totals.sum(axis=0, keepdims=True))), None)
-    low = high = None
-    if index is not None and addresses >= MIN_ADDRESSES:
-        random, size = np.random.default_rng(0), len(totals)
-        row_starts = size * np.arange(DRAWS_AT_ONCE)[:, None]
-        resampled = []
-        for _ in range(DRAWS // DRAWS_AT_ONCE):
-            drawn = random.integers(size, size=(DRAWS_AT_ONCE, size)) + row_starts
-            times_drawn = np.bincount(drawn.ravel(), minlength=drawn.size).reshape(drawn.shape)
-            resampled.append(_index(times_drawn @ totals))
-        low, high = np.percentile(np.concatenate(resampled), [2.5, 97.5])
-    return pd.DataFrame([(pools["product_id"].iloc[0], addresses, index, low, high)])
+def _resample_block(rows: pd.DataFrame) -> pd.DataFrame:
+    product, block, addresses = rows[["product_id", "block", "grand_total"]].iloc[0]
+    totals, random = rows.sort_values("running_total")[TOTALS].to_numpy(), np.random.default_rng([block, block + 1])
+    sums = []
+    for picks in picks_in_block(block, addresses).reshape(-1, DRAWS_AT_ONCE):
+        drawn = random.integers(len(rows), size=picks.sum()) + np.repeat(len(rows) * np.arange(len(picks)), picks)
+        sums.append(np.bincount(drawn, minlength=len(picks) * len(rows)).reshape(len(picks), -1) @ totals)
+    return pd.DataFrame(np.concatenate(sums), columns=TOTALS).assign(product_id=product, draw=np.arange(DRAWS))

@@ -1,13 +1,14 @@
+import json
 import random
 import statistics
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from basketwatch.estimates import bootstrap, jobs
 from basketwatch.estimates.summaries import QUANTILES, addresses_between
-from basketwatch.sources.formats import JSON
 from basketwatch.sources.schemas import RECORD_FIELDS
 from tests import brute_force
 from tests.builders import FOCAL, RIVAL, at, load, observation
@@ -38,7 +39,7 @@ def test_address_counts_are_within_five_percent(spark, tables, output):
         week = set().union(*(labels for other, labels in served.items() if 0 <= offset - other < 7))
         assert (day, records) == (date(2025, 9, 1) + timedelta(offset), 2 * len(served[offset]))
         assert (daily, weekly) == pytest.approx((len(served[offset]), len(week)), rel=0.05)
-    month = addresses_between(output.table("address_sketches").read(), date(2025, 9, 1), date(2025, 9, 30))
+    month = addresses_between(output.published("address_sketches").read(), date(2025, 9, 1), date(2025, 9, 30))
     assert rows_of(month) == [(FOCAL, pytest.approx(45_000, rel=0.05))]
 
 
@@ -64,15 +65,15 @@ def test_the_sample_is_balanced_fair_and_repeatable(spark, data_dir, tables, out
         ]
         ranks += [(by_time.index(record_id) + 0.5) / len(by_time) for record_id in {row["record_id"] for row in rows}]
     assert statistics.fmean(ranks) == pytest.approx(0.5, abs=0.02)
-    written = output.table("sample", JSON).read()
-    assert written.columns == list(RECORD_FIELDS) and written.count() == len(ranks)
+    written = json.loads(Path(output.path, "sample", "sample_data.json").read_text(encoding="utf-8"))
+    assert [list(record) for record in written] == [list(RECORD_FIELDS)] * len(ranks)
     reordered = tables(observations=stored[::-1] + stored[:999])
     assert rows_of(jobs.stratified_demo_sample(spark, reordered)) == rows_of(sample)
 
 
-@pytest.mark.parametrize(("addresses", "pools"), [(40, bootstrap.POOLS), (1500, 256)])
-def test_intervals_agree_with_resampling_the_addresses(spark, tables, monkeypatch, addresses, pools):
-    monkeypatch.setattr(bootstrap, "POOLS", pools)
+@pytest.mark.parametrize(("addresses", "block"), [(40, bootstrap.BLOCK_ADDRESSES), (1500, 256)])
+def test_intervals_agree_with_resampling_the_addresses(spark, tables, monkeypatch, addresses, block):
+    monkeypatch.setattr(bootstrap, "BLOCK_ADDRESSES", block)
     chance = random.Random(4)
     rows, totals = [], np.zeros((addresses, 2, 2))
     for number in range(addresses):
@@ -100,3 +101,25 @@ def test_intervals_agree_with_resampling_the_addresses(spark, tables, monkeypatc
         ("rare", 1, 150, None, None),
     ]
     assert rows_of(jobs.price_gap_confidence(spark, tables(observations=rows[::-1]))) == intervals
+
+
+def test_the_blocks_of_a_draw_pick_as_many_addresses_as_there_are():
+    addresses = 4 * bootstrap.BLOCK_ADDRESSES + 10
+    picks = np.array([bootstrap.picks_in_block(block, addresses) for block in range(5)])
+    assert set(picks.sum(axis=0)) == {addresses}
+    assert (picks[-1].mean(), picks[-1].var()) == pytest.approx((10, 10), rel=0.1)
+
+
+def test_opposite_outliers_widen_the_interval_instead_of_cancelling(spark, tables):
+    own_prices = {f"Town-{n}": 100 for n in range(28)} | {"Town-42": 160, "Town-97": 40}
+    rows = [observation(FOCAL, price, address_label=label) for label, price in own_prices.items()]
+    rows += [observation(RIVAL, 100, address_label=label) for label in own_prices]
+    assert rows_of(jobs.price_gap_confidence(spark, tables(observations=rows)), "low", "high") == [(94, 106)]
+
+
+def test_promotions_are_counted_in_lower_case_and_ties_go_by_text(spark, tables):
+    rows = [observation(active_promotions=text) for text in ("2x1", " 2X1", "b", "", None)]
+    assert rows_of(jobs.frequent_promotions(spark, tables(observations=rows * 2), per_platform=2)) == [
+        (FOCAL, 1, "2x1", 4, 8),
+        (FOCAL, 2, "", 2, 8),
+    ]
