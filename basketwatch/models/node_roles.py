@@ -1,7 +1,7 @@
 """Recognising what a page element shows, by logistic regression on its tag, wording and attributes.
 
-Pages are made from templates, so with their numbers masked, millions of nodes have only a few thousand
-looks. The model learns from and is applied to the distinct looks, not the nodes.
+Pages are made from templates, so with their numbers masked, most nodes share their look with very many
+others. The model learns from and is applied to the distinct looks, not the nodes.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,29 +16,29 @@ from basketwatch.sources.workspace import materialize
 ROLES = ["other", "price", "promo", "time", "fee", "service"]
 FEATURE_SLOTS = 2**13
 
-# A node with more descendants is a container; its text is theirs and says nothing about itself.
-MAX_OWN_DESCENDANTS = 2
-
-# All that the model sees of a node. No part is null, and every number is written as 9.
-_OWN_TEXT = f"if(last_ordinal - ordinal <= {MAX_OWN_DESCENDANTS}, coalesce(text, ''), '')"
+# All that the model sees of a node. No part is null, every number is written as 9, and counts are in powers of two.
 _LOOK = {
     "tag": "tag",
     "shown": "visible IS NOT FALSE",
-    "descendants": f"least(last_ordinal - ordinal, {MAX_OWN_DESCENDANTS + 1})",
-    "wording": f"regexp_replace({_OWN_TEXT}, '[0-9]+(?:[.,][0-9]+)*+', '9')",
+    "descendants": "ceil(log2(greatest(bigint(last_ordinal) - ordinal, 0) + 1))",
+    "wording": "regexp_replace(coalesce(text, ''), '[0-9]+(?:[.,][0-9]+)*+', '9')",
     "attributes": "concat_ws(' ', attrs.value)",
 }
 
-# A look's tokens: its shape, its words and signs with their neighbouring pairs, and the parts of its attributes.
+# A look's content: its words and signs, and their neighbouring pairs. They are told apart by the length of the text,
+# since a sum of money means one thing alone and another within a whole card.
 _WORDS = r"regexp_extract_all(lower(wording), '\\p{L}+|[^\\p{IsWhite_Space}]', 0)"
 _CONTENT = """
     array_distinct(concat(
-        array(concat('tag:', tag),
-              concat('shown:', tag, ':', shown),
-              concat('descendants:', descendants),
-              concat('words:', tag, ':', least(size(words), 6))),
-        transform(words, word -> concat('word:', word)),
-        transform(words, (word, index) -> concat('pair:', coalesce(get(words, index - 1), ''), ' ', word))))
+        array(concat('shown:', shown), concat('length:', length_class), concat('text:', array_join(words, ' '))),
+        transform(words, word -> concat('word:', length_class div 4, ':', word)),
+        transform(words, (word, index) ->
+            concat('pair:', length_class div 4, ':', coalesce(get(words, index - 1), ''), ' ', word))))
+"""
+# Its place in the page, and the parts of its attributes.
+_SHAPE = """
+    array(concat('tag:', tag), concat('shown:', tag, ':', shown), concat('descendants:', descendants),
+          concat('words:', tag, ':', length_class))
 """
 _MARKUP = """
     array_distinct(transform(
@@ -50,12 +50,12 @@ _MARKUP = """
 def fit(labelled: DataFrame) -> PipelineModel:
     """Learn ``node_role`` from distinct nodes.
 
-    Every look is shown once with and once without its attributes, so that the model can still tell
-    the roles apart when a redesign renames every class. It weighs as much as the nodes that have it.
+    Every look is shown whole, without its attributes, and by its content alone, so that the model can still tell
+    the roles apart when a redesign renames classes or nests tags anew. It weighs as much as the nodes that have it.
     """
     looks = _with_look(labelled.where(F.col("node_role").isin(ROLES))).groupBy(*_LOOK, "node_role").count()
     examples = _with_tokens(looks).select(
-        F.explode(F.array("content", F.concat("content", "markup"))).alias("tokens"),
+        F.expr("explode(array(content, content || shape, content || shape || markup)) AS tokens"),
         (F.array_position(F.lit(ROLES), F.col("node_role")) - 1).alias("label"),
         F.col("count").cast("double").alias("weight"),
     )
@@ -73,10 +73,11 @@ def fit(labelled: DataFrame) -> PipelineModel:
 def with_predicted_role(nodes: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_role`` to any nodes."""
     seen = _with_look(nodes)
-    looks = _with_tokens(seen.select(*_LOOK).distinct()).withColumn("tokens", F.concat("content", "markup"))
+    looks = _with_tokens(seen.select(*_LOOK).distinct()).withColumn("tokens", F.concat("content", "shape", "markup"))
     role = F.get(F.lit(ROLES), F.col("prediction").cast("int"))
-    roles = materialize(model.transform(looks).select(*_LOOK, role.alias("predicted_role")))
-    return salted_join(seen, roles, list(_LOOK), "visit_id").select(*nodes.columns, "predicted_role")
+    look = F.unhex(F.md5(F.to_json(F.struct(*_LOOK)))).alias("look")
+    roles = materialize(model.transform(looks).select(look, role.alias("predicted_role")))
+    return salted_join(seen.select(*nodes.columns, look), roles, ["look"], "visit_id").drop("look")
 
 
 def precision_and_recall(predicted: DataFrame) -> DataFrame:
@@ -99,5 +100,5 @@ def _with_look(nodes: DataFrame) -> DataFrame:
 
 
 def _with_tokens(looks: DataFrame) -> DataFrame:
-    worded = looks.withColumn("words", F.expr(_WORDS))
-    return worded.withColumns({"content": F.expr(_CONTENT), "markup": F.expr(_MARKUP)})
+    worded = looks.withColumn("words", F.expr(_WORDS)).withColumn("length_class", F.expr("ceil(log2(size(words) + 1))"))
+    return worded.withColumns({"content": F.expr(_CONTENT), "shape": F.expr(_SHAPE), "markup": F.expr(_MARKUP)})

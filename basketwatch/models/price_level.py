@@ -1,35 +1,40 @@
 """Platform price levels from a regression of log prices on platform, address and product effects.
 
-Addresses are too many to solve for, so they are eliminated: by the Frisch-Waugh-Lovell theorem the
-other effects follow from each address's deviations from its own mean. Spark adds up those normal
-equations, whose size depends only on the number of platforms and products.
+Addresses are too many to solve for, so they are eliminated: by the Frisch-Waugh-Lovell theorem the other effects
+follow from each address's deviations from its own mean. Their normal equations are never written out. A pass over
+the stored addresses multiplies them with a few trial directions, and the solution is the best one in all directions
+tried so far (a block Krylov method). Each pass adds new directions, so this ends with the exact minimum.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.functions.text import look_up
-from basketwatch.operators.joins import salted_join
 from basketwatch.operators.quotes import SERIES, quotes
 from basketwatch.operators.tasks import ship_with_tasks
 from basketwatch.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# With more platforms plus products than this, the equations are not solved directly but by backfitting.
-MAX_DIRECT_EFFECTS = 1_000
-BACKFITTING_TOLERANCE = 1e-9
-MAX_BACKFITTING_SWEEPS = 500
+# The directions have a number for each platform and product and are broadcast, so that catalogue's size is checked.
+MAX_CATALOGUE = 1_000_000
+
+DIRECTIONS_PER_PASS = 32
+TOLERANCE = 1e-11
 
 
 def price_levels(observations: DataFrame, focal: str) -> DataFrame:
     """Each platform's adjusted and raw price level, the focal platform being 100; no rows if that has no quotes."""
-    cells = materialize(
+    terms_of_cell = "'platform:' || platform AS platform, 'product:' || product_id AS product"
+    cell = F.expr(f"struct({terms_of_cell}, quotes, prices, logs)")
+    addresses = materialize(
         quotes(observations, *SERIES, "product_price")
         .groupBy(*SERIES)
         .agg(
@@ -37,13 +42,21 @@ def price_levels(observations: DataFrame, focal: str) -> DataFrame:
             F.sum("product_price").alias("prices"),
             F.sum(F.log("product_price")).alias("logs"),
         )
+        .groupBy("address_label")
+        .agg(F.collect_list(cell).alias("cells"))
+        .select("cells")
     )
-    terms = cells.selectExpr("stack(2, 'platform', platform, 'product_id', product_id)").distinct()
-    terms = sorted(map(tuple, terms.take(MAX_DIRECT_EFFECTS + 1)))
-    fitted = _solved(cells, terms) if len(terms) <= MAX_DIRECT_EFFECTS else _backfitted(cells)
-
-    platforms = fitted.groupBy("platform").agg(
-        F.sum("quotes").alias("quotes"), F.max("effect").alias("effect"), F.expr("sum(prices) / sum(quotes) AS price")
+    cells = addresses.select(F.inline("cells"))
+    named = cells.withColumn("name", F.explode(F.array("platform", "product")))
+    terms = named.groupBy("name").agg(F.sum("quotes").alias("quotes"))
+    effects = _effects(addresses, terms.limit(MAX_CATALOGUE + 1).toArrow().sort_by("name"))
+
+    of_platforms = {name: effect for name, effect in effects.items() if name.startswith("platform:")}
+    platforms = (
+        cells.groupBy("platform")
+        .agg(F.sum("quotes").alias("quotes"), F.expr("sum(prices) / sum(quotes) AS price"))
+        .withColumn("effect", look_up(of_platforms or {"": 0.0}, "platform"))
+        .withColumn("platform", F.substr("platform", F.lit(len("platform:") + 1)))
     )
     own = platforms.where(F.col("platform") == focal).select(F.struct("effect", "price")).scalar()
     return (
@@ -58,70 +71,59 @@ def price_levels(observations: DataFrame, focal: str) -> DataFrame:
     )
 
 
-def _solved(cells: DataFrame, terms: list[tuple[str, str]]) -> DataFrame:
-    """The cells with their platform's ``effect``, from the normal equations of the listed terms."""
-    if not terms:
-        return cells.withColumn("effect", F.lit(0.0))
-    size = len(terms)
-    numbers = {
-        column: {value: number for number, (factor, value) in enumerate(terms) if factor == column}
-        for column in ("platform", "product_id")
-    }
-    numbered = cells.withColumns({column: look_up(known, column) for column, known in numbers.items()})
-
-    # Entry (i, j) counts the quotes that have both terms; the last column holds the sums of log prices.
-    with_addresses = numbered.selectExpr(f"""
-        stack(6, platform, platform, double(quotes), platform, product_id, double(quotes), platform, {size}, logs,
-                 product_id, product_id, double(quotes), product_id, platform, double(quotes), product_id, {size}, logs)
-        AS (i, j, value)
-    """)
-    address_means = (
-        numbered.withColumn("term", F.explode(F.array("platform", "product_id")))
-        .groupBy("address_label", "term")
-        .agg(F.sum("quotes").alias("quotes"), F.sum("logs").alias("logs"))
-        .groupBy("address_label")
-        .agg(F.collect_list(F.struct("term", "quotes")).alias("terms"), (F.sum("logs") / 2).alias("logs"))
-        .mapInArrow(partial(_explained_by_addresses, size=size), with_addresses.schema)
-    )
-    entries = with_addresses.union(address_means).groupBy("i", "j").agg(F.sum("value").alias("value")).toArrow()
-    equations = np.zeros((size, size + 1))
-    equations[entries["i"].to_numpy(), entries["j"].to_numpy()] = entries["value"].to_numpy()
-
-    # Scaled to a unit diagonal, so that a rare platform is not mistaken for rounding noise beside a huge one.
-    scale = np.sqrt(np.maximum(equations.diagonal(), 1))
-    left_side, right_side = equations[:, :-1] / np.outer(scale, scale), equations[:, -1] / scale
-    solution = np.linalg.lstsq(left_side, right_side, rcond=1e-11)[0] / scale
-    effects = {platform: float(solution[number]) for platform, number in numbers["platform"].items()}
-    return cells.withColumn("effect", look_up(effects, "platform"))
-
-
-def _explained_by_addresses(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """What the means of a task's addresses take away from the normal equations."""
-    explained = np.zeros((size, size + 1))
+def _effects(addresses: DataFrame, terms: pa.Table) -> dict[str, float]:
+    if len(terms) > MAX_CATALOGUE:
+        raise ValueError(f"More than {MAX_CATALOGUE} platforms and products")
+    if not len(terms):
+        return {}
+    # Scaled by their quotes, so that a rare platform is not mistaken for rounding noise beside a huge one.
+    scale = np.sqrt(terms["quotes"].to_numpy())[:, None]
+
+    def one_pass(directions: np.ndarray) -> np.ndarray:
+        shared = addresses.sparkSession.sparkContext.broadcast((terms["name"].combine_chunks(), directions / scale))
+        parts = addresses.mapInArrow(partial(_multiply, shared=shared), "entry long, value double")
+        sums = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+        shared.destroy()
+        products = np.zeros((len(terms), directions.shape[1] + 1))
+        products.flat[sums["entry"].to_numpy()] = sums["value"].to_numpy()
+        return products / scale
+
+    return dict(zip(terms["name"].to_pylist(), (_solve(one_pass, len(terms)) / scale[:, 0]).tolist()))
+
+
+def _solve(one_pass: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """Solve equations of which a pass gives the products with some directions, followed by the right side."""
+    tried, products = np.empty((size, 0)), np.empty((size, 0))
+    fresh = np.linalg.qr(np.random.default_rng(0).normal(size=(size, DIRECTIONS_PER_PASS))).Q
+    while True:
+        passed = one_pass(fresh)
+        tried, products, right_side = np.hstack([tried, fresh]), np.hstack([products, passed[:, :-1]]), passed[:, -1]
+        weights = np.linalg.lstsq(tried.T @ products, tried.T @ right_side, rcond=TOLERANCE)[0]
+        residual = right_side - products @ weights
+        if np.linalg.norm(residual) <= TOLERANCE * max(np.linalg.norm(right_side), 1):
+            return tried @ weights
+
+        fresh = np.column_stack([residual / np.linalg.norm(residual), passed[:, :-1]])
+        # Once would leave rounding errors along the tried directions, which grow when the rest is normalised.
+        for _ in range(2):
+            directions, lengths, _ = np.linalg.svd(fresh - tried @ (tried.T @ fresh), full_matrices=False)
+            fresh = directions[:, lengths > TOLERANCE**0.5]
+        if not fresh.size:
+            return tried @ weights
+
+
+def _multiply(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """For each direction, and last for the log prices: each term's sum of deviations from the addresses' means."""
+    names, directions = shared.value
+    sums = np.zeros((len(names), directions.shape[1] + 1))
     for batch in batches:
-        terms, counts = batch["terms"].flatten(), np.zeros((len(batch), size))
-        counts[batch["terms"].value_parent_indices().to_numpy(), terms.field("term").to_numpy()] = terms.field("quotes")
-        # Every quote is counted twice: under its platform and under its product.
-        shares = counts / (counts.sum(axis=1, keepdims=True) / 2)
-        explained += shares.T @ np.column_stack([counts, batch["logs"]])
-    i, j = np.nonzero(explained)
-    yield pa.record_batch({"i": i.astype(np.int32), "j": j.astype(np.int32), "value": -explained[i, j]})
-
-
-def _backfitted(cells: DataFrame) -> DataFrame:
-    """The same fit for any number of terms: take out each factor's group means in turn until none is left."""
-    cells = cells.withColumn("effect", F.lit(0.0))
-    for _ in range(MAX_BACKFITTING_SWEEPS):
-        cells = cells.withColumn("moved", F.lit(0.0))
-        for factor in ("address_label", "product_id", "platform"):
-            means = cells.groupBy(factor).agg(F.expr("sum(logs) / sum(quotes) AS mean"))
-            updates = {
-                "logs": F.expr("logs - quotes * mean"),
-                "moved": F.expr("greatest(moved, abs(mean))"),
-                "effect": F.expr("effect + mean" if factor == "platform" else "effect"),
-            }
-            with_means = salted_join(cells, means, [factor], "struct(address_label, product_id)")
-            cells = materialize(with_means.withColumns(updates).drop("mean"))
-        if cells.where(F.col("moved") > BACKFITTING_TOLERANCE).isEmpty():
-            return cells
-    raise ArithmeticError(f"The price levels have not settled after {MAX_BACKFITTING_SWEEPS} sweeps")
+        cells, address = batch["cells"].flatten(), batch["cells"].value_parent_indices().to_numpy()
+        platform, product = (pc.index_in(cells.field(factor), names).to_numpy() for factor in ("platform", "product"))
+        counts, logs = cells.field("quotes").to_numpy(), cells.field("logs").to_numpy()
+        shares = counts / np.bincount(address, counts)[address]
+        for column, direction in enumerate([*directions.T, None]):
+            totals = logs if direction is None else counts * (direction[platform] + direction[product])
+            deviations = totals - shares * np.bincount(address, totals)[address]
+            sums[:, column] += sum(np.bincount(term, deviations, len(names)) for term in (platform, product))
+    entries = np.flatnonzero(sums)
+    yield pa.record_batch({"entry": entries, "value": sums.ravel()[entries]})

@@ -7,13 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from basketwatch.models import jobs, node_roles, predictions, price_level
+from basketwatch.models import jobs, node_roles, predictions
 from basketwatch.models.effects import EffectModel
 from basketwatch.models.segments import FEATURES
 from basketwatch.settings import TRAINING_CUT
 from basketwatch.sources.tables import read_table
 from tests import brute_force
-from tests.builders import FOCAL, OTHER_RIVAL, RIVAL, at, load, observation
+from tests.builders import FOCAL, OTHER_RIVAL, RIVAL, at, load, node, observation
 from tests.compare import assert_rows_equal, rows_of
 
 
@@ -42,18 +42,16 @@ def test_price_levels_are_the_least_squares_solution(spark, any_data_dir):
     assert_rows_equal(rows_of(jobs.mix_adjusted_price_level(spark, any_data_dir)), least_squares_levels(any_data_dir))
 
 
-def test_backfitting_reaches_the_same_price_levels(spark, tables, monkeypatch):
-    monkeypatch.setattr(price_level, "MAX_DIRECT_EFFECTS", 2)
+def test_price_levels_are_exact_for_many_products_and_platforms_that_barely_overlap(spark, tables):
     chance = random.Random(1)
+    served = {FOCAL: range(101), RIVAL: range(99, 200), OTHER_RIVAL: range(199, 210)}
     rows = [
-        observation(
-            chance.choice([FOCAL, RIVAL, OTHER_RIVAL]),
-            chance.uniform(50, 150),
-            address_label=chance.choice("abcd"),
-            product_id=chance.choice("xyz"),
-        )
-        for _ in range(600)
+        observation(name, chance.uniform(50, 150), address_label=str(place), product_id=str(chance.randrange(1_200)))
+        for name, places in served.items()
+        for place in places
+        for _ in range(15)
     ]
+    assert len({row["product_id"] for row in rows}) > 1_000
     data_dir = tables(observations=rows)
     assert_rows_equal(rows_of(jobs.mix_adjusted_price_level(spark, data_dir)), least_squares_levels(data_dir))
 
@@ -104,7 +102,7 @@ def test_segments_are_tight_and_independent_of_row_order(spark, data_dir, tables
     assert len(centres) == 4
     assert (distances.argmin(axis=1) == found["segment"]).mean() >= 0.95
     assert distances[found.index, found["segment"]].sum() <= 0.6 * points.size
-    sizes = rows_of(output.table("segment_centres").read(), "segment", "addresses")
+    sizes = rows_of(output.published("segment_centres").read(), "segment", "addresses")
     assert sizes == sorted(Counter(found["segment"]).items())
     assert_rows_equal(rows_of(jobs.address_segments(spark, tables(observations=stored[::-1]))), rows_of(segmented))
 
@@ -184,7 +182,7 @@ def test_models_learn_nothing_from_the_cut_on_and_cope_with_strangers(spark, tab
     assert [value for (value,) in rows_of(scored, column)] == expected
 
 
-def test_node_roles_are_recognised_even_without_attributes(spark, data_dir, output):
+def test_node_roles_are_recognised_even_without_attributes(spark, data_dir, tables, output):
     def assert_accurate(predicted):
         pairs = rows_of(predicted.where("node_role IS NOT NULL"), "node_role", "predicted_role")
         right = sum(label == guess != "other" for label, guess in pairs)
@@ -200,3 +198,6 @@ def test_node_roles_are_recognised_even_without_attributes(spark, data_dir, outp
     nodes = read_table(spark, data_dir, "page_nodes").join(predicted.drop("predicted_role"), ["visit_id", "ordinal"])
     stripped = nodes.selectExpr("* EXCEPT (attrs)", "slice(attrs, 1, 0) AS attrs")
     assert_accurate(node_roles.with_predicted_role(stripped, saved))
+
+    split_price = read_table(spark, tables(page_nodes=[node(1, 0, "$99.00", last_ordinal=3)]), "page_nodes")
+    assert rows_of(node_roles.with_predicted_role(split_price, saved), "predicted_role") == [("price",)]
