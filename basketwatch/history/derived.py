@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.functions.times import on_days, utc_day
 from basketwatch.operators.medians import describe
-from basketwatch.operators.quotes import IS_QUOTE, RECENCY, SERIES, distinct_records
+from basketwatch.operators.quotes import IS_QUOTE, RECENCY, SERIES, SERIES_BUCKET, distinct_records
 from basketwatch.sources.outputs import OutputTable, partition_values
 
 QUOTE_COLUMNS = ("product_price", "delivery_fee", "total_final_price", "active_promotions")
@@ -25,24 +25,26 @@ def arrival_batches(observations: DataFrame, cuts: Sequence[datetime]) -> Iterat
 
 
 def upsert_quotes(table: OutputTable, batch: DataFrame, name: str) -> None:
-    """Fold a batch of observations into the table of current quotes, unless its ``name`` is on record as applied.
+    """Fold a batch of observations into the current quotes, rewriting only the buckets of the series in it.
 
+    A batch is on record by its ``name`` and a checksum of its quotes, and is skipped only while both are the same.
     The newest quote and the earliest time are a maximum and a minimum, so the order of batches does not
     matter, nor does applying the same rows twice.
     """
-    applied = table.notes().get("applied_batches", [])
-    if name in applied:
-        return
     columns = ["record_id", "scrape_timestamp", *QUOTE_COLUMNS]
-    rows = batch.where(IS_QUOTE).selectExpr(*SERIES, *columns, "scrape_timestamp AS first_seen")
+    rows = batch.where(IS_QUOTE).selectExpr(*SERIES, *columns, "scrape_timestamp AS first_seen", SERIES_BUCKET)
+    checksum, buckets = rows.selectExpr("concat_ws(':', count(*), sum(hash(record_id)))", "collect_set(bucket)").first()
+    applied = table.notes().get("applied_batches", {})
+    if applied.get(name) == checksum:
+        return
     if table.exists():
-        rows = rows.unionByName(table.read())
+        rows = rows.unionByName(table.read(buckets))
     current = (
-        rows.groupBy(*SERIES)
+        rows.groupBy(*SERIES, "bucket")
         .agg(F.max(F.struct(*RECENCY, *QUOTE_COLUMNS)).alias("quote"), F.min("first_seen").alias("first_seen"))
-        .select(*SERIES, *(f"quote.{column}" for column in columns), "first_seen")
+        .select(*SERIES, *(f"quote.{column}" for column in columns), "first_seen", "bucket")
     )
-    table.replace(current, applied_batches=[*applied, name])
+    table.replace_partitions(current, buckets, applied_batches=applied | {name: checksum})
 
 
 def daily_summary(observations: DataFrame) -> DataFrame:

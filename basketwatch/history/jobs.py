@@ -8,21 +8,17 @@ from pyspark.sql import functions as F
 
 from basketwatch.history import derived, legacy, merge, validation
 from basketwatch.settings import QUOTE_BATCH_CUTS, SUMMARY_REFRESH_CUT
-from basketwatch.sources import result_files
 from basketwatch.sources.outputs import OutputFolder
 from basketwatch.sources.tables import read_list, read_observations, read_table, verify_schema
-from basketwatch.sources.workspace import materialize, run_together
+from basketwatch.sources.workspace import materialize
 
 
 def observation_validation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Split the distinct observations into a clean table and a quarantine; return each broken check of each record."""
     for name in ("observations", "addresses", "products"):
         verify_schema(spark, data_dir, name)
-    checked = validation.with_problems(
-        read_observations(spark, data_dir),
-        read_table(spark, data_dir, "addresses"),
-        read_list(spark, data_dir, "products"),
-    )
+    addresses, products = read_table(spark, data_dir, "addresses"), read_list(spark, data_dir, "products")
+    checked = materialize(validation.with_problems(read_observations(spark, data_dir), addresses, products))
     tables = {"clean": validation.clean_records(checked), "quarantine": validation.faulty_records(checked)}
     quarantine = OutputFolder(spark, output_dir).replace_all(tables)["quarantine"].read()
     return quarantine.select("record_id", F.explode("problems").alias("problem"), "platform", "deliveries")
@@ -49,21 +45,8 @@ def history_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """
     folder = OutputFolder(spark, output_dir)
     history = folder.table("history", partition_by=["day"])
-    observations = read_observations(spark, data_dir)
-    files = read_table(spark, data_dir, "result_files").where(result_files.holds_results())
-
-    def start() -> None:
-        if not history.exists():
-            folder.table("unnamed_observations").replace(observations.where("product_name IS NULL").distinct())
-            merge.start_history(history, observations)
-
-    def validate() -> DataFrame:
-        parsed = materialize(merge.reject_unnamed(result_files.parse_files(files)))
-        folder.table("quarantine").replace(result_files.rejections(parsed))
-        return result_files.valid_records(parsed, "path", "run_id", "written_at")
-
-    _, incoming = run_together(spark, start, validate)
-    merge.merge_records(history, incoming)
+    observations, files = read_observations(spark, data_dir), read_table(spark, data_dir, "result_files")
+    merge.update_history(history, folder, observations, files)
     return merge.last_merge_outcome(history)
 
 
@@ -71,10 +54,10 @@ def latest_quote_upsert(
     spark: SparkSession, data_dir: str, *, cuts: Sequence[datetime] = QUOTE_BATCH_CUTS, output_dir: str | None = None
 ) -> DataFrame:
     """Maintain the current quote of every platform, address and product, applying arrivals batch by batch."""
-    table = OutputFolder(spark, output_dir).table("current_quotes")
+    table = OutputFolder(spark, output_dir).table("current_quotes", partition_by=["bucket"])
     for name, batch in derived.arrival_batches(read_observations(spark, data_dir), cuts):
         derived.upsert_quotes(table, batch, name)
-    return table.read()
+    return table.read().drop("bucket")
 
 
 def daily_summary_refresh(

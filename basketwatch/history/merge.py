@@ -1,32 +1,103 @@
-"""Upserting delivered records into a history that is kept by day of observation."""
+"""Upserting delivered and newly collected records into a history that is kept by day of observation."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.functions.times import utc_day
 from basketwatch.operators.joins import union_all
-from basketwatch.operators.ranking import greatest_per_key
-from basketwatch.sources.outputs import OutputTable, partition_values
+from basketwatch.operators.ranking import greatest_per_key, number_rows
+from basketwatch.sources import result_files
+from basketwatch.sources.outputs import OutputFolder, OutputTable, partition_values
 from basketwatch.sources.result_files import INVALID, VALID
-from basketwatch.sources.workspace import materialize
+from basketwatch.sources.schemas import RECORD_FIELDS
+from basketwatch.sources.workspace import materialize, run_together
 
-# Files carry no record id, so a record is known by what was read where and when.
+# Files carry no record id, so a delivered record is known by what was read where and when.
 KEY = ["scrape_timestamp", "platform", "address_label", "product_name"]
 
+# A record collected from a snapshot is known by its visit, and is never confused with a delivered one.
+COLLECTED_KEY = ["visit_id", "product_id"]
+
 # Of several deliveries of one key, the greatest by these columns counts.
 PRECEDENCE = ["written_at", "path", "product_price", "total_final_price"]
 
 
-def start_history(history: OutputTable, observations: DataFrame) -> None:
+def update_history(
+    history: OutputTable,
+    folder: OutputFolder,
+    observations: DataFrame,
+    files: DataFrame,
+    collected: DataFrame | None = None,
+) -> None:
+    """Merge result files, and the records ``collected`` from visits, into a history that starts from the observations.
+
+    What is invalid or has no product name is set aside in ``folder``. Nothing is deleted from the history. An
+    updated record keeps its id, and a new one gets an id above all that the history and the observations have.
+    """
+
+    def start() -> int:
+        if not history.exists():
+            folder.published("unnamed_observations").replace(observations.where("product_name IS NULL").distinct())
+            _start_history(history, observations)
+        return max(observations.agg(F.max("record_id")).first()[0] or 0, history.notes().get("last_id", 0))
+
+    def validate() -> DataFrame:
+        parsed = materialize(_reject_unnamed(result_files.parse_files(files.where(result_files.holds_results()))))
+        folder.published("quarantine").replace(result_files.rejections(parsed))
+        return result_files.valid_records(parsed, "path", "run_id", "written_at")
+
+    last_id, delivered = run_together(folder.spark, start, validate)
+    changes = [_delivered_changes(history, delivered)]
+    if collected is not None:
+        changes.append(_collected_changes(history, materialize(collected)))
+    _apply(history, union_all(changes), last_id)
+
+
+def last_merge_outcome(history: OutputTable) -> DataFrame:
+    """Every key of the history with its amounts and what the latest merge did to it."""
+    changed = f"merge_number = {history.notes()['merges']}"
+    return history.read().selectExpr(
+        "platform",
+        "address_label",
+        "product_name",
+        "scrape_timestamp",
+        f"if({changed}, action, 'kept') AS action",
+        "product_price",
+        "total_final_price",
+        f"if({changed}, source_path, NULL) AS source_path",
+    )
+
+
+def id_totals(history: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per platform, control totals of a history: its records, their distinct ids, and those the observations lack."""
+    known = observations.select("record_id").distinct().withColumn("known", F.lit(True))
+    return (
+        history.groupBy("record_id", "platform")
+        .count()
+        .join(known, "record_id", "left")
+        .groupBy("platform")
+        .agg(
+            F.expr("sum(count) AS records"),
+            F.expr("count(record_id) AS record_ids"),
+            F.expr("count(record_id) - count(known) AS new_ids"),
+        )
+    )
+
+
+def _start_history(history: OutputTable, observations: DataFrame) -> None:
     """Fill the history with the last written observation of every key."""
     latest = greatest_per_key(observations.where("product_name IS NOT NULL"), KEY, ["record_id"])
     untouched = latest.selectExpr(
-        *observations.columns, "string(NULL) AS source_path", "string(NULL) AS action", "0 AS merge_number"
+        *observations.columns,
+        "bigint(NULL) AS visit_id",
+        "string(NULL) AS source_path",
+        "string(NULL) AS action",
+        "0 AS merge_number",
     )
     history.replace(untouched.withColumn("day", utc_day("scrape_timestamp")), merges=0)
 
 
-def reject_unnamed(parsed: DataFrame) -> DataFrame:
+def _reject_unnamed(parsed: DataFrame) -> DataFrame:
     """Mark parsed records without a product name as invalid, since they have no key."""
     unnamed = F.expr(f"status = '{VALID}' AND product_name IS NULL")
     return parsed.withColumns(
@@ -37,48 +108,48 @@ def reject_unnamed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def merge_records(history: OutputTable, incoming: DataFrame) -> None:
-    """Insert new keys and replace records whose price or total was corrected; nothing is deleted.
+def _on_days_of(history: OutputTable, incoming: DataFrame) -> DataFrame:
+    return history.read(partition_values(incoming, utc_day("scrape_timestamp")))
 
-    Only the days that ``incoming`` mentions are read. New keys are appended to theirs, and only a day
-    with a correction is rewritten.
-    """
-    stored = history.read(partition_values(incoming, utc_day("scrape_timestamp"))).selectExpr(
-        *KEY, "struct(product_price, total_final_price) AS stored"
-    )
-    number = history.notes()["merges"] + 1
-    changes = materialize(
-        greatest_per_key(incoming, KEY, PRECEDENCE)
-        .hint("shuffle_hash")
-        .join(stored, KEY, "left")
-        .where("stored IS DISTINCT FROM struct(product_price, total_final_price)")
+
+def _delivered_changes(history: OutputTable, delivered: DataFrame) -> DataFrame:
+    """The delivered records that are new or correct a price or total, the latter with the stored ``record_id``."""
+    amounts = "struct(product_price, total_final_price)"
+    stored = _on_days_of(history, delivered).where("visit_id IS NULL")
+    return (
+        greatest_per_key(delivered, KEY, PRECEDENCE)
+        .join(stored.selectExpr(*KEY, "record_id", f"{amounts} AS stored"), KEY, "left")
+        .where(f"stored IS DISTINCT FROM {amounts}")
         .withColumnsRenamed({"path": "source_path", "written_at": "received_at"})
-        .withColumns(
-            {
-                "action": F.expr("if(stored IS NULL, 'inserted', 'updated')"),
-                "merge_number": F.lit(number),
-                "day": utc_day("scrape_timestamp"),
-            }
-        )
+        .withColumn("visit_id", F.expr("bigint(NULL)"))
         .drop("stored")
     )
-    corrections = changes.where("action = 'updated'")
-    days = partition_values(corrections, "day")
-    rewritten = history.read(days)
-    unchanged = rewritten.join(materialize(corrections.select(*KEY)), KEY, "left_anti").select(*rewritten.columns)
-    history.replace_partitions(union_all([unchanged, changes]), days, merges=number)
 
 
-def last_merge_outcome(history: OutputTable) -> DataFrame:
-    """Every key of the history with its amounts and what the latest merge did to it."""
-    changed = f"merge_number = {history.notes()['merges']}"
-    return history.read().selectExpr(
-        "platform",
-        "address_label",
-        "product_name",
-        "scrape_timestamp",
-        f"if({changed}, action, 'kept') AS action",
-        "product_price",
-        "total_final_price",
-        f"if({changed}, source_path, NULL) AS source_path",
+def _collected_changes(history: OutputTable, collected: DataFrame) -> DataFrame:
+    """The collected records that are new or read differently now, as when a snapshot has come late."""
+    fields = f"struct({', '.join(RECORD_FIELDS)})"
+    stored = _on_days_of(history, collected).where("visit_id IS NOT NULL")
+    return (
+        collected.join(stored.selectExpr(*COLLECTED_KEY, "record_id", f"{fields} AS stored"), COLLECTED_KEY, "left")
+        .where(f"stored IS DISTINCT FROM {fields}")
+        .withColumn("received_at", F.current_timestamp())
+        .drop("stored")
     )
+
+
+def _apply(history: OutputTable, changes: DataFrame, last_id: int) -> None:
+    """Publish all changes at once. New records are appended to their day; only a day with an update is rewritten."""
+    number = history.notes()["merges"] + 1
+    action = F.expr("if(record_id IS NULL, 'inserted', 'updated')")
+    changes = materialize(
+        changes.withColumns({"action": action, "merge_number": F.lit(number), "day": utc_day("scrape_timestamp")})
+    )
+    updated, inserted = changes.where("action = 'updated'"), changes.where("action = 'inserted'")
+    numbered = number_rows(inserted, ["action"], [*KEY, *COLLECTED_KEY])
+    numbered = numbered.withColumn("record_id", F.col("position") + last_id).drop("position")
+
+    days = partition_values(updated, "day")
+    unchanged = history.read(days).join(updated.select("record_id"), "record_id", "left_anti")
+    rows = union_all([unchanged, updated, numbered])
+    history.replace_partitions(rows, days, merges=number, last_id=last_id + inserted.count())

@@ -17,6 +17,9 @@ IS_QUOTE = "scrape_success AND product_id IS NOT NULL AND product_price > 0"
 # One product at one address on one platform, followed through time.
 SERIES = ("platform", "address_label", "product_id")
 
+# The folder in which tables with rows per series keep one. All series of an address, visited together, share it.
+SERIES_BUCKET = "int(pmod(xxhash64(address_label), 32)) AS bucket"
+
 # One product at one address in one run, where platforms can be compared like for like.
 CELL = ("run_id", "address_label", "product_id")
 

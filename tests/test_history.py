@@ -25,7 +25,7 @@ def delivered(*records: tuple[str | None, int, float | None]) -> str:
 
 def test_clean_and_quarantined_records_add_up(spark, odd_data_dir, output):
     jobs.observation_validation(spark, odd_data_dir, output_dir=output.path)
-    clean, quarantined = (rows_of(output.table(name).read(), "record_id") for name in ("clean", "quarantine"))
+    clean, quarantined = (rows_of(output.published(name).read(), "record_id") for name in ("clean", "quarantine"))
     assert clean and sorted(clean + quarantined) == sorted(
         {(row["record_id"],) for row in load(odd_data_dir, "observations")}
     )
@@ -86,14 +86,16 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, tables, output):
         (at(days=day), "kept", price, None) for day, price in enumerate([5, None, None])
     ]
     assert history.folders([date(2025, 9, 2)]) == unchanged_day
-    assert rows_of(output.table("quarantine").read(), "path", "reason") == [("a.json", "product_name is missing")]
-    assert output.table("unnamed_observations").read().count() == 1
+    ids = [row["record_id"] for row in stored]
+    assert rows_of(history.read(), "record_id") == [(ids[1],), (ids[2],), (max(ids) + 1,)]
+    assert rows_of(output.published("quarantine").read(), "path", "reason") == [("a.json", "product_name is missing")]
+    assert output.published("unnamed_observations").read().count() == 1
 
 
 def test_quote_batches_resume_after_a_stop_and_may_be_cut_anywhere(spark, odd_data_dir, output):
     with stopped_while_writing("current_quotes", after_writes=1):
         jobs.latest_quote_upsert(spark, odd_data_dir, output_dir=output.path)
-    assert output.table("current_quotes").notes() == {"applied_batches": ["../2025-09-22T00:00:00+00:00"]}
+    assert list(output.table("current_quotes").notes()["applied_batches"]) == ["../2025-09-22T00:00:00+00:00"]
 
     resumed = jobs.latest_quote_upsert(spark, odd_data_dir, output_dir=output.path)
     assert_matches_sql(resumed, sql.LATEST_QUOTE_UPSERT, odd_data_dir)
@@ -102,6 +104,19 @@ def test_quote_batches_resume_after_a_stop_and_may_be_cut_anywhere(spark, odd_da
     assert_matches_sql(applied_twice, sql.LATEST_QUOTE_UPSERT, odd_data_dir)
 
 
+@pytest.mark.parametrize("day", [1, 50])
+def test_a_later_call_takes_new_quotes_and_rewrites_only_their_bucket(spark, tables, output, day):
+    rows = [observation(address_label=str(n), scrape_timestamp=at(days=30)) for n in range(9)]
+    rows.append(observation(scrape_timestamp=at(days=day)))
+    jobs.latest_quote_upsert(spark, tables(observations=rows), output_dir=output.path)
+    before = set(output.table("current_quotes").folders())
+
+    rows.append(observation(price=150, scrape_timestamp=at(days=day + 1)))
+    current = jobs.latest_quote_upsert(spark, tables(observations=rows), output_dir=output.path)
+    assert rows_of(current, "product_price") == [(100,)] * 9 + [(150,)]
+    assert len(before - set(output.table("current_quotes").folders())) == 1 < len(before)
+
+
 def test_a_refresh_rewrites_only_touched_days(spark, tables, output):
     rows = [
         observation(price=10),
@@ -142,9 +157,9 @@ def test_old_records_are_matched_to_todays_lists(spark, tables, output):
 
     matched = jobs.legacy_record_migration(spark, data_dir, output_dir=output.path)
     assert sorted(rows_of(matched)) == [(row["record_id"], *case[-1], "middle") for row, case in zip(rows, cases)]
-    migrated = rows_of(output.table("migrated").read(), "address_label", "product_name", "total_final_price")
+    migrated = rows_of(output.published("migrated").read(), "address_label", "product_name", "total_final_price")
     assert migrated == [("Town-Álamo", "Burger Small", 105), ("Town-Álamo", "Té", 105)]
-    assert rows_of(output.table("to_review").read(), "unmatched") == [("address",), *[("product",)] * 3]
+    assert rows_of(output.published("to_review").read(), "unmatched") == [("address",), *[("product",)] * 3]
 
 
 def test_collected_old_labels_get_their_nearest_address(spark, small_data_dir):
