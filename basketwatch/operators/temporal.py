@@ -16,6 +16,8 @@ from basketwatch.operators.ranking import greatest_per_key
 from basketwatch.operators.sequences import SLICE
 from basketwatch.operators.sizing import HotKeys
 
+LANES_PER_BLOCK = 1_000
+
 
 def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], tolerance: int, hot: HotKeys) -> DataFrame:
     """Give each probe the latest event at or before it, at most ``tolerance`` old, and that event's ``age``.
@@ -52,21 +54,32 @@ def _carried_in(sliced: DataFrame, keys: Sequence[str], tolerance: int) -> DataF
     )
 
 
-def least_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], radius: int) -> DataFrame:
+def least_within(probes: DataFrame, events: DataFrame, keys: Sequence[str], radius: int, hot: HotKeys) -> DataFrame:
     """Give each distinct probe the least event at most ``radius`` before or after it.
 
     With time cut into blocks of twice the radius, a probe's range is the tail of one block and the
     head of the next. One running minimum backwards and one forwards through each block answer both.
+    The blocks of ``hot`` keys are cut into lanes, each of which starts from the minimum of those before it.
     """
     both_ways = F.explode(F.array(F.lit(-1), F.lit(1))).alias("_way")
+    least_per_moment = events.groupBy(*keys, "at").agg(F.min("event").alias("event"))
+    lane_width = max(2 * radius // LANES_PER_BLOCK, 1)
     timeline = union_all(
         [
             probes.select("*", both_ways).withColumn("_edge", F.expr(f"at + _way * bigint({radius})")),
-            events.select(*keys, "event", both_ways, F.col("at").alias("_edge")),
+            least_per_moment.select(*keys, "event", both_ways, F.col("at").alias("_edge")),
         ]
+    ).selectExpr(
+        "*",
+        f"_edge - pmod(_edge, {2 * radius}) AS _block",
+        f"if({hot.condition}, _way * (pmod(_edge, {2 * radius}) div {lane_width}), 0) AS _lane",
     )
-    block = F.expr(f"_edge - pmod(_edge, {2 * radius})")
-    sweep = Window.partitionBy(block, "_way", *keys).orderBy(F.expr("_edge * _way"))
+    block = ["_block", "_way", *keys]
+    if hot:
+        earlier = Window.partitionBy(*block).orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
+        lanes = timeline.where(hot.condition).groupBy(*block, "_lane").agg(F.min("event").alias("event"))
+        timeline = union_all([timeline, lanes.withColumn("event", F.min("event").over(earlier))])
+    sweep = Window.partitionBy(*block, "_lane").orderBy(F.expr("_edge * _way"))
     return (
         timeline.withColumn("event", F.min("event").over(sweep))
         .where("at IS NOT NULL AND event IS NOT NULL")

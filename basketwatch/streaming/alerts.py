@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from basketwatch.functions.times import micros, utc_day
 from basketwatch.operators.joins import salted_join
-from basketwatch.operators.quotes import IS_QUOTE, RECENCY, SERIES, quotes
+from basketwatch.operators.quotes import IS_QUOTE, RECENCY, SERIES, SERIES_BUCKET, quotes
+from basketwatch.operators.sizing import HotKeys
 from basketwatch.operators.temporal import least_within
 from basketwatch.rivalry.timing import ITEM, price_moves
 from basketwatch.sources.outputs import OutputFolder, partition_values
@@ -38,11 +39,10 @@ def undercuts(observations: DataFrame, focal: str) -> DataFrame:
     """The focal quotes whose total is over 3 % above the best rival total within half an hour."""
     timed = observations.where("total_final_price IS NOT NULL").withColumn("at", F.unix_micros("scrape_timestamp"))
     own = quotes(timed.where(F.col("platform") == focal), *ITEM, "at", "total_final_price")
-    rivals = quotes(timed.where(F.col("platform") != focal), *ITEM, "at", "total_final_price", "platform").withColumn(
-        "event", F.struct("total_final_price", "record_id", "platform")
-    )
+    rivals = timed.where(IS_QUOTE).where(F.col("platform") != focal)
+    rivals = rivals.withColumn("event", F.struct("total_final_price", "record_id", "platform"))
     return (
-        least_within(own, rivals, ITEM, micros(RIVAL_WINDOW))
+        least_within(own, rivals, ITEM, micros(RIVAL_WINDOW), HotKeys.of(timed, ITEM))
         .where("100 * total_final_price > 103 * event.total_final_price")
         .selectExpr(
             "record_id",
@@ -114,22 +114,14 @@ class PriceAlerts(AlertJob):
     def alerts(self, logged: DataFrame) -> DataFrame:
         return price_jumps(logged)
 
-    def _extended_calendar(self, batch: DataFrame) -> DataFrame:
-        def days_of(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*SERIES).agg(F.sort_array(F.collect_set("day")).alias("days"))
-
-        calendar = self.folder.table("calendar")
-        if not calendar.exists():
-            return calendar.replace(days_of(self.log.read())).read()
-        both = calendar.read().join(days_of(batch).withColumnRenamed("days", "added"), list(SERIES), "full")
-        all_days = "sort_array(array_union(coalesce(days, added), coalesce(added, days))) AS days"
-        return calendar.replace(both.selectExpr(*SERIES, all_days)).read()
-
     def reach(self, batch: DataFrame) -> DataFrame:
+        calendar, entry = self.folder.table("calendar", partition_by=["bucket"]), (*SERIES, "day", SERIES_BUCKET)
+        arrivals = materialize(batch.selectExpr(*entry).distinct())
+        # An entry that is there twice, from two micro-batches or a repeated one, does no harm.
+        calendar.append(arrivals if calendar.exists() else self.log.read().selectExpr(*entry).distinct())
+        entries = calendar.read(partition_values(arrivals, "bucket")).join(arrivals, list(SERIES), "left_semi")
         return (
-            batch.select(*SERIES, "day")
-            .distinct()
-            .join(self._extended_calendar(batch), list(SERIES))
+            arrivals.join(entries.groupBy(*SERIES).agg(F.sort_array(F.collect_set("day")).alias("days")), list(SERIES))
             .withColumn("step", F.expr("explode(array(-1, 0, 1))"))
             .selectExpr(*SERIES, "get(days, int(array_position(days, day)) - 1 + step) AS day", "step >= 0 AS revised")
             .where("day IS NOT NULL")

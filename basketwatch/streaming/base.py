@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketwatch.functions.times import utc_day
@@ -73,12 +74,13 @@ def with_day(rows: DataFrame) -> DataFrame:
 def first_deliveries(batch: DataFrame, seen: OutputTable) -> DataFrame:
     """Once each, the records that ``seen`` does not hold.
 
-    A repeat has its original's day, so only the batch's days are read.
+    A repeat has its original's day, so only the batch's days are read, and of those only its range of ids.
     """
     records = batch.distinct()
     if not seen.exists():
         return records
-    return records.join(seen.read(partition_values(batch, "day")), "record_id", "left_anti")
+    days, lowest, highest = batch.selectExpr("collect_set(day)", "min(record_id)", "max(record_id)").first()
+    return records.join(seen.read(days).where(F.col("record_id").between(lowest, highest)), "record_id", "left_anti")
 
 
 def add_to_totals(

@@ -1,11 +1,12 @@
 """The stream that regroups product records into store visits."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.functions.times import utc_day
+from basketwatch.operators.joins import salted_join
 from basketwatch.operators.sequences import merge_sessions
 from basketwatch.sources.outputs import OutputFolder, partition_values
 from basketwatch.sources.workspace import materialize
@@ -19,7 +20,7 @@ class VisitSessions(StreamJob):
     """Keeps ``sessions`` by the day on which they end, and the ids already counted in ``seen``.
 
     Sessions merge like the records they are made of, so a late record needs only the stored sessions
-    that end after it, or just before.
+    next to it, and only the days on which those end are rewritten.
     """
 
     def __init__(self, folder: OutputFolder):
@@ -48,14 +49,33 @@ class VisitSessions(StreamJob):
             "bigint(scrape_success IS TRUE) AS successes",
             "coalesce(if(scrape_success, product_price, NULL), 0) AS goods",
         )
-        reopened = []
-        if self.sessions.exists():
-            reached_days = partition_values(records, utc_day(F.col("scrape_timestamp") - SESSION_GAP))
-            earliest = min(reached_days, default=date.max)
-            reopened = [day for day in self.sessions.partitions() if day >= earliest.isoformat()]
-            spans = spans.unionByName(self.sessions.read(reopened).drop("day"))
-        merged = merge_sessions(spans, PLACE, SESSION_GAP, ["records", "successes", "goods"])
-        self.sessions.replace_partitions(merged.withColumn("day", utc_day("ended_at")), reopened, batch=batch_id)
+        if not self.sessions.exists():
+            self.sessions.replace(_merged(spans), batch=batch_id)
+            return
+        reopened = materialize(self._within_reach(records))
+        days = partition_values(reopened, "day")
+        closed = self.sessions.read(days).join(reopened, [*PLACE, "started_at"], "left_anti")
+        merged = _merged(spans.unionByName(reopened.drop("day")))
+        self.sessions.replace_partitions(merged.unionByName(closed), days, batch=batch_id)
+
+    def _within_reach(self, records: DataFrame) -> DataFrame:
+        """The stored sessions that come within the gap of the span which their place's new records have on a day."""
+        start, end = F.col("started_at") - SESSION_GAP, F.col("ended_at") + SESSION_GAP
+        first, last = F.min("scrape_timestamp"), F.max("scrape_timestamp")
+        earliest, latest = records.agg(utc_day(first - SESSION_GAP), F.unix_micros(last + SESSION_GAP)).first()
+        # A session of any length may end on a later day. The files' statistics rule out those without one.
+        later_days = [day for day in self.sessions.partitions() if earliest and day >= earliest.isoformat()]
+        begun = self.sessions.read(later_days).where(F.col("started_at") <= F.timestamp_micros(F.lit(latest or 0)))
+
+        covering = begun.withColumn("covered", F.explode(F.sequence(utc_day(start), utc_day(end))))
+        arrivals = records.groupBy(*PLACE, F.col("day").alias("covered")).agg(first.alias("first"), last.alias("last"))
+        near = salted_join(covering, arrivals, [*PLACE, "covered"], "started_at")
+        return near.where((start <= F.col("last")) & (F.col("first") <= end)).select(*begun.columns).distinct()
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("day")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    sessions = merge_sessions(spans, PLACE, SESSION_GAP, ["records", "successes", "goods"])
+    return sessions.withColumn("day", utc_day("ended_at"))

@@ -145,3 +145,16 @@ def test_a_stream_may_start_before_the_first_file(spark, tmp_path, arrive, outpu
     assert rows_of(
         jobs.stream_history_append(spark, arrive([observation()]), output_dir=output_dir), "records"
     ) == [(1,)]
+
+
+def test_a_late_record_joins_two_sessions_and_rewrites_only_their_days(spark, arrive, output):
+    moments = [at(days=day, hours=12) for day in range(10)] + [at(days=3, seconds=-100), at(days=3, seconds=140)]
+    rows = [observation(scrape_timestamp=moment) for moment in moments]
+    jobs.stream_visit_sessions(spark, arrive(rows), output_dir=output.path)
+    before = set(output.table("sessions").folders())
+
+    late = observation(scrape_timestamp=at(days=3, seconds=20))
+    sessions = jobs.stream_visit_sessions(spark, arrive([late]), output_dir=output.path)
+    assert rows_of(sessions, "records") == [(1,)] * 10 + [(3,)]
+    rewritten = before - set(output.table("sessions").folders())
+    assert sorted(Path(folder).name for folder in rewritten) == ["day=2025-09-03", "day=2025-09-04"]
