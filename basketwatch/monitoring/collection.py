@@ -11,6 +11,7 @@ from basketwatch.functions.times import micros, micros_between, utc_day
 from basketwatch.operators.quotes import SERIES, distinct_records
 from basketwatch.operators.sequences import TimeSeries
 from basketwatch.operators.sizing import HotKeys
+from basketwatch.sources.workspace import materialize
 
 MIN_STREAK = 3
 STALE_AFTER = timedelta(hours=168)
@@ -63,11 +64,13 @@ def failure_reasons(observations: DataFrame) -> DataFrame:
 def streaks(observations: DataFrame) -> DataFrame:
     """Unbroken series of runs in which a platform gave no successful record at an address."""
     place = ["platform", "address_label"]
-    attempts = observations.groupBy(*place, "run_id").agg(
-        F.min("scrape_timestamp").alias("tried_at"), F.expr("count_if(scrape_success) = 0 AS failed")
+    attempts = materialize(
+        observations.groupBy(*place, "run_id").agg(
+            F.min("scrape_timestamp").alias("tried_at"), F.expr("count_if(scrape_success) = 0 AS failed")
+        )
     )
     return (
-        TimeSeries.of(attempts, place, ["tried_at", "run_id"], HotKeys.of(observations, place))
+        TimeSeries.of(attempts, place, ["tried_at", "run_id"], HotKeys.of(attempts, place))
         .stretches("failed")
         .where(f"failed AND length >= {MIN_STREAK}")
         .selectExpr(

@@ -1,6 +1,5 @@
 """Joins and unions that stay balanced when a few keys hold most rows."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -11,7 +10,7 @@ from pyspark.sql.types import ArrayType
 from basketwatch.operators.sizing import HotKeys, broadcasts_by_size, is_small
 
 # The longest list that is put into a plan as a literal.
-MAX_LITERAL_ROWS = 5_000
+MAX_LITERAL_ROWS = 100_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,19 +38,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
 
 
 def with_each(rows: DataFrame, options: DataFrame) -> DataFrame:
-    """Repeat every row once for each entry of a list of names or ids, such as the enabled platforms.
+    """Repeat every row once for each entry of a configuration list, such as the enabled platforms.
 
-    A list of checked, short length becomes an array literal that is unrolled where the rows lie,
-    without a shuffle. A longer one is packed into arrays of that length, which are joined by number.
+    The list, whose length is checked, becomes an array literal that is unrolled where the rows lie, without a shuffle.
     """
-    entry = F.struct(*options.columns)
-    listed = [row[0] for row in options.select(F.to_json(entry)).take(MAX_LITERAL_ROWS + 1)]
-    if len(listed) <= MAX_LITERAL_ROWS:
-        return rows.select("*", F.inline(F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(options.schema))))
-
-    packs = math.ceil(options.count() / MAX_LITERAL_ROWS)
-    packed = options.groupBy(F.pmod(F.hash(entry), packs).alias("_pack")).agg(F.collect_list(entry).alias("_entries"))
-    numbered = rows.select(
-        "*", F.xxhash64(*rows.columns).alias("_row"), F.explode(F.sequence(F.lit(0), F.lit(packs - 1))).alias("_pack")
-    )
-    return salted_join(numbered, packed, ["_pack"], "_row").select(*rows.columns, F.inline("_entries"))
+    listed = [row[0] for row in options.select(F.to_json(F.struct("*"))).take(MAX_LITERAL_ROWS + 1)]
+    if len(listed) > MAX_LITERAL_ROWS:
+        raise ValueError(f"A list of {', '.join(options.columns)} has more than {MAX_LITERAL_ROWS} entries")
+    return rows.select("*", F.inline(F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(options.schema))))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.functions.times import HOUR, micros
-from basketwatch.operators.joins import with_each
+from basketwatch.operators.joins import salted_join
 from basketwatch.operators.medians import describe
-from basketwatch.operators.quotes import IS_QUOTE, price_series, quotes
+from basketwatch.operators.quotes import price_series, quotes
 from basketwatch.operators.sizing import HotKeys
 from basketwatch.operators.temporal import as_of
 from basketwatch.sources.workspace import materialize
@@ -21,9 +21,10 @@ ITEM = ("address_label", "product_id")
 def last_known_rival_quotes(observations: DataFrame, focal: str) -> DataFrame:
     """For each focal quote and competitor, that competitor's latest quote of the item in the day before."""
     is_focal = F.col("platform") == focal
-    timed = observations.where(IS_QUOTE).withColumn("at", F.unix_micros("scrape_timestamp"))
-    competitors = observations.where(~is_focal).selectExpr("platform AS competitor").distinct()
-    probes = with_each(quotes(timed.where(is_focal), *ITEM, "at", "product_price"), competitors)
+    at_micros = observations.withColumn("at", F.unix_micros("scrape_timestamp"))
+    timed = materialize(quotes(at_micros, *ITEM, "platform", "at", "product_price"))
+    competitors = timed.where(~is_focal).selectExpr(*ITEM, "platform AS competitor").distinct()
+    probes = salted_join(timed.where(is_focal).drop("platform"), competitors, ITEM, "record_id")
     events = timed.where(~is_focal).selectExpr(
         *ITEM, "platform AS competitor", "at", "struct(record_id, product_price) AS event"
     )
@@ -54,7 +55,8 @@ def follow_lags(observations: DataFrame) -> DataFrame:
     answers = moves.withColumnRenamed("platform", "follower").withColumn("event", F.struct("at"))
     # The search starts a microsecond after the move, since a simultaneous one does not follow it.
     leads = moves.withColumnRenamed("platform", "leader").withColumn("at", F.col("at") - 1)
-    probes = with_each(leads, answers.select("follower").distinct()).where("leader <> follower")
+    followers = answers.select(*ITEM, "rose", "follower").distinct()
+    probes = salted_join(leads, followers, [*ITEM, "rose"], "at").where("leader <> follower")
     followed = as_of(probes, answers, [*ITEM, "rose", "follower"], micros(FOLLOW_WINDOW) - 1, HotKeys.of(moves, ITEM))
     lags = followed.withColumn("hours", (F.col("age") + 1) / micros(HOUR))
     return (

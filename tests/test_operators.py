@@ -47,8 +47,10 @@ def test_salting_changes_no_join(spark, tiny_shards, monkeypatch, how):
 
 
 @pytest.mark.parametrize("entries", [0, 3, 11])
-def test_rows_are_repeated_for_short_and_long_lists(spark, monkeypatch, entries):
-    monkeypatch.setattr(joins, "MAX_LITERAL_ROWS", 3)
+def test_rows_are_repeated_for_lists_of_checked_length(spark, monkeypatch, entries):
+    monkeypatch.setattr(joins, "MAX_LITERAL_ROWS", entries)
+    with pytest.raises(ValueError, match="more than"):
+        joins.with_each(spark.range(4), spark.range(entries + 1).toDF("name"))
     repeated = joins.with_each(spark.range(4), spark.range(entries).selectExpr("concat('\"', id) AS name"))
     assert_rows_equal(rows_of(repeated), itertools.product(range(4), (f'"{number}' for number in range(entries))))
 
@@ -161,14 +163,14 @@ def test_as_of_agrees_with_a_search_of_all_events(timeline, hot):
     assert rows_of(as_of(*frames, ["key"], REACH, hot).selectExpr("n", "event.n AS event")) == expected
 
 
-def test_least_within_agrees_with_a_search_of_all_events(timeline):
+def test_least_within_agrees_with_a_search_of_all_events(timeline, hot):
     probes, events, *frames = timeline
     expected = [
         (number, min(around))
         for key, now, number in probes
         if (around := [event for other, then, event in events if other == key and abs(now - then) <= REACH])
     ]
-    assert rows_of(least_within(*frames, ["key"], REACH).selectExpr("n", "event.n AS event")) == expected
+    assert rows_of(least_within(*frames, ["key"], REACH, hot).selectExpr("n", "event.n AS event")) == expected
 
 
 def test_one_edit_matches_agree_with_edit_distances(spark, chance):
