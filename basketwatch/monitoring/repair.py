@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.extraction.captures import NODE, labelled_nodes, nodes_with
 from basketwatch.extraction.selectors import Selectors
+from basketwatch.operators.joins import union_all
 from basketwatch.operators.ranking import top_per_key
 from basketwatch.sources.workspace import materialize
 
@@ -39,23 +40,23 @@ def proposed_rules(
     """The best new rules per platform and field, as rows for the rule table followed by their evidence.
 
     A node is missed if it is visible and labelled with a field, yet matches none of that field's rules.
-    Candidates are ranked by how many missed nodes they recover, less the nodes of other roles that they
-    would pick up. The winners are then tried on all labelled nodes with the real matcher, which is
-    where ``matched_nodes``, ``precision`` and ``recovered_nodes`` come from.
+    Rules are chosen one after another, by how many of the nodes still missed they recover, less the nodes of
+    other roles that they would pick up. They are then tried on all labelled nodes with the real matcher, which
+    is where ``matched_nodes``, ``precision`` and ``recovered_nodes`` come from.
     """
     labelled = materialize(nodes_with(labelled_nodes(nodes.where("visible"), labels), visits, "platform"))
-    still_found = Selectors(rules).matches(labelled).where("field = node_role").selectExpr(*NODE, "true AS found")
-    labelled = materialize(
-        labelled.join(still_found.distinct(), NODE, "left").withColumn(
-            "missed", F.expr("node_role <> 'other' AND found IS NULL")
-        )
-    )
+    labelled = _still_missed(labelled.withColumn("missed", F.expr("node_role <> 'other'")), rules)
     last_priorities = rules.groupBy(*TARGET).agg(F.max("priority").alias("last_priority"))
-    proposals = materialize(
-        _best_candidates(labelled, per_field)
-        .join(last_priorities, TARGET, "left")
-        .selectExpr(*TARGET, "coalesce(last_priority, 0) + position AS priority", *RULE_TESTS)
-    )
+    chosen, remaining = [], labelled
+    while True:
+        best = _best_candidates(remaining).join(last_priorities, TARGET, "left")
+        priority = f"coalesce(last_priority, 0) + {len(chosen) + 1} AS priority"
+        chosen.append(materialize(best.selectExpr(*TARGET, priority, *RULE_TESTS)))
+        if len(chosen) >= per_field or chosen[-1].isEmpty():
+            break
+        remaining = _still_missed(remaining, chosen[-1])
+
+    proposals = union_all(chosen)
     evidence = (
         Selectors(proposals)
         .matches(labelled)
@@ -75,7 +76,14 @@ def proposed_rules(
     )
 
 
-def _best_candidates(labelled: DataFrame, per_field: int) -> DataFrame:
+def _still_missed(labelled: DataFrame, rules: DataFrame) -> DataFrame:
+    """Clear ``missed`` on the nodes that a rule for their own role matches."""
+    found = Selectors(rules).matches(labelled).where("field = node_role").selectExpr(*NODE, "true AS found").distinct()
+    marked = labelled.join(found, NODE, "left").withColumn("missed", F.expr("missed AND found IS NULL"))
+    return materialize(marked.drop("found"))
+
+
+def _best_candidates(labelled: DataFrame) -> DataFrame:
     candidate = ["platform", "sturdiness", "tag", "attr", "attr_op", "value", "word"]
     scored = (
         labelled.selectExpr("platform", "tag", "node_role AS field", "missed", _CANDIDATES)
@@ -85,6 +93,6 @@ def _best_candidates(labelled: DataFrame, per_field: int) -> DataFrame:
         .where(f"recovered >= {MIN_RECOVERED} AND right >= {MIN_PRECISION} * matched")
     )
     merit = [F.expr("recovered - (matched - right)").desc(), F.desc("sturdiness"), *candidate]
-    return top_per_key(scored, TARGET, merit, per_field).selectExpr(
+    return top_per_key(scored, TARGET, merit, 1).selectExpr(
         "*", "nvl2(value, array(value), NULL) AS attr_values", "nvl2(word, array(word), NULL) AS text_contains"
     )

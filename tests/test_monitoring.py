@@ -5,7 +5,7 @@ from basketwatch.extraction.jobs import parse_coverage
 from basketwatch.monitoring import jobs
 from basketwatch.sources.schemas import TABLES
 from tests import brute_force
-from tests.builders import FOCAL, at, class_rule, load, node, observation, run, visit
+from tests.builders import FOCAL, RIVAL, address, at, class_rule, load, node, observation, platform, product, run, visit
 from tests.compare import assert_rows_equal, rows_of
 
 
@@ -94,3 +94,50 @@ def test_proposals_restore_prices_on_unlabelled_pages(spark, data_dir, tables):
 
     assert worst_price_coverage(rules) < 0.7
     assert worst_price_coverage(rules + proposals) > 0.85
+
+
+def test_success_rates_round_halves_to_even_and_count_repeats(spark, tables):
+    rows = [observation(), *[observation(scrape_success=None)] * 7, *[observation(RIVAL)] * 2]
+    rows.append(observation(run_id=2, scrape_success=False))
+    assert rows_of(jobs.run_stats(spark, tables(observations=rows))) == [
+        (1, FOCAL, 8, 1, 12, 10, 3, 30, False),
+        (1, RIVAL, 2, 2, 100, 10, 3, 30, False),
+        (2, FOCAL, 1, 0, 0, 1, 0, 0, True),
+    ]
+
+
+def test_failures_are_told_apart_by_their_exact_message(spark, tables):
+    messages = [None, "Failed to set delivery address", "Restaurant not found", "restaurant not found", ""]
+    rows = [observation(scrape_success=None, error_message=message) for message in messages]
+    rows += [observation(error_message=message) for message in messages]
+    assert rows_of(jobs.failure_breakdown(spark, tables(observations=rows * 2)), "reason", "failures", "share_pct") == [
+        (reason, 1, 10) for reason in ("address", "exception", "product", "restaurant", "unexplained")
+    ]
+
+
+def test_a_cell_is_stale_only_after_more_than_a_week(spark, tables):
+    rows = [
+        observation(address_label="fresh"),
+        observation(address_label="stale", scrape_timestamp=at(microseconds=-1)),
+        observation(address_label="never_succeeded", scrape_success=None, scrape_timestamp=at(hours=168)),
+    ]
+    data_dir = tables(
+        observations=rows * 2,
+        addresses=[*map(address, ("fresh", "stale", "never_succeeded", "never_tried"))],
+        platforms=[platform(FOCAL), platform(RIVAL, enabled=False)],
+        products=[product("burger", "Burger")],
+    )
+    assert rows_of(jobs.coverage_gaps(spark, data_dir), "address_label", "status", "records") == [
+        (status, status, records) for status, records in {"never_succeeded": 1, "never_tried": 0, "stale": 1}.items()
+    ]
+
+
+def test_a_second_proposal_recovers_what_the_first_leaves(spark, tables):
+    looks = [("price", "b", "cost")] * 5 + [("price", "i", "sale")] * 2 + [("other", "i", "note")] * 3
+    data_dir = tables(
+        visits=[visit(1)],
+        page_nodes=[node(1, n, "9", css, tag=tag) for n, (_, tag, css) in enumerate(looks)],
+        node_labels=[{"visit_id": 1, "ordinal": n, "node_role": role} for n, (role, *_) in enumerate(looks)],
+    )
+    proposals = jobs.selector_repair(spark, data_dir)
+    assert rows_of(proposals, "priority", "attr_values", "recovered_nodes") == [(1, ["cost"], 5), (2, ["sale"], 2)]
