@@ -5,12 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwatch.extraction import markup, menus, page_quotes, planning
+from basketwatch.extraction import audit, markup, menus, page_quotes, planning
 from basketwatch.extraction.assembly import assemble_observations
 from basketwatch.extraction.captures import Captures, nodes_with, of_runs, snapshot_visits, with_restaurant
 from basketwatch.extraction.page_quotes import CARD_FIELDS, DELIVERY_FIELDS, MatchedPages
 from basketwatch.extraction.selectors import Selectors, hits
-from basketwatch.settings import DEFAULT_ADDRESS_CAP
+from basketwatch.settings import DEFAULT_ADDRESS_CAP, FOCAL_PLATFORM
 from basketwatch.sources.exports import export_records
 from basketwatch.sources.outputs import OutputFolder, partition_values
 from basketwatch.sources.tables import read_list, read_observations, read_table
@@ -58,7 +58,7 @@ def resume_worklist(spark: SparkSession, data_dir: str, *, output_dir: str | Non
         read_table(spark, data_dir, "visits"),
         read_observations(spark, data_dir),
     )
-    return OutputFolder(spark, output_dir).table("worklist").replace(owed).read()
+    return OutputFolder(spark, output_dir).published("worklist").replace(owed).read()
 
 
 def normalize_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,8 @@ def delivery_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     selectors = Selectors(read_list(spark, data_dir, "selector_rules").where(F.col("field").isin(*DELIVERY_FIELDS)))
     matches = selectors.matches(nodes_with(nodes, visits, "platform"))
     terms = page_quotes.delivery_terms(matches, selectors, "visit_id")
-    offer_flags = (f"{field}_offered" for field in DELIVERY_FIELDS)
-    return snapshot_visits(visits, nodes).join(terms.drop(*offer_flags), "visit_id", "left")
+    evidence = (f"{field}_{detail}" for field in DELIVERY_FIELDS for detail in ("offered", "ordinal"))
+    return snapshot_visits(visits, nodes).join(terms.drop(*evidence), "visit_id", "left")
 
 
 def parse_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def collection_run(spark: SparkSession, data_dir: str, *, output_dir: str | None
     captures = Captures.read(spark, data_dir)
     runs = partition_values(of_runs(captures.visits, captures.runs), "run_id")
     folder = OutputFolder(spark, output_dir)
-    table = folder.table("observations", partition_by=["run_id"])
+    table = folder.published("observations", partition_by=["run_id"])
     records = table.replace_partitions(assemble_observations(captures), runs).read(runs)
     export_records(records, folder, per_platform=True, runs=runs)
     return records
@@ -120,7 +120,7 @@ def page_elements(spark: SparkSession, data_dir: str, *, output_dir: str | None
     """Write the elements of all archived pages as a table, with their attributes as 'name=value'."""
     found = markup.elements(read_table(spark, data_dir, "page_archive").select("page_id", "html"))
     listed = found.withColumn("attrs", F.expr("transform(attrs, attr -> concat(attr.name, '=', attr.value))"))
-    return OutputFolder(spark, output_dir).table("page_elements").replace(listed).read()
+    return OutputFolder(spark, output_dir).published("page_elements").replace(listed).read()
 
 
 def archive_replay(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -145,7 +145,21 @@ def basket_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def menu_entry_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every wording on a restaurant's menus to a dish, so that whole menus compare across platforms."""
     visits, nodes = _snapshots(spark, data_dir)
-    return menus.dishes(nodes, visits, read_list(spark, data_dir, "scrape_runs"))
+    return menus.dishes(menus.menu_entries(nodes, visits, read_list(spark, data_dir, "scrape_runs")))
+
+
+def full_menu_comparison(spark: SparkSession, data_dir: str, *, focal: str = FOCAL_PLATFORM) -> DataFrame:
+    """The median price of every dish on the captured menus per platform, and the focal platform's gap to it."""
+    visits, nodes = _snapshots(spark, data_dir)
+    runs, rules = read_list(spark, data_dir, "scrape_runs"), read_list(spark, data_dir, "selector_rules")
+    return menus.dish_prices(menus.priced_entries(nodes, visits, runs, rules), focal)
+
+
+def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each selector rule picks the element that the hand labels name, and what all rules miss."""
+    visits, nodes = _snapshots(spark, data_dir)
+    lists = (read_list(spark, data_dir, name) for name in ("selector_rules", "scrape_runs", "products"))
+    return audit.verdicts(nodes, read_table(spark, data_dir, "node_labels"), visits, *lists)
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

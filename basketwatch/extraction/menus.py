@@ -1,11 +1,18 @@
-"""The menus beyond the basket: which entries platforms share, and which wordings mean the same dish."""
+"""The menus beyond the basket: which entries platforms share, which wordings mean one dish, and what it costs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwatch.extraction.captures import nodes_with, snapshot_visits, with_restaurant
+from basketwatch.extraction.captures import NODE, nodes_with, snapshot_visits, with_restaurant
+from basketwatch.extraction.page_quotes import first_readable
+from basketwatch.extraction.selectors import Selectors
+from basketwatch.functions.numbers import percent_change
+from basketwatch.functions.readings import read_price
 from basketwatch.functions.text import squeezed
+from basketwatch.operators.intervals import within_intervals
 from basketwatch.operators.joins import salted_join
+from basketwatch.operators.medians import describe
+from basketwatch.operators.ranking import greatest_per_key
 from basketwatch.operators.spelling import closest_within_one_edit
 from basketwatch.sources.workspace import materialize
 
@@ -64,23 +71,13 @@ def dish_key(entry: Column) -> Column:
     return F.coalesce(F.nullif(F.array_join(telling, " "), F.lit("")), entry)
 
 
-def dishes(nodes: DataFrame, visits: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per restaurant and wording, with the ``dish`` it stands for, named by its commonest wording.
+def dishes(entries: DataFrame) -> DataFrame:
+    """One row per restaurant and wording of ``menu_entries``, with its ``dish``, named by the commonest wording.
 
     Wordings with the same key are one dish. A key that a single platform uses also joins a dish that
     is one typing error away, has the same numbers, and is listed by several other platforms only.
     """
-    listings = materialize(
-        menu_entries(nodes, visits, runs)
-        .groupBy("restaurant", "entry", "platform")
-        .agg(F.count_distinct("visit_id").alias("pages"))
-        .withColumn("key", dish_key(F.col("entry")))
-    )
-    wordings = materialize(
-        salted_join(listings, _typos(listings), ["restaurant", "key"], "entry", "left")
-        .groupBy("restaurant", "entry", F.coalesce("meant", "key").alias("key"))
-        .agg(F.sort_array(F.collect_set("platform")).alias("platforms"), F.sum("pages").alias("pages"))
-    )
+    wordings = _wordings(entries)
     names = (
         wordings.withColumn("platform", F.explode("platforms"))
         .groupBy("restaurant", "key")
@@ -101,6 +98,59 @@ def dishes(nodes: DataFrame, visits: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def priced_entries(nodes: DataFrame, visits: DataFrame, runs: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each heading once, with the ``price`` that the rules read within its card, the innermost node around it."""
+    page, card = ["visit_id"], ["visit_id", "card_ordinal"]
+    entries = menu_entries(nodes, visits, runs)
+    headings = materialize(entries.select(*NODE, "restaurant", "platform", "entry").distinct())
+    boxes = nodes.selectExpr("visit_id", "ordinal AS card_ordinal", "last_ordinal AS card_end")
+    around = within_intervals(headings.select(*NODE), boxes, page, "ordinal", "card_ordinal", "card_end")
+    cards = materialize(greatest_per_key(around, NODE, ["card_ordinal"]))
+
+    selectors = Selectors(rules.where("field = 'price'"))
+    matches = selectors.matches(nodes_with(nodes, visits, "platform")).drop("platform", "last_ordinal")
+    distinct_cards = cards.drop("ordinal").distinct()
+    prices = (
+        within_intervals(materialize(matches), distinct_cards, page, "ordinal", "card_ordinal", "card_end")
+        .groupBy(*card)
+        .agg(selectors.offers("price", "text"))
+        .select(*card, first_readable("price_offers", read_price)["value"].alias("price"))
+    )
+    return headings.join(salted_join(cards, materialize(prices), card, "ordinal").select(*NODE, "price"), NODE, "left")
+
+
+def dish_prices(priced: DataFrame, focal: str) -> DataFrame:
+    """Per restaurant, dish and platform the median price and the focal platform's gap to it.
+
+    A dish is named by the first of its wordings, and only prices above zero count.
+    """
+    priced, dish = materialize(priced.withColumn("price", F.expr("if(price > 0, price, NULL)"))), ["restaurant", "dish"]
+    wordings = _wordings(priced)
+    names = wordings.groupBy("restaurant", "key").agg(F.min("entry").alias("dish"))
+    named = salted_join(wordings, names, ["restaurant", "key"], "entry").select(*dish, "entry")
+    headings = salted_join(priced, named, ["restaurant", "entry"], "visit_id").withColumn("headings", F.lit(1))
+    medians = materialize(describe(headings, [*dish, "platform"], "price", sums=["headings"]))
+    own = medians.where(F.col("platform") == focal).selectExpr(*dish, "median AS focal_price")
+    compared = medians.join(own, dish, "left").selectExpr(
+        *dish, "platform", "headings", "count AS priced", "median AS median_price", "focal_price"
+    )
+    return compared.withColumn("gap_pct", percent_change("focal_price", "median_price"))
+
+
+def _wordings(entries: DataFrame) -> DataFrame:
+    """Each restaurant's distinct entries, with the ``key`` of their dish and where they are seen."""
+    listings = materialize(
+        entries.groupBy("restaurant", "entry", "platform")
+        .agg(F.count_distinct("visit_id").alias("pages"))
+        .withColumn("key", dish_key(F.col("entry")))
+    )
+    return materialize(
+        salted_join(listings, _typos(listings), ["restaurant", "key"], "entry", "left")
+        .groupBy("restaurant", "entry", F.coalesce("meant", "key").alias("key"))
+        .agg(F.sort_array(F.collect_set("platform")).alias("platforms"), F.sum("pages").alias("pages"))
+    )
+
+
 def _typos(listings: DataFrame) -> DataFrame:
     """Misspelt keys with the key that is ``meant``."""
     keys = (

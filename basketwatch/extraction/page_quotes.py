@@ -59,7 +59,7 @@ class MatchedPages:
         The card is the first offered 'product' node that names the product. Within it, the price is the
         first offered text that holds a number, and the promotion is the first offered text, whatever it is.
         """
-        cards = (
+        cards = materialize(
             self._matches.where("field = 'product'")
             .groupBy(self._page, "product_id")
             .agg(self._selectors.offers("product", "ordinal AS card_ordinal", "card_end"))
@@ -67,22 +67,23 @@ class MatchedPages:
             .drop("priority")
         )
         candidates = self._matches.where("field IN ('price', 'promo')").drop("product_id", "card_end")
-        # Stored matches compress so well that Spark would take them, and not the cards, for the small side.
-        contents = salted_join(candidates, cards.hint("shuffle_hash"), [self._page], "ordinal").where(
-            "ordinal > card_ordinal AND ordinal <= card_end"
-        )
-        card = [self._page, "product_id", "card_ordinal"]
+        on_same_page = salted_join(candidates, cards, [self._page], "ordinal")
+        contents = on_same_page.where("ordinal > card_ordinal AND ordinal <= card_end")
+        card = [self._page, "product_id", "card_ordinal", "card_end"]
         # The cards' own rows keep those in the result in which nothing matches.
         return (
             union_all([contents, cards])
             .groupBy(*card)
-            .agg(self._selectors.offers("price", "text"), self._selectors.offers("promo", "text"))
-            .withColumn("price", _first_readable("price_offers", read_price))
+            .agg(*(self._selectors.offers(field, "text", "ordinal") for field in ("price", "promo")))
+            .withColumn("price", first_readable("price_offers", read_price))
             .selectExpr(
                 *card,
                 "price.value AS product_price",
                 "price.priority AS price_priority",
+                "price.ordinal AS price_ordinal",
                 "get(promo_offers, 0).text AS active_promotions",
+                "get(promo_offers, 0).priority AS promo_priority",
+                "get(promo_offers, 0).ordinal AS promo_ordinal",
                 "size(price_offers) > 0 AS price_offered",
             )
         )
@@ -138,10 +139,10 @@ def delivery_terms(matches: DataFrame, selectors: Selectors, page: str) -> DataF
     return (
         matches.where(F.col("field").isin(*DELIVERY_FIELDS))
         .groupBy(page)
-        .agg(*(selectors.offers(field, "text") for field in DELIVERY_FIELDS))
+        .agg(*(selectors.offers(field, "text", "ordinal") for field in DELIVERY_FIELDS))
         .withColumns(
             {
-                "time": _first_readable("time_offers", read_minutes),
+                "time": first_readable("time_offers", read_minutes),
                 "fee": F.expr("get(filter(fee_offers, offer -> offer.text IS NOT NULL), 0)"),
                 "service": F.get("service_offers", 0),
             }
@@ -154,6 +155,7 @@ def delivery_terms(matches: DataFrame, selectors: Selectors, page: str) -> DataF
             F.col("fee.priority").alias("fee_priority"),
             read_price("service.text").alias("service_fee"),
             F.col("service.priority").alias("service_priority"),
+            *(F.col(f"{field}.ordinal").alias(f"{field}_ordinal") for field in DELIVERY_FIELDS),
             *(F.expr(f"size({field}_offers) > 0 AS {field}_offered") for field in DELIVERY_FIELDS),
         )
     )
@@ -169,7 +171,7 @@ def text_readings(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _first_readable(offers: str, read: Callable[[Column], Column]) -> Column:
+def first_readable(offers: str, read: Callable[[Column], Column]) -> Column:
     """The ``value`` and ``priority`` of the first offer in whose text ``read`` finds a value."""
     readings = F.transform(offers, lambda offer: offer.withField("value", read(offer["text"])))
     return F.get(F.filter(readings, lambda reading: reading["value"].isNotNull()), 0)

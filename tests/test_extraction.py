@@ -17,6 +17,7 @@ from tests.builders import (
     class_rule,
     load,
     node,
+    observation,
     platform,
     product,
     run,
@@ -114,10 +115,10 @@ def test_collecting_a_run_again_replaces_only_that_run(spark, tables, output):
     for data_dir in (first, again):
         jobs.collection_run(spark, data_dir, output_dir=output.path)
     for table in (
-        output.table("observations"),
-        output.table("json", JSON),
-        output.table("csv", CSV),
-        output.table("platform_json", JSON),
+        output.published("observations"),
+        output.published("json", JSON),
+        output.published("csv", CSV),
+        output.published("platform_json", JSON),
     ):
         assert rows_of(table.read(), "run_id", "product_price") == [(1, 10.0), (2, 30.0)]
 
@@ -214,7 +215,7 @@ def test_a_replayed_page_reads_like_a_snapshot_of_it(spark, data_dir, archive, t
     replayed = jobs.archive_replay(spark, data_dir, output_dir=output.path).drop("address_label", "captured_at")
     assert_rows_equal(rows_of(replayed), rows_of(duckdb_result(statement, as_snapshots), *replayed.columns))
     blank = sorted((page["page_id"],) for page, elements in archive if not elements)
-    assert blank and rows_of(output.table("pages_without_elements").read(), "page_id") == blank
+    assert blank and rows_of(output.published("pages_without_elements").read(), "page_id") == blank
 
 
 def test_wordings_of_one_dish_are_grouped_and_others_kept_apart(spark, tables):
@@ -249,3 +250,83 @@ def test_wordings_of_one_dish_are_grouped_and_others_kept_apart(spark, tables):
     ]
     assert len(dishes) == 11
     assert {(row["dish_wordings"], row["dish_platforms"]) for row in dishes["Grill", "aros a la leña"]} == {(3, 3)}
+
+
+def test_a_parameter_name_in_a_link_is_no_character_reference():
+    (link,) = read_page('<a href="/s?a=1&region=mx&copy=2&amp;b=&lt &#36=&notit;&copy">&copy=2')
+    assert link.attrs == [("href", "/s?a=1&region=mx&copy=2&b=< $=&notit;©")] and link.text == "©=2"
+
+
+def test_every_dish_is_priced_within_its_innermost_card(spark, tables, tiny_shards):
+    def menu(visit_id: int, *dishes: tuple[str, str]) -> list[dict]:
+        nodes = [node(visit_id, 0, "Lone heading", tag="h3"), node(visit_id, 1, "", last_ordinal=70_000)]
+        for first, (name, price) in zip(range(15, 999, 16), dishes):
+            card = node(visit_id, first, "", last_ordinal=first + 2)
+            nodes += [card, node(visit_id, first + 1, name, tag="h3"), node(visit_id, first + 2, price, "amount")]
+        return nodes
+
+    nodes = menu(1, ("Taco con Queso", "$10"), ("Taco (con queso)", "$14"), ("TACO con queso", "$0"), ("Sopa", "ask"))
+    nodes += menu(2, ("Taco queso 1 pza", "$8"), ("Sopa", "$30"))
+    rules = [class_rule("price", 1, "amount", name) for name in (FOCAL, RIVAL)]
+    visits = [visit(1), visit(2, platform=RIVAL)]
+    data_dir = tables(**LISTS | {"selector_rules": rules}, visits=visits, page_nodes=nodes * 2)
+    assert sorted(rows_of(jobs.full_menu_comparison(spark, data_dir).drop("restaurant"))) == [
+        ("lone heading", FOCAL, 1, 0, None, None, None),
+        ("lone heading", RIVAL, 1, 0, None, None, None),
+        ("sopa", FOCAL, 1, 0, None, None, None),
+        ("sopa", RIVAL, 1, 1, 30, None, None),
+        ("taco (con queso)", FOCAL, 3, 2, 12, 12, 0),
+        ("taco (con queso)", RIVAL, 1, 1, 8, 12, 50),
+    ]
+
+
+def test_the_audit_gives_every_attempt_one_verdict(spark, tables):
+    rules = [class_rule(field, 1, field) for field in ("product", "price", "promo", "time", "fee")]
+    elements_and_roles = [
+        ("ask", "price", "other"),
+        ("$9", "amount", "price"),
+        ("2x1", "renamed", "promo"),
+        ("4.5 stars", "time", "other"),
+        ("unreadable", "fee", None),
+        ("$3", "renamed", "service"),
+    ]
+    nodes, labels = [], []
+    for visit_id, card_end in {1: 3, 2: 2, 3: 3}.items():
+        nodes.append(node(visit_id, 0, "Burger", "product", last_ordinal=card_end))
+        for ordinal, (text, css, role) in enumerate(elements_and_roles, 1):
+            nodes.append(node(visit_id, ordinal, text, css, visible=(visit_id, role) != (2, "service")))
+            labels += [{"visit_id": visit_id, "ordinal": ordinal, "node_role": role}] * bool(role and visit_id < 3)
+    lists = LISTS | {"selector_rules": [*rules, class_rule("price", 2, "amount")]}
+    data_dir = tables(**lists, visits=[*map(visit, (1, 1, 2, 3))], page_nodes=nodes * 2, node_labels=labels)
+    assert rows_of(jobs.extraction_audit(spark, data_dir).drop("platform")) == [
+        ("fee", 1, "unlabelled", 2, 100, 1),
+        ("price", 2, "right", 2, 100, 1),
+        ("promo", 0, "absent", 1, 50, 2),
+        ("promo", 0, "missed", 1, 50, 1),
+        ("service", 0, "absent", 1, 50, 2),
+        ("service", 0, "missed", 1, 50, 1),
+        ("time", 1, "wrong", 2, 100, 1),
+    ]
+
+
+def test_a_stopped_run_owes_only_what_it_never_tried(spark, tables):
+    ordinals = {"seen": 0, "stored": 1, "z": 2, "b": 5, "a": 5}
+    places = [address(label, ordinal, panel=0) for label, ordinal in ordinals.items()]
+    data_dir = tables(
+        scrape_runs=[run(1), run(2, finished_at=START)],
+        addresses=[*places, address("control"), address("elsewhere", panel=1)],
+        platforms=[platform(FOCAL), platform(RIVAL, enabled=False)],
+        visits=[visit(1, address_label="seen", address_ok=False), visit(2, run_id=2, address_label="a")],
+        observations=[observation(address_label="stored", scrape_success=False)],
+    )
+    assert rows_of(jobs.resume_worklist(spark, data_dir), "position", "address_label") == [(1, "z"), (2, "a"), (3, "b")]
+
+
+def test_a_candidate_is_visible_on_two_platforms_and_not_in_the_basket(spark, tables):
+    menus = {1: ["Té  Frío", "té frío", "BURGER", "Sopa", " "], 2: ["TÉ FRÍO ", "Burger", " "]}
+    menus |= {3: ["Sopa"], 4: [None]}
+    nodes = [node(page, n, text, tag="h3") for page, texts in menus.items() for n, text in enumerate(texts)]
+    nodes.append(node(2, 9, "Sopa", tag="h3", visible=None))
+    visits = [visit(n, platform=RIVAL if n == 2 else FOCAL) for n in range(1, 6)]
+    found = jobs.basket_candidates(spark, tables(**LISTS, visits=visits * 2, page_nodes=nodes))
+    assert rows_of(found) == [("Grill", "té frío", 2, 1, 2, 50)]
