@@ -1,5 +1,8 @@
 """The export's control totals stated in DuckDB SQL. The tests compare the job with this statement."""
 
+from basketwatch.operators.sql import ZONE
+from basketwatch.sources.schemas import RECORD_FIELDS
+
 RESULTS_EXPORT = """
 SELECT unnest(['json', 'csv', 'platform_json']) AS output, * FROM (
     SELECT replace(lower(platform), ' ', '_') AS platform_key, count(*) AS records,
@@ -13,3 +16,13 @@ SELECT unnest(['json', 'csv', 'platform_json']) AS output, * FROM (
     FROM observations GROUP BY 1
 )
 """
+
+DASHBOARD_FOLDER_EXPORT = f"""
+WITH failed AS (SELECT run_id FROM observations GROUP BY run_id HAVING bool_or(scrape_success) IS NOT TRUE),
+exported AS (
+    SELECT run_id, 'live' AS source, {", ".join(RECORD_FIELDS)} FROM observations ANTI JOIN failed USING (run_id)
+    UNION ALL
+    SELECT unnest((SELECT list(run_id) FROM failed)), 'sample', {", ".join(RECORD_FIELDS)} FROM sample_observations
+)
+SELECT * REPLACE ({ZONE} AS zone_type) FROM exported
+"""

@@ -1,16 +1,17 @@
 """The broken files and invalid records here are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from basketwatch.ingest import jobs
+from basketwatch.ingest import exporting, jobs
 from basketwatch.ingest.importing import import_results
 from basketwatch.sources.formats import CSV, JSON
 from basketwatch.sources.schemas import RECORD_FIELDS
 from tests import brute_force
-from tests.builders import FOCAL, RIVAL, START, at, load, platform, result_file
+from tests.builders import FOCAL, RIVAL, START, at, load, observation, platform, result_file
 from tests.compare import assert_rows_equal, rows_of
 
 
@@ -40,6 +41,11 @@ def test_only_one_complete_array_of_objects_is_a_json_file(spark, tables, output
         good + " trailing",
         good + good,
         good + "}",
+        good + ',"x":1',
+        good + ',"complete":true} junk',
+        good + ',"records":' + good,
+        good + "," + good,
+        good + ',["x"]] junk',
         good.replace('"', "'"),
         good[:-1] + ",]",
         json.dumps(record()),
@@ -57,7 +63,7 @@ def test_only_one_complete_array_of_objects_is_a_json_file(spark, tables, output
 
     loaded = jobs.json_results_ingest(spark, tables(result_files=files), output_dir=output.path)
     assert rows_of(loaded, "path") == [("a.json",)]
-    quarantined = rows_of(output.table("quarantine").read(), "path", "status")
+    quarantined = rows_of(output.published("quarantine").read(), "path", "status")
     assert quarantined == sorted((f"broken/{number}.json", "broken_file") for number in range(len(broken)))
 
 
@@ -93,7 +99,7 @@ def test_json_values_must_have_their_types(spark, tables, output):
         (at(microseconds=1), None, 1e21, None, 'a\\"\n🔥'),
         (at(minutes=5), 2**31 - 1, 0.1, None, None),
     ]
-    quarantined = rows_of(output.table("quarantine").read(), "position", "reason", "raw")
+    quarantined = rows_of(output.published("quarantine").read(), "position", "reason", "raw")
     assert [reason.split()[0] for _, reason, _ in quarantined] == [name for fields in invalid for name in fields]
     assert json.loads(quarantined[3][2])["product_price"] == "12.5"
 
@@ -128,7 +134,7 @@ def test_csv_records_follow_their_header(spark, tables, output):
         ("back\\", '12" roll', None, False, None),
         ("empty", None, 7, None, None),
     ]
-    assert [raw for _, raw in rows_of(output.table("quarantine").read(), "position", "raw")] == lines[5:]
+    assert [raw for _, raw in rows_of(output.published("quarantine").read(), "position", "raw")] == lines[5:]
 
 
 def test_a_very_long_csv_field_is_read_whole(spark, tables):
@@ -213,5 +219,29 @@ def test_stopped_collectors_are_recovered_from_platform_files(spark, tables, out
     summary = jobs.stopped_run_recovery(spark, tables(result_files=files, platforms=platforms), output_dir=output.path)
     assert rows_of(summary) == [("stopped", 1, 1, 3, 1, f"{FOCAL}|Ñandrú Ya"), ("whole", 3, 0, 0, 0, "")]
     for name, file_format in {"json": JSON, "csv": CSV}.items():
-        assert rows_of(output.table(name, file_format).read(), "folder") == [("stopped",)] * 3
-    assert rows_of(output.table("quarantine").read(), "status") == [("broken_file",), ("invalid_record",)]
+        assert rows_of(output.published(name, file_format).read(), "folder") == [("stopped",)] * 3
+    assert rows_of(output.published("quarantine").read(), "status") == [("broken_file",), ("invalid_record",)]
+
+
+def test_an_unreadable_record_does_not_spoil_its_neighbours(spark, tables, output):
+    content = array(record(city="twice"), record(city="Town"), record(extra="twice"))
+    files = [result_file("a.json", content.replace('"twice"', '{"a":1,"a":2}'))]
+    loaded = jobs.json_results_ingest(spark, tables(result_files=files), output_dir=output.path)
+    assert rows_of(loaded, "city") == [("Town",), (None,)]
+    assert rows_of(output.published("quarantine").read(), "status", "position") == [("invalid_record", 1)]
+
+
+def test_exported_folders_are_bounded_arrays_that_the_importer_loads(spark, tables, tmp_path, output_dir, monkeypatch):
+    def arrays(run_id: int) -> list[list]:
+        return [json.loads(file.read_text()) for file in Path(output_dir).glob(f"runs/run_id={run_id}/**/*.json")]
+
+    monkeypatch.setattr(exporting, "RECORDS_PER_FOLDER", 20)
+    rows = [observation()] * 100 + [observation(run_id=2, scrape_success=False)]
+    assert jobs.dashboard_folder_export(spark, tables(observations=rows), output_dir=output_dir).count() == 100
+    assert len(arrays(1)) == 5 and max(map(len, arrays(1))) < 40 and arrays(2) == [[]]
+    assert list(arrays(1)[0][0]) == list(RECORD_FIELDS)
+
+    again = jobs.dashboard_folder_export(spark, tables(observations=[observation(run_id=2)]), output_dir=output_dir)
+    assert rows_of(again, "run_id", "source") == [(2, "live")] and [*map(len, arrays(2))] == [1]
+    imported = import_results(spark, f"{output_dir}/runs", str(tmp_path / "imported"))
+    assert sum(records for (records,) in rows_of(imported, "records")) == 101
