@@ -1,17 +1,23 @@
-"""The data behind the bar charts. Drawing them is left to whichever tool shows them."""
+"""The data behind the charts. Drawing them is left to whichever tool shows them."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.comparison.measures import SEGMENT, breakdown, successful
+from basketwatch.comparison.tables import cities
 from basketwatch.functions.numbers import rounded
 from basketwatch.functions.text import zone_label
+from basketwatch.operators.joins import salted_join
+from basketwatch.sources.workspace import materialize
 
 # The colour of platforms that have none of their own.
 DEFAULT_COLOUR = "#888888"
 
+HEAT_MAP = "heat_map"
+
 
 class Chart(NamedTuple):
     """A chart in SQL expressions over the rows of one level of the breakdown."""
@@ -38,7 +44,7 @@ CHARTS = {
 }
 
 
-def bars(measures: DataFrame, platforms: DataFrame) -> DataFrame:
+def bars(measures: DataFrame, platforms: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per bar of every chart, with the rounded values of the comparison tables."""
     candidates = ", ".join(
         f"""if(level = '{chart.level}' AND {chart.has_bar},
@@ -47,22 +53,36 @@ def bars(measures: DataFrame, platforms: DataFrame) -> DataFrame:
         for name, chart in CHARTS.items()
     )
     return (
-        breakdown(successful(measures), SEGMENT)
+        breakdown(successful(measures), SEGMENT, by)
         .join(platforms.selectExpr("name AS platform", "colour"), "platform", "left")
         .select(
+            *by,
             F.when(F.col("level") == "zone_type", zone_label("item")).otherwise(F.col("item")).alias("x"),
             F.col("platform").alias("series"),
             F.coalesce("colour", F.lit(DEFAULT_COLOUR)).alias("colour"),
             F.expr(f"inline(array_compact(array({candidates})))"),
         )
-        .select("chart", "x", "series", "y", "error_up", "error_down", "colour")
+        .select(*by, "chart", "x", "series", "y", "error_up", "error_down", "colour")
+    )
+
+
+def heat_map_cells(measures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The full grid of the cities (``x``) and platforms (``series``) that have a mean total; a gap in it is null."""
+    group = [*by, "chart"]
+    known = cities(measures, by).selectExpr(
+        *by, f"'{HEAT_MAP}' AS chart", "city AS x", "platform AS series", "mean_total_price AS y"
     )
+    known = materialize(known.where("y IS NOT NULL"))
+    columns = known.groupBy(*group).agg(F.collect_set("series").alias("columns"))
+    rows = known.groupBy(*group, "x").agg(F.map_from_entries(F.collect_list(F.struct("series", "y"))).alias("cells"))
+    grid = salted_join(rows, columns, group, "x").withColumn("series", F.explode("columns"))
+    return grid.select(*group, "x", "series", F.try_element_at("cells", F.col("series")).alias("y"))
 
 
-def chart_index(chart_bars: DataFrame) -> DataFrame:
-    """Every chart with its number of bars, so that an empty one can show a notice."""
-    counts = chart_bars.agg(*(F.count_if(F.col("chart") == name).alias(name) for name in CHARTS))
-    return counts.unpivot([], list(CHARTS), "chart", "bars").withColumn("has_data", F.col("bars") > 0)
+def chart_index(marks: DataFrame, names: Sequence[str] = tuple(CHARTS), by: Sequence[str] = ()) -> DataFrame:
+    """Every chart with its number of bars or cells, so that an empty one can show a notice."""
+    counts = marks.groupBy(*by).agg(*(F.count_if(F.col("chart") == name).alias(name) for name in names))
+    return counts.unpivot(list(by), list(names), "chart", "bars").withColumn("has_data", F.col("bars") > 0)
 
 
 def presence(measures: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch import settings
-from basketwatch.findings.assessment import TOP_FINDINGS
+from basketwatch.findings.assessment import FINDING_COLUMNS, TOP_FINDINGS, ranked_findings
+from basketwatch.findings.wording import worded
 from basketwatch.functions.text import folded, zone_label
 from basketwatch.operators.ranking import number_rows
+from basketwatch.reporting import charts
 
 # The tables that the dashboard prints, and the headings of their columns.
 PRINTED_TABLES = ("price_comparison", "delivery_fee_comparison", "delivery_time_comparison")
@@ -32,6 +36,8 @@ DISPLAY_NAMES = {
     "sample_count": "Samples",
 }
 
+FINDING_TEXTS = ("title", "finding", "impact", "recommendation")
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -43,16 +49,19 @@ class Selection:
     zones: Sequence[str] | None = None
 
     def apply(self, observations: DataFrame) -> DataFrame:
-        """The selected rows, unchanged. A null is no choice of any filter and so is never selected."""
+        """The selected rows, unchanged."""
+        return observations.where(self.condition())
+
+    def condition(self) -> Column:
+        """Whether a row is selected. A null is no choice of any filter and so never is."""
         filters = (
             (F.col("platform"), self.platforms),
             (F.col("city"), self.cities),
             (F.col("product_name"), self.products),
             (folded("zone_type"), self.zones),
         )
-        for facet, ticked in filters:
-            observations = observations.where(facet.isNotNull() if ticked is None else facet.isin(list(ticked)))
-        return observations
+        tests = (facet.isNotNull() if ticked is None else facet.isin(list(ticked)) for facet, ticked in filters)
+        return reduce(and_, tests)
 
 
 OPENING_SELECTION = Selection(settings.DASHBOARD_PLATFORMS, settings.DASHBOARD_CITIES, None, settings.DASHBOARD_ZONES)
@@ -70,6 +79,22 @@ def for_display(comparisons: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return comparisons | {name: comparisons[name].withColumnsRenamed(DISPLAY_NAMES) for name in PRINTED_TABLES}
 
 
+def panels(
+    measures: DataFrame, assessment: DataFrame, platforms: DataFrame, focal: str, by: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """What a dashboard draws for each group: its bars, its heat map, and its top findings with their wording."""
+    return {
+        "charts": charts.bars(measures, platforms, by),
+        "heat_map": charts.heat_map_cells(measures, by),
+        "findings": worded_findings(assessment, focal, by),
+    }
+
+
+def worded_findings(assessment: DataFrame, focal: str, by: Sequence[str] = ()) -> DataFrame:
+    texts = worded(F.struct(*FINDING_COLUMNS), focal, "title", "message", "impact", "recommendation")
+    return ranked_findings(assessment, by).withColumns(dict(zip(FINDING_TEXTS, texts)))
+
+
 def summary_items(assessment: DataFrame) -> DataFrame:
     """The head of the dashboard as rows: run statistics, the position with its deltas, and the top findings.
 

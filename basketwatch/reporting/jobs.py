@@ -4,17 +4,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwatch.comparison.measures import measures, read_measures
+from basketwatch.comparison.measures import SEGMENT, measures, read_measures, roll_up
 from basketwatch.comparison.tables import Analysis
 from basketwatch.findings.assessment import assess, ranked_findings
 from basketwatch.ingest.folders import preferred_records
+from basketwatch.operators.joins import union_all
 from basketwatch.reporting import charts, dashboard, report
 from basketwatch.reporting.dashboard import OPENING_SELECTION, Selection
 from basketwatch.settings import FOCAL_PLATFORM
 from basketwatch.sources.exports import export_records
-from basketwatch.sources.outputs import OutputFolder
+from basketwatch.sources.outputs import OutputFolder, partition_values
 from basketwatch.sources.schemas import RECORD_FIELDS
-from basketwatch.sources.tables import read_list, read_observations, read_table
+from basketwatch.sources.tables import read_colours, read_observations, read_table
 from basketwatch.sources.workspace import materialize, run_together
 
 
@@ -29,7 +30,7 @@ def report_build(
     run_together(
         spark,
         *(
-            partial(folder.table(name, layout.file_format).replace, report.documents(contents, layout))
+            partial(folder.published(name, layout.file_format).replace, report.documents(contents, layout))
             for name, layout in report.LAYOUTS.items()
         ),
     )
@@ -43,10 +44,10 @@ def executive_summary(spark: SparkSession, data_dir: str, *, focal: str = FOCAL_
 
 def chart_series(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the bars of every chart, one data set per chart, and an index that marks charts without data."""
-    bars = charts.bars(read_measures(spark, data_dir), read_list(spark, data_dir, "platforms"))
+    bars = charts.bars(read_measures(spark, data_dir), read_colours(spark, data_dir))
     folder = OutputFolder(spark, output_dir)
-    stored = folder.table("charts", partition_by=["chart"]).replace(bars).read()
-    folder.table("chart_index").replace(charts.chart_index(stored))
+    stored = folder.published("charts", partition_by=["chart"]).replace(bars).read()
+    folder.published("chart_index").replace(charts.chart_index(stored))
     return stored
 
 
@@ -68,10 +69,45 @@ def dashboard_view(
     focal: str = FOCAL_PLATFORM,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Answer one selection: write its seven comparison tables and return its statistics, position and findings."""
+    """Answer one selection: write its tables, charts and findings; return its statistics, position and findings."""
     analysis = Analysis(selection.apply(read_observations(spark, data_dir)))
-    OutputFolder(spark, output_dir).replace_all(dashboard.for_display(analysis.comparisons()))
-    return dashboard.summary_items(assess(analysis.measures, focal))
+    folder = OutputFolder(spark, output_dir)
+
+    def draw() -> DataFrame:
+        assessment = materialize(assess(analysis.measures, focal))
+        folder.replace_all(dashboard.panels(analysis.measures, assessment, read_colours(spark, data_dir), focal))
+        return dashboard.summary_items(assessment)
+
+    summary, _ = run_together(spark, draw, lambda: folder.replace_all(dashboard.for_display(analysis.comparisons())))
+    return summary
+
+
+def run_dashboards(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    selection: Selection = OPENING_SELECTION,
+    focal: str = FOCAL_PLATFORM,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the bars, heat map and worded findings of every stored run, for all its rows and for a selection.
+
+    Returns them as one table. ``chart_index`` tells which charts of a run and scope have no data.
+    """
+    by = ["run_id", "scope"]
+    rows = read_measures(spark, data_dir).withColumn("selected", selection.condition())
+    sums = materialize(roll_up(rows, ["run_id", "selected", "scrape_success", "platform", *SEGMENT]))
+    scoped = sums.selectExpr("*", "explode(if(selected, array('all', 'selection'), array('all'))) AS scope")
+    panels = dashboard.panels(scoped, assess(scoped, focal, by), read_colours(spark, data_dir), focal, by)
+
+    folder, runs = OutputFolder(spark, output_dir), partition_values(sums, "run_id")
+    bars, cells, findings = (table.read(runs) for table in folder.replace_all(panels, runs).values())
+    all_scopes = sums.select("run_id").distinct().selectExpr("run_id", "explode(array('all', 'selection')) AS scope")
+    index = charts.chart_index(union_all([bars, cells, all_scopes]), [*charts.CHARTS, charts.HEAT_MAP], by)
+    folder.replace_all({"chart_index": index}, runs)
+    place = ("'finding' AS chart", "string(insight_number) AS x", "rule_seq || ':' || outcome AS series")
+    listed = findings.selectExpr(*by, *place, "diff AS y", "category", "priority", *dashboard.FINDING_TEXTS)
+    return union_all([bars, cells, listed])
 
 
 def dashboard_export(

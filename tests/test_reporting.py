@@ -14,7 +14,7 @@ from tests.compare import assert_rows_equal, duckdb_result, rows_of
 
 def reports(output) -> list[str]:
     return [
-        Path(*output.table(name).folders(), layout.file_format.file_name).read_text(encoding="utf-8")
+        Path(*output.published(name).folders(), layout.file_format.file_name).read_text(encoding="utf-8")
         for name, layout in LAYOUTS.items()
     ]
 
@@ -49,11 +49,9 @@ def test_the_position_is_left_out_without_competitors(spark, tables, output):
 
 def test_charts_without_bars_are_marked(spark, tables, output):
     jobs.chart_series(spark, tables(observations=[observation()]), output_dir=output.path)
-    empty = {
-        chart for chart, has_data in rows_of(output.table("chart_index").read(), "chart", "has_data") if not has_data
-    }
+    empty = {chart for (chart,) in rows_of(output.published("chart_index").read().where("NOT has_data"), "chart")}
     assert empty == {"total_cost", "delivery_fee", "service_fee", "delivery_time"}
-    assert output.table("charts").partitions() == ["city_total", "price", "promotion", "zone_fee", "zone_price"]
+    assert output.published("charts").partitions() == ["city_total", "price", "promotion", "zone_fee", "zone_price"]
 
 
 def test_a_view_delivers_the_tables_of_its_selection(spark, tables, output):
@@ -61,8 +59,9 @@ def test_a_view_delivers_the_tables_of_its_selection(spark, tables, output):
     jobs.dashboard_view(
         spark, tables(observations=rows), selection=Selection(zones=["wealthy"]), output_dir=output.path
     )
-    assert all(output.table(name).exists() for name in COMPARISONS)
-    assert rows_of(output.table("price_comparison").read(), "Platform", "Mean price", "Samples") == [(FOCAL, 10, 1)]
+    assert all(output.published(name).exists() for name in COMPARISONS)
+    assert rows_of(output.published("price_comparison").read(), "Platform", "Mean price", "Samples") == [(FOCAL, 10, 1)]
+    assert rows_of(output.published("charts").read().where("chart = 'zone_price'"), "x", "y") == [("Alta", 10)]
 
 
 @pytest.mark.parametrize("job", [jobs.dashboard_view, jobs.dashboard_export])
@@ -89,3 +88,54 @@ def test_each_folder_gets_the_findings_of_its_own_records(spark, data_dir, table
         rows_of(jobs.folder_findings(spark, data_dir)),
         [(folders[run_id], sources[folders[run_id]], *finding) for run_id, *finding in expected],
     )
+
+
+def test_every_run_and_scope_gets_its_own_dashboard(spark, tables, output):
+    rows = [
+        observation(FOCAL, 120, total_final_price=130),
+        observation(RIVAL, 100, total_final_price=130, city="Port"),
+        observation(run_id=2, scrape_success=False),
+    ]
+    data_dir, town = tables(observations=rows), Selection(cities=["Town"])
+    for _ in range(2):
+        drawn = jobs.run_dashboards(spark, data_dir, selection=town, output_dir=output.path)
+    assert_rows_equal(
+        rows_of(drawn.where("chart IN ('price', 'heat_map', 'finding')"), "scope", "chart", "x", "series", "y"),
+        [
+            ("all", "price", "Burger", FOCAL, 120.0),
+            ("all", "price", "Burger", RIVAL, 100.0),
+            ("all", "heat_map", "Town", FOCAL, 130.0),
+            ("all", "heat_map", "Town", RIVAL, None),
+            ("all", "heat_map", "Port", FOCAL, None),
+            ("all", "heat_map", "Port", RIVAL, 130.0),
+            ("all", "finding", "1", "1:more_expensive", 20.0),
+            ("selection", "price", "Burger", FOCAL, 120.0),
+            ("selection", "heat_map", "Town", FOCAL, 130.0),
+        ],
+    )
+    (finding,) = spark.read.parquet(f"{output.path}/findings").collect()
+    assert "20.0%" in finding.finding and len({finding.title, finding.impact, finding.recommendation} - {None}) == 3
+    index = output.published("chart_index").read().where("chart = 'heat_map'")
+    expected = [(run_id, scope, run_id == 1) for run_id in (1, 2) for scope in ("all", "selection")]
+    assert rows_of(index, "run_id", "scope", "has_data") == expected
+
+
+def test_free_deliveries_are_fees_but_give_no_zone_chart(spark, tables):
+    rows = [observation(delivery_fee=0), observation(delivery_fee=0.009, zone_type="MIDDLE")]
+    rows += [observation(city="Port", delivery_fee=9, scrape_success=False), observation(city=None)]
+    assert rows_of(jobs.presence_flags(spark, tables(observations=rows))) == [
+        (FOCAL, "Port", False, False, False, False, False, False),
+        (FOCAL, "Town", True, False, True, False, True, False),
+    ]
+
+
+def test_filter_choices_are_in_code_point_order_and_include_failures(spark, tables):
+    places = [("Árbol", " Wealthy"), ("zona", "wealthy"), ("", "rural"), (None, None)]
+    rows = [observation(city=city, zone_type=zone, scrape_success=False) for city, zone in places]
+    assert rows_of(jobs.facet_values(spark, tables(observations=rows)).where("facet IN ('city', 'zone_type')")) == [
+        ("city", "", 1, ""),
+        ("city", "zona", 2, "zona"),
+        ("city", "Árbol", 3, "Árbol"),
+        ("zone_type", "rural", 1, "rural"),
+        ("zone_type", "wealthy", 2, "Alta"),
+    ]
