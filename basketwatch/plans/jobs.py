@@ -1,17 +1,25 @@
-"""The two batch entry points: process new collection runs, and analyse the stored history."""
+"""The batch entry points: process new collection runs, analyse the stored history, or bring both together."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from basketwatch.comparison.tables import COMPARISONS, Analysis
+from basketwatch.extraction.assembly import assemble_observations
 from basketwatch.extraction.captures import Captures
+from basketwatch.findings.assessment import assess
+from basketwatch.history import merge
 from basketwatch.operators.joins import union_all
 from basketwatch.plans.runs import RunOptions, finish_pending_runs
+from basketwatch.reporting.dashboard import worded_findings
 from basketwatch.settings import FOCAL_PLATFORM
+from basketwatch.sources.exports import load_sample
 from basketwatch.sources.outputs import OutputFolder
 from basketwatch.sources.tables import read_observations, read_table
 
+# The lists that analyses of a history refer to.
+HISTORY_LISTS = ("addresses", "platforms", "products", "scrape_runs")
+
 
 def full_run(
     spark: SparkSession,
@@ -20,17 +28,19 @@ def full_run(
     focal: str = FOCAL_PLATFORM,
     address_cap: int | None = None,
     sample_only: bool = False,
+    sample_file: str | None = None,
     runs_per_pass: int = 200,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Collect, save, analyse and report every pending run, using the sample for a run in which nothing succeeded.
 
     Returns a row per run and top finding, or one numbered 0 for a run without findings. Started again
-    with the same ``output_dir``, it finishes only the runs that are left.
+    with the same ``output_dir``, it finishes only the runs that are left. ``sample_file``, such as
+    ``stratified_demo_sample`` saves, takes the place of the table of demo records.
     """
     return finish_pending_runs(
         Captures.read(spark, data_dir),
-        read_table(spark, data_dir, "sample_observations"),
+        load_sample(spark, sample_file) if sample_file else read_table(spark, data_dir, "sample_observations"),
         OutputFolder(spark, output_dir),
         RunOptions(focal, address_cap, sample_only),
         runs_per_pass,
@@ -54,7 +64,41 @@ def full_analysis(
     if as_views:
         for name, rows in stored.items():
             rows.createOrReplaceTempView(name)
+    return _analysis_figures(stored, focal)
+
+
+def collect_merge_analyse(
+    spark: SparkSession, data_dir: str, *, focal: str = FOCAL_PLATFORM, output_dir: str | None = None
+) -> DataFrame:
+    """Bring captured visits and delivered files into one history, and write its comparisons and top findings.
+
+    ``output_dir`` gets the history as ``observations``, and the lists that go with it, so the other batch jobs can
+    take it as their folder of tables. Returns the written figures, and control totals of the ids, in long form.
+    """
+    folder, captures = OutputFolder(spark, output_dir), Captures.read(spark, data_dir)
+    observations, files = read_observations(spark, data_dir), read_table(spark, data_dir, "result_files")
+    table = folder.table("observations.parquet", partition_by=["day"])
+    merge.update_history(table, folder, observations, files, assemble_observations(captures))
+
+    history = read_observations(spark, folder.path)
+    analysis = Analysis(history)
+    results = analysis.results(focal) | {"top_findings": worded_findings(assess(analysis.measures, focal), focal)}
+    lists = {f"{name}.parquet": read_table(spark, data_dir, name) for name in HISTORY_LISTS}
+    published = folder.replace_all(results | lists)
+    stored = {name: published[name].read() for name in results}
+
+    finding = ("rule_seq || ':' || outcome AS rule", "insight_number", "focal_value", "other_value", "diff")
+    findings = stored["top_findings"].selectExpr(*finding).withColumn("platform", F.lit(focal))
+    return union_all(
+        [
+            _analysis_figures(stored, focal),
+            _long_form("top_findings", findings, "rule"),
+            _long_form("history", merge.id_totals(history, observations), None),
+        ]
+    )
+
 
+def _analysis_figures(stored: dict[str, DataFrame], focal: str) -> DataFrame:
     position = stored["competitive_position"].where("status = 'computed'").withColumn("platform", F.lit(focal))
     return union_all(
         [

@@ -14,8 +14,8 @@ from basketwatch.extraction.planning import first_addresses
 from basketwatch.findings.assessment import assess, ranked_findings
 from basketwatch.operators.joins import with_each
 from basketwatch.reporting import report
+from basketwatch.reporting.dashboard import panels
 from basketwatch.sources.exports import export_records
-from basketwatch.sources.formats import PARQUET, FileFormat
 from basketwatch.sources.outputs import OutputFolder, partition_values
 from basketwatch.sources.schemas import RECORD_FIELDS
 from basketwatch.sources.workspace import materialize, run_together, short_lived_copies
@@ -85,23 +85,22 @@ def _process(
         folder.spark, partial(Analysis, records, BY_RUN), partial(export_records, records, folder, runs=runs)
     )
     assessment = materialize(assess(analysis.measures, options.focal, BY_RUN))
-    findings = ranked_findings(assessment, BY_RUN)
     contents = report.report_contents(assessment, options.focal, BY_RUN)
 
-    def save(name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> None:
-        folder.table(name, file_format, BY_RUN).replace_partitions(rows, runs)
+    def save_results() -> None:
+        folder.replace_all(analysis.results(options.focal), runs)
+
+    def save_panels() -> None:
+        folder.replace_all(panels(analysis.measures, assessment, captures.platforms, options.focal, BY_RUN), runs)
 
     def save_report(name: str, layout: report.Layout) -> None:
-        save(name, report.documents(contents, layout, BY_RUN), layout.file_format)
+        documents = report.documents(contents, layout, BY_RUN)
+        folder.published(name, layout.file_format, BY_RUN).replace_partitions(documents, runs)
 
-    results = {**analysis.results(options.focal), "findings": findings}
-    run_together(
-        folder.spark,
-        *(partial(save, name, rows) for name, rows in results.items()),
-        *(partial(save_report, name, layout) for name, layout in report.LAYOUTS.items()),
-    )
+    reports = (partial(save_report, name, layout) for name, layout in report.LAYOUTS.items())
+    run_together(folder.spark, save_results, save_panels, *reports)
     return (
         sources.join(assessment.select("run_id", "records", "successes"), "run_id", "left")
-        .join(findings, "run_id", "left")
+        .join(ranked_findings(assessment, BY_RUN), "run_id", "left")
         .fillna(0, ["records", "successes", "insight_number"])
     )

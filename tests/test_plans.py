@@ -1,12 +1,31 @@
+import json
 from pathlib import Path
 
 import pytest
 
 from basketwatch.comparison import sql
 from basketwatch.comparison.tables import COMPARISONS
+from basketwatch.estimates.jobs import stratified_demo_sample
+from basketwatch.extraction.jobs import collection_run
+from basketwatch.findings.jobs import top_findings
+from basketwatch.ingest.jobs import results_export
 from basketwatch.plans import jobs
 from basketwatch.sources.formats import CSV, JSON
-from tests.builders import FOCAL, RIVAL, address, class_rule, node, observation, platform, product, run, visit
+from basketwatch.sources.tables import read_observations
+from tests.builders import (
+    FOCAL,
+    RIVAL,
+    address,
+    at,
+    class_rule,
+    node,
+    observation,
+    platform,
+    product,
+    result_file,
+    run,
+    visit,
+)
 from tests.compare import assert_matches_sql, rows_of
 from tests.interruptions import stopped_while_writing
 
@@ -44,7 +63,7 @@ def test_a_stopped_job_finishes_only_the_remaining_runs(spark, tables, output):
     data_dir = tables(**CAPTURES, sample_observations=SAMPLE)
     with stopped_while_writing("summary", after_writes=1):
         jobs.full_run(spark, data_dir, runs_per_pass=2, output_dir=output.path)
-    finished = output.table("json").folders([1, 2])
+    finished = output.published("json").folders([1, 2])
 
     for _ in range(2):
         assert sorted(rows_of(jobs.full_run(spark, data_dir, output_dir=output.path), *SUMMARY)) == [
@@ -53,12 +72,15 @@ def test_a_stopped_job_finishes_only_the_remaining_runs(spark, tables, output):
             (2, "sample", 3, 2, 1, "cheaper"),
             (3, "live", 1, 1, 0, None),
         ]
-    assert output.table("json").folders([1, 2]) == finished
-    for table in (output.table("json", JSON), output.table("csv", CSV)):
+    assert output.published("json").folders([1, 2]) == finished
+    for table in (output.published("json", JSON), output.published("csv", CSV)):
         assert rows_of(table.read().groupBy("run_id").count()) == [(1, 2), (2, 3), (3, 1)]
-    assert all(output.table(name).exists() for name in (*RESULTS, "findings"))
-    assert rows_of(output.table("competitive_position").read(), "run_id", "status")[2] == (3, "insufficient_data")
-    assert "50.0% below" in Path(*output.table("report_markdown").folders([2]), "report.md").read_text()
+    assert all(output.published(name).exists() for name in (*RESULTS, "findings"))
+    prices = output.published("charts").read().where("chart = 'price' AND run_id < 3")
+    expected = [(1, FOCAL, 120), (1, RIVAL, 100), (2, FOCAL, 50), (2, RIVAL, 100)]
+    assert rows_of(prices, "run_id", "series", "y") == expected
+    assert rows_of(output.published("competitive_position").read(), "run_id", "status")[2] == (3, "insufficient_data")
+    assert "50.0% below" in Path(*output.published("report_markdown").folders([2]), "report.md").read_text()
     with pytest.raises(ValueError, match="other options"):
         jobs.full_run(spark, data_dir, focal=RIVAL, output_dir=output.path)
 
@@ -70,7 +92,7 @@ def test_a_run_without_records_gets_no_report(spark, tables, output):
         (2, "sample", 0, 0, 0, None),
         (3, "sample", 0, 0, 0, None),
     ]
-    assert output.table("report_html").partitions() == ["1"]
+    assert output.published("report_html").partitions() == ["1"]
 
 
 def test_sample_only_mode_ignores_the_captures(spark, tables):
@@ -80,9 +102,60 @@ def test_sample_only_mode_ignores_the_captures(spark, tables):
 
 def test_a_new_analysis_replaces_the_published_tables(spark, tables, odd_data_dir, output):
     jobs.full_analysis(spark, tables(observations=[observation()]), output_dir=output.path)
-    no_fees = output.table("delivery_fee_comparison").read()
+    no_fees = output.published("delivery_fee_comparison").read()
     assert no_fees.isEmpty() and "mean_service_fee" in no_fees.columns
 
     jobs.full_analysis(spark, odd_data_dir, as_views=True, output_dir=output.path)
     for name in RESULTS:
         assert_matches_sql(spark.table(name), getattr(sql, name.upper()), odd_data_dir)
+
+
+def test_after_a_rerun_a_plain_read_finds_every_row_once(spark, tables, tmp_path):
+    data_dir = tables(**CAPTURES, observations=SAMPLE)
+    for job in (results_export, collection_run, jobs.full_analysis) * 2:
+        job(spark, data_dir, output_dir=str(tmp_path / job.__name__))
+    for folder in (tmp_path / "results_export", tmp_path / "collection_run"):
+        records = 3 if folder.name == "results_export" else 4
+        assert spark.read.json(str(folder / "json")).count() == records
+        assert spark.read.json(str(folder / "platform_json")).count() == records
+        assert spark.read.csv(str(folder / "csv"), header=True).count() == records
+        assert len(list(folder.glob("platform_json/**/platform_key=*"))) == 2
+    assert spark.read.parquet(str(tmp_path / "collection_run/observations")).count() == 4
+    assert spark.read.parquet(str(tmp_path / "full_analysis/competitive_position")).count() == 1
+
+
+def test_a_drawn_sample_can_serve_as_the_fallback(spark, tables, output_dir):
+    stratified_demo_sample(spark, tables(observations=SAMPLE), output_dir=output_dir)
+    summary = jobs.full_run(spark, tables(**CAPTURES), sample_file=f"{output_dir}/sample/sample_data.json")
+    assert rows_of(summary.where("run_id = 2"), *SUMMARY) == [(2, "sample", 2, 2, 1, "cheaper")]
+
+
+def test_collected_and_delivered_records_reach_the_analyses(spark, tables, output_dir):
+    def delivered(name: str, platform_name: str, price: float, hours: int) -> dict:
+        fields = {"platform": platform_name, "address_label": "Town-Centre", "product_name": "Burger"}
+        reading = {"product_price": price, "scrape_success": True, "scrape_timestamp": at(hours=hours).isoformat()}
+        return result_file(name, json.dumps([fields | reading]))
+
+    def history() -> dict:
+        return {row.record_id: row for row in read_observations(spark, output_dir).collect()}
+
+    # The second file has the key of the first visit's record, and both are kept.
+    stored = [observation(FOCAL, 1), observation(RIVAL, 100)]
+    files = [delivered("a.json", FOCAL, 130, 0), delivered("b.json", FOCAL, 150, 6)]
+    first = tables(**CAPTURES | {"visits": VISITS[:3]}, observations=stored, result_files=files)
+    figures = jobs.collect_merge_analyse(spark, first, output_dir=output_dir)
+    totals = rows_of(figures.where(f"result = 'history' AND platform = '{FOCAL}'"), "metric", "value")
+    assert totals == [("new_ids", 3), ("record_ids", 4), ("records", 4)]
+    assert ("focal_value", 133.33) in rows_of(figures.where("item = '1:more_expensive'"), "metric", "value")
+    before = history()
+    assert [before[row["record_id"]].product_price for row in stored] == [130, 100]
+
+    later = tables(**CAPTURES, observations=stored, result_files=[*files, delivered("c.json", RIVAL, 100, 9)])
+    with stopped_while_writing("observations.parquet"):
+        jobs.collect_merge_analyse(spark, later, output_dir=output_dir)
+    assert history() == before
+    jobs.collect_merge_analyse(spark, later, output_dir=output_dir)
+    after = history()
+    assert len(after) == 8 and before.items() <= after.items()
+    assert all(None not in (row.record_id, row.run_id, row.received_at) for row in after.values())
+    assert rows_of(top_findings(spark, output_dir).where("rule_seq = 1"), "focal_value", "other_value") == [(125, 100)]
