@@ -2,11 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from basketwatch.operators import sizing
 from basketwatch.session import build_session
 from basketwatch.sources.outputs import OutputFolder
 from tests.builders import write_tables
+from tests.compare import plan_of
 from tests.odd_data import odd_tables
 
 
@@ -30,6 +32,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data sets sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -77,3 +81,16 @@ def many_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Fills with the plan of every table that is written, intermediate ones included."""
+    plans, writer_of = [], DataFrame.write.fget
+
+    def recording_writer(rows: DataFrame):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(DataFrame, "write", property(recording_writer))
+    return plans

@@ -4,7 +4,7 @@ from basketwatch.comparison.measures import read_measures
 from basketwatch.findings import jobs, rules, sql
 from basketwatch.findings.assessment import assess, ranked_findings
 from basketwatch.findings.wording import WORDINGS
-from tests.builders import FOCAL, OTHER_RIVAL, RIVAL, observation
+from tests.builders import FOCAL, OTHER_RIVAL, RIVAL, at, observation
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -105,3 +105,14 @@ def test_findings_are_ranked_and_cut(spark, data_dir, job, limit):
 def test_every_outcome_has_a_wording():
     outcomes = {(rule.seq, it.name) for rule in rules.RULES for it in (rule.above, rule.below, rule.between) if it}
     assert outcomes == set(WORDINGS)
+
+
+def test_only_neighbouring_active_weeks_are_compared(spark, tables):
+    rows = [observation(scrape_timestamp=at(weeks=week)) for week in (0, 4)]
+    for week, price in {1: 110, 2: 120, 3: 90, 6: 90}.items():
+        rows += [observation(*quote, scrape_timestamp=at(weeks=week)) for quote in ((FOCAL, price), (RIVAL, 100))]
+    assert rows_of(jobs.weekly_finding_changes(spark, tables(observations=rows)).drop("city")) == [
+        (at(weeks=1).date(), 1, "none", "more_expensive", "opened"),
+        (at(weeks=3).date(), 1, "more_expensive", "cheaper", "changed"),
+        (at(weeks=4).date(), 1, "cheaper", "none", "closed"),
+    ]

@@ -107,3 +107,14 @@ def test_fee_zones_are_those_of_linking_all_pairs(spark, places):
         for place in zone
     ]
     assert_rows_equal(rows_of(jobs.fee_zones(spark, places)), expected)
+
+
+def test_every_address_weighs_once_in_the_zone_figures(spark, tables):
+    fees = {"a": ("Popular ", [10, 10, 10]), "b": ("popular", [0, 32, None])}
+    fees |= {"c": ("wealthy", [0]), "d": ("wealthy", [8])}
+    rows = [observation(address_label=label, delivery_fee=fee) for label, (_, paid) in fees.items() for fee in paid]
+    addresses = [address(label, zone_type=zone) for label, (zone, _) in fees.items()]
+    data_dir = tables(observations=[*rows, rows[3], observation(delivery_fee=99)], addresses=addresses)
+    assert_rows_equal(rows_of(jobs.zone_fee_test(spark, data_dir)), [(FOCAL, 2, 2, 13.0, 4.0, 1.8, False)])
+    shares = jobs.free_delivery_share(spark, data_dir)
+    assert rows_of(shares) == [(FOCAL, "popular", 2, 25, 21), (FOCAL, "wealthy", 2, 50, 8)]
