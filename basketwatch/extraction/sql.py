@@ -62,8 +62,8 @@ SELECT visit_id, field, priority, count(*) AS matches, min(ordinal) AS first_ord
 FROM {_MATCHES} GROUP BY ALL
 """
 
-_PRODUCT_READINGS = f"""(
-    WITH matched AS {_MATCHES},
+_CARD_TABLES = f"""
+    matched AS {_MATCHES},
     wanted AS (
         SELECT visit_id, product_id, product_name
         FROM {SNAPSHOT_VISITS} JOIN scrape_runs USING (run_id) JOIN products USING (restaurant)
@@ -81,7 +81,11 @@ _PRODUCT_READINGS = f"""(
         SELECT *, if(field = 'price', {_PRICE}, NULL) AS price FROM cards JOIN matched USING (visit_id)
         WHERE ordinal > card_ordinal AND ordinal <= card_end
         QUALIFY row_number() OVER (PARTITION BY visit_id, product_id, field, priority ORDER BY ordinal) = 1
-    ),
+    )
+"""
+
+_PRODUCT_READINGS = f"""(
+    WITH {_CARD_TABLES},
     readings AS (
         SELECT visit_id, product_id, first(price ORDER BY priority) FILTER (WHERE price IS NOT NULL) AS product_price,
                min(priority) FILTER (WHERE price IS NOT NULL) AS price_priority,
@@ -133,6 +137,44 @@ SELECT platform, field, count(*) AS attempts, count(*) FILTER (WHERE shown) AS o
 FROM sought JOIN {SNAPSHOT_VISITS} USING (visit_id) GROUP BY platform, field
 """
 
+EXTRACTION_AUDIT = f"""
+WITH {_CARD_TABLES},
+sought AS (
+    SELECT *, unnest(['price', 'promo']) AS field FROM cards
+    UNION ALL BY NAME
+    SELECT visit_id, '' AS product_id, unnest(['time', 'fee', 'service']) AS field FROM {SNAPSHOT_VISITS}
+),
+deciding AS (
+    SELECT visit_id, product_id, field, priority, ordinal FROM first_inside
+    WHERE visible AND (field = 'promo' OR price IS NOT NULL)
+    UNION ALL
+    SELECT visit_id, '', field, priority, ordinal FROM {_OFFERS}
+    WHERE field = 'service' OR (field = 'fee' AND text IS NOT NULL) OR (field = 'time' AND {_MINUTES} IS NOT NULL)
+),
+picks AS (
+    SELECT * FROM deciding QUALIFY row_number() OVER (PARTITION BY visit_id, product_id, field ORDER BY priority) = 1
+),
+shown AS (SELECT * FROM node_labels SEMI JOIN (SELECT * FROM page_nodes WHERE visible) USING (visit_id, ordinal)),
+attempted AS (
+    SELECT *, EXISTS (
+        SELECT 1 FROM shown WHERE shown.visit_id = sought.visit_id AND shown.node_role = sought.field
+           AND coalesce(shown.ordinal > card_ordinal AND shown.ordinal <= card_end, true)) AS was_there
+    FROM sought SEMI JOIN node_labels USING (visit_id)
+),
+counted AS (
+    SELECT platform, field, coalesce(priority, 0) AS priority,
+           CASE WHEN ordinal IS NULL THEN if(was_there, 'missed', 'absent') WHEN node_role = field THEN 'right'
+                WHEN node_role <> field THEN 'wrong' ELSE 'unlabelled' END AS verdict,
+           count(*) AS attempts, min(visit_id) AS example_visit_id
+    FROM attempted JOIN {SNAPSHOT_VISITS} USING (visit_id)
+    LEFT JOIN picks USING (visit_id, product_id, field) LEFT JOIN node_labels USING (visit_id, ordinal)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (example_visit_id), 100 * attempts / sum(attempts) OVER (PARTITION BY platform, field) AS share_pct,
+       example_visit_id
+FROM counted
+"""
+
 COLLECTION_RUN = f"""
 WITH cells AS (
     SELECT *, coalesce(exc_text, CASE WHEN address_ok IS NOT TRUE THEN 'Failed to set delivery address'
