@@ -20,6 +20,6 @@ def frame(spark):
 
 @pytest.fixture
 def tiny_chunks(monkeypatch):
-    """Makes a dozen candidates a large group, which is verified in chunks and a second round."""
+    """Makes a dozen candidates a large group, whose chunks are verified apart and then together."""
     monkeypatch.setattr(verification, "CHUNK_SETS", 4)
     monkeypatch.setattr(verification, "MATRIX_COLUMNS", 16)
