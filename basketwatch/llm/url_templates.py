@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.llm.corpus import in_passes
 from basketwatch.operators.joins import salted_join, union_all
+from basketwatch.operators.sizing import estimated_bytes
 from basketwatch.sources.workspace import materialize
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -27,6 +28,9 @@ VARIABLE_PARTS = {
 # Branches can merge only within one of so many equal bands of purity.
 PURITY_BANDS = 5
 
+# The shapes can be few or nearly as many as the URLs, so the tasks that grow the tree are counted by their size.
+SHAPE_BYTES_PER_TASK = 4 << 20
+
 COUNTS = ("urls", "labelled", "bad")
 
 
@@ -109,13 +113,14 @@ def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The ``template`` and ``purity`` of every ``host`` and ``shape``."""
     segments = F.slice(F.split("shape", "/", tree.levels + 1), 2, tree.levels)
     growing, finished = materialize(shapes.withColumns({"template": F.lit(""), "rest": segments})), []
+    tasks = estimated_bytes(growing) // SHAPE_BYTES_PER_TASK + 1
     while True:
         finished.append(growing.where("size(rest) = 0"))
         growing = growing.where("size(rest) > 0")
         if growing.isEmpty():
             break
-        growing = materialize(_descend(growing, tree))
-    leaves = union_all(finished)
+        growing = materialize(_descend(growing.coalesce(tasks), tree))
+    leaves = union_all(finished).coalesce(tasks)
     purities = _summed(leaves, "host", "template").select("host", "template", tree.purity().alias("purity"))
     judged = salted_join(leaves, materialize(purities), ["host", "template"], "shape")
     return judged.select("host", "shape", "template", "purity")
