@@ -59,11 +59,9 @@ def amend(documents: DataFrame, key: Column, findings: DataFrame, **columns: Col
 
     The document travels as one struct, so none of its columns can be mistaken for one of the findings.
     """
-    row = F.col("row")
-    for name, value in columns.items():
-        row = row.withField(name, value)
+    own = {name.lower(): F.col("row")[name].alias(name) for name in documents.columns}
     joined = documents.select(F.struct("*").alias("row"), key.alias("key")).join(findings, "key", "left")
-    return joined.select(row.alias("row")).select("row.*")
+    return joined.select(*(own | {name: value.alias(name) for name, value in columns.items()}).values())
 
 
 def in_passes(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
