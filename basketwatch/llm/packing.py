@@ -7,6 +7,7 @@ partitioning, so a retried task repeats it.
 
 import json
 import math
+import os
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -112,6 +113,8 @@ class _Encoder:
     """A tokenizer that remembers words. One that does not split like plain byte-level BPE is given whole texts."""
 
     def __init__(self, definition: str):
+        # A task has one core, and every further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -141,6 +144,7 @@ def _pack_pool(rows: pa.Table, vocabulary: Broadcast, window: int, end_id: int)
     encoder = vocabulary.value.pop("encoder", None) or _Encoder(vocabulary.value["definition"])
     ids, offsets = encoder.encode(rows["text"].combine_chunks())
     vocabulary.value["encoder"] = encoder
+    pa.default_memory_pool().release_unused()
 
     doc_tokens = np.diff(offsets) + 1
     piece_counts = -(-doc_tokens // window)
