@@ -17,23 +17,29 @@ from basketwatch.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
+# A task contracts about this many edges at once, so the passes take fewer tasks as the graph shrinks.
+EDGES_PER_STEP = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges (``a``, ``b``): one row per linked ``node`` with its ``component``.
 
     A component is named after one of its nodes; which one is open.
     """
-    merges = []
+    merges, edges = [], materialize(edges.select("a", "b").where("a <> b"))
+    most_edges = edges.count()
     while True:
         a_draw, b_draw = (F.xxhash64(end, F.lit(len(merges))) for end in "ab")
-        drawn = edges.where("a <> b").distinct().withColumns({"a_draw": a_draw, "b_draw": b_draw})
+        tasks = most_edges // EDGES_PER_STEP + 1
+        drawn = edges.where("a <> b").distinct().coalesce(tasks).withColumns({"a_draw": a_draw, "b_draw": b_draw})
         stars = materialize(drawn.sortWithinPartitions("a").mapInPandas(_to_stars, edges.select("a", "b").schema))
-        if stars.isEmpty():
+        if not (most_edges := stars.count()):
             break
         merged = materialize(
             stars.selectExpr("explode(array(a, b)) AS node", "b")
             .groupBy("node")
             .agg(F.min(F.struct(b_draw, "b"))["b"].alias("component"))
+            .coalesce(tasks)
         )
         merges.append(merged)
         edges = (
@@ -62,12 +68,23 @@ def unite(hub: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             hub[:] = hub[hub]
 
 
+def _gathered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= EDGES_PER_STEP:
+            yield pd.concat(held)
+            held = []
+    if held:
+        yield pd.concat(held)
+
+
 def _to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Replace each batch of edges by edges from every node straight to the lowest-drawn node it reaches.
 
     The same nodes stay connected, by fewer and shorter paths, which saves whole passes.
     """
-    for batch in batches:
+    for batch in _gathered(batches):
         codes, nodes = pd.factorize(np.concatenate([batch["a"], batch["b"]]))
         draws = np.empty(len(nodes), dtype=np.int64)
         draws[codes] = np.concatenate([batch["a_draw"], batch["b_draw"]])
