@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.llm.arrays import (
@@ -60,46 +60,69 @@ class WeightedMinHash:
 
 
 def duplicate_classes(documents: DataFrame, method: WeightedMinHash = WeightedMinHash()) -> DataFrame:
-    """One row per distinct document: ``doc_id``, ``class_id`` (its class's lowest id) and ``kept`` (it has that id).
+    """One row per distinct document: ``doc_id``, ``class_id`` (its class's lowest id) and ``kept`` (it is that one).
 
     A class is what chains of similar texts connect. Texts are compared by their lower-cased word shingles, each
     weighing its count times ``1 + ln((1 + texts) / (1 + texts that hold it))``, over the distinct texts.
 
     A text shorter than a shingle is one shingle; null, empty and blank texts are copies of each other; long texts
-    are read whole. Rows equal in id and text are one document. An id that has several texts gets a row for each.
-    Rows without an id cannot be referred to and are left out. Other columns are ignored, and a table without
-    rows gives none.
+    are read whole. Rows equal in id and text are one document. Different texts of one id are judged apart, so
+    that id may name several classes; if they are in one class, that of the lowest digest comes first. Rows without
+    an id cannot be referred to and are left out. Other columns are ignored, and a table without rows gives none.
     """
+    return _classified(documents, method).drop("digest")
+
+
+def drop_near_duplicates(documents: DataFrame, method: WeightedMinHash = WeightedMinHash()) -> DataFrame:
+    """Of each class of ``duplicate_classes`` one row of the kept document, with all its columns."""
+    key = ["doc_id", "digest"]
+    kept = _classified(documents, method).where("kept").select(key)
+    rows = documents.select(F.col("doc_id").cast("long"), _digest(whole_text()), F.struct("*").alias("row"))
+    # Repeats are dropped first, within each task, so that a row with very many does not flood one task of the join.
+    return rows.dropDuplicates(key).join(kept, key, "left_semi").select("row.*")
+
+
+def _classified(documents: DataFrame, method: WeightedMinHash) -> DataFrame:
+    """The rows of ``duplicate_classes``, each with the ``digest`` of its text."""
     rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text())
-    digest = F.unhex(F.sha2("text", 224)).alias("digest")
+    digest, size = _digest(F.col("text")), F.octet_length("text").alias("bytes")
 
     def classes() -> DataFrame:
-        distinct = rows.groupBy("text").agg(F.min("doc_id").alias("id"))
-        texts = materialize(distinct.select("id", digest, "text", F.octet_length("text").alias("bytes")), "zstd")
+        distinct = rows.groupBy("text").agg(F.min("doc_id").alias("first_id"))
+        texts = _with_own_ids(materialize(distinct.select("first_id", digest, "text", size), "zstd"))
         components = connected_components(_links(texts, materialize(_signatures(texts, method), "zstd"), method))
         class_of_text = texts.join(components.toDF("id", "component"), "id", "left").selectExpr(
-            "digest", "id", "coalesce(component, id) AS component"
+            "digest", "first_id", "coalesce(component, id) AS component"
         )
         class_of_text = _named_by_lowest_id(materialize(class_of_text))
         members = materialize(rows.select("doc_id", digest).distinct())
         return salted_join(members, class_of_text, ["digest"], "doc_id").selectExpr(
-            "doc_id", "class_id", "doc_id = class_id AS kept"
+            "doc_id", "digest", "class_id", "leads AND doc_id = class_id AS kept"
         )
 
     return in_passes(documents.sparkSession, classes)
 
 
-def drop_near_duplicates(documents: DataFrame, method: WeightedMinHash = WeightedMinHash()) -> DataFrame:
-    """Of each class of ``duplicate_classes`` one row with the lowest id, with all its columns."""
-    kept = duplicate_classes(documents, method).where("kept").select("doc_id")
-    survivors = documents.join(kept, documents["doc_id"] == kept["doc_id"], "left_semi")
-    return survivors.dropDuplicates(["doc_id", "text"])
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 224)).alias("digest")
+
+
+def _with_own_ids(texts: DataFrame) -> DataFrame:
+    """Give each text the ``id`` of its first document, or its hash where that would stand for several texts."""
+    shared = materialize(texts.groupBy("first_id").count().where("count > 1"))
+    if shared.isEmpty():
+        return texts.withColumn("id", F.col("first_id"))
+    marked = salted_join(texts, shared, ["first_id"], "digest", "left")
+    return materialize(marked.withColumn("id", F.expr("if(count IS NULL, first_id, xxhash64(digest))")), "zstd")
 
 
 def _named_by_lowest_id(texts: DataFrame) -> DataFrame:
-    lowest = texts.groupBy("component").agg(F.min("id").alias("lowest")).where("lowest <> component")
-    named = salted_join(texts, materialize(lowest), ["component"], "id", "left")
-    return named.selectExpr("digest", "coalesce(lowest, component) AS class_id")
+    """Each text's ``class_id``, and whether it ``leads`` its class."""
+    first = F.min(F.struct("first_id", "digest")).alias("first")
+    firsts = texts.groupBy("component").agg(first, F.count("*").alias("texts")).where("texts > 1")
+    return salted_join(texts, materialize(firsts), ["component"], "digest", "left").selectExpr(
+        "digest", "coalesce(first.first_id, first_id) AS class_id", "coalesce(first.digest = digest, true) AS leads"
+    )
 
 
 def _signatures(texts: DataFrame, method: WeightedMinHash) -> DataFrame:

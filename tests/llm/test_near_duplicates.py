@@ -70,6 +70,18 @@ def test_one_row_of_each_class_stays_with_all_its_columns(frame):
     assert rows_of(drop_near_duplicates(documents)) == [(2, "a", "x", "y"), (4, None, "x", "y")]
 
 
+def test_texts_that_share_an_id_are_judged_apart(frame):
+    a, b, c, d, e = (prose(seed, 300) for seed in range(5))
+    near_a, near_b, near_e = (edited(text, 1, 1) for text in (a, b, e))
+    documents = frame([(3, near_b), (5, a), (5, b), (7, near_a), (10, c), (11, c), (11, d), (20, e), (20, near_e)])
+    classes = [(3, 3, True), (5, 3, False), (5, 5, True), (7, 5, False)]
+    classes += [(10, 10, True), (11, 10, False), (11, 11, True), (20, 20, False), (20, 20, True)]
+    assert rows_of(duplicate_classes(documents)) == classes
+    *staying, last = rows_of(drop_near_duplicates(documents))
+    assert staying == [(3, near_b), (5, a), (10, c), (11, d)]
+    assert last in [(20, e), (20, near_e)]
+
+
 def test_no_documents_give_no_rows(frame):
     assert duplicate_classes(frame([])).isEmpty()
 
