@@ -13,6 +13,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +45,11 @@ def pack_documents(documents: DataFrame, tokenizer_path: Path | str, window: int
     ``doc_tokens``, ``sequence_id`` (unique but not consecutive) and ``offset`` (within the sequence).
 
     A null or empty text is the end id alone, and a special token's string is ordinary text. Every row is packed,
-    also a repeated one and one whose id is null. Pieces of equal length are placed in the order of their ids.
-    Other columns are ignored, and a table without rows gives none.
+    also one whose id is null and one that is repeated, however often. Pieces of equal length are placed in the order
+    of their ids. Other columns are ignored, and a table without rows gives none.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), whole_text())
-    corpus_bytes = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text"), math.ceil(corpus_bytes / POOL_BYTES))
+    pools = _in_pools(documents.select(F.col("doc_id").cast("long"), whole_text())).groupBy("pool")
     vocabulary = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
-    pools = texts.withColumn("pool", pool).groupBy("pool")
     return pools.applyInArrow(lambda rows: _pack_pool(rows, vocabulary, window, end_id), PIECE_SCHEMA)
 
 
@@ -138,8 +136,26 @@ class _Encoder:
         return self._spellings.spell(codes, offsets)
 
 
+def _in_pools(texts: DataFrame) -> DataFrame:
+    """Give the rows a ``pool`` and their number of ``copies`` there. Repeats that would overfill it take the next."""
+    weight = F.octet_length("text") + ROW_BYTES
+    per_pool = F.greatest(F.floor(POOL_BYTES / weight), F.lit(1))
+    drawn = texts.withColumns({"draw": F.xxhash64("doc_id", "text"), "weight": weight, "per_pool": per_pool})
+    repeats = drawn.groupBy("draw", "weight", "per_pool").count()
+    corpus_bytes, overfills = repeats.selectExpr("coalesce(sum(weight * count), 1)", "any(count > per_pool)").first()
+    pools = math.ceil(corpus_bytes / POOL_BYTES)
+    # Counting the repeats beside their texts takes another shuffle, which would change no pool in this case.
+    if not overfills:
+        return drawn.selectExpr("doc_id", "text", f"pmod(draw, {pools}) AS pool", "1L AS copies")
+    counted = drawn.groupBy(drawn.columns).count()
+    return counted.selectExpr("*", "posexplode(sequence(0L, count - 1, per_pool)) AS (step, placed)").selectExpr(
+        "doc_id", "text", f"(pmod(draw, {pools}) + step) % {pools} AS pool", "least(count - placed, per_pool) AS copies"
+    )
+
+
 def _pack_pool(rows: pa.Table, vocabulary: Broadcast, window: int, end_id: int) -> pa.Table:
-    rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    order = pc.sort_indices(rows, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    rows = rows.take(np.repeat(order, rows["copies"].to_numpy()[order]))
     # A Python worker keeps its copy of a broadcast from task to task, and with it the words that it has seen.
     encoder = vocabulary.value.pop("encoder", None) or _Encoder(vocabulary.value["definition"])
     ids, offsets = encoder.encode(rows["text"].combine_chunks())

@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -53,6 +53,19 @@ def test_every_id_lies_in_one_piece(frame, monkeypatch, name):
     assert max(sequence_lengths(pieces).values()) == 64
 
 
+@pytest.mark.parametrize("repeated", [(7, prose(7, 50)), (None, None)])
+def test_the_repeats_of_one_row_are_spread_over_pools(frame, monkeypatch, repeated):
+    monkeypatch.setattr(packing, "POOL_BYTES", 4_000)
+    rows = [repeated] * 501 + [(n, prose(n, 50)) for n in range(10, 200)]
+    pieces = pack_documents(frame(rows), tokenizer_file(jobs.PACKING_TOKENIZER), window=512).toArrow()
+    assert_rows_equal(rows_of(pieces, "doc_id", "start", "ids", "doc_tokens"), expected_pieces(rows, 512))
+    assert max(sequence_lengths(pieces).values()) <= 512
+
+    places = rows_of(pieces, "doc_id", "sequence_id")
+    in_pool = Counter(sequence_id >> 32 for doc_id, sequence_id in places if doc_id == repeated[0])
+    assert max(in_pool.values()) * (len(repeated[1] or "") + packing.ROW_BYTES) <= 4_000
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(frame):
     pieces = pack_documents(frame([(1, " a" * 12), (2, " a" * 7), (3, "")]), tokenizer_file(jobs.PACKING_TOKENIZER), 16)
     assembled = assemble_sequences(pieces, 16).collect()
