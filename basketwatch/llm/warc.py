@@ -107,18 +107,22 @@ def sha1_digest(content: Column) -> Column:
     return F.concat(F.lit("sha1:"), F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32))
 
 
+def _name_based_uuid(name: Column) -> Column:
+    """The UUID of version 5: the name's SHA-1, in which six bits give way to the version and the variant."""
+    hashed = F.sha1(F.concat(F.lit(URL_NAMESPACE), name.cast("binary")))
+    variant = F.translate(F.substring(hashed, 17, 1), "0123456789abcdef", "89ab" * 4)
+    return F.regexp_replace(F.overlay(hashed, variant, 17), "^(.{8})(.{4}).(.{3})(.{4})(.{12}).*", "$1-$2-5$3-$4-$5")
+
+
 def _with_warc_fields(captures: DataFrame, precedence: Column | None) -> DataFrame:
     rank = F.col("captured_at") if precedence is None else precedence
-    name = F.concat_ws("#", F.coalesce("path", F.lit("")), "offset", "payload_digest").cast("binary")
-    hashed = F.sha1(F.concat(F.lit(URL_NAMESPACE), name))
+    name = F.concat_ws("#", F.coalesce("path", F.lit("")), "offset", "payload_digest")
     is_response = F.length("http_head") > 0
     utc = F.expr("TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(captured_at))")
     return captures.withColumn("payload_digest", sha1_digest(F.col("payload"))).withColumns(
         {
             "precedence": F.struct(rank.isNull().alias("unranked"), rank.alias("rank"), "path", "offset"),
-            "record_id": F.regexp_replace(
-                hashed, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-5$3-8$4-$5>"
-            ),
+            "record_id": F.concat(F.lit("<urn:uuid:"), _name_based_uuid(name), F.lit(">")),
             "record_type": F.when(is_response, "response")
             .when(F.col("url").startswith("filedesc:"), "metadata")
             .otherwise("resource"),

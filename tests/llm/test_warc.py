@@ -110,6 +110,14 @@ def test_a_file_listed_twice_gets_the_same_ids(spark, frame, output_dir):
     assert rows_of(copies, "record_type", "count") == [("metadata", 2), ("response", 2)]
 
 
+def test_record_ids_are_the_standard_uuids_of_their_names(spark, frame, output_dir):
+    opening, capture = version_block(1), record(1, "dns:a.example", b"text")
+    convert_arc(frame([("old.arc", opening + capture * 12)], FILES), output_dir)
+    names = (f"old.arc#{len(opening) + n * len(capture)}#{digest(b'text')}" for n in range(12))
+    expected = sorted((f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>",) for name in names)
+    assert rows_of(read_warc(spark, output_dir).where("record_type = 'resource'"), "record_id") == expected
+
+
 def test_no_files_give_no_records_and_no_folder_is_overwritten(spark, frame, output_dir):
     assert convert_arc(frame([], FILES), output_dir).isEmpty() and read_warc(spark, output_dir).isEmpty()
     with pytest.raises(AnalysisException, match="already exists"):
