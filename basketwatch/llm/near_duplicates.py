@@ -5,12 +5,14 @@
    the whole corpus and answer with its inverse document frequency.
 3. Each text is sampled under its TF-IDF weights, and the samples are hashed in bands.
 4. Texts that share a band are verified by their true weighted Jaccard similarity, and linked into classes.
+
+The counts also tell a text's ``novelty``, the share of its weight in shingles that no other text holds. It bounds
+the text's similarity with any other, which spares the comparisons that cannot succeed and changes no result.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +49,9 @@ SHINGLE_BYTES = 5
 VARIATE_BITS = 12
 SHINGLES_PER_STEP = 1_024
 
+# Bounds on novelty are widened by this much, so that rounding never rules out a pair at the threshold.
+SLACK = 1e-9
+
 
 @dataclass(frozen=True)
 class WeightedMinHash:
@@ -58,6 +63,16 @@ class WeightedMinHash:
     band_samples: int = 5
     seed: int = 0
 
+    @property
+    def max_novelty(self) -> float:
+        """A text of more novelty resembles no other."""
+        return 1 - self.threshold + SLACK
+
+    @property
+    def max_mutual_novelty(self) -> float:
+        """Two texts that both have more novelty do not resemble each other."""
+        return (1 - self.threshold) / (1 + self.threshold) + SLACK
+
 
 def duplicate_classes(documents: DataFrame, method: WeightedMinHash = WeightedMinHash()) -> DataFrame:
     """One row per distinct document: ``doc_id``, ``class_id`` (its class's lowest id) and ``kept`` (it is that one).
@@ -126,7 +141,7 @@ def _named_by_lowest_id(texts: DataFrame) -> DataFrame:
 
 
 def _signatures(texts: DataFrame, method: WeightedMinHash) -> DataFrame:
-    """Each text's band keys, and the inverse document frequencies of its shingles in the order of their hashes."""
+    """The band keys of each text that may resemble another, and its shingles' IDF in the order of their hashes."""
     corpus_size, corpus_bytes = texts.agg(F.count("*"), F.sum("bytes")).first()
     count = max(math.ceil((corpus_bytes or 0) / BLOCK_BYTES), 1)
     blocks = texts.select(F.pmod(F.xxhash64("digest"), count).alias("block"), "id", "digest", "text")
@@ -138,20 +153,26 @@ def _signatures(texts: DataFrame, method: WeightedMinHash) -> DataFrame:
         lambda shard: _answer(shard, corpus_size), "shard long, block long, idf binary"
     )
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answered: _sign(block, answered, method),
-        "id long, digest binary, size long, idf binary, bands array<long>",
+        lambda block, answered: _sign(block, answered, corpus_size, method),
+        "id long, digest binary, size long, novelty double, idf binary, bands array<long>",
     )
 
 
 def _links(texts: DataFrame, signatures: DataFrame, method: WeightedMinHash) -> DataFrame:
-    """Verified links that span every class. All buckets with the same lowest id are verified as one group."""
-    banded = signatures.select("id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("texts")).where("texts > 1")
-    members = materialize(salted_join(banded, materialize(buckets), ["band"], "id").select("leader", "id").distinct())
+    """Verified links that span every class. All buckets with the same leader are verified as one group.
+
+    A bucket's least novel text leads it, being the likeliest to resemble the others and so to settle them at once.
+    """
+    signatures = signatures.withColumn("place", F.struct("novelty", "id"))
+    banded = signatures.select("id", "place", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("place")["id"].alias("leader"), F.count("*").alias("texts"))
+    shared = materialize(buckets.where("texts > 1"))
+    members = materialize(salted_join(banded, shared, ["band"], "id").select("leader", "id").distinct())
     wanted = signatures.join(members, "id", "left_semi")
-    items = texts.join(wanted, ["id", "digest"]).selectExpr("id", "size", "id AS place", "text", "idf")
+    items = materialize(texts.join(wanted, ["id", "digest"]).select("id", "size", "place", "text", "idf"))
     read_sets = partial(_weighted_sets, shingle_words=method.shingle_words)
-    verified = verify_groups(members, materialize(items), read_sets, method.threshold, settled="root = leader")
+    fringe = f"place.novelty > {method.max_mutual_novelty}D"
+    verified = verify_groups(members, items, read_sets, method.threshold, settled="root = leader", fringe=fringe)
     return verified.selectExpr("id AS a", "root AS b")
 
 
@@ -188,29 +209,39 @@ def _answer(shard: pa.Table, corpus_size: int) -> pa.Table:
     shingles[:, :SHINGLE_BYTES] = packed.reshape(-1, SHINGLE_BYTES)
     _, codes = np.unique(shingles.view("<u8").ravel(), return_inverse=True)
     frequency = np.bincount(codes, flat_bytes(shard["counts"])[0].view(np.int32))
-    idf = (1 + np.log((1 + corpus_size) / (1 + frequency))).astype(np.float32)
+    idf = _idf(frequency, corpus_size)
     return shard.select(["shard", "block"]).append_column("idf", binaries(idf[codes], offsets // SHINGLE_BYTES))
 
 
-def _sign(block: pa.Table, answers: pa.Table, method: WeightedMinHash) -> pa.Table:
+def _idf(frequency: np.ndarray | float, corpus_size: int) -> np.ndarray:
+    return (1 + np.log((1 + corpus_size) / (1 + frequency))).astype(np.float32)
+
+
+def _sign(block: pa.Table, answers: pa.Table, corpus_size: int, method: WeightedMinHash) -> pa.Table:
     shingles, counts, offsets = _shingles(block["text"], method.shingle_words)
     idf = flat_bytes(answers.sort_by("shard")["idf"])[0].view(np.float32)[np.unique(shingles, return_inverse=True)[1]]
-    log_weights = np.log(counts * idf).astype(np.float32)
-
-    sampler = ConsistentSampler(method.bands * method.band_samples, method.seed)
-    samples = np.array([sampler.sample(shingles[a:b], log_weights[a:b]) for a, b in pairwise(offsets.tolist())])
-    salted = mix(samples + mix(np.arange(samples.shape[1], dtype=np.uint64)))
-    bands = salted.reshape(-1, method.band_samples).sum(axis=1).view(np.int64)
-    return pa.table(
+    weights, in_one_text = counts * idf, idf > _idf(1.5, corpus_size)
+    novelty = np.add.reduceat(weights * in_one_text, offsets[:-1]) / np.add.reduceat(weights, offsets[:-1])
+    measured = pa.table(
         {
             "id": block["id"],
             "digest": block["digest"],
             "size": np.add.reduceat(counts, offsets[:-1]),
+            "novelty": novelty,
             "idf": binaries(idf, offsets),
-            "bands": pa.ListArray.from_arrays(np.arange(len(block) + 1) * method.bands, bands),
         }
     )
 
+    chosen, log_weights = np.flatnonzero(novelty <= method.max_novelty), np.log(weights).astype(np.float32)
+    samples = np.empty((len(chosen), method.bands * method.band_samples), np.uint64)
+    sampler = ConsistentSampler(samples.shape[1], method.seed)
+    for row, (start, stop) in enumerate(zip(offsets[chosen], offsets[chosen + 1])):
+        samples[row] = sampler.sample(shingles[start:stop], log_weights[start:stop])
+    salted = mix(samples + mix(np.arange(samples.shape[1], dtype=np.uint64)))
+    keys = salted.reshape(-1, method.band_samples).sum(axis=1).view(np.int64)
+    bands = pa.ListArray.from_arrays(np.arange(len(chosen) + 1) * method.bands, keys)
+    return measured.take(chosen).append_column("bands", bands)
+
 
 class ConsistentSampler:
     """Draws samples that two weighted sets share with the probability of their weighted Jaccard similarity."""

@@ -2,7 +2,7 @@
 
 A group is compared in tiles of bounded size, each by one matrix product inside a task. A large group is
 first cut into chunks, which settles nearly every member of a group of true copies at linear cost. Only
-the members left unsettled then meet all chunks, so no link that matters is lost.
+the members left unsettled then meet all that they could resemble, so no link that matters is lost.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.llm.arrays import changes, portions
@@ -33,6 +33,8 @@ MATRIX_COLUMNS = 2_048
 # Keeps a similarity that equals the threshold from being rounded to just below it.
 SLACK = 1e-12
 
+MEMBER_COLUMNS = ["leader", "id", "size", "place", "fringe"]
+
 
 class WeightedSets(NamedTuple):
     """Non-empty sets laid end to end. An element, a 64-bit hash, has the same weight in every set."""
@@ -46,45 +48,55 @@ SetReader = Callable[[pa.RecordBatch], WeightedSets]
 
 
 def verify_groups(
-    members: DataFrame, items: DataFrame, read_sets: SetReader, threshold: float, settled: str
+    members: DataFrame, items: DataFrame, read_sets: SetReader, threshold: float, settled: str, fringe: str = "false"
 ) -> DataFrame:
     """Compare the ``members`` (``leader``, ``id``) of every group, named by its leader, with each other.
 
-    ``items`` gives each ``id`` its ``size``, its ``place`` in the corpus and whatever ``read_sets`` needs. The
+    ``items`` gives each ``id`` its ``size``, its ``place`` in some order and whatever ``read_sets`` needs. The
     result has a row for each tile that a member sat in, with ``matched`` (an earlier place in that tile is
     similar) and ``root`` (the earliest id that a chain of similar sets leads to). ``settled`` is the SQL
-    condition on such a row under which the member need not meet the other chunks.
+    condition on such a row under which the member need not meet the other chunks. ``fringe`` is one on
+    the items: no two that meet it may be similar, so they need not be brought together.
     """
-    members = materialize(salted_join(members, items.select("id", "size"), ["id"], "leader"))
-    large = materialize(_chunk_counts(members, "chunks").where("chunks > 1"))
+    items = items.withColumn("fringe", F.expr(fringe))
+    members = materialize(salted_join(members, items.select("id", "size", "fringe"), ["id"], "leader"))
+    large = materialize(members.groupBy("leader").agg(_chunks_needed("chunks")).where("chunks > 1"))
     dealt = salted_join(members, large, ["leader"], "id", "left").fillna({"chunks": 1})
-    dealt = dealt.withColumn("chunk", F.expr("pmod(xxhash64(id), chunks)"))
 
-    with_leader = F.expr("explode(if(id = leader, sequence(0L, chunks - 1), array(chunk)))")
-    seats = dealt.select("leader", "id", F.lit(-1).alias("party"), with_leader.alias("chunk"))
-    found = materialize(_compare_tiles(seats, items, read_sets, threshold))
+    chunk = "explode(if(id = leader, sequence(0L, chunks - 1), array(pmod(xxhash64(id), chunks)))) AS chunk"
+    found = materialize(_compare_tiles(dealt.selectExpr("leader", "id", chunk), items, read_sets, threshold))
     if large.isEmpty():
         return found
-
-    strays = materialize(salted_join(found.where(f"NOT ({settled})"), large, ["leader"], "id"))
-    parties = materialize(_chunk_counts(strays, "parties"))
-    guests = salted_join(strays, parties, ["leader"], "id").selectExpr(
-        "leader", "id", "pmod(xxhash64(id), parties) AS party", "explode(sequence(0L, chunks - 1)) AS chunk"
+    strays = materialize(salted_join(found.where(f"NOT ({settled})"), large, ["leader"], "id", "left_semi"))
+    return found.unionByName(_compare_tiles(_seats_with_strays(members, strays), items, read_sets, threshold))
+
+
+def _seats_with_strays(members: DataFrame, strays: DataFrame) -> DataFrame:
+    """Seat each party of strays with each chunk of its group. For strays of the fringe, the chunks leave it out."""
+    meeting = ["leader", "fringe"]
+    hosts = members.withColumn("fringe", F.expr("explode(if(fringe, array(false), array(false, true)))"))
+    parties = materialize(strays.groupBy(meeting).agg(_chunks_needed("parties")))
+    visited = salted_join(hosts, parties, meeting, "id")
+    grids = materialize(visited.groupBy(*meeting, "parties").agg(_chunks_needed("chunks")))
+    guest_seats = salted_join(strays, grids, meeting, "id").selectExpr(
+        *meeting, "id", "pmod(xxhash64(id), parties) AS party", "explode(sequence(0L, chunks - 1)) AS chunk"
     )
-    hosts = salted_join(dealt, parties, ["leader"], "id").selectExpr(
-        "leader", "id", "explode(sequence(0L, parties - 1)) AS party", "chunk"
+    host_seats = salted_join(hosts, grids, meeting, "id").selectExpr(
+        *meeting, "id", "explode(sequence(0L, parties - 1)) AS party", "pmod(xxhash64(id), chunks) AS chunk"
     )
-    return found.unionByName(_compare_tiles(guests.union(hosts).distinct(), items, read_sets, threshold))
+    return guest_seats.union(host_seats).distinct()
 
 
-def _chunk_counts(members: DataFrame, name: str) -> DataFrame:
+def _chunks_needed(name: str) -> Column:
     needed = f"ceil(greatest(count(*) / {CHUNK_SETS}, sum(size) / {CHUNK_ELEMENTS}))"
-    return members.groupBy("leader").agg(F.expr(f"least(count(*), {needed})").alias(name))
+    return F.expr(f"least(count(*), {needed})").alias(name)
 
 
 def _compare_tiles(seats: DataFrame, items: DataFrame, read_sets: SetReader, threshold: float) -> DataFrame:
-    seated = seats.selectExpr("xxhash64(leader, party, chunk) AS tile", "leader", "id").join(items, "id")
-    schema = seated.selectExpr("leader", "id", "size", "place", "true AS matched", "id AS root").schema
+    """Seats that agree in everything but their ``id`` make a tile."""
+    tile = F.xxhash64(*seats.drop("id").columns).alias("tile")
+    seated = seats.select(tile, "leader", "id").join(items, "id")
+    schema = seated.selectExpr(*MEMBER_COLUMNS, "true AS matched", "id AS root").schema
     compare = partial(_compare, read_sets=read_sets, threshold=threshold)
     return seated.repartition("tile").sortWithinPartitions("tile", "place").mapInArrow(compare, schema)
 
@@ -98,7 +110,7 @@ def _compare(batches: Iterable[pa.RecordBatch], read_sets: SetReader, threshold:
             roots = np.arange(len(similar))
             unite(roots, later, earlier)
             hub[start : start + len(similar)] = start + roots
-        members = batch.select(["leader", "id", "size", "place"])
+        members = batch.select(MEMBER_COLUMNS)
         yield members.append_column("matched", pa.array(matched)).append_column("root", batch["id"].take(hub))
 
 

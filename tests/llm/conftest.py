@@ -23,3 +23,16 @@ def tiny_chunks(monkeypatch):
     """Makes a dozen candidates a large group, whose chunks are verified apart and then together."""
     monkeypatch.setattr(verification, "CHUNK_SETS", 4)
     monkeypatch.setattr(verification, "MATRIX_COLUMNS", 16)
+
+
+@pytest.fixture
+def seats_taken(monkeypatch) -> list[int]:
+    """Fills with the number of sets that each pass of the verification sends to its tiles."""
+    counts, compare_tiles = [], verification._compare_tiles
+
+    def counting(seats, *arguments):
+        counts.append(seats.count())
+        return compare_tiles(seats, *arguments)
+
+    monkeypatch.setattr(verification, "_compare_tiles", counting)
+    return counts

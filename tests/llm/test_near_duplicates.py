@@ -64,6 +64,17 @@ def test_a_passage_that_all_documents_share_weighs_little(frame):
     assert duplicate_classes(frame(enumerate(texts))).where("kept").count() == 40
 
 
+@pytest.mark.parametrize(("own_words", "classes"), [(7, 120), (1, 2)])
+def test_a_large_group_is_verified_at_linear_cost(frame, tiny_chunks, seats_taken, own_words, classes):
+    # Pages of one template, all just below the threshold or all above it. The lowest id resembles none of them.
+    texts = [f"{prose(0, 200)} {prose(n + 1, own_words if n else 9)}" for n in range(120)]
+    expected = classes_by_all_pairs(dict(enumerate(texts)))
+    assert sum(kept for *_, kept in expected) == classes
+    assert rows_of(duplicate_classes(frame(enumerate(texts)))) == expected
+    in_chunks, with_strays = seats_taken
+    assert with_strays <= in_chunks
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(frame):
     rows = [(n, text, "x", "y") for n, text in [(None, "a"), (2, "a"), (2, "a"), (3, "A"), (4, None), (5, "")]]
     documents = frame(rows, "doc_id long, text string, kept string, digest string")
