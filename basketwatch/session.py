@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A pass over runs or a micro-batch generates more classes than the default cache keeps for the next one.
     "spark.sql.codegen.cache.maxEntries": "5000",
+    # No session brings jars of its own, so generated code need not ask a remote class loader for every name.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes building plans slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
