@@ -51,18 +51,21 @@ def test_only_one_complete_array_of_objects_is_a_json_file(spark, tables, output
         json.dumps(record()),
         json.dumps([record(), None]),
         json.dumps([record(), "{}"]),
+        good[:-1] + r',"\u007B}"]',
+        json.dumps([record(), "text", 1]),
         json.dumps([[record()]]),
         array(record(product_price=float("nan"))),
     ]
     files = [result_file(f"broken/{number}.json", content) for number, content in enumerate(broken)]
     files += [
         result_file("a.json", f" {good}\n"),
+        result_file("b.json", array(record(error_message='{"code": 1}'))),
         result_file("empty.json", "[]"),
         result_file("x/sample_data.json", good),
     ]
 
     loaded = jobs.json_results_ingest(spark, tables(result_files=files), output_dir=output.path)
-    assert rows_of(loaded, "path") == [("a.json",)]
+    assert rows_of(loaded, "path") == [("a.json",), ("b.json",)]
     quarantined = rows_of(output.published("quarantine").read(), "path", "status")
     assert quarantined == sorted((f"broken/{number}.json", "broken_file") for number in range(len(broken)))
 
