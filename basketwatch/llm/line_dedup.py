@@ -5,7 +5,8 @@
 3. Two similar sets must share a word among their first few, so each set goes to the buckets of those words
    (prefix filter). There it meets only the sets whose size still allows enough overlap from that word's
    position on (length and positional filters), and whose parity bitmap differs little enough.
-4. What is left is verified on the lines themselves.
+4. They must share a second word too, at most one place later, so the bucket of a common word is split by that.
+5. What is left is verified on the lines themselves.
 
 No filter can discard a similar pair. Pairs exist only inside tasks, a bounded number at a time.
 """
@@ -13,6 +14,7 @@ No filter can discard a similar pair. Pairs exist only inside tasks, a bounded n
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.llm.arrays import (
+    PORTION_BYTES,
     binaries,
     changes,
     flat_bytes,
@@ -51,11 +54,16 @@ SLOT_RANGES = 32
 LARGEST_SET = {1: 40, 2: 140, 4: 360, 8: 850, 16: 1_850, 32: math.inf}
 
 ENTRIES_PER_SHARD = 400_000
+PREFIX_BYTES_PER_STEP = 1 << 18
 PAIRS_PER_STEP = 200_000
 
-# A bucket with more sets than this is not gathered in a task. It goes unfiltered to the verification, in chunks.
+# A bucket with more sets than this is not gathered in a task, but split. A part that is still larger, which is
+# mostly a group of near copies, goes unfiltered to the verification, in chunks.
 HOT_BUCKET = 20_000
 
+# Splitting can square a set's number of buckets, so the long sets of wider bitmaps go to the verification at once.
+WIDEST_SPLIT = 2
+
 # Keeps a bound that is a whole number from being rounded to the wrong side.
 SLACK = 1e-6
 
@@ -100,7 +108,7 @@ def remove_similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFr
 
 def _sketches(texts: DataFrame, threshold: float) -> DataFrame:
     """Each line's ``place``, and of its set of words a hash (``id``), the size, the prefix and a bitmap."""
-    counts = _count_slots(texts.select("text"), "text", lambda portion: word_hashes(portion)[0] >> 8)
+    counts = _count_slots(texts.select("text"), "text", lambda portion: word_hashes(portion["text"])[0] >> 8)
     commonness = np.minimum(6 * np.log2(1 + counts - counts.min()), 255).astype(np.uint8)
     sketch = partial(_sketch, commonness=texts.sparkSession.sparkContext.broadcast(commonness), threshold=threshold)
     place = F.struct(F.struct("doc_id", "content").alias("key"), F.col("number").cast("int").alias("number"))
@@ -129,21 +137,32 @@ def _later_similar(sets: DataFrame, texts: DataFrame, threshold: float) -> DataF
 
 def _candidate_groups(sets: DataFrame, threshold: float) -> DataFrame:
     """Groups (``leader``, ``id``) such that any two similar sets are together in one."""
-    counts = _count_slots(sets.select("prefix"), "prefix", lambda portion: flat_bytes(portion)[0].view(np.uint32))
-    hot = sets.sparkSession.sparkContext.broadcast(counts > np.median(counts) + HOT_BUCKET)
-    deal = partial(_deal, shards=math.ceil((1 + counts.sum()) / ENTRIES_PER_SHARD), hot=hot, threshold=threshold)
+    split, entries = _hot_slots(sets, np.zeros(SLOTS, dtype=bool))
+    hot, entries = _hot_slots(sets, split) if split.any() else (split, entries)
+    marks = sets.sparkSession.sparkContext.broadcast((split, hot))
+    deal = partial(_deal, shards=entries // ENTRIES_PER_SHARD + 1, marks=marks, threshold=threshold)
     dealt = sets.drop("place", "copies").mapInArrow(deal, "width long, shard long, entries binary")
     grouped = dealt.groupBy("width", "shard")
-    return grouped.applyInArrow(lambda shard: _filter_pairs(shard, hot, threshold), "leader long, id long").distinct()
+    return grouped.applyInArrow(lambda shard: _filter_pairs(shard, threshold), "leader long, id long").distinct()
+
+
+def _hot_slots(sets: DataFrame, split: np.ndarray) -> tuple[np.ndarray, int]:
+    """Which slots hold a hot bucket once the words of the ``split`` slots are split, and the entries of all buckets."""
+    marks = sets.sparkSession.sparkContext.broadcast(split)
+    prefixes = sets.select("width", "prefix")
+    counts = _count_slots(prefixes, "prefix", lambda some: _visits(some, marks.value).bucket, PREFIX_BYTES_PER_STEP)
+    return counts > np.median(counts) + HOT_BUCKET, int(counts.sum())
 
 
-def _count_slots(rows: DataFrame, column: str, hashes_of: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+def _count_slots(
+    rows: DataFrame, column: str, hashes_of: Callable[[pa.RecordBatch], np.ndarray], step_bytes: int = PORTION_BYTES
+) -> np.ndarray:
     """How many of all the hashes fall into each slot. The tasks' tables are added up range by range."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
-        for portion in portions(batches, column):
-            np.add.at(counts, (hashes_of(portion[column]) % SLOTS).astype(np.int64), 1)
+        for portion in portions(batches, column, step_bytes):
+            np.add.at(counts, (hashes_of(portion) % SLOTS).astype(np.int64), 1)
         if counts.any():
             offsets = np.arange(SLOT_RANGES + 1) * (SLOTS // SLOT_RANGES)
             yield pa.record_batch({"part": np.arange(SLOT_RANGES), "counts": binaries(counts, offsets)})
@@ -189,12 +208,20 @@ def _sketch(batches: Iterable[pa.RecordBatch], commonness: Broadcast, threshold:
                     "size": sizes,
                     "width": np.full(len(sizes), width),
                     "bitmap": binaries(_parity_bitmaps(own, sizes, width), np.arange(len(sizes) + 1)),
-                    "prefix": binaries(own[ranges(starts, prefix_sizes)].astype(np.uint32), offsets_of(prefix_sizes)),
+                    "prefix": _prefixes(own, sizes, prefix_sizes, width),
                 }
             )
             smaller = largest
 
 
+def _prefixes(words: np.ndarray, sizes: np.ndarray, prefix_sizes: np.ndarray, width: int) -> pa.Array:
+    """Each set's first words and the one after them, or 0 if there is none. Every width numbers its words apart."""
+    offsets = offsets_of(sizes)
+    closed = np.insert((words + width).astype(np.uint32), offsets[1:], 0)
+    starts = offsets[:-1] + np.arange(len(sizes))
+    return binaries(closed[ranges(starts, prefix_sizes + 1)], offsets_of(prefix_sizes + 1))
+
+
 def _parity_bitmaps(words: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
     """Each word flips one bit, so two sets differ in at least as many words as their bitmaps do in bits."""
     bitmaps = np.zeros(len(sizes) * width, np.uint64)
@@ -203,27 +230,57 @@ def _parity_bitmaps(words: np.ndarray, sizes: np.ndarray, width: int) -> np.ndar
     return bitmaps.reshape(-1, width)
 
 
+class _Visits(NamedTuple):
+    """The buckets that sets go to, each on account of one ``word`` of a prefix."""
+
+    row: np.ndarray
+    word: np.ndarray
+    bucket: np.ndarray
+    # How many of the set's words another lacks at least, if this is the first bucket that they share.
+    skipped: np.ndarray
+
+
+def _visits(sets: pa.RecordBatch, split: np.ndarray) -> _Visits:
+    """A set goes to the bucket of each word of its prefix, or, if that is split, of the word and each later one."""
+    data, byte_offsets = flat_bytes(sets["prefix"])
+    words, offsets = data.view(np.uint32), byte_offsets // 4
+    prefix_sizes = np.diff(offsets) - 1
+    rows, firsts = np.repeat(np.arange(len(sets)), prefix_sizes), ranges(offsets[:-1], prefix_sizes)
+    is_split = split[words[firsts] % SLOTS] & (sets["width"].to_numpy()[rows] <= WIDEST_SPLIT)
+
+    counts = np.where(is_split, offsets[rows + 1] - firsts - 1, 1)
+    rows, word, is_split = (np.repeat(values, counts) for values in (rows, words[firsts], is_split))
+    seconds, bucket = ranges(firsts + 1, counts), word.copy()
+    bucket[is_split] = mix((word[is_split].astype(np.uint64) << 32) | words[seconds[is_split]]) >> 32
+    return _Visits(rows, word, bucket, seconds - 1 - offsets[rows])
+
+
 def _entry_type(width: int) -> np.dtype:
-    """A set in the bucket of one word. ``reach`` is the largest set it can resemble if they share no rarer word."""
-    return np.dtype([("word", "u4"), ("size", "u4"), ("reach", "u4"), ("id", "i8"), ("bitmap", "u8", (width,))])
+    """A set in one bucket. ``reach`` is the largest set it can resemble if they share no earlier bucket."""
+    return np.dtype([("bucket", "u4"), ("size", "u4"), ("reach", "u4"), ("id", "i8"), ("bitmap", "u8", (width,))])
 
 
-def _deal(batches: Iterable[pa.RecordBatch], shards: int, hot: Broadcast, threshold: float) -> Iterator[pa.RecordBatch]:
-    for portion in portions(batches, "prefix"):
+def _deal(
+    batches: Iterable[pa.RecordBatch], shards: int, marks: Broadcast, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """Send each bucket to a shard. The hot parts of a word's bucket are joined, and spread over negative shards."""
+    split, hot = marks.value
+    for portion in portions(batches, "prefix", PREFIX_BYTES_PER_STEP):
         for width in pc.unique(portion["width"]).to_pylist():
             sets = portion.filter(pc.equal(portion["width"], width))
-            words, offsets = flat_bytes(sets["prefix"])
-            prefix_sizes = np.diff(offsets) // 4
-            sizes = np.repeat(sets["size"].to_numpy(), prefix_sizes)
+            visits = _visits(sets, split)
+            sizes, is_hot = sets["size"].to_numpy()[visits.row], hot[visits.bucket % SLOTS]
 
             entries = np.empty(len(sizes), _entry_type(width))
-            entries["word"], entries["size"] = words.view(np.uint32), sizes
-            entries["reach"] = (sizes - ranges(0, prefix_sizes)) * (1 + threshold) / threshold - sizes + SLACK
-            entries["id"] = np.repeat(sets["id"].to_numpy(), prefix_sizes)
-            entries["bitmap"] = flat_bytes(sets["bitmap"])[0].view(np.uint64).reshape(-1, width).repeat(prefix_sizes, 0)
-
-            shard = np.where(hot.value[entries["word"] % SLOTS], entries["id"], entries["word"]) % shards
-            order = np.argsort(shard)
+            entries["bucket"], entries["size"] = np.where(is_hot, visits.word, visits.bucket), sizes
+            entries["reach"] = (sizes - visits.skipped) * (1 + threshold) / threshold - sizes + SLACK
+            entries["id"] = sets["id"].to_numpy()[visits.row]
+            entries["bitmap"] = flat_bytes(sets["bitmap"])[0].view(np.uint64).reshape(-1, width).take(visits.row, 0)
+
+            needed = ~is_hot
+            needed[is_hot] = changes(visits.row[is_hot]) | changes(visits.word[is_hot])
+            shard = np.where(is_hot, -1 - entries["id"] % shards, entries["bucket"].astype(np.int64) % shards)
+            order = np.flatnonzero(needed)[np.argsort(shard[needed])]
             offsets = np.append(np.flatnonzero(changes(shard[order])), len(order))
             yield pa.record_batch(
                 {
@@ -234,17 +291,15 @@ def _deal(batches: Iterable[pa.RecordBatch], shards: int, hot: Broadcast, thresh
             )
 
 
-def _filter_pairs(shard: pa.Table, hot: Broadcast, threshold: float) -> pa.Table:
+def _filter_pairs(shard: pa.Table, threshold: float) -> pa.Table:
     """Group the sets of each bucket that the filters cannot tell apart, directly or through others."""
     width = shard["width"][0].as_py()
     entries = flat_bytes(shard["entries"])[0].view(_entry_type(width))
-    is_hot = hot.value[entries["word"] % SLOTS]
-    hot_buckets = entries["word"][is_hot].astype(np.int64) * 64 + width
-    unfiltered = pa.table({"leader": hot_buckets, "id": entries["id"][is_hot]})
+    if shard["shard"][0].as_py() < 0:
+        return pa.table({"leader": entries["bucket"].astype(np.int64), "id": entries["id"].copy()})
 
-    keys = (entries["word"].astype(np.uint64) << 32) | entries["size"]
+    keys = (entries["bucket"].astype(np.uint64) << 32) | entries["size"]
     order = np.argsort(keys)
-    order = order[~is_hot[order]]
     keys, ids, bitmaps = keys[order], entries["id"][order], entries["bitmap"][order]
     sizes, reach = (entries[field][order].astype(np.uint64) for field in ("size", "reach"))
     partners = (np.searchsorted(keys, keys - sizes + reach, "right") - np.arange(1, len(keys) + 1)).clip(0)
@@ -262,7 +317,7 @@ def _filter_pairs(shard: pa.Table, hot: Broadcast, threshold: float) -> pa.Table
     leaders = ids.copy()
     np.minimum.at(leaders, hub, ids)
     grouped = np.bincount(hub)[hub] > 1
-    return pa.concat_tables([unfiltered, pa.table({"leader": leaders[hub[grouped]], "id": ids[grouped]})])
+    return pa.table({"leader": leaders[hub[grouped]], "id": ids[grouped]})
 
 
 def _word_sets(items: pa.RecordBatch) -> WeightedSets:

@@ -28,7 +28,7 @@ def by_all_pairs(documents: dict[int, str | None], threshold: float) -> list[tup
     return result
 
 
-@pytest.mark.parametrize(("threshold", "hot_bucket"), [(0.8, 20_000), (0.8, 6), (0.5, 20_000)])
+@pytest.mark.parametrize(("threshold", "hot_bucket"), [(0.8, 20_000), (0.8, 6), (0.5, 20_000), (0.5, 3)])
 def test_removals_equal_those_of_all_pairs(frame, monkeypatch, tiny_chunks, threshold, hot_bucket):
     monkeypatch.setattr(line_dedup, "HOT_BUCKET", hot_bucket)
     monkeypatch.setattr(line_dedup, "ENTRIES_PER_SHARD", 5_000)
@@ -46,6 +46,16 @@ def test_removals_equal_those_of_all_pairs(frame, monkeypatch, tiny_chunks, thre
     assert_rows_equal(rows_of(cleaned, *COLUMNS), by_all_pairs(documents, threshold))
 
 
+def test_lines_of_common_words_are_still_filtered(frame, monkeypatch, seats_taken):
+    monkeypatch.setattr(line_dedup, "HOT_BUCKET", 100)
+    chance, few = random.Random(3), words(0, 60)
+    lines = [" ".join(chance.sample(few, 10)) for _ in range(1_500)]
+    documents = dict(enumerate(lines + [line.partition(" ")[2] for line in lines[:40]]))
+    cleaned = remove_similar_lines(frame(documents.items()))
+    assert_rows_equal(rows_of(cleaned, *COLUMNS), by_all_pairs(documents, 0.8))
+    assert sum(seats_taken) < len(lines) / 10
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(frame):
     rows = [(1, "a b\nc", "x", "y", "z"), (1, "a b\nc", "x", "y", "z"), (None, "b a", "x", "y", "z")]
     documents = frame(rows, "doc_id long, text string, key string, row string, removed_lines string")
