@@ -166,7 +166,7 @@ class _MergeFold:
     def _span(self, parts: Column, first: Column, count: int) -> Column:
         """The rank of so many parts taken together; null if they are no token or reach beyond the word."""
         start, stop = _start(parts, first), _start(parts, first + count)
-        return self._rank(self._word.substr(start + 1, stop - start))
+        return let(self._word.substr(start + 1, stop - start), self._rank)
 
     def _rank(self, piece: Column) -> Column:
         return F.try_element_at(self._rank_map[(F.crc32(piece) % F.size(self._rank_map)).cast("int")], F.hex(piece))
