@@ -116,23 +116,27 @@ class _MergeFold:
     def _step(self, parts: Column) -> Column:
         """Merge what is due. When nothing is, the state becomes the mark of a finished word and its ids."""
 
-        def act(due: Column) -> Column:
-            rank = F.shiftright(due, 32)
+        def act(index: Column) -> Column:
+            rank = F.shiftright(parts[index], 32)
             at_once = (F.size(parts) > LONG_WORD) & self._keeps_its_turn(parts, rank)
-            first = (F.array_position(parts, due) - 1).cast("int")
             return (
-                F.when(rank == NO_MERGE, F.transform(parts, lambda _, index: self._id_before(parts, index)))
+                F.when(rank == NO_MERGE, F.transform(parts, lambda _, place: self._id_before(parts, place)))
                 .when(at_once, self._merge_every(parts, rank))
-                .otherwise(let(first, lambda index: self._merge_at(parts, index)))
+                .otherwise(self._merge_at(parts, index))
             )
 
-        return F.when(parts[0] == FINISHED, parts).otherwise(let(F.array_min(parts), act))
+        due = (F.array_position(parts, F.array_min(parts)) - 1).cast("int")
+        return F.when(parts[0] == FINISHED, parts).otherwise(let(due, act))
 
     def _merge_at(self, parts: Column, index: Column) -> Column:
-        before = F.greatest(index - 1, F.lit(0))
-        affected = F.when(index > 0, F.array(before, index)).otherwise(F.array(index))
-        changed = F.transform(affected, lambda first: _part(_start(parts, first), self._span(parts, first, 3)))
-        return F.concat(F.slice(parts, 1, before), changed, F.slice(parts, index + 3, self._length))
+        """No two parts start alike, so each can be removed by value, which costs less than slicing around it."""
+
+        def reranked(left: Column, first: Column) -> Column:
+            anew = _part(_start(parts, first), self._span(parts, first, 3))
+            return F.array_insert(F.array_remove(left, parts[first]), first + 1, anew)
+
+        merged = reranked(F.array_remove(parts, parts[index + 1]), index)
+        return F.when(index == 0, merged).otherwise(reranked(merged, index - 1))
 
     def _keeps_its_turn(self, parts: Column, rank: Column) -> Column:
         """Whether no merge of this rank can make a pair that would be due before the next merge of this rank."""
