@@ -3,11 +3,14 @@
 1. Exact copies are set aside, so that a group of them counts, and costs, as one text.
 2. Blocks of texts send their distinct shingles to shards, which count the texts that hold each shingle over
    the whole corpus and answer with its inverse document frequency.
-3. Each text is sampled under its TF-IDF weights, and the samples are hashed in bands.
-4. Texts that share a band are verified by their true weighted Jaccard similarity, and linked into classes.
+3. Each text is sampled under its TF-IDF weights and under its TF weights, and the samples are hashed in bands.
+4. Texts that share a band are verified by their true weighted Jaccard similarities, and linked into classes.
 
-The counts also tell a text's ``novelty``, the share of its weight in shingles that no other text holds. It bounds
-the text's similarity with any other, which spares the comparisons that cannot succeed and changes no result.
+TF-IDF finds copies that differ in stock passages. But the more near copies a text has, the less it weighs against
+their edits, so TF-IDF alone would break up large groups. TF does not depend on the other texts, and either suffices.
+
+The counts also tell a text's ``novelty``, the share of its shingles that no other text holds. Those have the highest
+IDF, so it bounds both similarities with any text, which spares comparisons that cannot succeed and changes no result.
 """
 
 import math
@@ -78,7 +81,8 @@ def duplicate_classes(documents: DataFrame, method: WeightedMinHash = WeightedMi
     """One row per distinct document: ``doc_id``, ``class_id`` (its class's lowest id) and ``kept`` (it is that one).
 
     A class is what chains of similar texts connect. Texts are compared by their lower-cased word shingles, each
-    weighing its count times ``1 + ln((1 + texts) / (1 + texts that hold it))``, over the distinct texts.
+    weighing its count times ``1 + ln((1 + texts) / (1 + texts that hold it))``, over the distinct texts. They are
+    also similar if they reach the threshold by the counts alone, so no number of further copies can part them.
 
     A text shorter than a shingle is one shingle; null, empty and blank texts are copies of each other; long texts
     are read whole. Rows equal in id and text are one document. Different texts of one id are judged apart, so
@@ -220,26 +224,27 @@ def _idf(frequency: np.ndarray | float, corpus_size: int) -> np.ndarray:
 def _sign(block: pa.Table, answers: pa.Table, corpus_size: int, method: WeightedMinHash) -> pa.Table:
     shingles, counts, offsets = _shingles(block["text"], method.shingle_words)
     idf = flat_bytes(answers.sort_by("shard")["idf"])[0].view(np.float32)[np.unique(shingles, return_inverse=True)[1]]
-    weights, in_one_text = counts * idf, idf > _idf(1.5, corpus_size)
-    novelty = np.add.reduceat(weights * in_one_text, offsets[:-1]) / np.add.reduceat(weights, offsets[:-1])
+    sizes, in_one_text = np.add.reduceat(counts, offsets[:-1]), idf > _idf(1.5, corpus_size)
+    novelty = np.add.reduceat(counts * in_one_text, offsets[:-1]) / sizes
     measured = pa.table(
         {
             "id": block["id"],
             "digest": block["digest"],
-            "size": np.add.reduceat(counts, offsets[:-1]),
+            "size": sizes,
             "novelty": novelty,
             "idf": binaries(idf, offsets),
         }
     )
 
-    chosen, log_weights = np.flatnonzero(novelty <= method.max_novelty), np.log(weights).astype(np.float32)
-    samples = np.empty((len(chosen), method.bands * method.band_samples), np.uint64)
-    sampler = ConsistentSampler(samples.shape[1], method.seed)
+    chosen, draws = np.flatnonzero(novelty <= method.max_novelty), method.bands * method.band_samples
+    weightings = np.log([counts * idf, counts]).astype(np.float32)
+    samples = np.empty((len(chosen), len(weightings) * draws), np.uint64)
+    sampler = ConsistentSampler(draws, method.seed)
     for row, (start, stop) in enumerate(zip(offsets[chosen], offsets[chosen + 1])):
-        samples[row] = sampler.sample(shingles[start:stop], log_weights[start:stop])
+        samples[row] = np.concatenate([sampler.sample(shingles[start:stop], logs[start:stop]) for logs in weightings])
     salted = mix(samples + mix(np.arange(samples.shape[1], dtype=np.uint64)))
     keys = salted.reshape(-1, method.band_samples).sum(axis=1).view(np.int64)
-    bands = pa.ListArray.from_arrays(np.arange(len(chosen) + 1) * method.bands, keys)
+    bands = pa.ListArray.from_arrays(np.arange(len(chosen) + 1) * len(weightings) * method.bands, keys)
     return measured.take(chosen).append_column("bands", bands)
 
 
@@ -281,5 +286,5 @@ def _weighted_sets(items: pa.RecordBatch, shingle_words: int) -> WeightedSets:
     """Make each occurrence of a shingle an element of its own; two texts then share the smaller count of them."""
     shingles, counts, offsets = _shingles(items["text"], shingle_words)
     occurrences = np.repeat(shingles, counts) + ranges(0, counts).astype(np.uint64) * GOLDEN
-    weights = np.repeat(flat_bytes(items["idf"])[0].view(np.float32).astype(np.float64), counts)
-    return WeightedSets(occurrences, weights, offsets_of(counts)[offsets])
+    idf = np.repeat(flat_bytes(items["idf"])[0].view(np.float32).astype(np.float64), counts)
+    return WeightedSets(occurrences, np.stack([idf, np.ones_like(idf)]), offsets_of(counts)[offsets])

@@ -37,7 +37,10 @@ MEMBER_COLUMNS = ["leader", "id", "size", "place", "fringe"]
 
 
 class WeightedSets(NamedTuple):
-    """Non-empty sets laid end to end. An element, a 64-bit hash, has the same weight in every set."""
+    """Non-empty sets laid end to end. An element, a 64-bit hash, has the same weight in every set.
+
+    ``weights`` may have a row for each of several weightings. Two sets are similar if they are under any of them.
+    """
 
     elements: np.ndarray
     weights: np.ndarray
@@ -131,9 +134,9 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similarities(sets: WeightedSets, opens_tile: np.ndarray, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
     """For each tile, its first row and the matrix that says which of its sets are similar."""
-    totals = np.add.reduceat(sets.weights, sets.offsets[:-1])
-    required = totals * (threshold / (1 + threshold) - SLACK)
-    rows = np.repeat(np.arange(len(totals)), np.diff(sets.offsets))
+    weights = np.atleast_2d(sets.weights)
+    required = np.add.reduceat(weights, sets.offsets[:-1], axis=1) * (threshold / (1 + threshold) - SLACK)
+    rows = np.repeat(np.arange(len(opens_tile)), np.diff(sets.offsets))
     tiles = np.cumsum(opens_tile, dtype=np.uint64)
 
     # Only an element that several sets of a tile hold gets a column.
@@ -143,16 +146,17 @@ def _similarities(sets: WeightedSets, opens_tile: np.ndarray, threshold: float)
     is_new = changes(keys[order])
     is_shared = ~(is_new & np.append(is_new[1:], True))
     order, columns = order[is_shared], np.cumsum(is_new[is_shared])
-    rows, root_weights = rows[order], np.sqrt(sets.weights[order])
+    rows, root_weights = rows[order], np.sqrt(weights.take(order, axis=1))
 
-    row_bounds = [*np.flatnonzero(opens_tile).tolist(), len(totals)]
+    row_bounds = [*np.flatnonzero(opens_tile).tolist(), len(opens_tile)]
     cell_bounds = np.searchsorted(tiles[rows], np.arange(1, len(row_bounds) + 1, dtype=np.uint64)).tolist()
     for (start, stop), (cell, last_cell) in zip(pairwise(row_bounds), pairwise(cell_bounds)):
-        overlap = np.zeros((stop - start, stop - start))
+        overlaps = np.zeros((len(weights), stop - start, stop - start))
         while cell < last_cell:
             end = min(last_cell, columns.searchsorted(columns[cell] + MATRIX_COLUMNS))
             matrix = np.zeros((stop - start, columns[end - 1] - columns[cell] + 1))
-            matrix[rows[cell:end] - start, columns[cell:end] - columns[cell]] = root_weights[cell:end]
-            overlap += matrix @ matrix.T
+            for overlap, roots in zip(overlaps, root_weights):
+                matrix[rows[cell:end] - start, columns[cell:end] - columns[cell]] = roots[cell:end]
+                overlap += matrix @ matrix.T
             cell = end
-        yield start, overlap >= required[start:stop, None] + required[start:stop]
+        yield start, (overlaps >= required[:, start:stop, None] + required[:, None, start:stop]).any(axis=0)

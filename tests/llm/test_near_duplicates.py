@@ -27,8 +27,8 @@ def classes_by_all_pairs(documents: dict[int, str | None]) -> list[tuple]:
 
     group = {text: {text} for text in counts}
     for a, b in itertools.combinations(counts, 2):
-        shared = not counts[a].keys().isdisjoint(counts[b]) and weight(counts[a] & counts[b])
-        if shared and shared >= 0.8 * weight(counts[a] | counts[b]):
+        shared = not counts[a].keys().isdisjoint(counts[b]) and counts[a] & counts[b]
+        if shared and any(5 * size(shared) >= 4 * size(counts[a] | counts[b]) for size in (weight, Counter.total)):
             merged = group[a] | group[b]
             group |= dict.fromkeys(merged, merged)
     first = {text or "": n for n, text in sorted(documents.items(), reverse=True)}
@@ -61,12 +61,22 @@ def test_classes_equal_those_of_all_pairs_also_in_large_groups(frame, monkeypatc
 
 def test_a_passage_that_all_documents_share_weighs_little(frame):
     texts = [f"{prose(0, 200)} {prose(n, 20)}" for n in range(1, 41)]
-    assert duplicate_classes(frame(enumerate(texts))).where("kept").count() == 40
+    assert duplicate_classes(frame(enumerate(texts))).where("kept").count() == 1
 
+    # The last text is the first without the passage. By counts alone they share only two thirds.
+    texts = [*(f"{prose(0, 100)} {prose(n, 200)}" for n in range(1, 41)), prose(1, 200)]
+    assert rows_of(duplicate_classes(frame(enumerate(texts))).where("NOT kept")) == [(40, 0, False)]
 
-@pytest.mark.parametrize(("own_words", "classes"), [(7, 120), (1, 2)])
+
+def test_near_copies_stay_together_however_many_there_are(frame):
+    few, many = ([prose(n, 200), *(edited(prose(n, 200), n + k, 4) for k in range(n))] for n in (2, 300))
+    classes = duplicate_classes(frame(enumerate(few + many)))
+    assert rows_of(classes.groupBy("class_id").count()) == [(0, 3), (3, 301)]
+
+
+@pytest.mark.parametrize(("own_words", "classes"), [(7, 1), (1, 1)])
 def test_a_large_group_is_verified_at_linear_cost(frame, tiny_chunks, seats_taken, own_words, classes):
-    # Pages of one template, all just below the threshold or all above it. The lowest id resembles none of them.
+    # Pages of one template, above the threshold by counts alone or by TF-IDF too. The lowest id differs most.
     texts = [f"{prose(0, 200)} {prose(n + 1, own_words if n else 9)}" for n in range(120)]
     expected = classes_by_all_pairs(dict(enumerate(texts)))
     assert sum(kept for *_, kept in expected) == classes
@@ -75,6 +85,17 @@ def test_a_large_group_is_verified_at_linear_cost(frame, tiny_chunks, seats_take
     assert with_strays <= in_chunks
 
 
+@pytest.mark.parametrize(("own_words", "classes"), [(25, 120), (24, 2)])
+def test_a_large_group_at_the_threshold_is_verified_at_linear_cost(frame, tiny_chunks, seats_taken, own_words, classes):
+    # Pages of one template, all just below the threshold or all above it. The lowest id resembles none of them.
+    texts = [f"{prose(0, 200)} {prose(n + 1, own_words if n else 30)}" for n in range(120)]
+    expected = classes_by_all_pairs(dict(enumerate(texts)))
+    assert sum(kept for *_, kept in expected) == classes
+    assert rows_of(duplicate_classes(frame(enumerate(texts)))) == expected
+    in_chunks, with_strays = seats_taken
+    assert with_strays <= in_chunks
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(frame):
     rows = [(n, text, "x", "y") for n, text in [(None, "a"), (2, "a"), (2, "a"), (3, "A"), (4, None), (5, "")]]
     documents = frame(rows, "doc_id long, text string, kept string, digest string")
