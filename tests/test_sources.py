@@ -1,3 +1,4 @@
+import gzip
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -103,6 +104,19 @@ def test_exports_keep_every_value(spark, odd_data_dir, output):
     assert next(Path(exports["csv"].folders()[0]).glob("*.csv")).read_text().startswith(",".join(RECORD_FIELDS))
 
 
+def test_a_large_export_is_gzipped_and_keeps_every_value(spark, odd_data_dir, output, monkeypatch):
+    def lines(table, pattern: str, decode) -> set[bytes]:
+        return {line for file in Path(table.path).rglob(pattern) for line in decode(file.read_bytes()).split(b"\n")}
+
+    records = input_tables.read_observations(spark, odd_data_dir).select(*RECORD_FIELDS)
+    plain = export_records(records, output.subfolder("plain"), per_platform=True)
+    monkeypatch.setattr("basketwatch.sources.exports.PLAIN_EXPORT_BYTES", 0)
+    for name, table in export_records(records, output, per_platform=True).items():
+        assert lines(table, "part-*.gz", gzip.decompress) == lines(plain[name], "part-*", bytes)
+        assert rows_of(table.read()) == rows_of(plain[name].read())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_only_small_lists_are_broadcast(spark, odd_data_dir, monkeypatch, capsys):
     def is_hinted() -> bool:
         input_tables.read_list(spark, odd_data_dir, "products").explain(extended=True)
