@@ -1,4 +1,7 @@
-"""Upserting delivered and newly collected records into a history that is kept by day of observation."""
+"""Upserting delivered and newly collected records into a history that is kept by day of observation.
+
+Only records that may have a rival or an update are shuffled. The bulk of a large history goes from file to file.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 from basketwatch.functions.times import utc_day
 from basketwatch.operators.joins import union_all
 from basketwatch.operators.ranking import greatest_per_key, number_rows
+from basketwatch.operators.sieves import sift, sift_repeats
 from basketwatch.sources import result_files
 from basketwatch.sources.outputs import OutputFolder, OutputTable, partition_values
 from basketwatch.sources.result_files import INVALID, VALID
@@ -86,15 +90,18 @@ def id_totals(history: DataFrame, observations: DataFrame) -> DataFrame:
 
 def _start_history(history: OutputTable, observations: DataFrame) -> None:
     """Fill the history with the last written observation of every key."""
-    latest = greatest_per_key(observations.where("product_name IS NOT NULL"), KEY, ["record_id"])
-    untouched = latest.selectExpr(
+    named = observations.where("product_name IS NOT NULL").withColumn("day", utc_day("scrape_timestamp"))
+    rivals, alone = sift_repeats(named, KEY)
+    latest = greatest_per_key(rivals, KEY, ["record_id"]).hint("rebalance", "day")
+    untouched = latest.unionByName(alone).selectExpr(
         *observations.columns,
         "bigint(NULL) AS visit_id",
         "string(NULL) AS source_path",
         "string(NULL) AS action",
         "0 AS merge_number",
+        "day",
     )
-    history.replace(untouched.withColumn("day", utc_day("scrape_timestamp")), merges=0)
+    history.replace(untouched, in_place=True, merges=0)
 
 
 def _reject_unnamed(parsed: DataFrame) -> DataFrame:
@@ -115,7 +122,7 @@ def _on_days_of(history: OutputTable, incoming: DataFrame) -> DataFrame:
 def _delivered_changes(history: OutputTable, delivered: DataFrame) -> DataFrame:
     """The delivered records that are new or correct a price or total, the latter with the stored ``record_id``."""
     amounts = "struct(product_price, total_final_price)"
-    stored = _on_days_of(history, delivered).where("visit_id IS NULL")
+    stored = sift(_on_days_of(history, delivered).where("visit_id IS NULL"), KEY, delivered.select(KEY)).caught
     return (
         greatest_per_key(delivered, KEY, PRECEDENCE)
         .join(stored.selectExpr(*KEY, "record_id", f"{amounts} AS stored"), KEY, "left")
@@ -150,6 +157,7 @@ def _apply(history: OutputTable, changes: DataFrame, last_id: int) -> None:
     numbered = numbered.withColumn("record_id", F.col("position") + last_id).drop("position")
 
     days = partition_values(updated, "day")
-    unchanged = history.read(days).join(updated.select("record_id"), "record_id", "left_anti")
-    rows = union_all([unchanged, updated, numbered])
-    history.replace_partitions(rows, days, merges=number, last_id=last_id + inserted.count())
+    doubtful, untouched = sift(history.read(days), ["record_id"], updated.select("record_id"))
+    unchanged = doubtful.join(updated.select("record_id"), "record_id", "left_anti")
+    rows = union_all([unchanged, updated, numbered]).hint("rebalance", "day").unionByName(untouched)
+    history.replace_partitions(rows, days, in_place=True, merges=number, last_id=last_id + inserted.count())

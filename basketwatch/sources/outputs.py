@@ -15,7 +15,7 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,9 @@ class OutputTable:
 
     Every write takes ``notes``, such as the last batch applied. They become visible together with the
     rows, which is what lets a restarted job tell finished work from unfinished.
+
+    A write gathers the rows of each partition into few files. One that is ``in_place`` spares that shuffle, and
+    gives a partition a file for every task that holds some of its rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
@@ -82,17 +85,17 @@ class OutputTable:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return self._load(self.folders(partitions))
 
-    def replace(self, rows: DataFrame, **notes) -> "OutputTable":
-        return self._publish(rows, [], notes)
+    def replace(self, rows: DataFrame, in_place: bool = False, **notes) -> "OutputTable":
+        return self._publish(rows, [], notes, in_place)
 
-    def append(self, rows: DataFrame, **notes) -> "OutputTable":
-        return self._publish(rows, self._version().folders, notes)
+    def append(self, rows: DataFrame, in_place: bool = False, **notes) -> "OutputTable":
+        return self._publish(rows, self._version().folders, notes, in_place)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, **notes) -> "OutputTable":
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable, in_place: bool = False, **notes) -> "OutputTable":
         """Put ``rows`` in the place of the named partitions; one that gets no rows becomes empty."""
         replaced = set(map(str, partitions))
         kept = [folder for folder in self._version().folders if _partition_of(folder) not in replaced]
-        return self._publish(rows, kept, notes)
+        return self._publish(rows, kept, notes, in_place)
 
     def _version(self) -> _Version:
         """The newest version. A stream leaves very many, so they are only listed if the last one seen is outdated."""
@@ -128,14 +131,15 @@ class OutputTable:
                 chosen += [folder for _, folder in sized]
         return chosen
 
-    def _publish(self, rows: DataFrame, kept: list[str], notes: dict) -> "OutputTable":
+    def _publish(self, rows: DataFrame, kept: list[str], notes: dict, in_place: bool) -> "OutputTable":
         previous = self._version()
         number = previous.number + 1
         write = f"write={number:09d}-{uuid.uuid4().hex[:8]}"
         if merged := self._to_merge(kept):
-            rows = rows.unionByName(self._load([f"{self.path}/{folder}" for folder in merged]))
+            scattered = self._load([f"{self.path}/{folder}" for folder in merged])
+            rows = rows.unionByName(scattered.hint("rebalance", *self.partition_by) if in_place else scattered)
             kept = sorted(set(kept) - set(merged))
-        PARQUET.save(rows, f"{self.path}/{write}", self.partition_by)
+        replace(PARQUET, in_place=in_place).save(rows, f"{self.path}/{write}", self.partition_by)
         written = self._folders_of(write)
 
         version = _Version(number, rows.schema.jsonValue(), kept + written, previous.notes | notes)

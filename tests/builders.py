@@ -51,6 +51,11 @@ def observation(platform: str = FOCAL, price: float | None = 100.0, **fields) ->
     return defaults | fields
 
 
+def wordy_observations(count: int, **fields) -> list[dict]:
+    """Records a minute apart, each with 10,000 bytes of promotion text."""
+    return [observation(scrape_timestamp=at(minutes=n), active_promotions="x" * 10_000, **fields) for n in range(count)]
+
+
 def address(label: str, ordinal: int = 0, **fields) -> dict:
     return {"label": label, "ordinal": ordinal, "address": f"1 {label} Street", "city": "Town", **fields}
 

@@ -94,3 +94,37 @@ def written_plans(monkeypatch) -> list[str]:
 
     monkeypatch.setattr(DataFrame, "write", property(recording_writer))
     return plans
+
+
+@pytest.fixture
+def shuffled_bytes(monkeypatch) -> list[int]:
+    """Fills with the uncompressed size of every shuffle that leads to a written table. No table counts as small."""
+    sizes, writer_of = [], DataFrame.write.fget
+
+    def measure(step) -> None:
+        name = step.getClass().getSimpleName()
+        if name == "ShuffleExchangeExec":
+            sizes.append(step.metrics().apply("dataSize").value())
+        elif name == "AdaptiveSparkPlanExec":
+            measure(step.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            measure(step.plan())
+        for child in range(step.children().size()):
+            measure(step.children().apply(child))
+
+    def measuring_writer(rows: DataFrame):
+        rows.toArrow()
+        measure(rows._jdf.queryExecution().executedPlan())
+        return writer_of(rows)
+
+    monkeypatch.setattr(sizing, "SMALL_TABLE_BYTES", -1)
+    monkeypatch.setattr(DataFrame, "write", property(measuring_writer))
+    return sizes
+
+
+@pytest.fixture
+def no_size_broadcasts(spark):
+    """Keeps Spark from broadcasting a table just because it is small, as it could not on large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -6,7 +6,7 @@ import pytest
 from basketwatch.history import jobs, sql
 from basketwatch.sources.tables import SchemaMismatch, read_observations
 from tests import brute_force
-from tests.builders import FOCAL, address, at, load, observation, product, result_file
+from tests.builders import FOCAL, address, at, load, observation, product, result_file, wordy_observations
 from tests.compare import assert_matches_sql, assert_rows_equal, rows_of
 from tests.interruptions import stopped_while_writing
 
@@ -92,6 +92,15 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, tables, output):
     assert output.published("unnamed_observations").read().count() == 1
 
 
+def test_a_merge_shuffles_only_contested_records(spark, tables, shuffled_bytes, no_size_broadcasts):
+    stored = [*wordy_observations(200), observation(price=7, scrape_timestamp=at(minutes=1))]
+    files = [result_file("a.json", delivered(("Burger", 0, 5), ("Fries", 0, 6)))]
+    merged = jobs.history_merge(spark, tables(observations=stored, result_files=files))
+    expected = [("inserted", 6), ("kept", 7), *[("kept", 100)] * 198, ("updated", 5)]
+    assert rows_of(merged, "action", "product_price") == expected
+    assert 0 < sum(shuffled_bytes) < 200_000
+
+
 def test_quote_batches_resume_after_a_stop_and_may_be_cut_anywhere(spark, odd_data_dir, output):
     with stopped_while_writing("current_quotes", after_writes=1):
         jobs.latest_quote_upsert(spark, odd_data_dir, output_dir=output.path)
