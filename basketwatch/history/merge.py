@@ -76,7 +76,8 @@ def id_totals(history: DataFrame, observations: DataFrame) -> DataFrame:
     """Per platform, control totals of a history: its records, their distinct ids, and those the observations lack."""
     known = observations.select("record_id").distinct().withColumn("known", F.lit(True))
     return (
-        history.groupBy("record_id", "platform")
+        history.repartition("record_id")
+        .groupBy("record_id", "platform")
         .count()
         .join(known, "record_id", "left")
         .groupBy("platform")

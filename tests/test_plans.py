@@ -25,6 +25,7 @@ from tests.builders import (
     result_file,
     run,
     visit,
+    wordy_observations,
 )
 from tests.compare import assert_matches_sql, rows_of
 from tests.interruptions import stopped_while_writing
@@ -159,3 +160,10 @@ def test_collected_and_delivered_records_reach_the_analyses(spark, tables, outpu
     assert len(after) == 8 and before.items() <= after.items()
     assert all(None not in (row.record_id, row.run_id, row.received_at) for row in after.values())
     assert rows_of(top_findings(spark, output_dir).where("rule_seq = 1"), "focal_value", "other_value") == [(125, 100)]
+
+
+def test_the_analysed_history_is_never_shuffled_whole(spark, tables, shuffled_bytes):
+    figures = jobs.collect_merge_analyse(spark, tables(**CAPTURES, observations=wordy_observations(200)))
+    totals = figures.where("result = 'history'").groupBy("metric").sum("value")
+    assert rows_of(totals) == [("new_ids", 4), ("record_ids", 204), ("records", 204)]
+    assert 0 < sum(shuffled_bytes) < 200_000
