@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from basketwatch.functions.times import utc_day
+from basketwatch.operators.sieves import sift, sift_repeats
 from basketwatch.sources.outputs import OutputFolder, OutputTable, partition_values
 from basketwatch.sources.tables import read_table, stream_table
 from basketwatch.sources.workspace import materialize, short_lived_copies
@@ -75,12 +76,16 @@ def first_deliveries(batch: DataFrame, seen: OutputTable) -> DataFrame:
     """Once each, the records that ``seen`` does not hold.
 
     A repeat has its original's day, so only the batch's days are read, and of those only its range of ids.
+    Of a large batch, only the records that may be repeats are shuffled. They come back gathered by day.
     """
-    records = batch.distinct()
     if not seen.exists():
-        return records
+        doubtful, new = sift_repeats(batch, ["record_id"])
+        return doubtful.distinct().hint("rebalance", "day").unionByName(new)
     days, lowest, highest = batch.selectExpr("collect_set(day)", "min(record_id)", "max(record_id)").first()
-    return records.join(seen.read(days).where(F.col("record_id").between(lowest, highest)), "record_id", "left_anti")
+    known = seen.read(days).where(F.col("record_id").between(lowest, highest)).select("record_id")
+    repeated = batch.select("record_id").union(known).groupBy("record_id").count().where("count > 1")
+    doubtful, new = sift(batch, ["record_id"], repeated.select("record_id"))
+    return doubtful.distinct().join(known, "record_id", "left_anti").hint("rebalance", "day").unionByName(new)
 
 
 def add_to_totals(

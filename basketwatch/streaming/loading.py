@@ -22,7 +22,7 @@ class HistoryAppend(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not has_applied(self.table, batch_id):
-            self.table.append(first_deliveries(batch, self.table), batch=batch_id)
+            self.table.append(first_deliveries(batch, self.table), in_place=True, batch=batch_id)
 
     def result(self) -> DataFrame:
         is_late = micros_between("scrape_timestamp", "received_at") > micros(HOUR)

@@ -10,7 +10,7 @@ from basketwatch.sources.workspace import shared_folder
 from basketwatch.streaming import jobs, sql
 from basketwatch.streaming.alerts import PriceAlerts
 from tests import brute_force
-from tests.builders import FOCAL, RIVAL, add_file, at, load, observation
+from tests.builders import FOCAL, RIVAL, add_file, at, load, observation, wordy_observations
 from tests.compare import assert_matches_sql, assert_rows_equal, rows_of
 from tests.interruptions import stopped_while_writing
 
@@ -158,3 +158,11 @@ def test_a_late_record_joins_two_sessions_and_rewrites_only_their_days(spark, ar
     assert rows_of(sessions, "records") == [(1,)] * 10 + [(3,)]
     rewritten = before - set(output.table("sessions").folders())
     assert sorted(Path(folder).name for folder in rewritten) == ["day=2025-09-03", "day=2025-09-04"]
+
+
+def test_an_append_shuffles_only_repeated_records(spark, arrive, output, shuffled_bytes, no_size_broadcasts):
+    rows = wordy_observations(200)
+    jobs.stream_history_append(spark, arrive([*rows[:100], rows[0]]), output_dir=output.path)
+    jobs.stream_history_append(spark, arrive([*rows[99:], rows[150]]), output_dir=output.path)
+    assert rows_of(output.table("history").read(), "record_id") == [(row["record_id"],) for row in rows]
+    assert 0 < sum(shuffled_bytes) < 200_000
