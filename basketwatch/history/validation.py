@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from basketwatch.functions.readings import order_total
 from basketwatch.functions.text import ZONE_LABELS, folded
 from basketwatch.operators.joins import salted_join
+from basketwatch.operators.sieves import sift, sift_repeats
 
 # Half a cent.
 TOTAL_TOLERANCE = 0.005
@@ -23,18 +24,37 @@ def with_problems(observations: DataFrame, addresses: DataFrame, products: DataF
         "zone": F.col("zone_type").isNull() | ~folded("zone_type").isin(list(ZONE_LABELS)),
     }
     problems = F.array_compact(F.array(*(F.when(broken, name) for name, broken in checks.items())))
-    places = addresses.selectExpr("label AS address_label", "city AS listed_city", "true AS address_listed")
     return (
-        salted_join(observations, places, ["address_label"], "record_id", "left")
+        _with_listed_city(observations, addresses)
         .join(products.selectExpr("product_id", "true AS product_listed"), "product_id", "left")
         .select(*observations.columns, problems.alias("problems"))
     )
 
 
 def clean_records(checked: DataFrame) -> DataFrame:
-    return checked.where("size(problems) = 0").drop("problems").distinct()
+    doubtful, single = sift_repeats(checked.where("size(problems) = 0").drop("problems"), ["record_id"])
+    return doubtful.distinct().unionByName(single)
 
 
 def faulty_records(checked: DataFrame) -> DataFrame:
     """Each record with problems once, with the number of its ``deliveries``."""
-    return checked.where("size(problems) > 0").groupBy(*checked.columns).agg(F.count("*").alias("deliveries"))
+    doubtful, single = sift_repeats(checked.where("size(problems) > 0"), ["record_id"])
+    counted = doubtful.groupBy(*checked.columns).agg(F.count("*").alias("deliveries"))
+    return counted.unionByName(single.selectExpr("*", "1L AS deliveries"))
+
+
+def _with_listed_city(observations: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add ``address_listed`` and ``listed_city``. Only the records that may disagree with the list are joined to it."""
+    places = addresses.selectExpr("label AS address_label", "city AS listed_city", "true AS address_listed")
+    place = ["address_label", "city"]
+    misfits = (
+        observations.select(place)
+        .distinct()
+        .join(places, "address_label", "left")
+        .groupBy(place)
+        .agg(F.expr("count(address_listed) = 1 AND every(city <=> listed_city) AS agrees"))
+        .where("NOT agrees")
+    )
+    doubtful, agreeing = sift(observations, place, misfits.select(place))
+    looked_up = salted_join(doubtful, places, ["address_label"], "record_id", "left")
+    return looked_up.unionByName(agreeing.selectExpr("*", "city AS listed_city", "true AS address_listed"))
