@@ -36,10 +36,11 @@ from basketwatch.llm.arrays import (
     spans,
     word_hashes,
 )
-from basketwatch.llm.corpus import amend, in_passes, let, whole_text, without_lines
+from basketwatch.llm.corpus import amend, in_passes, whole_text, without_lines
 from basketwatch.llm.verification import WeightedSets, verify_groups
 from basketwatch.operators.components import unite
 from basketwatch.operators.joins import salted_join
+from basketwatch.operators.sieves import sift
 from basketwatch.operators.tasks import ship_with_tasks
 from basketwatch.sources.workspace import materialize
 
@@ -96,14 +97,15 @@ def remove_similar_lines(documents: DataFrame, threshold: float = 0.8) -> DataFr
         places = _later_copies(sketches, sets).union(_later_similar(sets, texts, threshold))
         return places.groupBy("place.key").agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
 
-    return amend(
-        documents,
-        key,
-        in_passes(documents.sparkSession, removals),
-        text=without_lines(F.col("row.text"), F.col("numbers")),
-        removed_lines=F.coalesce("numbers", F.array()),
-        n_removed_lines=F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long"),
-    )
+    found = in_passes(documents.sparkSession, removals)
+    columns = {
+        "text": without_lines(F.col("row.text"), F.col("numbers")),
+        "removed_lines": F.coalesce("numbers", F.array()),
+        "n_removed_lines": F.coalesce(F.array_size("numbers"), F.lit(0)).cast("long"),
+    }
+    # Documents that lose no line stay where they are.
+    doubtful, intact = sift(documents, [key], found.select("key"))
+    return amend(doubtful, key, found, **columns).union(amend(intact, key, found.limit(0), **columns))
 
 
 def _sketches(texts: DataFrame, threshold: float) -> DataFrame:
@@ -118,19 +120,16 @@ def _sketches(texts: DataFrame, threshold: float) -> DataFrame:
 
 def _later_copies(sketches: DataFrame, sets: DataFrame) -> DataFrame:
     firsts = materialize(sets.where("copies > 1").selectExpr("id", "bitmap", "place AS first_place"))
-    lines = sketches.select("id", "bitmap", "place")
+    lines = sift(sketches.select("id", "bitmap", "place"), ["id"], firsts.select("id")).caught
     return salted_join(lines, firsts, ["id", "bitmap"], "place").where("place <> first_place").select("place")
 
 
 def _later_similar(sets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     members = materialize(_candidate_groups(sets, threshold))
-    wanted = sets.join(members, "id", "left_semi").groupBy("place.key")
-    wanted = wanted.agg(F.collect_set(F.struct("id", "size", "place")).alias("wanted"))
-    with_text = let(
-        F.split("text", "\n"),
-        lambda lines: F.transform("wanted", lambda line: line.withField("text", lines[line["place"]["number"]])),
-    )
-    items = materialize(texts.join(wanted, "key").select(F.inline(with_text))).distinct()
+    wanted = materialize(sets.select("id", "size", "place").join(members, "id", "left_semi").distinct())
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("number", "text"))
+    lines = lines.select(F.struct("key", "number").alias("place"), "text")
+    items = materialize(sift(lines, ["place"], wanted.select("place")).caught.join(wanted, "place")).distinct()
     verified = verify_groups(members, materialize(items), _word_sets, threshold, settled="matched")
     return verified.where("matched").select("place")
 

@@ -37,6 +37,7 @@ from basketwatch.llm.corpus import in_passes, whole_text
 from basketwatch.llm.verification import WeightedSets, verify_groups
 from basketwatch.operators.components import connected_components
 from basketwatch.operators.joins import salted_join
+from basketwatch.operators.sieves import sift
 from basketwatch.operators.tasks import ship_with_tasks
 from basketwatch.sources.workspace import materialize
 
@@ -173,7 +174,8 @@ def _links(texts: DataFrame, signatures: DataFrame, method: WeightedMinHash) ->
     shared = materialize(buckets.where("texts > 1"))
     members = materialize(salted_join(banded, shared, ["band"], "id").select("leader", "id").distinct())
     wanted = signatures.join(members, "id", "left_semi")
-    items = materialize(texts.join(wanted, ["id", "digest"]).select("id", "size", "place", "text", "idf"))
+    candidates = sift(texts, ["id"], members.select("id")).caught
+    items = materialize(candidates.join(wanted, ["id", "digest"]).select("id", "size", "place", "text", "idf"))
     read_sets = partial(_weighted_sets, shingle_words=method.shingle_words)
     fringe = f"place.novelty > {method.max_mutual_novelty}D"
     verified = verify_groups(members, items, read_sets, method.threshold, settled="root = leader", fringe=fringe)

@@ -7,6 +7,7 @@ import pytest
 from basketwatch.llm import jobs, line_dedup
 from basketwatch.llm.corpus import WORD
 from basketwatch.llm.line_dedup import remove_similar_lines
+from basketwatch.sources.workspace import materialize
 from tests.builders import load
 from tests.compare import assert_rows_equal, rows_of
 from tests.llm.samples import ODD_TEXTS, edited, prose, words
@@ -64,6 +65,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(frame):
     assert rows_of(cleaned) == expected
 
 
+def test_texts_that_lose_no_line_are_not_shuffled(frame, shuffled_bytes, no_size_broadcasts):
+    documents = {n: word * 2_000 for n, word in enumerate(words(5, 200))} | {200: "a b c d e", 201: "z\na b c d"}
+    cleaned = materialize(remove_similar_lines(frame(documents.items())))
+    assert_rows_equal(rows_of(cleaned, *COLUMNS), by_all_pairs(documents, 0.8))
+    assert 0 < sum(shuffled_bytes) < sum(map(len, documents.values())) / 10
+
+
 def test_no_documents_give_no_rows(frame):
     assert remove_similar_lines(frame([])).isEmpty()
 

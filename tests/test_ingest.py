@@ -1,6 +1,7 @@
 """The broken files and invalid records here are made up for the tests."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,10 @@ from pyspark.errors import AnalysisException
 
 from basketwatch.ingest import exporting, jobs
 from basketwatch.ingest.importing import import_results
+from basketwatch.sources import result_files
 from basketwatch.sources.formats import CSV, JSON
 from basketwatch.sources.schemas import RECORD_FIELDS
+from basketwatch.sources.tables import read_table
 from tests import brute_force
 from tests.builders import FOCAL, RIVAL, START, at, load, observation, platform, result_file
 from tests.compare import assert_rows_equal, rows_of
@@ -248,3 +251,25 @@ def test_exported_folders_are_bounded_arrays_that_the_importer_loads(spark, tabl
     assert rows_of(again, "run_id", "source") == [(2, "live")] and [*map(len, arrays(2))] == [1]
     imported = import_results(spark, f"{output_dir}/runs", str(tmp_path / "imported"))
     assert sum(records for (records,) in rows_of(imported, "records")) == 101
+
+
+def test_more_folders_are_built_by_more_tasks(spark, tables, written_plans, monkeypatch):
+    monkeypatch.setattr(exporting, "RECORDS_PER_FOLDER", 5)
+    assert jobs.dashboard_folder_export(spark, tables(observations=[observation()] * 100)).count() == 100
+    assert re.search(r"hashpartitioning\(run_id.*, 3\), REPARTITION_BY_NUM", written_plans[-1])
+
+
+def test_plain_records_skip_the_closer_look_and_read_the_same(spark, tables, monkeypatch):
+    values = [None, True, 0, -0.0, 7, 13.0, 0.1, -2.5, 2**31, 10**15 - 1, 1e22, "", "7", ' É"\\\n,}', [1], {"a": 1}]
+    times = ["2025-09-01T01:02:03.1234567-06:00", "2025-02-30T00:00:00Z", "2025-09-01T00:00:00+99:00"]
+    usual = record(scrape_timestamp="2025-09-01T00:00:00.000001Z", product_price=9.5)
+    records = [usual | {name: value} for name in [*RECORD_FIELDS, "extra"] for value in values + times]
+    named_twice = array(usual).replace('"product_price"', '"platform": null, "product_price"')
+    contents = {"usual.json": array(usual), "odd.json": array(*records), "twice.json": named_twice}
+    files = read_table(spark, tables(result_files=[result_file(*file) for file in contents.items()]), "result_files")
+    parsed = rows_of(result_files.parse_json(files))
+    with monkeypatch.context() as patch:
+        patch.setattr(result_files, "_JSON_TYPES", dict.fromkeys(result_files._JSON_TYPES, "'NONE'"))
+        assert rows_of(result_files.parse_json(files.where("path = 'usual.json'")), "status") == [("valid",)]
+    monkeypatch.setattr(result_files, "_PLAIN_RECORD", "(?!)")
+    assert rows_of(result_files.parse_json(files)) == parsed
