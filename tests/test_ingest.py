@@ -273,3 +273,24 @@ def test_plain_records_skip_the_closer_look_and_read_the_same(spark, tables, mon
         assert rows_of(result_files.parse_json(files.where("path = 'usual.json'")), "status") == [("valid",)]
     monkeypatch.setattr(result_files, "_PLAIN_RECORD", "(?!)")
     assert rows_of(result_files.parse_json(files)) == parsed
+
+
+def test_a_plain_file_is_parsed_whole_and_any_other_as_closely_as_ever(spark, tables, monkeypatch):
+    texts = ['""', '"7"', r'" É\"\\\n,}\/"', r'"\ud83d\ude00 \ud83d"', r'"\x"', r'"\u12"', '"\t"', f'"{"é" * 3000}"']
+    numbers = ["0", "07", "-0.0", "13.0", "1.", "0.1", "2147483648", "999999999999999.99999999999999999999", "1e22"]
+    times = ['"2025-09-01T01:02:03.1234567-06:00"', '"2025-02-30T00:00:00Z"', '"2025-09-01T00:00:00+99:00"']
+    usual = record(scrape_timestamp="2025-09-01T00:00:00.000001Z", product_price=9.5)
+    whole = array(usual, usual)
+    contents = [whole, json.dumps([usual] * 3), None, "[]", whole[:-1], whole * 2, whole[:-1] + ",]"]
+    contents += [
+        array(usual, usual | {name: "?"}).replace('"?"', value)
+        for name in [*RECORD_FIELDS, "extra"]
+        for value in ["null", "true", "[1]", *texts, *numbers, *times]
+    ]
+    listed = [result_file(f"{number}.json", content) for number, content in enumerate(contents)]
+    files = read_table(spark, tables(result_files=listed), "result_files")
+    plain = result_files._with_plain_reading(files).where("content IS NULL AND path RLIKE '^[0-6][.]'")
+    assert rows_of(plain.where("plain IS NOT NULL").selectExpr("path", "size(plain)")) == [("0.json", 2), ("1.json", 3)]
+    parsed = rows_of(result_files.parse_json(files))
+    monkeypatch.setattr(result_files, "_PLAIN_RECORD", "(?!)")
+    assert rows_of(result_files.parse_json(files)) == parsed
