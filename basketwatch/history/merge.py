Merge into the history without rewriting whole days

Symptom: history_merge passed over history-sized data nine times and wrote nearly all of it twice.
Evidence: On 4.4 million observations, 7,606 updates made it read 3.9 million stored rows twice and write them again; finding the updates and the highest id took one full scan each.
Fix: Only folders that hold an updated record are rewritten. A new history puts contested records in folders of their own and notes its highest id while writing, so the merge never goes back to the bulk.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1642 -> 1430 s, shuffle 1.40 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 3.62 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 336 -> 371 MB; at 6 GB of input CPU 6466 -> 5567 s, shuffle 13.07 -> 17.62 GB, spill 0.00 -> 0.00 GB, read 36.52 -> 25.45 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 571 -> 575 MB; with hot keys, at 1 GB of input CPU 1673 -> 1447 s, shuffle 1.46 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 3.68 GB, longest task 28 -> 33 s, peak JVM execution memory of a task 336 -> 371 MB.

@@ -1,9 +1,10 @@
 """Upserting delivered and newly collected records into a history that is kept by day of observation.
 
-Only records that may have a rival or an update are shuffled. The bulk of a large history goes from file to file.
+Only records that may have a rival or an update are shuffled, and only folders that hold an updated record are
+rewritten. The bulk of a large history goes from file to file once, when the history is started.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from basketwatch.functions.times import utc_day
@@ -11,6 +12,7 @@ from basketwatch.operators.joins import union_all
 from basketwatch.operators.ranking import greatest_per_key, number_rows
 from basketwatch.operators.sieves import sift, sift_repeats
 from basketwatch.sources import result_files
+from basketwatch.sources.files import partition_value
 from basketwatch.sources.outputs import OutputFolder, OutputTable, partition_values
 from basketwatch.sources.result_files import INVALID, VALID
 from basketwatch.sources.schemas import RECORD_FIELDS
@@ -38,23 +40,22 @@ def update_history(
     What is invalid or has no product name is set aside in ``folder``. Nothing is deleted from the history. An
     updated record keeps its id, and a new one gets an id above all that the history and the observations have.
     """
+    parsed = materialize(_reject_unnamed(result_files.parse_files(files.where(result_files.holds_results()))))
+    delivered = result_files.valid_records(parsed, "path", "run_id", "written_at")
 
-    def start() -> int:
-        if not history.exists():
-            folder.published("unnamed_observations").replace(observations.where("product_name IS NULL").distinct())
-            _start_history(history, observations)
-        return max(observations.agg(F.max("record_id")).first()[0] or 0, history.notes().get("last_id", 0))
+    def start() -> tuple[int, set[str]]:
+        if history.exists():
+            return observations.agg(F.max("record_id")).first()[0] or 0, set()
+        return _start_history(history, folder, observations, delivered)
 
-    def validate() -> DataFrame:
-        parsed = materialize(_reject_unnamed(result_files.parse_files(files.where(result_files.holds_results()))))
+    def quarantine() -> None:
         folder.published("quarantine").replace(result_files.rejections(parsed))
-        return result_files.valid_records(parsed, "path", "run_id", "written_at")
 
-    last_id, delivered = run_together(folder.spark, start, validate)
-    changes = [_delivered_changes(history, delivered)]
+    (highest_id, settled), _ = run_together(folder.spark, start, quarantine)
+    changes = [_delivered_changes(history, delivered, settled)]
     if collected is not None:
-        changes.append(_collected_changes(history, materialize(collected)))
-    _apply(history, union_all(changes), last_id)
+        changes.append(_collected_changes(history, materialize(collected), settled))
+    _apply(history, union_all(changes), max(highest_id, history.notes().get("last_id", 0)))
 
 
 def last_merge_outcome(history: OutputTable) -> DataFrame:
@@ -89,20 +90,38 @@ def id_totals(history: DataFrame, observations: DataFrame) -> DataFrame:
     )
 
 
-def _start_history(history: OutputTable, observations: DataFrame) -> None:
-    """Fill the history with the last written observation of every key."""
+def _start_history(
+    history: OutputTable, folder: OutputFolder, observations: DataFrame, delivered: DataFrame
+) -> tuple[int, set[str]]:
+    """Fill the history with the last written observation of every key, and set aside those without a product name.
+
+    Records that share their key with no other observation and no delivery get folders of their own, which the merge
+    of these deliveries need not open. Returns the observations' highest id, and the names of those settled folders.
+    """
+    writes = []
+
+    def watched(rows: DataFrame) -> DataFrame:
+        writes.append(Observation())
+        return rows.observe(writes[-1], F.max("record_id").alias("highest_id"))
+
+    def untouched(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
+            *observations.columns,
+            "bigint(NULL) AS visit_id",
+            "string(NULL) AS source_path",
+            "string(NULL) AS action",
+            "0 AS merge_number",
+            "day",
+        )
+
+    folder.published("unnamed_observations").replace(watched(observations.where("product_name IS NULL").distinct()))
     named = observations.where("product_name IS NOT NULL").withColumn("day", utc_day("scrape_timestamp"))
-    rivals, alone = sift_repeats(named, KEY)
+    claims = union_all([named.withColumn("observed", F.lit(True)), delivered.select(KEY)])
+    rivals, alone = (rows.where("observed").drop("observed") for rows in sift_repeats(claims, KEY))
     latest = greatest_per_key(rivals, KEY, ["record_id"]).hint("rebalance", "day")
-    untouched = latest.unionByName(alone).selectExpr(
-        *observations.columns,
-        "bigint(NULL) AS visit_id",
-        "string(NULL) AS source_path",
-        "string(NULL) AS action",
-        "0 AS merge_number",
-        "day",
-    )
-    history.replace(untouched, in_place=True, merges=0)
+    settled = history.stage(watched(untouched(alone)), in_place=True)
+    history.replace(watched(untouched(latest)), in_place=True, staged=settled, merges=0)
+    return max(write.get["highest_id"] or 0 for write in writes), set(settled)
 
 
 def _reject_unnamed(parsed: DataFrame) -> DataFrame:
@@ -116,17 +135,18 @@ def _reject_unnamed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _on_days_of(history: OutputTable, incoming: DataFrame) -> DataFrame:
-    return history.read(partition_values(incoming, utc_day("scrape_timestamp")))
+def _on_days_of(history: OutputTable, incoming: DataFrame, settled: set[str]) -> DataFrame:
+    folders = history.folder_names(partition_values(incoming, utc_day("scrape_timestamp")))
+    return history.read_folders(name for name in folders if name not in settled)
 
 
-def _delivered_changes(history: OutputTable, delivered: DataFrame) -> DataFrame:
-    """The delivered records that are new or correct a price or total, the latter with the stored ``record_id``."""
+def _delivered_changes(history: OutputTable, delivered: DataFrame, settled: set[str]) -> DataFrame:
+    """The delivered records that are new or correct a price or total, the latter with the stored id and ``folder``."""
     amounts = "struct(product_price, total_final_price)"
-    stored = sift(_on_days_of(history, delivered).where("visit_id IS NULL"), KEY, delivered.select(KEY)).caught
+    stored = sift(_on_days_of(history, delivered, settled).where("visit_id IS NULL"), KEY, delivered.select(KEY)).caught
     return (
         greatest_per_key(delivered, KEY, PRECEDENCE)
-        .join(stored.selectExpr(*KEY, "record_id", f"{amounts} AS stored"), KEY, "left")
+        .join(stored.selectExpr(*KEY, "record_id", "folder", f"{amounts} AS stored"), KEY, "left")
         .where(f"stored IS DISTINCT FROM {amounts}")
         .withColumnsRenamed({"path": "source_path", "written_at": "received_at"})
         .withColumn("visit_id", F.expr("bigint(NULL)"))
@@ -134,12 +154,13 @@ def _delivered_changes(history: OutputTable, delivered: DataFrame) -> DataFrame:
     )
 
 
-def _collected_changes(history: OutputTable, collected: DataFrame) -> DataFrame:
+def _collected_changes(history: OutputTable, collected: DataFrame, settled: set[str]) -> DataFrame:
     """The collected records that are new or read differently now, as when a snapshot has come late."""
     fields = f"struct({', '.join(RECORD_FIELDS)})"
-    stored = _on_days_of(history, collected).where("visit_id IS NOT NULL")
+    stored = _on_days_of(history, collected, settled).where("visit_id IS NOT NULL")
+    readings = stored.selectExpr(*COLLECTED_KEY, "record_id", "folder", f"{fields} AS stored")
     return (
-        collected.join(stored.selectExpr(*COLLECTED_KEY, "record_id", f"{fields} AS stored"), COLLECTED_KEY, "left")
+        collected.join(readings, COLLECTED_KEY, "left")
         .where(f"stored IS DISTINCT FROM {fields}")
         .withColumn("received_at", F.current_timestamp())
         .drop("stored")
@@ -147,7 +168,7 @@ def _collected_changes(history: OutputTable, collected: DataFrame) -> DataFrame:
 
 
 def _apply(history: OutputTable, changes: DataFrame, last_id: int) -> None:
-    """Publish all changes at once. New records are appended to their day; only a day with an update is rewritten."""
+    """Publish all changes at once. New records are appended; only a folder with an updated record is rewritten."""
     number = history.notes()["merges"] + 1
     action = F.expr("if(record_id IS NULL, 'inserted', 'updated')")
     changes = materialize(
@@ -157,8 +178,9 @@ def _apply(history: OutputTable, changes: DataFrame, last_id: int) -> None:
     numbered = number_rows(inserted, ["action"], [*KEY, *COLLECTED_KEY])
     numbered = numbered.withColumn("record_id", F.col("position") + last_id).drop("position")
 
-    days = partition_values(updated, "day")
-    doubtful, untouched = sift(history.read(days), ["record_id"], updated.select("record_id"))
+    folders = partition_values(updated, "folder")
+    doubtful, untouched = sift(history.read_folders(folders), ["record_id"], updated.select("record_id"))
     unchanged = doubtful.join(updated.select("record_id"), "record_id", "left_anti")
-    rows = union_all([unchanged, updated, numbered]).hint("rebalance", "day").unionByName(untouched)
-    history.replace_partitions(rows, days, in_place=True, merges=number, last_id=last_id + inserted.count())
+    rows = union_all([unchanged, updated, numbered]).hint("rebalance", "day").unionByName(untouched).drop("folder")
+    notes = {"merges": number, "last_id": last_id + inserted.count()}
+    history.replace_partitions(rows, map(partition_value, folders), in_place=True, only=set(folders), **notes)

@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketwatch.functions import ColumnOrName
@@ -42,7 +43,7 @@ class _Version:
 
 
 class OutputTable:
-    """A Parquet table with one writer at a time. Its first partition column is the unit of partial rewrites.
+    """A Parquet table with one writer at a time. Partial rewrites go by its first partition column, or by folder.
 
     Every write takes ``notes``, such as the last batch applied. They become visible together with the
     rows, which is what lets a restarted job tell finished work from unfinished.
@@ -69,9 +70,12 @@ class OutputTable:
 
     def folders(self, partitions: Iterable | None = None) -> list[str]:
         """Where the current files lie, for tools that read them directly."""
+        return [f"{self.path}/{folder}" for folder in self.folder_names(partitions)]
+
+    def folder_names(self, partitions: Iterable | None = None) -> list[str]:
+        """The current folders, or those of some partitions, by their paths within the table."""
         wanted = None if partitions is None else set(map(str, partitions))
-        current = self._version().folders
-        return [f"{self.path}/{folder}" for folder in current if wanted is None or _partition_of(folder) in wanted]
+        return [folder for folder in self._version().folders if wanted is None or _partition_of(folder) in wanted]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes."""
@@ -85,16 +89,32 @@ class OutputTable:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return self._load(self.folders(partitions))
 
-    def replace(self, rows: DataFrame, in_place: bool = False, **notes) -> "OutputTable":
-        return self._publish(rows, [], notes, in_place)
+    def read_folders(self, names: Iterable[str]) -> DataFrame:
+        """The rows in some folders of a table kept by date or number, each with the name of its ``folder``."""
+        schema = StructType.fromJson(self._version().schema).add("write", "string")
+        rows = PARQUET.load(self.spark, schema, self.path, [f"{self.path}/{name}" for name in names])
+        unit = self.partition_by[0]
+        return rows.withColumn("folder", F.concat(F.lit("write="), "write", F.lit(f"/{unit}="), unit)).drop("write")
+
+    def stage(self, rows: DataFrame, in_place: bool = False) -> list[str]:
+        """Write rows to folders of their own and name these. No reader sees them until ``replace`` takes them in."""
+        return self._save(rows, _new_write(self._version().number + 1), in_place)
+
+    def replace(self, rows: DataFrame, in_place: bool = False, staged: Iterable[str] = (), **notes) -> "OutputTable":
+        return self._publish(rows, list(staged), notes, in_place)
 
     def append(self, rows: DataFrame, in_place: bool = False, **notes) -> "OutputTable":
         return self._publish(rows, self._version().folders, notes, in_place)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable, in_place: bool = False, **notes) -> "OutputTable":
-        """Put ``rows`` in the place of the named partitions; one that gets no rows becomes empty."""
-        replaced = set(map(str, partitions))
-        kept = [folder for folder in self._version().folders if _partition_of(folder) not in replaced]
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable, in_place: bool = False, only: set[str] | None = None, **notes
+    ) -> "OutputTable":
+        """Put ``rows`` in the place of the named partitions; one that gets no rows becomes empty.
+
+        If ``only`` names some folders, the other folders of those partitions stay as they are.
+        """
+        replaced = {folder for folder in self.folder_names(partitions) if only is None or folder in only}
+        kept = [folder for folder in self._version().folders if folder not in replaced]
         return self._publish(rows, kept, notes, in_place)
 
     def _version(self) -> _Version:
@@ -131,16 +151,19 @@ class OutputTable:
                 chosen += [folder for _, folder in sized]
         return chosen
 
+    def _save(self, rows: DataFrame, write: str, in_place: bool) -> list[str]:
+        replace(PARQUET, in_place=in_place).save(rows, f"{self.path}/{write}", self.partition_by)
+        return self._folders_of(write)
+
     def _publish(self, rows: DataFrame, kept: list[str], notes: dict, in_place: bool) -> "OutputTable":
         previous = self._version()
         number = previous.number + 1
-        write = f"write={number:09d}-{uuid.uuid4().hex[:8]}"
+        write = _new_write(number)
         if merged := self._to_merge(kept):
             scattered = self._load([f"{self.path}/{folder}" for folder in merged])
             rows = rows.unionByName(scattered.hint("rebalance", *self.partition_by) if in_place else scattered)
             kept = sorted(set(kept) - set(merged))
-        replace(PARQUET, in_place=in_place).save(rows, f"{self.path}/{write}", self.partition_by)
-        written = self._folders_of(write)
+        written = self._save(rows, write, in_place)
 
         version = _Version(number, rows.schema.jsonValue(), kept + written, previous.notes | notes)
         draft = Location(self.spark, f"{self.path}/_versions/{write}.draft")
@@ -185,6 +208,10 @@ def partition_values(rows: DataFrame, partition: ColumnOrName) -> list:
     return sorted(row[0] for row in rows.select(partition).distinct().collect())
 
 
+def _new_write(number: int) -> str:
+    return f"write={number:09d}-{uuid.uuid4().hex[:8]}"
+
+
 def _partition_of(folder: str) -> str:
     """The partition value in a folder name such as ``write=.../day=2025-09-01``; empty without partitions."""
     return partition_value(folder.partition("/")[2])

@@ -101,6 +101,48 @@ def test_a_merge_shuffles_only_contested_records(spark, tables, shuffled_bytes,
     assert 0 < sum(shuffled_bytes) < 200_000
 
 
+def test_a_merge_rewrites_only_the_folders_of_updated_records(spark, tables, output, tiny_shards):
+    stored = [observation(scrape_timestamp=at(minutes=n)) for n in range(50)]
+    history = output.table("history")
+    for merges, price in enumerate([5, 6], 1):
+        files = [result_file("a.json", delivered(("Burger", 0, price)))]
+        merged = jobs.history_merge(spark, tables(observations=stored, result_files=files), output_dir=output.path)
+        assert rows_of(merged, "action", "product_price") == [*[("kept", 100)] * 49, ("updated", price)]
+        assert spark.read.parquet(history.path).count() == len(stored) + merges
+
+    files = [result_file("b.json", delivered(("Burger", 0, 7)).replace("T00:00", "T00:01"))]
+    merged = jobs.history_merge(spark, tables(observations=stored, result_files=files), output_dir=output.path)
+    assert rows_of(merged, "action", "product_price") == [("kept", 6), *[("kept", 100)] * 48, ("updated", 7)]
+
+
+@pytest.mark.parametrize("highest", ["Burger", "Tea", None])
+def test_a_new_history_copes_with_repeats_and_nulls_wherever_the_highest_id_is(
+    spark, tables, output, tiny_shards, highest
+):
+    stored = [observation(price=1), observation(price=2), observation(product_name=None)] * 2
+    stored += [observation(price=3, platform=None), observation(price=4, platform=None)]
+    stored += [observation(price=8, scrape_timestamp=None), observation(price=9, product_name=highest)]
+    files = [result_file("a.json", delivered(("Burger", 0, 5), ("Fries", 0, 6), ("Fries", 0, 6)))]
+    files += [result_file("b.json", None), result_file("c.json", "[]")]
+    jobs.history_merge(spark, tables(observations=stored, result_files=files), output_dir=output.path)
+
+    ids = [row["record_id"] for row in stored]
+    updated = ids[9] if highest == "Burger" else ids[1]
+    expected = [(updated, 5), (ids[7], 4), (ids[8], 8), *[(ids[9], 9)] * (highest == "Tea"), (ids[9] + 1, 6)]
+    assert_rows_equal(rows_of(output.table("history").read(), "record_id", "product_price"), expected)
+    assert output.published("unnamed_observations").read().count() == 1 + (highest is None)
+
+
+def test_a_stopped_start_shows_no_rows_and_a_history_may_start_empty(spark, tables, output, tiny_shards):
+    with stopped_while_writing("history"):
+        jobs.history_merge(spark, tables(observations=[observation()]), output_dir=output.path)
+    assert not output.table("history").exists()
+
+    files = [result_file("a.json", delivered(("Fries", 0, 6)))]
+    jobs.history_merge(spark, tables(result_files=files), output_dir=output.path)
+    assert rows_of(output.table("history").read(), "record_id", "product_name") == [(1, "Fries")]
+
+
 def test_quote_batches_resume_after_a_stop_and_may_be_cut_anywhere(spark, odd_data_dir, output):
     with stopped_while_writing("current_quotes", after_writes=1):
         jobs.latest_quote_upsert(spark, odd_data_dir, output_dir=output.path)
