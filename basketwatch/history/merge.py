@@ -34,19 +34,22 @@ def update_history(
     observations: DataFrame,
     files: DataFrame,
     collected: DataFrame | None = None,
-) -> None:
+) -> int | None:
     """Merge result files, and the records ``collected`` from visits, into a history that starts from the observations.
 
     What is invalid or has no product name is set aside in ``folder``. Nothing is deleted from the history. An
     updated record keeps its id, and a new one gets an id above all that the history and the observations have.
+
+    If this call started the history, it returns the id up to which the history's ids are those of the observations.
     """
+    is_new = not history.exists()
     parsed = materialize(_reject_unnamed(result_files.parse_files(files.where(result_files.holds_results()))))
     delivered = result_files.valid_records(parsed, "path", "run_id", "written_at")
 
     def start() -> tuple[int, set[str]]:
-        if history.exists():
-            return observations.agg(F.max("record_id")).first()[0] or 0, set()
-        return _start_history(history, folder, observations, delivered)
+        if is_new:
+            return _start_history(history, folder, observations, delivered)
+        return observations.agg(F.max("record_id")).first()[0] or 0, set()
 
     def quarantine() -> None:
         folder.published("quarantine").replace(result_files.rejections(parsed))
@@ -56,6 +59,7 @@ def update_history(
     if collected is not None:
         changes.append(_collected_changes(history, materialize(collected), settled))
     _apply(history, union_all(changes), max(highest_id, history.notes().get("last_id", 0)))
+    return highest_id if is_new else None
 
 
 def last_merge_outcome(history: OutputTable) -> DataFrame:
@@ -73,20 +77,22 @@ def last_merge_outcome(history: OutputTable) -> DataFrame:
     )
 
 
-def id_totals(history: DataFrame, observations: DataFrame) -> DataFrame:
-    """Per platform, control totals of a history: its records, their distinct ids, and those the observations lack."""
-    known = observations.select("record_id").distinct().withColumn("known", F.lit(True))
-    return (
-        history.repartition("record_id")
-        .groupBy("record_id", "platform")
-        .count()
-        .join(known, "record_id", "left")
-        .groupBy("platform")
-        .agg(
-            F.expr("sum(count) AS records"),
-            F.expr("count(record_id) AS record_ids"),
-            F.expr("count(record_id) - count(known) AS new_ids"),
-        )
+def id_totals(history: DataFrame, observations: DataFrame, observed_up_to: int | None = None) -> DataFrame:
+    """Per platform, control totals of a history: its records, their distinct ids, and those the observations lack.
+
+    ``observed_up_to``, as ``update_history`` returns it for a new history, spares looking up the ids. Those of an
+    older history must be looked up, since the observations may have changed after it was started.
+    """
+    ids = history.repartition("record_id").groupBy("record_id", "platform").count()
+    if observed_up_to is None:
+        known = observations.select("record_id").distinct().withColumn("known", F.lit(True))
+        ids = ids.join(known, "record_id", "left")
+    else:
+        ids = ids.withColumn("known", F.when(F.col("record_id") <= observed_up_to, True))
+    return ids.groupBy("platform").agg(
+        F.expr("sum(count) AS records"),
+        F.expr("count(record_id) AS record_ids"),
+        F.expr("count(record_id) - count(known) AS new_ids"),
     )
 
 

@@ -78,7 +78,7 @@ def collect_merge_analyse(
     folder, captures = OutputFolder(spark, output_dir), Captures.read(spark, data_dir)
     observations, files = read_observations(spark, data_dir), read_table(spark, data_dir, "result_files")
     table = folder.table("observations.parquet", partition_by=["day"])
-    merge.update_history(table, folder, observations, files, assemble_observations(captures))
+    observed_up_to = merge.update_history(table, folder, observations, files, assemble_observations(captures))
 
     history = read_observations(spark, folder.path)
     analysis = Analysis(history)
@@ -93,7 +93,7 @@ def collect_merge_analyse(
         [
             _analysis_figures(stored, focal),
             _long_form("top_findings", findings, "rule"),
-            _long_form("history", merge.id_totals(history, observations), None),
+            _long_form("history", merge.id_totals(history, observations, observed_up_to), None),
         ]
     )
 

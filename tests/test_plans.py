@@ -162,6 +162,20 @@ def test_collected_and_delivered_records_reach_the_analyses(spark, tables, outpu
     assert rows_of(top_findings(spark, output_dir).where("rule_seq = 1"), "focal_value", "other_value") == [(125, 100)]
 
 
+def test_ids_are_looked_up_in_the_observations_only_for_an_older_history(spark, tables, output_dir):
+    def totals(stored: list[dict]) -> tuple[dict, bool]:
+        data_dir = tables(**CAPTURES, observations=stored)
+        figures = jobs.collect_merge_analyse(spark, data_dir, output_dir=output_dir)
+        sums = figures.where("result = 'history'").groupBy("metric").sum("value")
+        return dict(rows_of(sums)), any(f"{data_dir}/" in path for path in figures.inputFiles())
+
+    stored = [observation(), observation(), observation(RIVAL), observation(product_name=None)] * 2
+    stored += [observation(record_id=None, product_name="Tea"), observation(record_id=-1, product_name="Fries")]
+    stored += [observation(RIVAL, record_id=-1, product_name="Fries")]
+    assert totals(stored) == ({"records": 9, "record_ids": 8, "new_ids": 4}, False)
+    assert totals(stored[:2]) == ({"records": 9, "record_ids": 8, "new_ids": 7}, True)
+
+
 def test_the_analysed_history_is_never_shuffled_whole(spark, tables, shuffled_bytes):
     figures = jobs.collect_merge_analyse(spark, tables(**CAPTURES, observations=wordy_observations(200)))
     totals = figures.where("result = 'history'").groupBy("metric").sum("value")
