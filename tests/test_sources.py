@@ -12,7 +12,7 @@ from basketwatch.sources import tables as input_tables
 from basketwatch.sources.exports import export_records
 from basketwatch.sources.schemas import RECORD_FIELDS
 from basketwatch.sources.workspace import materialize, run_together, shared_folder, short_lived_copies
-from tests.builders import load
+from tests.builders import load, observation
 from tests.compare import assert_rows_equal, rows_of
 from tests.interruptions import stopped_while_writing
 
@@ -104,6 +104,25 @@ def test_exports_keep_every_value(spark, odd_data_dir, output):
     assert next(Path(exports["csv"].folders()[0]).glob("*.csv")).read_text().startswith(",".join(RECORD_FIELDS))
 
 
+@pytest.mark.parametrize("platforms", [[], [None, "", "All Platforms", "a.txt/b=c", "Ñandrú", "Ñandrú"]])
+def test_both_json_exports_come_from_one_scan(spark, tables, output, written_plans, platforms):
+    def lines(table) -> list[bytes]:
+        return sorted(line for file in Path(table.path).rglob("part-*.json") for line in file.read_bytes().splitlines())
+
+    # The awkward text is made up for the test.
+    stored = [observation(name, None, error_message=' "a",\\\r\nb ') for name in platforms] * 2
+    records = input_tables.read_observations(spark, tables(observations=stored)).select(*RECORD_FIELDS)
+    exports = export_records(records, output, per_platform=True)
+    assert sum("observations.parquet" in plan for plan in written_plans) == 2
+
+    alone = export_records(records, output.subfolder("alone"))["json"]
+    for table in (exports["json"], exports["platform_json"]):
+        assert lines(table) == lines(alone)
+        assert rows_of(table.read(), *RECORD_FIELDS) == rows_of(records)
+        assert Path(table.path, "_SUCCESS").exists()
+    assert not any(Path(output.path, "_staging").iterdir())
+
+
 def test_a_large_export_is_gzipped_and_keeps_every_value(spark, odd_data_dir, output, monkeypatch):
     def lines(table, pattern: str, decode) -> set[bytes]:
         return {line for file in Path(table.path).rglob(pattern) for line in decode(file.read_bytes()).split(b"\n")}
